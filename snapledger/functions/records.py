@@ -9,11 +9,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapledger.functions.text import to_integer
 from snapledger.spec import RecordSpec
 
-_DAY_LENGTH = len("2018-12-31")
-
 
 def from_stored(data: Column | str) -> Column:
     """A stored JSON object as a map of its values as text; JSON null stays null."""
@@ -40,46 +37,26 @@ def mention(record: Column, field: str) -> Column:
     return F.when(F.map_contains_key(record, field), F.struct(record[field].alias("value")))
 
 
-def fingerprint(entries: Column) -> Column:
-    """The MD5 of a record's ``(key, value)`` entries, given in key order, as a bencoded dictionary."""
-
-    def encoded(entry: Column) -> Column:
-        name, value, colon = entry["key"], entry["value"], F.lit(":")
-        return F.concat(F.length(name), colon, name, F.length(value), colon, value)
-
-    return F.md5(F.concat_ws("", F.lit("d"), F.transform(entries, encoded), F.lit("e")))
-
-
-def has_bad_integer(record: Column, spec: RecordSpec) -> Column:
-    """Whether a field that must be a whole number holds anything else."""
-    values = F.array(*(record[field] for field in spec.integer_fields)).cast("array<string>")
-    return F.exists(values, lambda value: value.isNotNull() & to_integer(value).isNull())
-
+def differing_fields(old: Column | str, new: Column | str, spec: RecordSpec) -> Column:
+    """A map from each field in which two stored records differ to its ``old_value`` and ``new_value``.
 
-def typed(record: Column, spec: RecordSpec) -> Column:
-    """A valid raw record with its numbers, flags and days in canonical text, and without its time field."""
+    ``new`` has no null values, so null there means that the field was removed. An unlogged field
+    counts only when it appears or vanishes.
+    """
 
-    def canonical(name: Column, value: Column) -> Column:
-        return (
-            F.when(name.isin(*spec.integer_fields), value.try_cast("int").cast("string"))
-            .when(name.isin(*spec.day_fields), F.left(value, F.lit(_DAY_LENGTH)))
-            .otherwise(value)
-        )
+    def compare(name: Column, before: Column, after: Column) -> Column:
+        was_named = before.isNotNull() | F.array_contains(F.json_object_keys(old), name)
+        same = after.eqNullSafe(before) | (name.isin(*spec.unlogged_fields) & was_named)
+        return F.when(after.isNull() | ~same, F.struct(before.alias("old_value"), after.alias("new_value")))
 
-    flags = []
-    for field in spec.flag_fields:
-        flags += [F.lit(field), F.when(record[field].isin("Y", "y"), "true").otherwise("false")]
-    others = F.map_filter(record, lambda name, _: ~name.isin(spec.time_field, *spec.flag_fields))
-    return F.map_concat(F.transform_values(others, canonical), F.create_map(*flags))
+    compared = F.map_zip_with(from_stored(old), from_stored(new), compare)
+    return F.map_filter(compared, lambda _, values: values.isNotNull())
 
 
-def difference(old: Column, new: Column, spec: RecordSpec) -> Column:
-    """The fields that ``new`` adds or changes, and a tombstone for each field that it lacks."""
+def difference(old: Column | str, new: Column | str, spec: RecordSpec) -> Column:
+    """The change that leads from one stored record to another, as stored: new values and tombstones."""
 
-    def differs(name: Column, value: Column) -> Column:
-        same = F.when(name.isin(*spec.unlogged_fields), F.map_contains_key(old, name))
-        return ~same.otherwise(value.eqNullSafe(old[name]))
+    def logged(name: Column, values: Column) -> Column:
+        return F.coalesce(values["new_value"], F.when(~name.isin(*spec.null_tombstone_fields), ""))
 
-    removed = F.array_except(F.map_keys(old), F.map_keys(new))
-    tombstones = F.transform(removed, lambda name: F.when(~name.isin(*spec.null_tombstone_fields), ""))
-    return F.map_concat(F.map_filter(new, differs), F.map_from_arrays(removed, tombstones))
+    return to_stored(F.transform_values(differing_fields(old, new, spec), logged), spec)

@@ -5,15 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the separators U+001C to U+001F, first without and then with the tab.
-_PADDING = r"[ \n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
-_WHITE_SPACE = r"[ \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
-
-# A tab with the padding and quotes on both sides of it, or with a cell that is a lone NUL. The
-# look-behinds try each run of padding or quotes once, which keeps the search linear.
-_CELL_BORDER = (
-    rf'(?:{_PADDING}(?<!{_PADDING}{{2}}){_PADDING}*+"*+\t|\t|"(?<!"")"*+\t)'
-    rf'(?:\x00(?=\t)|"*+{_PADDING}*+)'
+# Unicode white space, and the separators U+001C to U+001F.
+WHITE_SPACE = (
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -22,24 +17,14 @@ def cell_count(line: Column | str) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) + 1
 
 
-def split_cells(line: Column | str) -> Column:
-    """Split a line at every tab and strip each cell of outer quotes, then of outer white space.
-
-    Quotes protect nothing in snapshot files: a tab between them still ends the cell. A cell that
-    is one NUL character is empty. One pass over the line costs half of what trimming each cell does.
-    """
-    framed = F.concat(F.lit("\t"), line, F.lit("\t"))
-    return F.slice(F.split(framed, _CELL_BORDER), 2, cell_count(line))
-
-
 def strip_white_space(text: Column | str) -> Column:
     """Remove outer white space of every kind; ``trim`` knows only the space."""
-    return F.regexp_replace(text, rf"\A{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def null_if_blank(text: Column) -> Column:
     """The text unchanged, or null where it is empty or only white space."""
-    return F.when(text.rlike(rf"\A{_WHITE_SPACE}*+(?!\z)"), text)
+    return F.when(F.ltrim(text, F.lit(WHITE_SPACE)) != "", text)
 
 
 def null_if_empty(text: Column | str) -> Column:

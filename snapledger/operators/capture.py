@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import difference, from_stored, to_stored
+from snapledger.functions.records import difference
 from snapledger.operators.lanes import Lane
-from snapledger.operators.rows import compute_once, first_per_key
+from snapledger.operators.rows import first_per_key
 from snapledger.operators.scans import Scan, following, position, previous
 from snapledger.spec import RecordSpec
 
@@ -73,14 +73,11 @@ def describe_changes(
     """
     linked = lane.scan(accepted, order, _before=previous("data"), _next=following("md5_hash"), **scans)
     linked = lane.lookup(linked, state, "left")
-    linked = compute_once(linked, "_old", from_stored(F.coalesce("_before", "baseline")))
-    is_known = F.isnotnull("_old")
-    linked = compute_once(linked, "_new", F.when(is_known, from_stored("data")))
-    changed_fields = to_stored(difference(F.col("_old"), F.col("_new"), spec), spec)
+    old = F.coalesce("_before", "baseline")
     change = {
-        "op_code": F.when(is_known, "M").otherwise("A"),
-        "data": F.when(is_known, changed_fields).otherwise(F.col("data")),
+        "op_code": F.when(old.isNull(), "A").otherwise("M"),
+        "data": F.when(old.isNull(), F.col("data")).otherwise(difference(old, "data", spec)),
         "is_last": F.isnull("_next"),
         "final_record": F.expr("if(_next IS NULL, data, NULL)"),
     }
-    return linked.withColumns(change).drop("_before", "_next", "_old", "_new", "baseline")
+    return linked.withColumns(change).drop("_before", "_next", "baseline")

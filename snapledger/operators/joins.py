@@ -4,18 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.lanes import find_lanes
+from snapledger.operators.sizes import is_small
 
-BROADCAST_ROWS_SETTING = "spark.snapledger.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 20_000
 _SALTS = 64
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a table has few enough rows to broadcast. It stops reading once it has too many."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return table.select().offset(limit).isEmpty()
-
-
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows to a table with one row per key, such as the manifest or a code list.
 

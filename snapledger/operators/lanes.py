@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.scans import Scan, position, scan_sliced, scan_whole
+from snapledger.operators.sizes import estimated_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.snapledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -26,6 +27,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 4096
 MAX_SLICES = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_STORED_BYTES_PER_ROW = 50
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -101,10 +103,13 @@ class Lanes:
 def find_lanes(rows: DataFrame, *keys: str) -> Lanes:
     """Find the hot keys of a table with one small job that reads only its key columns.
 
-    Without keys, the whole table is one group.
+    Without keys, the whole table is one group. A table of a few megabytes has no hot keys.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
+        return Lanes((Lane(keys, ()),))
+
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sizes = rows.select(_key_hash(keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
     hottest = sizes.where(f"count > {hot_rows * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)

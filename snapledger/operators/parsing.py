@@ -1,110 +1,106 @@
-"""From raw snapshot lines to checked, typed and fingerprinted records, without a shuffle."""
+"""From raw snapshot lines to checked, typed and fingerprinted records, without a shuffle.
+
+All functions take the result of `with_headers`. Fingerprints and whole records cost more than the
+rest together, so they are built only on request.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import fingerprint, has_bad_integer, typed
-from snapledger.functions.text import split_cells
+from snapledger.functions.text import to_integer
 from snapledger.functions.times import leading_date, midnight_in
+from snapledger.operators.cells import cut_cells
 from snapledger.operators.joins import attach
 from snapledger.operators.rows import compute_once
 from snapledger.spec import VOTER_ROLL, RecordSpec
 
+_DAY_LENGTH = len("2018-12-31")
+# The fields, length-prefixed and between these two letters, form a bencoded dictionary.
+_FINGERPRINT = "md5(concat('d', encoded, 'e'))"
+_CUT = ("surplus", "picked", "encoded", "other_members")
+
 
 def missing_key_error(spec: RecordSpec) -> str:
     """The error of a line whose record has no key."""
     return f"no_{spec.key}"
 
 
-def _with_layouts(files: DataFrame) -> DataFrame:
-    """Replace ``header_line`` by ``_columns``: each name with its cell's index, sorted by name."""
-    names = F.transform(split_cells("header_line"), lambda name: F.lower(name))
-    columns = F.transform(names, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
-    layout = {"_columns": F.sort_array(columns), "_repeats": F.size(F.array_distinct(names)) < F.size(names)}
-    return files.where("header_line IS NOT NULL").withColumns(layout).drop("header_line")
+def with_headers(lines: DataFrame, files: DataFrame, *more: str) -> DataFrame:
+    """Add each line's ``header_line``, ``created`` and more columns of its file; files without a header drop out."""
+    headers = files.where("header_line IS NOT NULL").select("file_id", "header_line", "created", *more)
+    return attach(lines, headers, "file_id")
 
 
-def _repaired(cells: Column, surplus: Column, spec: RecordSpec) -> Column:
-    """The cells that line up with the header, or null if the line's shape is beyond repair."""
-    stray = spec.stray_cell_index
-    without_strays = F.filter(cells, lambda _, index: (index < stray) | (index >= stray + surplus))
-    return F.when(surplus == 0, cells).when(surplus.isin(*spec.stray_cell_counts), without_strays)
+def raw_records(lines: DataFrame, spec: RecordSpec = VOTER_ROLL) -> DataFrame:
+    """The lines that fit their header or can be repaired, with their cleaned cells as untyped JSON in ``data``."""
+    cut = cut_cells(lines, spec, picked=(), encode=False, keep_others=True).where("has_record")
+    as_object = "concat('{', left(other_members, length(other_members) - 1), '}')"
+    return cut.withColumn("data", F.expr(as_object)).drop("has_record", *_CUT)
 
 
-def parse_lines(lines: DataFrame, files: DataFrame, spec: RecordSpec = VOTER_ROLL) -> DataFrame:
-    """Pair the cells of each line with the names in its file's header, leaving out empty cells.
-
-    Args:
-        lines: ``file_id`` and the raw ``line``. Lines of files without a header are dropped.
-        files: ``file_id`` and ``header_line``. Other columns of both tables are passed on.
-
-    Returns:
-        One row per line with ``surplus``, its cells beyond the header's count, and the untyped
-        record twice: as the map ``raw`` and as ``entries`` sorted by name. Both are null if the
-        line cannot be repaired.
-    """
-    placed = attach(lines, _with_layouts(files), "file_id")
-    split = compute_once(placed, "_split", split_cells("line"))
-    split = split.withColumn("surplus", F.expr("size(_split) - size(_columns)"))
-    aligned = compute_once(split, "_cells", _repaired(F.col("_split"), F.col("surplus"), spec))
-
-    named = "transform(_columns, c -> named_struct('key', c.name, 'value', _cells[c.index]))"
-    filled = compute_once(aligned, "_filled", F.expr(f"filter({named}, entry -> entry.value != '')"))
-    last_of_each_name = """
-        CASE WHEN _cells IS NULL THEN NULL
-             WHEN _repeats THEN filter(_filled, (entry, i) -> NOT entry.key <=> get(_filled, i + 1).key)
-             ELSE _filled END
-    """
-    parsed = filled.withColumn("entries", F.expr(last_of_each_name))
-    parsed = compute_once(parsed, "raw", F.map_from_entries("entries"))
-    return parsed.drop("_columns", "_repeats", "_split", "_cells", "_filled")
+def _typed(name: str, text: str, spec: RecordSpec) -> Column:
+    if name in spec.integer_fields:
+        return to_integer(F.expr(text))
+    if name in spec.flag_fields:
+        return F.expr(f"coalesce({text} IN ('Y', 'y'), false)")
+    return F.expr(f"left({text}, {_DAY_LENGTH})" if name in spec.day_fields else text)
 
 
-def check_lines(lines: DataFrame, files: DataFrame, spec: RecordSpec = VOTER_ROLL) -> DataFrame:
+def check_lines(
+    lines: DataFrame,
+    spec: RecordSpec = VOTER_ROLL,
+    fields: Sequence[str] = (),
+    fingerprint: bool = False,
+    data: bool = False,
+) -> DataFrame:
     """Parse, validate and type lines. No line, however broken, fails the job.
 
-    Takes the tables of `parse_lines`; ``files`` also needs ``created``.
-
     Returns:
         One row per line with the key column and:
 
+        * ``has_record``: whether its cells line up with the header, even if their values are bad.
         * ``warning``: ``extra_<n>`` if surplus cells were dropped to repair the line.
         * ``error``: ``too_many``, ``too_few``, ``no_<key>`` or ``bad_value``; null for a valid line.
-        * ``has_record``: whether its cells line up with the header, even if their values are bad.
-        * ``md5_hash``: the fingerprint of that untyped record.
         * ``snapshot_dt``: when the record took effect; its file's arrival if the line has no date.
-        * ``record``: the typed record of a valid line.
+        * ``record``: a struct of the fields that the spec types, and of ``fields``.
+        * ``md5_hash``, with ``fingerprint``: the hash of the untyped record without its time field.
+        * ``data``, with ``data``: the whole typed record of a valid line, as JSON.
     """
-    raw, surplus = F.col("raw"), F.col("surplus")
-    day = leading_date(raw[spec.time_field])
-    has_bad_day = F.map_contains_key(raw, spec.time_field) & day.isNull()
-    error = (
-        F.when(raw.isNull(), F.expr("if(surplus > 0, 'too_many', 'too_few')"))
-        .when(raw[spec.key].isNull(), missing_key_error(spec))
-        .when(has_bad_day | has_bad_integer(raw, spec), "bad_value")
-    )
-    undated = F.filter("entries", lambda entry: entry["key"] != spec.time_field)
-    checks = {
-        spec.key: raw[spec.key],
-        "warning": F.expr("if(raw IS NOT NULL AND surplus > 0, concat('extra_', surplus), NULL)"),
-        "error": error,
-        "has_record": raw.isNotNull(),
-        "md5_hash": F.when(raw.isNotNull(), fingerprint(undated)),
-        "snapshot_dt": F.coalesce(midnight_in(day, spec.zone), "created"),
-        "record": typed(raw, spec),
+    in_record = list(dict.fromkeys([spec.key, *spec.integer_fields, *spec.flag_fields, *spec.day_fields, *fields]))
+    text = {name: f"picked[{index}]" for index, name in enumerate([*in_record, spec.time_field])}
+    cut = cut_cells(lines, spec, list(text), encode=fingerprint, keep_others=data)
+
+    record = F.struct(*(_typed(name, text[name], spec).alias(name) for name in in_record))
+    typed = compute_once(cut, "record", record).withColumn("_day", leading_date(F.expr(text[spec.time_field])))
+    read_as = {f"record.`{name}`": text[name] for name in spec.integer_fields} | {"_day": text[spec.time_field]}
+    unreadable = " OR ".join(f"({value} IS NULL AND {raw} IS NOT NULL)" for value, raw in read_as.items())
+    columns = {
+        spec.key: text[spec.key],
+        "warning": "if(has_record AND surplus > 0, concat('extra_', surplus), NULL)",
+        "error": f"""
+            CASE WHEN NOT has_record THEN if(surplus > 0, 'too_many', 'too_few')
+                 WHEN {text[spec.key]} IS NULL THEN '{missing_key_error(spec)}'
+                 WHEN {unreadable} THEN 'bad_value' END
+        """,
     }
-    return parse_lines(lines, files, spec).withColumns(checks).drop("surplus", "entries", "raw")
+    if fingerprint:
+        columns["md5_hash"] = _FINGERPRINT
+    if data:
+        columns["data"] = "concat('{', other_members, substr(to_json(record, map('ignoreNullFields', 'true')), 2))"
+    checks = {name: F.expr(sql) for name, sql in columns.items()}
+    checks["snapshot_dt"] = F.coalesce(midnight_in(F.col("_day"), spec.zone), "created")
+    return typed.withColumns(checks).drop("_day", *_CUT)
 
 
-def valid_records(lines: DataFrame, files: DataFrame, spec: RecordSpec = VOTER_ROLL) -> DataFrame:
-    """The lines that `check_lines` finds valid, repaired ones included."""
-    return check_lines(lines, files, spec).where("error IS NULL").drop("line", "warning", "error", "has_record")
+def only_valid(checked: DataFrame) -> DataFrame:
+    """The checked lines without an error, repaired ones included."""
+    return checked.where("error IS NULL").drop("line", "warning", "error", "has_record")
 
 
 def line_problems(checked: DataFrame) -> DataFrame:
     """One row per problem of the checked lines, with ``is_warning`` and ``message``."""
-    both = """
-        inline(array(named_struct('is_warning', true, 'message', warning),
-                     named_struct('is_warning', false, 'message', error)))
-    """
-    return checked.selectExpr("*", both).where("message IS NOT NULL").drop("warning", "error")
+    flawed = checked.where("warning IS NOT NULL OR error IS NOT NULL")
+    both = "stack(2, true, warning, false, error) AS (is_warning, message)"
+    return flawed.selectExpr("file_id", "line_no", both, "line").where("message IS NOT NULL")

@@ -7,7 +7,7 @@ from snapledger.functions.records import stored_fields
 from snapledger.operators.facets import facet_value, with_label
 from snapledger.operators.joins import attach
 from snapledger.operators.manifest import ARRIVAL_ORDER, statewide_sizes
-from snapledger.operators.parsing import parse_lines, valid_records
+from snapledger.operators.parsing import check_lines, only_valid
 from snapledger.plans.drilldown.serving import current_facets
 from snapledger.plans.quality.lines import waiting_lines
 from snapledger.sources.ledger import Ledger
@@ -16,7 +16,8 @@ from snapledger.sources.ledger import Ledger
 def unknown_city_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report once each city in the waiting files that the code list lacks, and where it first occurs."""
     tables = Ledger(spark, data_dir)
-    records = valid_records(*waiting_lines(tables)).withColumn("city", F.expr("coalesce(record.res_city_desc, '')"))
+    records = only_valid(check_lines(waiting_lines(tables), fields=["res_city_desc"]))
+    records = records.withColumn("city", F.expr("coalesce(record.res_city_desc, '')"))
     known = tables.read("code_labels").where("facet = 'res_city_desc'").selectExpr("code AS city")
     cities = (
         attach(records, known, "city", "left_anti")
@@ -60,8 +61,7 @@ def absent_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = statewide_sizes(tables.read("source_files"), tables.read("snapshot_lines"))
     file_id = sizes.selectExpr("max_by(file_id, (line_count, file_id))").first()[0]
 
-    lines, files = waiting_lines(tables)
-    present = parse_lines(lines.where(F.col("file_id") == file_id), files).selectExpr("raw.ncid AS ncid").distinct()
+    present = check_lines(waiting_lines(tables).where(F.col("file_id") == file_id)).select("ncid").distinct()
     absent = current_facets(tables).where(F.lit(file_id is not None)).join(present, "ncid", "left_anti")
     last_changes = tables.read("voter_changes").groupBy("ncid").agg(F.max("snapshot_dt").alias("last_changed"))
     return absent.join(last_changes, "ncid", "left").select("voter_id", "ncid", "status_cd", "last_changed")

@@ -49,7 +49,7 @@ def drilldown_as_of(
     """
     facets = list(dict.fromkeys(step.field for step in filters))
     fields = {field: field for field in source_fields(*facets)}
-    changes = with_mentions(Ledger(spark, data_dir).read("voter_changes"), **fields)
+    changes = with_mentions(Ledger(spark, data_dir).read_spread("voter_changes"), **fields)
 
     def replayed(name: str, among: Column) -> Column:
         values = [facet_value(f, lambda field: null_if_empty(last_value(field, among))).alias(f) for f in facets]

@@ -12,7 +12,7 @@ CUBE_FACETS = ("status_cd", "party_cd", "gender_code", "race_ethnicity_code", "c
 
 
 def _derived_facets(tables: Tables) -> DataFrame:
-    return with_facets(tables.read("voters")).select("voter_id", "ncid", *FACETS)
+    return with_facets(tables.read_spread("voters")).select("voter_id", "ncid", *FACETS)
 
 
 def current_facets(tables: Tables) -> DataFrame:

@@ -22,7 +22,7 @@ def change_feed(
     if limit < 0:
         raise ValueError("limit must not be negative")
     tables = Ledger(spark, data_dir)
-    feed = field_feed(tables.read("voter_changes"), field, new)
+    feed = field_feed(tables.read_spread("voter_changes"), field, new)
     return first_page(feed, tables.read("voters"), limit) if limit else feed
 
 
@@ -36,7 +36,7 @@ def change_feed_requests(spark: SparkSession, data_dir: str, ledger_dir: str | N
     ledger = open_for_update(spark, data_dir, ledger_dir)
     queries = read_change_queries(ledger.read("web_requests").where("page = 'changes'"))
     ledger.replace("feed_request_problems", refusals(queries))
-    return answer_queries(queries.where("refusal IS NULL"), ledger.read("voter_changes"), ledger.read("voters"))
+    return answer_queries(queries.where("refusal IS NULL"), ledger.read_spread("voter_changes"), ledger.read("voters"))
 
 
 def change_feed_json_export(

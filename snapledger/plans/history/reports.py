@@ -35,7 +35,7 @@ def party_at_election(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Ledger(spark, data_dir)
     votes = tables.read("voter_history").select("history_id", "ncid", "election_lbl", "voted_party_cd")
     registered = join_as_of(
-        votes, "election_lbl", tables.read("voter_changes"), party_then="party_cd", status_then="status_cd"
+        votes, "election_lbl", tables.read_spread("voter_changes"), party_then="party_cd", status_then="status_cd"
     )
     crossed = "nullif(voted_party_cd, '') != party_then AS crossed"
     return registered.selectExpr("history_id", "ncid", "party_then", "status_then", "known_since", crossed)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.text import cell_count
 from snapledger.operators.manifest import files_of_kind
-from snapledger.operators.parsing import parse_lines
+from snapledger.operators.parsing import check_lines, with_headers
 from snapledger.sources.decoding import decode_history, decode_snapshots
 from snapledger.sources.ledger import Ledger
 from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE
@@ -34,5 +34,5 @@ def scan_snapshot_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES
     of its record if it has one.
     """
     described = describe_files(files)
-    parsed = parse_lines(read_lines(described, range_bytes), described.select("file_id", "header_line"))
-    return parsed.selectExpr("file_id", "line_no AS seq", "encoding", "line", "raw.ncid AS ncid")
+    lines = with_headers(read_lines(described, range_bytes), described.withColumn("created", F.current_timestamp()))
+    return check_lines(lines).selectExpr("file_id", "line_no AS seq", "encoding", "line", "ncid")

@@ -109,4 +109,4 @@ def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float
 def fuzzy_voter_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the registrations of one person across ids, using their current and their past values."""
     tables = Ledger(spark, data_dir)
-    return match_registrations(tables.read("voters"), tables.read("voter_changes"))
+    return match_registrations(tables.read("voters"), tables.read_spread("voter_changes"))

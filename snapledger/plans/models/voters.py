@@ -65,7 +65,7 @@ def removal_risk_model(
     """
     ledger = open_for_update(spark, data_dir, ledger_dir)
     facets = ("status_cd", "party_cd", "age")
-    changes = with_mentions(ledger.read("voter_changes"), **{field: field for field in source_fields(*facets)})
+    changes = with_mentions(ledger.read_spread("voter_changes"), **{field: field for field in source_fields(*facets)})
     before = F.col("snapshot_dt") < cutoff
     registered = changes.groupBy("ncid").agg(
         *(facet_value(f, lambda field: null_if_empty(last_value(field, before))).alias(f) for f in facets),

@@ -1,50 +1,44 @@
 """The waiting snapshot lines after each step of reading them: parsed, typed, fingerprinted, rejected."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapledger.operators.parsing import check_lines, line_problems, parse_lines, valid_records
+from snapledger.operators.parsing import check_lines, line_problems, only_valid, raw_records, with_headers
+from snapledger.operators.rows import field_rows
 from snapledger.sources.ledger import Ledger, Tables, open_for_update
 from snapledger.spec import VOTER_ROLL
 
 
-def waiting_lines(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The lines of all voter files whose text is at hand, and what parsing needs of the manifest."""
-    return tables.read_spread("snapshot_lines"), tables.read("source_files").select("file_id", "created", "header_line")
-
-
-def waiting_problems(tables: Tables) -> DataFrame:
-    """One row per warning or error of a waiting line."""
-    return line_problems(check_lines(*waiting_lines(tables)).select("file_id", "line_no", "line", "warning", "error"))
+def waiting_lines(tables: Tables) -> DataFrame:
+    """The lines of all voter files whose text is at hand, ready to be parsed."""
+    return with_headers(tables.read_spread("snapshot_lines"), tables.read("source_files"))
 
 
 def snapshot_parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the waiting lines into records, one row per field that isn't blank; known ragged shapes are repaired."""
-    parsed = parse_lines(*waiting_lines(Ledger(spark, data_dir)))
-    return parsed.select("file_id", "line_no", F.inline("entries").alias("field", "value"))
+    records = raw_records(waiting_lines(Ledger(spark, data_dir)))
+    return field_rows(records.select("file_id", "line_no", "data"), keep_empty=False)
 
 
 def snapshot_type_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each valid waiting record with its typed fields and the time at which it takes effect."""
-    return valid_records(*waiting_lines(Ledger(spark, data_dir))).selectExpr(
+    typed_fields = VOTER_ROLL.integer_fields + VOTER_ROLL.flag_fields + VOTER_ROLL.day_fields
+    return only_valid(check_lines(waiting_lines(Ledger(spark, data_dir)), data=True)).selectExpr(
         "file_id",
         "line_no",
         "ncid",
         "snapshot_dt",
-        *(f"int(record.{field}) AS {field}" for field in VOTER_ROLL.integer_fields),
-        *(f"boolean(record.{field}) AS {field}" for field in VOTER_ROLL.flag_fields),
-        *(f"record.{field} AS {field}" for field in VOTER_ROLL.day_fields),
-        "size(record) AS field_count",
+        *(f"record.{field}" for field in typed_fields),
+        "size(json_object_keys(data)) AS field_count",
     )
 
 
 def snapshot_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each waiting record, valid or not, the content hash that the change log knows it by."""
-    checked = check_lines(*waiting_lines(Ledger(spark, data_dir)))
+    checked = check_lines(waiting_lines(Ledger(spark, data_dir)), fingerprint=True)
     return checked.where("has_record").select("file_id", "line_no", "ncid", "md5_hash")
 
 
 def snapshot_quarantine(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Write every repaired or rejected waiting line, with its reason and raw text, to ``quarantine``."""
     ledger = open_for_update(spark, data_dir, ledger_dir)
-    return ledger.replace("quarantine", waiting_problems(ledger))
+    return ledger.replace("quarantine", line_problems(check_lines(waiting_lines(ledger))))

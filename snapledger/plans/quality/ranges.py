@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.operators.parsing import check_lines, line_problems
 from snapledger.operators.ranges import collapse_lines, expand_ranges, file_ranges
-from snapledger.plans.quality.lines import waiting_problems
+from snapledger.plans.quality.lines import waiting_lines
 from snapledger.sources.ledger import open_for_update
 from snapledger.sources.scratch import stage
 
@@ -14,8 +15,8 @@ def snapshot_bad_ranges(spark: SparkSession, data_dir: str, ledger_dir: str | No
     They stay apart from ``bad_line_ranges``, where they would count as lines that were loaded.
     """
     ledger = open_for_update(spark, data_dir, ledger_dir)
-    ranges = file_ranges(stage(waiting_problems(ledger)), ledger.read("source_files"))
-    return ledger.replace("quarantine_ranges", ranges)
+    problems = stage(line_problems(check_lines(waiting_lines(ledger))))
+    return ledger.replace("quarantine_ranges", file_ranges(problems, ledger.read("source_files")))
 
 
 def bad_lines_collapse(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:

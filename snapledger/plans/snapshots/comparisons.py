@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import difference
+from snapledger.functions.records import differing_fields
 from snapledger.operators.capture import keep_changed, number_versions
-from snapledger.operators.facets import FACETS, facet_value
+from snapledger.operators.facets import FACETS, facet_value, source_fields
 from snapledger.operators.lanes import find_lanes
 from snapledger.operators.manifest import ARRIVAL_ORDER, FILE_ORDER, statewide_sizes
-from snapledger.operators.parsing import valid_records
+from snapledger.operators.parsing import check_lines, only_valid
 from snapledger.operators.scans import previous
 from snapledger.plans.quality.lines import waiting_lines
 from snapledger.sources.ledger import Ledger
@@ -21,7 +21,7 @@ _STEADY_FACETS = [facet for facet in FACETS if facet != "age"]
 
 def capture_keep_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each voter's versions when a record is compared only with the latest one, and flag the reverts."""
-    records = valid_records(*waiting_lines(Ledger(spark, data_dir)))
+    records = only_valid(check_lines(waiting_lines(Ledger(spark, data_dir)), fingerprint=True))
     records = stage(records.select(*ARRIVAL_ORDER, "ncid", "md5_hash", "snapshot_dt"))
     versions = find_lanes(records, "ncid").run(
         lambda lane: number_versions(lane, keep_changed(lane, records, ARRIVAL_ORDER), ARRIVAL_ORDER)
@@ -34,7 +34,7 @@ def capture_keep_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_neutral_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the changes of facets between each voter's records, which a switch of layout leaves alone."""
     values = F.array(*(facet_value(f, F.col("record").getItem).cast("string") for f in _STEADY_FACETS))
-    records = valid_records(*waiting_lines(Ledger(spark, data_dir)))
+    records = only_valid(check_lines(waiting_lines(Ledger(spark, data_dir)), fields=source_fields(*_STEADY_FACETS)))
     records = stage(records.select(*ARRIVAL_ORDER, "ncid", "snapshot_dt", values.alias("new_value")))
     paired = find_lanes(records, "ncid").scan(
         records, ["snapshot_dt", *ARRIVAL_ORDER], old_value=previous("new_value")
@@ -59,21 +59,22 @@ def snapshot_pair_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = [file["file_id"] for file in largest.select("file_id").collect()]
     pair = dict(zip(("old", "new"), pair if len(pair) == 2 else (None, None)))
 
-    lines, files = waiting_lines(tables)
-    records = valid_records(lines.where(F.col("file_id").isin(*pair.values())), files)
+    records = only_valid(check_lines(waiting_lines(tables).where(F.col("file_id").isin(*pair.values())), data=True))
     sides = records.groupBy("ncid").agg(
         *(
-            F.max_by("record", F.when(F.col("file_id") == file_id, F.col("line_no"))).alias(side)
+            F.max_by("data", F.when(F.col("file_id") == file_id, F.col("line_no"))).alias(side)
             for side, file_id in pair.items()
         )
     )
-    in_both = F.expr("old IS NOT NULL AND new IS NOT NULL")
-    fields = F.when(in_both, F.map_keys(difference(F.col("old"), F.col("new"), VOTER_ROLL)))
+    whole_voter = F.expr("map('', named_struct('old_value', string(NULL), 'new_value', string(NULL)))")
+    fields = F.coalesce(differing_fields("old", "new", VOTER_ROLL), whole_voter)
     kind = """
-        CASE WHEN old IS NULL THEN 'appeared' WHEN new IS NULL THEN 'vanished'
-             WHEN old[field] IS NULL THEN 'added' WHEN new[field] IS NULL THEN 'removed'
+        CASE WHEN appeared THEN 'appeared' WHEN vanished THEN 'vanished'
+             WHEN value.old_value IS NULL THEN 'added' WHEN value.new_value IS NULL THEN 'removed'
              ELSE 'changed' END AS kind
     """
-    return sides.select("*", F.explode(fields.otherwise(F.array(F.lit(None)))).alias("field")).selectExpr(
-        "ncid", "coalesce(field, '') AS field", kind, "old[field] AS old_value", "new[field] AS new_value"
+    return (
+        sides.where("NOT old <=> new")
+        .select("ncid", F.expr("old IS NULL AS appeared"), F.expr("new IS NULL AS vanished"), F.explode(fields))
+        .selectExpr("ncid", "key AS field", kind, "value.*")
     )

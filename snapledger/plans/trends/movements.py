@@ -14,7 +14,7 @@ from snapledger.sources.ledger import Ledger
 
 def party_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the switches from each party to each other party per year; no party counts as ``''``."""
-    log = Ledger(spark, data_dir).read("voter_changes")
+    log = Ledger(spark, data_dir).read_spread("voter_changes")
     party = F.expr("if(party IS NULL, NULL, coalesce(party.value, ''))")
     switches = find_lanes(log, "ncid").run(
         lambda lane: transitions(lane, with_mentions(lane.rows(log), party="party_cd"), party)
@@ -33,7 +33,7 @@ def party_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the moves into and out of each county per year, and where most arrivals come from."""
     tables = Ledger(spark, data_dir)
-    log = tables.read("voter_changes")
+    log = tables.read_spread("voter_changes")
     moves = find_lanes(log, "ncid").run(lambda lane: county_moves(lane, lane.rows(log)))
     routes = moves.groupBy(utc_year("snapshot_dt").alias("move_year"), "old_value", "new_value").count()
     both_ends = """
@@ -73,7 +73,7 @@ def registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It sums up the shifts between groups, so the log is replayed once and not once per date.
     """
-    log = Ledger(spark, data_dir).read("voter_changes")
+    log = Ledger(spark, data_dir).read_spread("voter_changes")
     day = utc_day("snapshot_dt").alias("as_of")
     dates = number_rows(log.select(day).distinct(), ["as_of"], "date_no")
     daily = (

@@ -13,12 +13,13 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from snapledger.sources.files import HadoopPath
 from snapledger.sources.schemas import DERIVED_FROM, SCHEMAS
 from snapledger.sources.scratch import scratch_path
 
-_WORTH_A_SHUFFLE_BYTES = 128 * 1024
+_WORTH_A_SHUFFLE_BYTES = 2 * 1024 * 1024
 _SPLITS_ITSELF_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
@@ -74,8 +75,7 @@ class Draft(Tables):
         folders = {name: f"{self._location}/tables/{name}/{uuid4().hex}" for name in tables}
 
         def write_table(name: str) -> DataFrame:
-            declared = self._read_folders(name, []).schema
-            tables[name].to(declared).write.parquet(folders[name])
+            tables[name].to(StructType.fromDDL(SCHEMAS[name])).write.parquet(folders[name])
             return self._read_folders(name, [folders[name]])
 
         with ThreadPoolExecutor(len(tables)) as pool:

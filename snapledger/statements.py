@@ -8,11 +8,16 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_PATHS = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def statement_names() -> set[str]:
+    """The names that `statement` knows."""
+    return set(_PATHS)
 
 
 def _text(name: str) -> str:
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return path.read_text(encoding="utf-8")
+    return _PATHS[name].read_text(encoding="utf-8")
 
 
 def _used_by(text: str) -> dict[str, str]:
