@@ -35,15 +35,19 @@ _STREAMS = {
 _FOLDER_JOBS = (add_files, land_files)
 
 
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and member.__module__.startswith(plans.__name__)
+        and not member.__name__.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    )
+
+
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `snapledger.plans` that take a session and a data folder, by name."""
-    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+    modules = (importlib.import_module(info.name) for info in pkgutil.walk_packages(plans.__path__, "snapledger.plans."))
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 
 def facet_filter(text: str) -> Filter:

@@ -18,64 +18,86 @@ from snapledger.sources.ledger import Ledger
 from snapledger.sources.scratch import stage
 
 
+class Birth(NamedTuple):
+    """How closely two birth years must agree.
+
+    Attributes:
+        share: The share of strangers who agree that closely.
+        periods: SQL for the periods that an identity signs; two identities agree if they share one.
+        can_be_hub: SQL for whether others may be linked to this identity.
+    """
+
+    share: float
+    periods: str
+    can_be_hub: str = "true"
+
+
+SAME_YEAR = Birth(1 / 30, "born")
+# Four overlapping 16-year periods: years up to 12 apart share one, and a parent and a child never do.
+SAME_GENERATION = Birth(1 / 3, "sequence(born[0] DIV 4, born[0] DIV 4 + 3)")
+ONE_UNKNOWN = Birth(1, "array(0)", can_be_hub="born IS NULL")
+
+
 class Rule(NamedTuple):
     """What two identities must have in common.
 
     Attributes:
         name: Reported as evidence.
         exact: Traits that must be equal.
+        birth: How closely the birth years must agree.
         similar: A name that may be one slip apart; gender must then be equal too.
-        same_birth: Whether birth years must agree. If not, one side must have no credible birth
-            year, which keeps a parent apart from a child of the same name.
     """
 
     name: str
     exact: tuple[str, ...]
+    birth: Birth = SAME_YEAR
     similar: str | None = None
-    same_birth: bool = True
 
 
 RULES = (
     Rule("phone", ("phone",), similar="first"),
-    Rule("phone", ("phone", "first"), same_birth=False),
+    Rule("phone", ("phone", "first"), SAME_GENERATION),
+    Rule("phone", ("phone", "first"), ONE_UNKNOWN),
+    Rule("phone", ("phone", "first", "middle"), ONE_UNKNOWN),
     Rule("home", ("home",), similar="first"),
-    Rule("home", ("home", "first"), same_birth=False),
+    Rule("home", ("home", "first"), SAME_GENERATION),
+    Rule("home", ("home", "first"), ONE_UNKNOWN),
     Rule("full_name", ("last",), similar="first"),
     Rule("full_name", ("first",), similar="last"),
     Rule("all_names", ("first", "middle", "last")),
     Rule("given_names", ("first", "middle")),
 )
 
-_BIRTH_YEAR_SHARE = 1 / 30
 # Similar spellings widen a name's share; the equal gender that goes with them narrows it again.
 _SIMILAR_NAME_FACTOR = 2
 _SHORTEST_FUZZY_NAME = 4
 
 
 def _with_shares(identities: DataFrame, population: int) -> DataFrame:
-    """Add ``<trait>_share``: the share of all voters who ever had the same value of each trait."""
+    """Add ``<trait>_share``: the share of the other voters, at least one, who ever had the same value."""
     pairs = ", ".join(f"'{trait}', xxhash64('{trait}', {trait}), {trait} IS NOT NULL" for trait in TRAITS)
     values = identities.selectExpr("*", f"stack({len(TRAITS)}, {pairs}) AS (trait, value, known)").where("known")
-    shares = values.groupBy("value").agg((F.count_distinct("voter_id") / population).alias("share"))
+    shares = values.groupBy("value").agg(F.expr(f"greatest(count(DISTINCT voter_id) - 1, 1) / {population} AS share"))
     by_trait = [F.expr(f"max(share) FILTER (WHERE trait = '{trait}') AS {trait}_share") for trait in TRAITS]
     return find_lanes(values, "value").lookup(values, shares).groupBy(*identities.columns).agg(*by_trait)
 
 
 def _signatures(number: int, rule: Rule, population: int) -> Column:
     """One rule's signatures of an identity, with the number of strangers expected to share one."""
-    factors = [f"{population}D", *(f"{trait}_share" for trait in rule.exact)]
-    spellings, years = "array(0L)", "array(0)"
+    factors = [f"{population * rule.birth.share}D", *(f"{trait}_share" for trait in rule.exact)]
+    spellings = "array(0L)"
     if name := rule.similar:
         factors += [f"{name}_share", str(_SIMILAR_NAME_FACTOR)]
+        # A cut just past the end leaves the name whole.
         cuts = f"sequence(if(length({name}) < {_SHORTEST_FUZZY_NAME}, length({name}) + 1, 1), length({name}) + 1)"
         spellings = f"transform({cuts}, cut -> xxhash64(overlay({name}, '', cut, 1), gender))"
-    if rule.same_birth:
-        factors.append(f"{_BIRTH_YEAR_SHARE}D")
-        years = "born"
     return F.expr(f"""
-        named_struct('evidence', '{rule.name}', 'strangers', {" * ".join(factors)},
-                     'stem', xxhash64({number}, {", ".join(rule.exact)}), 'spellings', {spellings}, 'years', {years},
-                     'can_be_hub', {rule.same_birth} OR born IS NULL)
+        named_struct('evidence', '{rule.name}',
+                     'strangers', {" * ".join(factors)},
+                     'stem', xxhash64({number}, {", ".join(rule.exact)}),
+                     'spellings', {spellings},
+                     'periods', {rule.birth.periods},
+                     'can_be_hub', {rule.birth.can_be_hub})
     """)
 
 
@@ -92,8 +114,8 @@ def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float
         identities.select("voter_id", by_rule)
         .where(F.col("strangers") <= max_strangers)
         .withColumn("spelling", F.explode("spellings"))
-        .withColumn("year", F.explode("years"))
-        .selectExpr("voter_id AS node", "xxhash64(stem, spelling, year) AS signature", "evidence", "can_be_hub")
+        .withColumn("period", F.explode("periods"))
+        .selectExpr("voter_id AS node", "xxhash64(stem, spelling, period) AS signature", "evidence", "can_be_hub")
     )
     links = link_to_hubs(stage(signatures), "signature", F.col("can_be_hub"))
     links = stage(links.select("node", "hub", "evidence").distinct())

@@ -21,7 +21,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             # Tests run each plan once on a few rows, so the optimizing compiler would never pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
@@ -55,6 +54,11 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in odd_tables(seed=1)})
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Writes the given tables to a new folder and returns its path."""

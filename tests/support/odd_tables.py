@@ -9,7 +9,7 @@ from datetime import date
 from random import Random
 
 from snapledger.sources.schemas import HISTORY_COLUMNS
-from tests.support.rows import change, fact, history_row, landed, request, source_file, voter, zipped
+from tests.support.rows import change, fact, history_row, landed, source_file, voter, web_request, zipped
 from tests.support.sequential import fingerprint, raw_record
 from tests.support.tables import day
 
@@ -221,7 +221,7 @@ def _requests(random: Random) -> list[dict]:
             params = random.choices(questions[:5], k=random.choice([0, 1, 1, 1])) + random.choices(questions, k=2)
         else:
             params = [pair for pairs in random.choices(filters, k=random.randrange(4)) for pair in pairs]
-        requests.append(request(request_id, page, *params))
+        requests.append(web_request(request_id, page, *params))
     return requests
 
 

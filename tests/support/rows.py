@@ -44,7 +44,7 @@ def landed(landing_id: int, path: str, content: bytes, **overrides) -> dict:
     return row | {"data_file_kind": "voter", "fetched_at": day(landing_id)} | overrides
 
 
-def request(request_id: int, page: str, *params: tuple[str, str]) -> dict:
+def web_request(request_id: int, page: str, *params: tuple[str, str]) -> dict:
     pairs = [{"name": name, "value": value} for name, value in params]
     return {"request_id": request_id, "requested_at": day(request_id % 7), "page": page, "params": pairs}
 

@@ -18,6 +18,19 @@ def decoded_lines(content: bytes) -> list[str]:
     return lines if lines[-1] else lines[:-1]
 
 
+def history_cells(content: bytes) -> list[list[str]]:
+    """The records of a history file, header first."""
+    cell = r'(?:"((?:[^"]|"")*+)(?:"|\Z))?([^\t\r\n]*)(\t|[\r\n]+|\Z)'
+    records, cells = [], []
+    for match in re.finditer(cell, content.decode("utf-8", "ignore").lstrip("\r\n")):
+        quoted, plain, ending = match.groups("")
+        cells.append(quoted.replace('""', '"') + plain)
+        if ending != "\t":
+            records += [cells] if match.group() or len(cells) > 1 else []
+            cells = []
+    return records
+
+
 def fingerprint(raw: dict[str, str]) -> str:
     parts = (part for item in sorted(raw.items()) if item[0] != "snapshot_dt" for part in item)
     return hashlib.md5(("d" + "".join(f"{len(part)}:{part}" for part in parts) + "e").encode()).hexdigest()

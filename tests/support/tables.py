@@ -1,13 +1,15 @@
 """Writing small tables, and comparing results."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,3 +68,15 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     assert _types(found) == _types(expected)
     surplus, missing = _counted(found) - _counted(expected), _counted(expected) - _counted(found)
     assert not surplus and not missing, f"surplus: {list(surplus)[:3]}, missing: {list(missing)[:3]}"
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
