@@ -46,7 +46,8 @@ def _is_job(member: object) -> bool:
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `snapledger.plans` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(info.name) for info in pkgutil.walk_packages(plans.__path__, "snapledger.plans."))
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 

@@ -27,11 +27,6 @@ def to_stored(record: Column | str, spec: RecordSpec) -> Column:
     return F.regexp_replace(text, rf'"(?<=[{{,]")({unquoted})":"(-?[0-9]+|true|false)"', '"$1":$2')
 
 
-def stored_fields(data: Column | str, *fields: str) -> Column:
-    """One text column per field, from a single pass over the JSON. Absent and null both give null."""
-    return F.json_tuple(data, *fields).alias(*fields)
-
-
 def mention(record: Column, field: str) -> Column:
     """``struct(value)`` if the record names the field, else null: tells a null tombstone from absence."""
     return F.when(F.map_contains_key(record, field), F.struct(record[field].alias("value")))

@@ -16,7 +16,7 @@ from snapledger.operators.arrow import map_batches
 from snapledger.operators.lanes import find_lanes
 from snapledger.sources.scratch import stage
 
-_BATCHES_PER_CONTRACTION = 500
+_BATCHES_AT_A_TIME = 500
 
 
 def link_to_hubs(members: DataFrame, group: str, can_be_hub: Column | None = None) -> DataFrame:
@@ -26,9 +26,9 @@ def link_to_hubs(members: DataFrame, group: str, can_be_hub: Column | None = Non
     return find_lanes(members, group).lookup(members, groups.where("shared AND hub IS NOT NULL").drop("shared"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges at hand by a star on each part that they connect; a bounded number at a time."""
-    while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
         edges = pa.Table.from_batches(chunk)
         ids, ends = np.unique(np.concatenate([edges["node"], edges["hub"]]), return_inverse=True)
         ends, root = ends.reshape(2, -1), np.arange(len(ids))
@@ -40,8 +40,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": ids[linked], "hub": ids[root][linked]})
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return stage(map_batches(edges.select("node", "hub"), _contract, "node bigint, hub bigint"))
+def _merged_within_tasks(edges: DataFrame) -> DataFrame:
+    return stage(map_batches(edges.select("node", "hub"), _to_stars, "node bigint, hub bigint"))
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -59,15 +59,15 @@ def _with_least_hub(edges: DataFrame, end: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` the least id of its component as ``hub``; that least id itself has no row.
 
-    Tasks first contract what they hold, so edges that come partitioned by component need one pass.
+    Tasks first merge the edges they hold, so edges that come partitioned by component need one pass.
     The rest is the large-star and small-star method of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), whose passes grow with the logarithm of a chain's length.
     """
-    edges = _contracted(edges)
+    edges = _merged_within_tasks(edges)
     while not _is_settled(edges):
         jumped = stage(_with_least_hub(edges, "hub").selectExpr("node", "coalesce(least, hub) AS hub"))
         hooked = _with_least_hub(jumped, "node").selectExpr("explode(array(node, hub)) AS node", "least AS hub")
-        edges = _contracted(hooked.where("node != hub").distinct())
+        edges = _merged_within_tasks(hooked.where("node != hub").distinct())
     return edges.distinct()
 
 

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import stored_fields
 from snapledger.functions.text import to_integer
 from snapledger.operators.joins import attach
+from snapledger.operators.rows import with_fields
 
 # The fields behind each facet. Of two, the current layout's comes first and the historical one's
 # stands in for it, except that race and ethnicity are merged.
@@ -26,14 +26,34 @@ FACETS = tuple(FACET_FIELDS)
 INTEGER_FACETS = ("county_id", "age")
 
 _CONTACT_FIELDS = (
-    *("first_name", "midl_name", "middle_name", "last_name"),
-    *("race_code", "ethnic_code", "gender_code", "sex_code", "party_cd"),
-    *("res_street_address", "house_num", "street_name", "street_type_cd", "res_city_desc", "zip_code"),
-    *("full_phone_number", "area_cd", "phone_num"),
+    "first_name",
+    "midl_name",
+    "middle_name",
+    "last_name",
+    "race_code",
+    "ethnic_code",
+    "gender_code",
+    "sex_code",
+    "party_cd",
+    "res_street_address",
+    "house_num",
+    "street_name",
+    "street_type_cd",
+    "res_city_desc",
+    "zip_code",
+    "full_phone_number",
+    "area_cd",
+    "phone_num",
 )
 CONTACT_COLUMNS = (
-    *("full_name", "race_label", "gender_label", "party_label"),
-    *("address", "city", "zip_code", "phone"),
+    "full_name",
+    "race_label",
+    "gender_label",
+    "party_label",
+    "address",
+    "city",
+    "zip_code",
+    "phone",
 )
 
 
@@ -53,7 +73,7 @@ def facet_value(facet: str, field: Callable[[str], Column] = F.col) -> Column:
 def with_facets(voters: DataFrame, *facets: str) -> DataFrame:
     """Add some facets, by default all nine, from one pass over the stored record ``data``."""
     facets = facets or FACETS
-    fields = voters.select("*", stored_fields("data", *source_fields(*facets)))
+    fields = with_fields(voters, *source_fields(*facets))
     return fields.select(*voters.columns, *(facet_value(facet).alias(facet) for facet in facets))
 
 
@@ -69,7 +89,7 @@ def with_contact_details(voters: DataFrame, labels: DataFrame) -> DataFrame:
     Unlike facets, labels have defaults: undesignated race and gender, and no party affiliation.
     """
     kept = [name for name in voters.columns if name != "data"]
-    fields = voters.select(*kept, stored_fields("data", *_CONTACT_FIELDS))
+    fields = with_fields(voters, *_CONTACT_FIELDS)
     details = fields.selectExpr(*kept, *(f"nullif({name}, '') AS {name}" for name in _CONTACT_FIELDS))
     details = details.selectExpr(
         *kept,

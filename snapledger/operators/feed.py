@@ -9,6 +9,7 @@ from snapledger.operators.replay import LOG_ORDER, last_value, with_mentions
 from snapledger.operators.rows import field_rows
 from snapledger.operators.sampling import first_rows
 from snapledger.operators.scans import position, previous
+from snapledger.operators.sizes import spread
 from snapledger.sources.scratch import stage
 
 FEED_COLUMNS = ("ncid", "old_value", "new_value", "changed_at", "full_name", "age")
@@ -68,6 +69,15 @@ def field_feed(log: DataFrame, field: str, new: str | None = None) -> DataFrame:
     return voters.select("*", "match.*").select(*FEED_COLUMNS)
 
 
+def with_peer_values(feed: DataFrame, log: DataFrame, field: str) -> DataFrame:
+    """Let changes of one moment see each other: where a voter has several, both values are that after them all."""
+    timed = find_lanes(log, "ncid").lookup(log, feed.select("ncid", "changed_at")).where("snapshot_dt = changed_at")
+    moments = with_mentions(timed, mentioned=field).groupBy("ncid")
+    shared = moments.agg(F.expr("count(*) > 1 AS _shared"), last_value("mentioned").alias("_value"))
+    values = {name: F.expr(f"if(_shared, _value, {name})") for name in ("old_value", "new_value")}
+    return feed.join(shared, "ncid").withColumns(values).select(*feed.columns)
+
+
 def first_page(feed: DataFrame, voters: DataFrame, limit: int) -> DataFrame:
     """The first rows of a feed in the order in which voters were first seen, numbered in ``seq``."""
     identified = feed.join(voters.select("ncid", "voter_id"), "ncid")
@@ -85,7 +95,7 @@ def answer_queries(queries: DataFrame, log: DataFrame, voters: DataFrame) -> Dat
     lanes = find_lanes(log, "ncid")
 
     def last_matches(lane: Lane) -> DataFrame:
-        values = field_rows(lane.rows(log), keep_empty=False)
+        values = field_rows(spread(lane.rows(log)), keep_empty=False)
         values = attach(values, questions.select("question.field").distinct(), "field", "left_semi")
         mentions = values.selectExpr("ncid", "field", *LOG_ORDER, "struct(value) AS mentioned")
         news = _with_old_values(lane, mentions, "field").where(_IS_NEWS)

@@ -1,6 +1,6 @@
 """The filters of a drilldown. A null facet fails every one of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -20,8 +20,8 @@ class Filter(Protocol):
     def condition(self) -> Column:
         """True for the rows that pass."""
 
-    def describe(self, labels: Mapping[str, str]) -> str:
-        """The filter in words, given the display labels of the facet's codes."""
+    def describe(self, label: Callable[[str], str]) -> str:
+        """What the facet must be, in words, given a way to get the display label of a code."""
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class Equals:
     def condition(self) -> Column:
         return F.col(self.field) == self.value
 
-    def describe(self, labels: Mapping[str, str]) -> str:
-        return f"{self.field} is {labels.get(str(self.value), self.value)}"
+    def describe(self, label: Callable[[str], str]) -> str:
+        return label(str(self.value))
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,8 @@ class AnyOf:
     def condition(self) -> Column:
         return F.col(self.field).isin(*self.values)
 
-    def describe(self, labels: Mapping[str, str]) -> str:
-        return f"{self.field} is " + " or ".join(labels.get(code, code) for code in map(str, self.values))
+    def describe(self, label: Callable[[str], str]) -> str:
+        return " or ".join(label(str(value)) for value in self.values)
 
 
 @dataclass(frozen=True)
@@ -75,12 +75,12 @@ class Between:
             return F.col(self.field) >= self.low
         return F.col(self.field).between(*sorted((self.low, self.high)))
 
-    def describe(self, labels: Mapping[str, str]) -> str:
+    def describe(self, label: Callable[[str], str]) -> str:
         if self.low is None:
-            return f"{self.field} is at most {self.high}"
+            return f"at most {self.high}"
         if self.high is None:
-            return f"{self.field} is at least {self.low}"
-        return "{} is from {} to {}".format(self.field, *sorted((self.low, self.high)))
+            return f"at least {self.low}"
+        return f"from {min(self.low, self.high)} to {max(self.low, self.high)}"
 
 
 def passes_all(filters: Sequence[Filter]) -> Column:

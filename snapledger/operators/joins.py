@@ -1,12 +1,14 @@
-"""Joins to tables that are small as a rule, but not by law."""
+"""Joins whose way depends on the sizes of their sides."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.lanes import find_lanes
-from snapledger.operators.sizes import is_small
+from snapledger.operators.sizes import estimated_bytes, is_small
 
 _SALTS = 64
+_KEY_BUCKETS = 2**22
+_MUCH_SMALLER = 20
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -30,3 +32,17 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, condition: Column) -> D
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [key, "_salt"]).where(condition).drop("_salt")
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A stored table without most of the rows whose key a much smaller batch doesn't have.
+
+    It spares a small load the shuffle of a whole log. The batch's keys travel as hash buckets, of
+    which there is a fixed number, so other keys may stay but none of the batch's is lost.
+    """
+    stored_keys = table.select(key)
+    if estimated_bytes(stored_keys) < _MUCH_SMALLER * estimated_bytes(batch.select(key)) or is_small(stored_keys):
+        return table
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    buckets = batch.select(bucket.alias("_bucket")).distinct()
+    return table.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")

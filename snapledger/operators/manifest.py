@@ -1,7 +1,5 @@
 """The manifest of source files: what waits, how far loads got, and what is new."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +54,12 @@ def with_line_spans(files: DataFrame, lines: DataFrame) -> DataFrame:
     return summed.withColumn("line_offset", F.expr("_end - _last")).drop("_last", "_span", "_end")
 
 
+def within_id_range(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The staged rows from the least to the greatest id of some files, so that the scan skips older ones."""
+    first, last = files.selectExpr("min(file_id)", "max(file_id)").first()
+    return rows.where(F.col("file_id").between(first, last))
+
+
 def _line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
 
@@ -97,7 +101,7 @@ def sort_listing(paths: DataFrame, files: DataFrame) -> DataFrame:
     return new.unionByName(listed.where("outcome != 'new'"), allowMissingColumns=True)
 
 
-def new_entries(entries: DataFrame, place: str, files: DataFrame) -> DataFrame:
+def new_entries(entries: DataFrame, place: str, used_ids: DataFrame) -> DataFrame:
     """Make unprocessed manifest rows, with fresh ids that follow a column numbering them from 1."""
     status = F.lit(int(FileStatus.UNPROCESSED))
-    return entries.withColumns({"file_id": greatest_id(files, "file_id") + F.col(place), "file_status": status})
+    return entries.withColumns({"file_id": greatest_id(used_ids, "file_id") + F.col(place), "file_status": status})

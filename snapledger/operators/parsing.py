@@ -14,6 +14,7 @@ from snapledger.functions.times import leading_date, midnight_in
 from snapledger.operators.cells import cut_cells
 from snapledger.operators.joins import attach
 from snapledger.operators.rows import compute_once
+from snapledger.operators.sizes import spread
 from snapledger.spec import VOTER_ROLL, RecordSpec
 
 _DAY_LENGTH = len("2018-12-31")
@@ -30,7 +31,7 @@ def missing_key_error(spec: RecordSpec) -> str:
 def with_headers(lines: DataFrame, files: DataFrame, *more: str) -> DataFrame:
     """Add each line's ``header_line``, ``created`` and more columns of its file; files without a header drop out."""
     headers = files.where("header_line IS NOT NULL").select("file_id", "header_line", "created", *more)
-    return attach(lines, headers, "file_id")
+    return attach(spread(lines), headers, "file_id")
 
 
 def raw_records(lines: DataFrame, spec: RecordSpec = VOTER_ROLL) -> DataFrame:

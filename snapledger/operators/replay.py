@@ -15,6 +15,7 @@ from snapledger.operators.joins import attach
 from snapledger.operators.lanes import Lane, find_lanes
 from snapledger.operators.rows import compute_once
 from snapledger.operators.scans import position, running_sum
+from snapledger.operators.sizes import spread
 
 # Time first, an add before a modification of the same moment, then the place in the source.
 LOG_ORDER = ("snapshot_dt", "op_code", "file_id", "file_lineno", "change_id")
@@ -37,7 +38,7 @@ def with_mentions(log: DataFrame, **fields: str) -> DataFrame:
 
     Each keyword is a column name, and its value the field.
     """
-    parsed = compute_once(log, "_record", from_stored("data"))
+    parsed = compute_once(spread(log), "_record", from_stored("data"))
     record = F.col("_record")
     return parsed.withColumns({name: mention(record, f) for name, f in fields.items()}).drop("data", "_record")
 

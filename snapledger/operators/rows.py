@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.records import from_stored
 from snapledger.functions.text import empty_if_null
+from snapledger.operators.sizes import spread
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -38,6 +39,11 @@ def greatest_id(table: DataFrame, column: str) -> Column:
     return table.selectExpr(f"coalesce(max({column}), 0)").scalar()
 
 
+def with_fields(records: DataFrame, *fields: str) -> DataFrame:
+    """Add one text column per field, from a single pass over the JSON in ``data``. Absent and null both give null."""
+    return spread(records).select("*", F.json_tuple("data", *fields).alias(*fields))
+
+
 def field_rows(records: DataFrame, keep_empty: bool = True) -> DataFrame:
     """Replace the JSON column ``data`` by one row per ``field`` and ``value``.
 

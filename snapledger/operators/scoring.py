@@ -24,13 +24,16 @@ def score_voters(examples: DataFrame, outcome: str, features: Sequence[str]) ->
     """
     examples = stage(examples.withColumn("fold", F.expr("if(md5(ncid) < '4', 'test', 'train')")))
     # Voters who are alike become one weighted row, so each pass of the fit reads far less than the roll.
-    cells = stage(examples.where("fold = 'train'").groupBy(*features, outcome).count().sortWithinPartitions(*features, outcome))
+    cells = examples.where("fold = 'train'").groupBy(*features, outcome).count()
+    cells = stage(cells.sortWithinPartitions(*features, outcome))
     total, positives = cells.selectExpr("nvl(sum(count), 0)", f"nvl(sum(count * int({outcome})), 0)").first()
     if positives in (0, total):
         return examples.select("ncid", "fold", outcome, F.lit((positives + 1) / (total + 2)).alias("score"))
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner = LogisticRegression(weightCol="count", regParam=_PENALTY / total, standardization=False, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(
+        weightCol="count", regParam=_PENALTY / total, standardization=False, maxIter=40, tol=1e-4
+    )
     model = learner.fit(hasher.transform(cells.withColumn("label", F.col(outcome).cast("double"))))
     score = vector_to_array(F.col("probability"))[1]
     return stage(model.transform(hasher.transform(examples)).select("ncid", "fold", outcome, score.alias("score")))

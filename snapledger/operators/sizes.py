@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 BROADCAST_ROWS_SETTING = "spark.snapledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 20_000
 _LEAST_BYTES_PER_ROW = 10
+_WORTH_A_SHUFFLE_BYTES = 2 * 1024 * 1024
+_SPLITS_ITSELF_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -16,3 +18,13 @@ def is_small(table: DataFrame) -> bool:
     """Whether a table may be broadcast: its files are tiny, or it turns out to have few rows."""
     limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return estimated_bytes(table) < limit * _LEAST_BYTES_PER_ROW or table.limit(limit + 1).count() <= limit
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table out to all cores before costly per-row work, if it has too few splits to occupy them.
+
+    That is so only for a few files of moderate size; a large table is never shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_moderate = _WORTH_A_SHUFFLE_BYTES < estimated_bytes(table) < cores * _SPLITS_ITSELF_BYTES_PER_CORE
+    return table.repartition(cores) if is_moderate and len(table.inputFiles()) < cores / 2 else table

@@ -5,16 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import from_stored, stored_fields
+from snapledger.functions.records import from_stored
 from snapledger.functions.text import to_integer
 from snapledger.functions.times import utc_day
 from snapledger.operators.lanes import Lane, find_lanes
 from snapledger.operators.replay import LOG_ORDER, with_mentions
+from snapledger.operators.rows import with_fields
 from snapledger.operators.scans import following, latest, position, previous, running_sum
+from snapledger.sources.scratch import stage
 
 
-def link_changes(log: DataFrame, key: str = "ncid") -> DataFrame:
-    """Add ``prev_change_id``, ``prev_snapshot_dt`` and ``is_latest``, which chain each key's changes."""
+def _with_last_peer(changes: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    """Add ``_peer``: the whole row of the key's last change that has the same time."""
+    moment = [key, "snapshot_dt"]
+    peers = changes.groupBy(*moment).agg(F.max_by(F.struct("*"), F.struct(*LOG_ORDER)).alias("_peer"))
+    return find_lanes(log, *moment).lookup(changes, peers)
+
+
+def link_changes(log: DataFrame, key: str = "ncid", peers: bool = False) -> DataFrame:
+    """Add ``prev_change_id``, ``prev_snapshot_dt`` and ``is_latest``, which chain each key's changes.
+
+    With ``peers``, the predecessor is the last other change at or before the same time, so changes
+    of one moment may point at each other.
+    """
     linked = find_lanes(log, key).scan(
         log.select(key, *LOG_ORDER),
         LOG_ORDER,
@@ -22,7 +35,14 @@ def link_changes(log: DataFrame, key: str = "ncid") -> DataFrame:
         prev_snapshot_dt=previous("snapshot_dt"),
         _next=following("change_id"),
     )
-    return linked.withColumn("is_latest", F.isnull("_next")).drop("_next")
+    if peers:
+        linked = _with_last_peer(linked, log, key).withColumns(
+            {
+                f"prev_{name}": F.expr(f"if(_peer.change_id = change_id, prev_{name}, _peer.{name})")
+                for name in ("change_id", "snapshot_dt")
+            }
+        )
+    return linked.withColumn("is_latest", F.isnull("_next")).drop("_next", "_peer")
 
 
 def with_logs(entities: DataFrame, log: DataFrame, key: str = "ncid") -> DataFrame:
@@ -51,11 +71,12 @@ def _change_effects(lane: Lane, changes: DataFrame, shown: Sequence[str]) -> Dat
     return compared.groupBy(*lane.keys, *LOG_ORDER).agg(growth, *mentions)
 
 
-def full_versions(log: DataFrame, shown: Sequence[str], key: str = "ncid") -> DataFrame:
+def full_versions(log: DataFrame, shown: Sequence[str], key: str = "ncid", peers: bool = False) -> DataFrame:
     """One row per change with the record as it stood afterwards.
 
     A row has ``version_no``, the period ``valid_from`` to ``valid_to``, the ``shown`` fields, and
-    ``field_count``, the number of fields that have a value.
+    ``field_count``, the number of fields that have a value. With ``peers``, the record includes all
+    changes of the same moment, even later ones.
     """
 
     def versions(lane: Lane) -> DataFrame:
@@ -68,18 +89,18 @@ def full_versions(log: DataFrame, shown: Sequence[str], key: str = "ncid") -> Da
             **{field: latest(field) for field in shown},
         )
 
-    return (
-        find_lanes(log, key)
-        .run(versions)
-        .selectExpr(
-            "change_id",
-            key,
-            "version_no",
-            "snapshot_dt AS valid_from",
-            "valid_to",
-            *(f"{field}.value AS {field}" for field in shown),
-            "int(field_count) AS field_count",
-        )
+    numbered = find_lanes(log, key).run(versions)
+    if peers:
+        shared = {name: F.col("_peer")[name] for name in (*shown, "field_count")}
+        numbered = _with_last_peer(stage(numbered), log, key).withColumns(shared)
+    return numbered.selectExpr(
+        "change_id",
+        key,
+        "version_no",
+        "snapshot_dt AS valid_from",
+        "valid_to",
+        *(f"{field}.value AS {field}" for field in shown),
+        "int(field_count) AS field_count",
     )
 
 
@@ -94,8 +115,7 @@ def transitions(lane: Lane, changes: DataFrame, value: Column) -> DataFrame:
 
 def county_moves(lane: Lane, changes: DataFrame) -> DataFrame:
     """The `transitions` between county numbers; tombstones and malformed numbers are passed over."""
-    counties = changes.select("*", stored_fields("data", "county_id"))
-    return transitions(lane, counties, to_integer(F.col("county_id")))
+    return transitions(lane, with_fields(changes, "county_id"), to_integer(F.col("county_id")))
 
 
 def join_as_of(events: DataFrame, day: str, log: DataFrame, key: str = "ncid", **fields: str) -> DataFrame:
@@ -105,7 +125,8 @@ def join_as_of(events: DataFrame, day: str, log: DataFrame, key: str = "ncid", *
     ``known_since`` is the time of the last change by then. Events and changes are merged into one
     timeline per key, so the work grows with their sum and not with their product.
     """
-    marks = events.select(key, F.col(day).alias("_day"), F.lit(1).alias("_turn"), F.struct("*").alias("_event"))
+    # An event follows the changes of its day. Its hash only lets slices cut through the events of one day.
+    marks = events.selectExpr(key, f"{day} AS _day", "1 AS _turn", "xxhash64(*) AS change_id", "struct(*) AS _event")
     changes = with_mentions(log, **fields).select(
         key, *LOG_ORDER, *fields, utc_day("snapshot_dt").alias("_day"), F.lit(0).alias("_turn")
     )

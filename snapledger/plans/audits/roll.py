@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import stored_fields
 from snapledger.operators.facets import facet_value, with_label
 from snapledger.operators.joins import attach
 from snapledger.operators.manifest import ARRIVAL_ORDER, statewide_sizes
 from snapledger.operators.parsing import check_lines, only_valid
+from snapledger.operators.rows import with_fields
 from snapledger.plans.drilldown.serving import current_facets
 from snapledger.plans.quality.lines import waiting_lines
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 
 
 def unknown_city_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report once each city in the waiting files that the code list lacks, and where it first occurs."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     records = only_valid(check_lines(waiting_lines(tables), fields=["res_city_desc"]))
     records = records.withColumn("city", F.expr("coalesce(record.res_city_desc, '')"))
     known = tables.read("code_labels").where("facet = 'res_city_desc'").selectExpr("code AS city")
@@ -35,11 +35,12 @@ def unknown_city_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each county's most frequent name in the voter records with its name in the code list."""
-    tables = Ledger(spark, data_dir)
-    fields = tables.read("voters").select(stored_fields("data", "county_id", "county_desc"))
-    named = fields.withColumn("county_id", facet_value("county_id")).where("county_id IS NOT NULL AND county_desc != ''")
+    tables = open_tables(spark, data_dir)
+    fields = with_fields(tables.read("voters"), "county_id", "county_desc")
     counties = (
-        named.groupBy("county_id", "county_desc")
+        fields.withColumn("county_id", facet_value("county_id"))
+        .where("county_id IS NOT NULL AND county_desc != ''")
+        .groupBy("county_id", "county_desc")
         .count()
         .groupBy("county_id")
         .agg(F.expr("sum(count) AS voter_count"), F.expr("min_by(county_desc, (-count, county_desc)) AS data_name"))
@@ -57,7 +58,7 @@ def absent_voters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     County files don't count, since a voter who is missing from one may only have moved.
     """
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     sizes = statewide_sizes(tables.read("source_files"), tables.read("snapshot_lines"))
     file_id = sizes.selectExpr("max_by(file_id, (line_count, file_id))").first()[0]
 

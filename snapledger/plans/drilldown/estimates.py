@@ -7,7 +7,7 @@ from snapledger.functions.text import empty_if_null
 from snapledger.operators.filter_sets import with_voter_counts
 from snapledger.operators.sampling import draw_share
 from snapledger.plans.drilldown.serving import current_facets
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 
 # An estimated quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
@@ -15,7 +15,7 @@ _QUANTILE_ACCURACY = 1000
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of age per county and party, to suggest ranges for the age filter."""
-    voters = current_facets(Ledger(spark, data_dir)).dropna(subset=["age", "county_id"])
+    voters = current_facets(open_tables(spark, data_dir)).dropna(subset=["age", "county_id"])
     groups = voters.groupBy("county_id", empty_if_null("party_cd").alias("party_cd")).agg(
         F.count("*").alias("voter_count"),
         F.percentile_approx("age", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("ages"),
@@ -27,7 +27,7 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_saved_counts(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Estimate all saved counts from one random share of the voters, by default a tenth."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     sample = draw_share(current_facets(tables), "voter_id", one_in, seed)
     counted = with_voter_counts(tables.read("saved_counts"), sample)
     return counted.select("saved_id", (F.col("voter_count") * one_in).alias("voter_estimate"))

@@ -12,7 +12,18 @@ from snapledger.operators.facets import facet_value, source_fields
 from snapledger.operators.filters import AnyOf, Between, Equals, Filter
 from snapledger.operators.replay import last_value, with_mentions
 from snapledger.plans.drilldown.serving import current_facets
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
+
+_FACET_NAMES = {
+    "party_cd": "party",
+    "county_id": "county",
+    "race_ethnicity_code": "race or ethnicity",
+    "status_cd": "status",
+    "birth_state": "state of birth",
+    "gender_code": "gender",
+    "res_city_desc": "city",
+    "zip_code": "zip code",
+}
 
 WORKING_AGE_DEMOCRATIC_WOMEN = (
     Equals("status_cd", "A"),
@@ -34,7 +45,28 @@ def drilldown_funnel(
     spark: SparkSession, data_dir: str, filters: Sequence[Filter] = WORKING_AGE_DEMOCRATIC_WOMEN
 ) -> DataFrame:
     """Count all voters, then those left after each filter of an ordered chain."""
-    return funnel(current_facets(Ledger(spark, data_dir)), filters)
+    return funnel(current_facets(open_tables(spark, data_dir)), filters)
+
+
+def _in_words(step: Filter, labels: DataFrame) -> str:
+    def label(code: str) -> str:
+        listed = labels.where((F.col("facet") == step.field) & (F.col("code") == code)).first()
+        return listed["label"] if listed else code
+
+    return f"{_FACET_NAMES.get(step.field, step.field)} is {step.describe(label)}"
+
+
+def drilldown_in_words(
+    spark: SparkSession, data_dir: str, filters: Sequence[Filter] = WORKING_AGE_DEMOCRATIC_WOMEN
+) -> DataFrame:
+    """Give a drilldown as a page shows it: each step in words, with its count and its share of all voters."""
+    tables = open_tables(spark, data_dir)
+    labels = tables.read("code_labels")
+    wordings = F.lit(["all voters", *(_in_words(step, labels) for step in filters)])
+    share = F.try_divide("voter_count", tables.read("voters").agg(F.count("*")).scalar())
+    return funnel(current_facets(tables), filters).select(
+        "step", "field", F.get(wordings, "step").alias("description"), "voter_count", share.alias("share")
+    )
 
 
 def drilldown_as_of(
@@ -49,7 +81,7 @@ def drilldown_as_of(
     """
     facets = list(dict.fromkeys(step.field for step in filters))
     fields = {field: field for field in source_fields(*facets)}
-    changes = with_mentions(Ledger(spark, data_dir).read_spread("voter_changes"), **fields)
+    changes = with_mentions(open_tables(spark, data_dir).read("voter_changes"), **fields)
 
     def replayed(name: str, among: Column) -> Column:
         values = [facet_value(f, lambda field: null_if_empty(last_value(field, among))).alias(f) for f in facets]

@@ -54,5 +54,8 @@ def saved_counts_read_through(spark: SparkSession, data_dir: str, ledger_dir: st
 
     computed = computed.selectExpr("qs_filters", "voter_count", "request_id AS computed_for")
     served = attach(requests, saved.unionByName(computed, allowMissingColumns=True), "qs_filters")
-    origin = "CASE WHEN computed_for IS NULL THEN 'saved' WHEN computed_for = request_id THEN 'computed' ELSE 'reused' END"
-    return served.selectExpr("request_id", f"{origin} AS origin", "voter_count")
+    origin = """
+        CASE WHEN computed_for IS NULL THEN 'saved' WHEN computed_for = request_id THEN 'computed'
+             ELSE 'reused' END AS origin
+    """
+    return served.selectExpr("request_id", origin, "voter_count")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from snapledger.operators.counts import count_cube, value_counts
 from snapledger.operators.facets import FACETS, with_facets
 from snapledger.operators.filter_sets import with_voter_counts
-from snapledger.sources.ledger import Draft, Ledger, Tables, open_for_update
+from snapledger.sources.ledger import Draft, Tables, open_for_update, open_tables
 
 CUBE_FACETS = ("status_cd", "party_cd", "gender_code", "race_ethnicity_code", "county_id")
 
 
 def _derived_facets(tables: Tables) -> DataFrame:
-    return with_facets(tables.read_spread("voters")).select("voter_id", "ncid", *FACETS)
+    return with_facets(tables.read("voters")).select("voter_id", "ncid", *FACETS)
 
 
 def current_facets(tables: Tables) -> DataFrame:
@@ -45,7 +45,7 @@ def saved_counts_refresh(spark: SparkSession, data_dir: str, ledger_dir: str | N
 
 def facet_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the voters for every value of every facet, with labels, to fill the filter menus."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     counts = value_counts(current_facets(tables), FACETS)
     menus = tables.read("code_labels").join(counts, ["facet", "code"], "full")
     return menus.withColumn("voter_count", F.expr("coalesce(voter_count, 0)"))

@@ -4,26 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.times import iso_text
-from snapledger.operators.feed import answer_queries, field_feed, first_page
+from snapledger.operators.feed import answer_queries, field_feed, first_page, with_peer_values
 from snapledger.operators.requests import DEFAULT_FEED_LIMIT, read_change_queries, refusals
 from snapledger.sources.exports import export
-from snapledger.sources.ledger import Ledger, open_for_update
-from snapledger.sources.scratch import scratch_path
+from snapledger.sources.ledger import open_for_update, open_tables
+from snapledger.sources.scratch import scratch_path, stage
 
 
 def change_feed(
-    spark: SparkSession, data_dir: str, field: str = "last_name", new: str | None = None, limit: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    field: str = "last_name",
+    new: str | None = None,
+    limit: int = 0,
+    peers: bool = False,
 ) -> DataFrame:
     """Report each voter's latest change of a field: from what, to what and when.
 
     With ``new``, only changes to that value count. A ``limit`` above 0 gives that many voters, those
-    first seen, numbered in ``seq``.
+    first seen, numbered in ``seq``. With ``peers``, a voter's changes of one moment see each other.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
-    tables = Ledger(spark, data_dir)
-    feed = field_feed(tables.read_spread("voter_changes"), field, new)
-    return first_page(feed, tables.read("voters"), limit) if limit else feed
+    tables = open_tables(spark, data_dir)
+    log = tables.read("voter_changes")
+    feed = field_feed(log, field, new)
+    if limit:
+        feed = first_page(feed, tables.read("voters"), limit)
+    return with_peer_values(stage(feed), log, field) if peers else feed
 
 
 def change_feed_new_value(spark: SparkSession, data_dir: str, field: str = "party_cd", new: str = "UNA") -> DataFrame:
@@ -36,7 +44,7 @@ def change_feed_requests(spark: SparkSession, data_dir: str, ledger_dir: str | N
     ledger = open_for_update(spark, data_dir, ledger_dir)
     queries = read_change_queries(ledger.read("web_requests").where("page = 'changes'"))
     ledger.replace("feed_request_problems", refusals(queries))
-    return answer_queries(queries.where("refusal IS NULL"), ledger.read_spread("voter_changes"), ledger.read("voters"))
+    return answer_queries(queries.where("refusal IS NULL"), ledger.read("voter_changes"), ledger.read("voters"))
 
 
 def change_feed_json_export(

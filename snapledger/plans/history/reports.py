@@ -8,20 +8,24 @@ from snapledger.operators.facets import with_facets
 from snapledger.operators.history import FACT_KEY, summarize_votes
 from snapledger.operators.joins import fan_out
 from snapledger.operators.versions import join_as_of
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 
 TURNOUT_FACETS = ("party_cd", "gender_code", "race_ethnicity_code")
 
 
 def turnout_by_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each election what share of today's voters took part, by party, gender and race or ethnicity."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     history = tables.read("voter_history")
     voters = with_facets(tables.read("voters"), *TURNOUT_FACETS)
 
     votes = history.select(*FACT_KEY).distinct().join(voters, "ncid")
-    voted = facet_codes(votes.groupBy("election_desc", *TURNOUT_FACETS).count(), TURNOUT_FACETS, "election_desc", "count")
-    voted = voted.groupBy("election_desc", "facet", "code").agg(F.sum("count").alias("voted_count"))
+    cells = votes.groupBy("election_desc", *TURNOUT_FACETS).count()
+    voted = (
+        facet_codes(cells, TURNOUT_FACETS, "election_desc", "count")
+        .groupBy("election_desc", "facet", "code")
+        .agg(F.sum("count").alias("voted_count"))
+    )
 
     # A group in which nobody voted is reported too.
     elections = history.select("election_desc").distinct().withColumn("facet", F.explode(F.lit(list(TURNOUT_FACETS))))
@@ -32,10 +36,10 @@ def turnout_by_facet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_at_election(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each vote the voter's party and status on election day, and flag ballots of another party."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     votes = tables.read("voter_history").select("history_id", "ncid", "election_lbl", "voted_party_cd")
     registered = join_as_of(
-        votes, "election_lbl", tables.read_spread("voter_changes"), party_then="party_cd", status_then="status_cd"
+        votes, "election_lbl", tables.read("voter_changes"), party_then="party_cd", status_then="status_cd"
     )
     crossed = "nullif(voted_party_cd, '') != party_then AS crossed"
     return registered.selectExpr("history_id", "ncid", "party_then", "status_then", "known_since", crossed)
@@ -43,6 +47,6 @@ def party_at_election(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voter_participation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each voter's voting record, including the voters who never voted."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     summaries = summarize_votes(tables.read("voter_history"))
     return tables.read("voters").select("ncid").join(summaries, "ncid", "left").fillna({"election_count": 0})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapledger.operators.joins import attach
 from snapledger.operators.manifest import new_entries, sort_listing
 from snapledger.operators.rows import last_per_key
+from snapledger.plans.intake.progress import used_file_ids
 from snapledger.sources.archives import DELIVERY_ORDER
 from snapledger.sources.decoding import decode_headers, decode_snapshots
 from snapledger.sources.ledger import Draft, Ledger, open_for_update
@@ -27,7 +28,7 @@ def _landed_in(draft: Draft, folders: Sequence[str]) -> DataFrame:
     return draft.read("landing_files").where(reduce(or_, inside))
 
 
-def _entries(listing: DataFrame, manifest: DataFrame) -> DataFrame:
+def _entries(draft: Draft, listing: DataFrame) -> DataFrame:
     """Manifest rows for the new paths. They arrive at one moment, so their ids set the load order."""
     new = listing.where("outcome = 'new'").selectExpr(
         "*",
@@ -36,15 +37,14 @@ def _entries(listing: DataFrame, manifest: DataFrame) -> DataFrame:
         f"'{VOTER_FILE}' AS data_file_kind",
         "current_timestamp() AS created",
     )
-    return new_entries(new, "load_order", manifest)
+    return new_entries(new, "load_order", used_file_ids(draft))
 
 
 def _register_landed(draft: Draft, landed: DataFrame) -> DataFrame:
     """Register the new paths among some landed files, stage their lines, and return the sorted listing."""
-    manifest = draft.read("source_files")
     newest_copies = last_per_key(landed.select("path", *DELIVERY_ORDER), ["path"], DELIVERY_ORDER)
-    listing = stage(sort_listing(newest_copies, manifest))
-    files = attach(landed.select("landing_id", "content"), _entries(listing, manifest), "landing_id")
+    listing = stage(sort_listing(newest_copies, draft.read("source_files")))
+    files = attach(landed.select("landing_id", "content"), _entries(draft, listing), "landing_id")
     lines = decode_snapshots(files.select("file_id", "content")).where("line_no > 0")
     draft.write(append={"source_files": decode_headers(files), "snapshot_lines": lines})
     return listing.drop(*DELIVERY_ORDER)
@@ -71,9 +71,8 @@ def add_files(ledger: Ledger, folders: Sequence[str], reset: bool = False) -> Da
     with ledger.transaction() as draft:
         if reset:
             _requeue(draft, paths)
-        manifest = draft.read("source_files")
-        listing = stage(sort_listing(paths, manifest))
-        files = describe_files(_entries(listing, manifest))
+        listing = stage(sort_listing(paths, draft.read("source_files")))
+        files = describe_files(_entries(draft, listing))
         draft.write(append={"source_files": files, "snapshot_lines": read_lines(files)})
     return listing
 

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from snapledger.functions.text import cell_count
 from snapledger.operators.manifest import files_of_kind
 from snapledger.operators.parsing import check_lines, with_headers
+from snapledger.operators.sizes import spread
 from snapledger.sources.decoding import decode_history, decode_snapshots
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE
 from snapledger.sources.text_files import DEFAULT_RANGE_BYTES, describe_files, read_lines
 
 
 def _landed_text(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    landed = files_of_kind(Ledger(spark, data_dir).read_spread("landing_files"), kind)
-    return landed.where("endswith(path, '.txt')").select("landing_id", "content")
+    landed = files_of_kind(open_tables(spark, data_dir).read("landing_files"), kind)
+    return spread(landed).where("endswith(path, '.txt')").select("landing_id", "content")
 
 
 def landing_decode_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,15 @@ def file_rollback(
     log, voters = ledger.read("voter_changes"), ledger.read("voters")
     kept = log.where(~is_undone)
 
-    touched = log.groupBy("ncid").agg(F.count_if(is_undone).alias("changes_removed"), F.every(is_undone).alias("dropped"))
+    touched = log.groupBy("ncid").agg(
+        F.count_if(is_undone).alias("changes_removed"), F.every(is_undone).alias("dropped")
+    )
     rebuilt = stage(replay_keys(kept, stage(touched.where("changes_removed > 0"))))
     records = rebuilt.selectExpr("ncid", "dropped", "data AS rebuilt")
     survivors = voters.join(records, "ncid", "left").where("dropped IS NOT TRUE")
+    survivors = survivors.withColumn("data", F.coalesce("rebuilt", "data"))
     with ledger.transaction() as draft:
-        draft.write(replace={"voter_changes": kept, "voters": survivors.withColumn("data", F.coalesce("rebuilt", "data"))})
+        draft.write(replace={"voter_changes": kept, "voters": survivors})
     return field_rows(rebuilt).select("ncid", "field", "value", "dropped", "changes_removed")
 
 

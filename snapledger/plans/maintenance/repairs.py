@@ -23,8 +23,11 @@ def state_backfill(spark: SparkSession, data_dir: str, ledger_dir: str | None =
 
 def _with_age(data: str, age_json: Column) -> Column:
     """A stored record with another JSON value for ``age``; all other values keep their JSON types."""
-    record = F.from_json(data, "map<string,variant>")
-    return F.to_json(F.transform_values(record, lambda name, old: F.when(name == "age", F.parse_json(age_json)).otherwise(old)))
+
+    def replace_age(name: Column, value: Column) -> Column:
+        return F.when(name == "age", F.parse_json(age_json)).otherwise(value)
+
+    return F.to_json(F.transform_values(F.from_json(data, "map<string,variant>"), replace_age))
 
 
 def age_retype(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, as_text: bool = False) -> DataFrame:

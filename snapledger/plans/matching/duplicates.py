@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import stored_fields
 from snapledger.functions.text import phone_number
 from snapledger.operators.components import link_to_hubs, with_clusters
-from snapledger.sources.ledger import Ledger
+from snapledger.operators.rows import with_fields
+from snapledger.sources.ledger import open_tables
 from snapledger.sources.scratch import stage
 
 _FIELDS = ("first_name", "last_name", "zip_code", "full_phone_number", "area_cd", "phone_num")
@@ -18,8 +18,8 @@ def duplicate_registration_clusters(spark: SparkSession, data_dir: str) -> DataF
     Two voters are linked if they share first name and phone, or first name, last name and zip code.
     A cluster holds all voters that chains of links connect, and is named by its least ``voter_id``.
     """
-    voters = Ledger(spark, data_dir).read("voters")
-    details = voters.select("voter_id", stored_fields("data", *_FIELDS)).withColumn("phone", phone_number(F.col))
+    voters = open_tables(spark, data_dir).read("voters")
+    details = with_fields(voters, *_FIELDS).withColumn("phone", phone_number(F.col))
     by_phone, by_name = "array(first_name, phone)", "array(first_name, last_name, zip_code)"
     traits = details.selectExpr("voter_id AS node", "first_name", f"explode(array({by_phone}, {by_name})) AS trait")
     complete = stage(traits.where("forall(trait, part -> part != '')"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snapledger.operators.components import link_to_hubs, with_clusters
 from snapledger.operators.lanes import find_lanes
 from snapledger.plans.matching.identities import TRAITS, voter_identities
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 from snapledger.sources.scratch import stage
 
 
@@ -130,5 +130,5 @@ def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float
 
 def fuzzy_voter_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the registrations of one person across ids, using their current and their past values."""
-    tables = Ledger(spark, data_dir)
-    return match_registrations(tables.read("voters"), tables.read_spread("voter_changes"))
+    tables = open_tables(spark, data_dir)
+    return match_registrations(tables.read("voters"), tables.read("voter_changes"))

@@ -3,19 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import stored_fields
 from snapledger.functions.text import null_if_empty, phone_number
 from snapledger.functions.times import utc_year
 from snapledger.operators.lanes import Lane, find_lanes
 from snapledger.operators.replay import LOG_ORDER
+from snapledger.operators.rows import with_fields
 from snapledger.operators.scans import latest
 from snapledger.sources.scratch import stage
 
 TRAITS = ("first", "middle", "last", "home", "phone")
 
 _TEXT_FIELDS = (
-    *("first_name", "midl_name", "middle_name", "last_name", "gender_code", "sex_code"),
-    *("res_street_address", "house_num", "zip_code", "full_phone_number", "area_cd", "phone_num"),
+    "first_name",
+    "midl_name",
+    "middle_name",
+    "last_name",
+    "gender_code",
+    "sex_code",
+    "res_street_address",
+    "house_num",
+    "zip_code",
+    "full_phone_number",
+    "area_cd",
+    "phone_num",
 )
 _BIRTH_FIELDS = ("birth_year", "age", "load_dt")
 # One person may be misspelled a few times. More first names than this mean a placeholder id.
@@ -58,10 +68,10 @@ def voter_identities(voters: DataFrame, log: DataFrame) -> DataFrame:
     They come from the stored record and from every version in the log. An id that unrelated applicants
     share keeps only its stored identity, since its past would tie strangers together.
     """
-    fields = stored_fields("data", *_TEXT_FIELDS, *_BIRTH_FIELDS)
+    fields = (*_TEXT_FIELDS, *_BIRTH_FIELDS)
 
     def past(lane: Lane) -> DataFrame:
-        changes = lane.rows(log).select("ncid", *LOG_ORDER, utc_year("snapshot_dt").alias("year"), fields)
+        changes = with_fields(lane.rows(log), *fields).drop("data").withColumn("year", utc_year("snapshot_dt"))
         changes = changes.withColumn("born", _birth_years("year"))
         versions = lane.scan(changes, LOG_ORDER, **{name: latest(name) for name in (*_TEXT_FIELDS, "born")})
         return versions.select("ncid", *_identity()).distinct()
@@ -72,6 +82,6 @@ def voter_identities(voters: DataFrame, log: DataFrame) -> DataFrame:
     earlier = find_lanes(earlier, "ncid").lookup(earlier, persons).drop("ncid")
 
     newest_year = log.agg(utc_year(F.max("snapshot_dt"))).scalar()
-    stored = voters.select("voter_id", fields).withColumn("year", newest_year)
+    stored = with_fields(voters, *fields).withColumn("year", newest_year)
     stored = stored.withColumn("born", _birth_years("coalesce(try_cast(left(load_dt, 4) AS int), year)"))
     return stored.select("voter_id", *_identity()).unionByName(earlier).where("first IS NOT NULL").distinct()

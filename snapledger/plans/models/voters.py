@@ -31,7 +31,9 @@ def _voting_records(history: DataFrame, day: Column) -> DataFrame:
     )
 
 
-def _score_and_report(ledger: Ledger, model: str, voters: DataFrame, outcome: str, features: dict[str, str]) -> DataFrame:
+def _score_and_report(
+    ledger: Ledger, model: str, voters: DataFrame, outcome: str, features: dict[str, str]
+) -> DataFrame:
     examples = voters.selectExpr("ncid", outcome, *(f"{sql} AS {name}" for name, sql in features.items()))
     scores = score_voters(examples, outcome, list(features))
     with ledger.transaction() as draft:
@@ -57,7 +59,10 @@ def turnout_model(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
 
 
 def removal_risk_model(
-    spark: SparkSession, data_dir: str, ledger_dir: str | None = None, cutoff: datetime = datetime(2017, 1, 1, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    ledger_dir: str | None = None,
+    cutoff: datetime = datetime(2017, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Score how likely each voter who was active or inactive at a cutoff was to be removed afterwards.
 
@@ -65,7 +70,7 @@ def removal_risk_model(
     """
     ledger = open_for_update(spark, data_dir, ledger_dir)
     facets = ("status_cd", "party_cd", "age")
-    changes = with_mentions(ledger.read_spread("voter_changes"), **{field: field for field in source_fields(*facets)})
+    changes = with_mentions(ledger.read("voter_changes"), **{field: field for field in source_fields(*facets)})
     before = F.col("snapshot_dt") < cutoff
     registered = changes.groupBy("ncid").agg(
         *(facet_value(f, lambda field: null_if_empty(last_value(field, before))).alias(f) for f in facets),

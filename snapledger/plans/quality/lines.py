@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.operators.parsing import check_lines, line_problems, only_valid, raw_records, with_headers
 from snapledger.operators.rows import field_rows
-from snapledger.sources.ledger import Ledger, Tables, open_for_update
+from snapledger.sources.ledger import Tables, open_for_update, open_tables
 from snapledger.spec import VOTER_ROLL
 
 
 def waiting_lines(tables: Tables) -> DataFrame:
     """The lines of all voter files whose text is at hand, ready to be parsed."""
-    return with_headers(tables.read_spread("snapshot_lines"), tables.read("source_files"))
+    return with_headers(tables.read("snapshot_lines"), tables.read("source_files"))
 
 
 def snapshot_parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the waiting lines into records, one row per field that isn't blank; known ragged shapes are repaired."""
-    records = raw_records(waiting_lines(Ledger(spark, data_dir)))
+    records = raw_records(waiting_lines(open_tables(spark, data_dir)))
     return field_rows(records.select("file_id", "line_no", "data"), keep_empty=False)
 
 
 def snapshot_type_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each valid waiting record with its typed fields and the time at which it takes effect."""
     typed_fields = VOTER_ROLL.integer_fields + VOTER_ROLL.flag_fields + VOTER_ROLL.day_fields
-    return only_valid(check_lines(waiting_lines(Ledger(spark, data_dir)), data=True)).selectExpr(
+    return only_valid(check_lines(waiting_lines(open_tables(spark, data_dir)), data=True)).selectExpr(
         "file_id",
         "line_no",
         "ncid",
@@ -34,7 +34,7 @@ def snapshot_type_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each waiting record, valid or not, the content hash that the change log knows it by."""
-    checked = check_lines(waiting_lines(Ledger(spark, data_dir)), fingerprint=True)
+    checked = check_lines(waiting_lines(open_tables(spark, data_dir)), fingerprint=True)
     return checked.where("has_record").select("file_id", "line_no", "ncid", "md5_hash")
 
 

@@ -16,7 +16,8 @@ SELECT ncid,
        coalesce(r['full_phone_number'], concat_ws(' ', r['area_cd'], r['phone_num'])) AS phone
 FROM records
 LEFT JOIN code_labels race
-    ON race.facet = 'race_ethnicity_code' AND race.code = if(r['ethnic_code'] = 'HL', 'H', coalesce(r['race_code'], 'U'))
+    ON race.facet = 'race_ethnicity_code'
+    AND race.code = if(r['ethnic_code'] = 'HL', 'H', coalesce(r['race_code'], 'U'))
 LEFT JOIN code_labels gender
     ON gender.facet = 'gender_code' AND gender.code = coalesce(r['gender_code'], r['sex_code'], 'U')
 LEFT JOIN code_labels party

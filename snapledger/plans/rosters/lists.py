@@ -12,7 +12,7 @@ from snapledger.operators.replay import LOG_ORDER
 from snapledger.operators.rows import field_rows, last_per_key
 from snapledger.operators.versions import county_moves
 from snapledger.sources.exports import export
-from snapledger.sources.ledger import Ledger, Tables
+from snapledger.sources.ledger import Tables, open_tables
 from snapledger.sources.scratch import scratch_path, stage
 
 YOUNGER_UNAFFILIATED = (Equals("party_cd", "UNA"), Equals("status_cd", "A"), Between("age", high=49))
@@ -24,14 +24,14 @@ def _selected_voters(tables: Tables, filters: Sequence[Filter]) -> DataFrame:
 
 def contact_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every voter who has a record with name, demographic labels, address and phone."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     voters = tables.read("voters").where("data IS NOT NULL").select("ncid", "data")
     return with_contact_details(voters, tables.read("code_labels"))
 
 
 def new_resident_roster(spark: SparkSession, data_dir: str, county: int = 41) -> DataFrame:
     """List the active voters who moved into a county and still live there, with where they last came from."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     log, labels = tables.read("voter_changes"), tables.read("code_labels")
     residents = stage(_selected_voters(tables, [Equals("status_cd", "A"), Equals("county_id", county)]))
 
@@ -49,6 +49,6 @@ def selection_export(
     spark: SparkSession, data_dir: str, export_dir: str | None = None, filters: Sequence[Filter] = YOUNGER_UNAFFILIATED
 ) -> DataFrame:
     """Export the full stored records of all voters who pass some filters, and report them field by field."""
-    selected = _selected_voters(Ledger(spark, data_dir), filters)
+    selected = _selected_voters(open_tables(spark, data_dir), filters)
     published = export(selected, export_dir or scratch_path(spark, "selection"), "parquet")
     return field_rows(published).select("voter_id", "field", "value", "ncid")

@@ -12,7 +12,7 @@ from snapledger.operators.joins import attach
 from snapledger.operators.requests import final_filter_sets, read_drilldowns
 from snapledger.operators.sampling import draw, draw_block
 from snapledger.plans.drilldown.serving import current_facets
-from snapledger.sources.ledger import Ledger, Tables
+from snapledger.sources.ledger import Tables, open_tables
 from snapledger.sources.scratch import stage
 
 SAMPLE_SIZE = 20
@@ -32,7 +32,7 @@ def sample_roster(
     seed: int = 0,
 ) -> DataFrame:
     """Draw voters at random from those who pass some filters, and show their contact details."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     selection = _selection(tables, filters)
     drawn = draw(selection.select("voter_id"), "voter_id", size, seed)
     roster = with_contact_details(attach(tables.read("voters"), drawn, "voter_id"), tables.read("code_labels"))
@@ -43,13 +43,13 @@ def sample_block(
     spark: SparkSession, data_dir: str, filters: Sequence[Filter] = WOMEN, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
     """Sample the voters who pass some filters as one block of neighbouring ids at a random offset."""
-    block = draw_block(_selection(Ledger(spark, data_dir), filters), "voter_id", size, seed)
+    block = draw_block(_selection(open_tables(spark, data_dir), filters), "voter_id", size, seed)
     return block.withColumn("seq", F.expr("int(seq)"))
 
 
 def sample_requests(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Draw a sample for every valid sample request, each from the voters who pass its own filters."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     facets = current_facets(tables)
     requests = final_filter_sets(read_drilldowns(tables.read("web_requests").where("page = 'sample'")))
     requests = stage(with_voter_counts(requests.select("request_id", "qs_filters"), facets))

@@ -11,7 +11,7 @@ from snapledger.operators.manifest import ARRIVAL_ORDER, FILE_ORDER, statewide_s
 from snapledger.operators.parsing import check_lines, only_valid
 from snapledger.operators.scans import previous
 from snapledger.plans.quality.lines import waiting_lines
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 from snapledger.sources.scratch import stage
 from snapledger.spec import VOTER_ROLL
 
@@ -21,7 +21,7 @@ _STEADY_FACETS = [facet for facet in FACETS if facet != "age"]
 
 def capture_keep_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each voter's versions when a record is compared only with the latest one, and flag the reverts."""
-    records = only_valid(check_lines(waiting_lines(Ledger(spark, data_dir)), fingerprint=True))
+    records = only_valid(check_lines(waiting_lines(open_tables(spark, data_dir)), fingerprint=True))
     records = stage(records.select(*ARRIVAL_ORDER, "ncid", "md5_hash", "snapshot_dt"))
     versions = find_lanes(records, "ncid").run(
         lambda lane: number_versions(lane, keep_changed(lane, records, ARRIVAL_ORDER), ARRIVAL_ORDER)
@@ -34,7 +34,8 @@ def capture_keep_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_neutral_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the changes of facets between each voter's records, which a switch of layout leaves alone."""
     values = F.array(*(facet_value(f, F.col("record").getItem).cast("string") for f in _STEADY_FACETS))
-    records = only_valid(check_lines(waiting_lines(Ledger(spark, data_dir)), fields=source_fields(*_STEADY_FACETS)))
+    lines = waiting_lines(open_tables(spark, data_dir))
+    records = only_valid(check_lines(lines, fields=source_fields(*_STEADY_FACETS)))
     records = stage(records.select(*ARRIVAL_ORDER, "ncid", "snapshot_dt", values.alias("new_value")))
     paired = find_lanes(records, "ncid").scan(
         records, ["snapshot_dt", *ARRIVAL_ORDER], old_value=previous("new_value")
@@ -53,7 +54,7 @@ def snapshot_pair_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Within a file, a voter's last valid line counts.
     """
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     sizes = statewide_sizes(tables.read("source_files"), tables.read("snapshot_lines"))
     largest = sizes.orderBy(F.desc("line_count"), "file_id").limit(2).orderBy(*FILE_ORDER)
     pair = [file["file_id"] for file in largest.select("file_id").collect()]

@@ -5,7 +5,8 @@ WITH pair AS (
     FROM (FROM statewide_sizes ORDER BY line_count DESC, file_id LIMIT 2)
     QUALIFY count(*) OVER () = 2
 ), sides AS (
-    SELECT ncid, arg_max(record, line_no) FILTER (side = 1) AS older, arg_max(record, line_no) FILTER (side = 2) AS newer
+    SELECT ncid, arg_max(record, line_no) FILTER (side = 1) AS older,
+           arg_max(record, line_no) FILTER (side = 2) AS newer
     FROM valid_records JOIN pair USING (file_id)
     GROUP BY ncid
 ), fields AS (

@@ -5,7 +5,8 @@ WITH routes AS (
     FROM county_moves
     GROUP BY ALL
 ), arrivals AS (
-    SELECT move_year, destination AS county_id, sum(moves) AS came, first(origin ORDER BY moves DESC, origin) AS top_origin
+    SELECT move_year, destination AS county_id, sum(moves) AS came,
+           first(origin ORDER BY moves DESC, origin) AS top_origin
     FROM routes
     GROUP BY ALL
 ), departures AS (

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from snapledger.functions.times import utc_year
 from snapledger.operators.lanes import find_lanes
 from snapledger.operators.rows import field_rows
-from snapledger.sources.ledger import Ledger
+from snapledger.operators.sizes import spread
+from snapledger.sources.ledger import open_tables
 
 # Sketches of 2**14 buckets have a standard error of about 0.8 percent.
 _SKETCH_LOG_BUCKETS = 14
 
 
 def _modifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Ledger(spark, data_dir).read("voter_changes").where("op_code = 'M'")
+    return open_tables(spark, data_dir).read("voter_changes").where("op_code = 'M'")
 
 
 def field_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,9 @@ def field_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS changes"), F.expr("count_if(field != '' AND coalesce(value, '') = '') AS removals"))
     )
     per_field = per_voter.groupBy("file_id", "field").agg(
-        F.sum("changes").alias("change_count"), F.count("*").alias("voter_count"), F.sum("removals").alias("removed_count")
+        F.sum("changes").alias("change_count"),
+        F.count("*").alias("voter_count"),
+        F.sum("removals").alias("removed_count"),
     )
     profile = per_field.join(changes.groupBy("file_id").count(), "file_id")
     return profile.withColumn("share", F.expr("change_count / count")).drop("count")
@@ -40,7 +43,7 @@ def approx_changed_voters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The overall estimate merges the yearly sketches, so the log is read once and only sketches are shuffled.
     """
-    named = _modifications(spark, data_dir).select(
+    named = spread(_modifications(spark, data_dir)).select(
         F.xxhash64("ncid").alias("voter"),
         utc_year("snapshot_dt").alias("change_year"),
         F.json_object_keys("data").alias("fields"),

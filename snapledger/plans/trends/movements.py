@@ -9,12 +9,12 @@ from snapledger.operators.lanes import Lane, find_lanes, number_rows
 from snapledger.operators.replay import LOG_ORDER, with_mentions
 from snapledger.operators.scans import position, previous
 from snapledger.operators.versions import county_moves, transitions
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 
 
 def party_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the switches from each party to each other party per year; no party counts as ``''``."""
-    log = Ledger(spark, data_dir).read_spread("voter_changes")
+    log = open_tables(spark, data_dir).read("voter_changes")
     party = F.expr("if(party IS NULL, NULL, coalesce(party.value, ''))")
     switches = find_lanes(log, "ncid").run(
         lambda lane: transitions(lane, with_mentions(lane.rows(log), party="party_cd"), party)
@@ -32,8 +32,8 @@ def party_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the moves into and out of each county per year, and where most arrivals come from."""
-    tables = Ledger(spark, data_dir)
-    log = tables.read_spread("voter_changes")
+    tables = open_tables(spark, data_dir)
+    log = tables.read("voter_changes")
     moves = find_lanes(log, "ncid").run(lambda lane: county_moves(lane, lane.rows(log)))
     routes = moves.groupBy(utc_year("snapshot_dt").alias("move_year"), "old_value", "new_value").count()
     both_ends = """
@@ -73,13 +73,15 @@ def registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It sums up the shifts between groups, so the log is replayed once and not once per date.
     """
-    log = Ledger(spark, data_dir).read_spread("voter_changes")
+    log = open_tables(spark, data_dir).read("voter_changes")
     day = utc_day("snapshot_dt").alias("as_of")
     dates = number_rows(log.select(day).distinct(), ["as_of"], "date_no")
     daily = (
         find_lanes(log, "ncid")
         .run(lambda lane: _group_shifts(lane, log))
-        .groupBy(day, F.expr("coalesce(party.value, '') AS party_cd"), F.expr("coalesce(status.value, '') AS status_cd"))
+        .groupBy(
+            day, F.expr("coalesce(party.value, '') AS party_cd"), F.expr("coalesce(status.value, '') AS status_cd")
+        )
         .agg(F.sum("shift").alias("shift"))
     )
     # By now a group has at most one row per calendar day.
@@ -91,5 +93,5 @@ def registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"voter_count": F.sum("shift").over(group), "last_date_no": last_date_no})
         .where("voter_count > 0")
     )
-    held = levels.selectExpr("party_cd", "status_cd", "voter_count", "explode(sequence(date_no, last_date_no)) AS date_no")
+    held = levels.withColumn("date_no", F.explode(F.sequence("date_no", "last_date_no"))).drop("as_of")
     return held.join(dates, "date_no").select("as_of", "party_cd", "status_cd", "voter_count")

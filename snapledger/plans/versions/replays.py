@@ -5,18 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.operators.replay import as_of, replay_fields
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 
 
 def replay_current(spark: SparkSession, data_dir: str, drop_tombstones: bool = False) -> DataFrame:
     """Rebuild every voter's latest record, with the change that set each field."""
-    log = Ledger(spark, data_dir).read("voter_changes")
+    log = open_tables(spark, data_dir).read("voter_changes")
     return replay_fields(log, drop_tombstones=drop_tombstones).drop("set_at")
 
 
 def replay_versions_back(spark: SparkSession, data_dir: str, versions: int = 2) -> DataFrame:
     """Rebuild every voter's record as it was some changes ago; a shorter log leaves nothing."""
-    log = Ledger(spark, data_dir).read("voter_changes")
+    log = open_tables(spark, data_dir).read("voter_changes")
     return replay_fields(log, versions_back=versions).drop("change_id", "set_at")
 
 
@@ -24,4 +24,4 @@ def replay_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2016, 1, 1, 5, tzinfo=UTC)
 ) -> DataFrame:
     """Rebuild the whole roll as it stood at a past moment, with the time at which each field was set."""
-    return replay_fields(as_of(Ledger(spark, data_dir).read("voter_changes"), moment)).drop("change_id")
+    return replay_fields(as_of(open_tables(spark, data_dir).read("voter_changes"), moment)).drop("change_id")

@@ -4,28 +4,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.functions.records import stored_fields
+from snapledger.operators.rows import with_fields
 from snapledger.operators.versions import full_versions, link_changes, with_logs
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import open_tables
 
 VERSION_FIELDS = ("last_name", "party_cd", "status_cd", "county_id", "zip_code")
 
 
-def version_history(spark: SparkSession, data_dir: str, fields: Sequence[str] = VERSION_FIELDS) -> DataFrame:
-    """Turn the log of differences into full versions of some fields, each with the period in which it held."""
-    return full_versions(Ledger(spark, data_dir).read("voter_changes"), fields)
+def version_history(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = VERSION_FIELDS, peers: bool = False
+) -> DataFrame:
+    """Turn the log of differences into full versions of some fields, each with the period in which it held.
 
+    With ``peers``, a voter's changes of one moment all show the record after the last of them.
+    """
+    return full_versions(open_tables(spark, data_dir).read("voter_changes"), fields, peers=peers)
 
-def previous_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each change to the same voter's change before it."""
-    linked = link_changes(Ledger(spark, data_dir).read("voter_changes"))
+
+def previous_change(spark: SparkSession, data_dir: str, peers: bool = False) -> DataFrame:
+    """Link each change to the same voter's change before it.
+
+    With ``peers``, that is the last other change of the same moment if there is one.
+    """
+    linked = link_changes(open_tables(spark, data_dir).read("voter_changes"), peers=peers)
     return linked.select("change_id", "ncid", "prev_change_id", "prev_snapshot_dt", "is_latest")
 
 
 def voter_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every voter that the waiting history rows name, with their stored record and ordered changes."""
-    tables = Ledger(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     requested = tables.read("history_rows").select("ncid").dropna().distinct()
-    stored = tables.read("voters").select("ncid", "voter_id", stored_fields("data", "last_name", "status_cd"))
+    stored = with_fields(tables.read("voters"), "last_name", "status_cd").drop("data")
     found = with_logs(requested.join(stored, "ncid", "left"), tables.read("voter_changes"))
     return found.select("ncid", "seq", "voter_id", "last_name", "status_cd", "change_id", "op_code", "snapshot_dt")

@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers don't offer, for any Hadoop path."""
 
+from uuid import uuid4
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -34,13 +36,6 @@ class HadoopPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -66,3 +61,19 @@ class HadoopPath:
             renamed = False
         if not renamed:
             raise FileExistsError(str(target))
+
+
+class TemporaryFolder(HadoopPath):
+    """A folder made under a fresh name, and removed when its ``with`` block or else the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/snapledger-{uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -6,7 +6,7 @@ a job that stops midway leaves no trace and is simply run again. Nothing is over
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
@@ -19,9 +19,6 @@ from snapledger.sources.files import HadoopPath
 from snapledger.sources.schemas import DERIVED_FROM, SCHEMAS
 from snapledger.sources.scratch import scratch_path
 
-_WORTH_A_SHUFFLE_BYTES = 2 * 1024 * 1024
-_SPLITS_ITSELF_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published a version after this one had read its inputs."""
@@ -43,16 +40,6 @@ class Tables:
         """A table with its declared schema; it is empty if nothing was ever written to it."""
         return self._read_folders(name, self.folders.get(name, []))
 
-    def read_spread(self, name: str) -> DataFrame:
-        """A table for costly per-row work, dealt out to all cores if it is too small to split by itself."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = 0
-        for folder in self.folders.get(name, []):
-            size += HadoopPath(self.spark, folder).size()
-            if size > cores * _SPLITS_ITSELF_BYTES_PER_CORE:
-                return self.read(name)
-        return self.read(name).repartition(cores) if size > _WORTH_A_SHUFFLE_BYTES else self.read(name)
-
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{SCHEMAS[name]}>))) LIMIT 0")
@@ -79,8 +66,9 @@ class Draft(Tables):
             return self._read_folders(name, [folders[name]])
 
         with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {name: pool.submit(inheritable_thread_target(self.spark)(write_table), name) for name in tables}
-        written = {name: write.result() for name, write in writes.items()}
+            # Each write is wrapped anew, since threads must not share one copy of the job's properties.
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write_table), name) for name in tables]
+        written = {name: write.result() for name, write in zip(tables, writes)}
         self.clear(*(derived for derived, origin in DERIVED_FROM.items() if origin in tables))
         for name, folder in folders.items():
             kept = self.folders.get(name, []) if name in append else []
@@ -101,6 +89,13 @@ class Draft(Tables):
             self.folders.pop(name, None)
 
 
+def _rebased(folders: dict[str, list[str]], old: str, new: str) -> dict[str, list[str]]:
+    return {
+        name: [new + path.removeprefix(old) if path.startswith(f"{old}/") else path for path in paths]
+        for name, paths in folders.items()
+    }
+
+
 class Ledger(Tables):
     """The newest version at ``location``.
 
@@ -116,10 +111,11 @@ class Ledger(Tables):
 
     def refresh(self) -> None:
         """Move on to the newest version, which another job may have published."""
-        self.version = max((int(name.removesuffix(".json")) for name in self._version_files()), default=0)
+        names = (self._root / "versions").names()
+        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         if self.version:
             state = json.loads(self._version_file(self.version).read_text())
-            self.folders, self.batches = state["folders"], state["batches"]
+            self.folders, self.batches = _rebased(state["folders"], ".", self.location), state["batches"]
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
@@ -136,7 +132,9 @@ class Ledger(Tables):
 
     def _publish(self, draft: Draft) -> None:
         pending = self._root / f"versions/{uuid4().hex}.pending"
-        pending.write_text(json.dumps({"folders": draft.folders, "batches": draft.batches}, indent=2))
+        # The ledger's own folders are stored relative to it, so that it can be moved or copied.
+        state = {"folders": _rebased(draft.folders, self.location, "."), "batches": draft.batches}
+        pending.write_text(json.dumps(state, indent=2))
         try:
             pending.rename(self._version_file(self.version + 1))
         except FileExistsError as error:
@@ -147,17 +145,22 @@ class Ledger(Tables):
     def _version_file(self, version: int) -> HadoopPath:
         return self._root / f"versions/{version:08d}.json"
 
-    def _version_files(self) -> Collection[str]:
-        return [name for name in (self._root / "versions").names() if name.endswith(".json")]
-
     def _plain_tables(self) -> dict[str, list[str]]:
         present = self._root.names()
         return {name: [f"{self.location}/{name}.parquet"] for name in SCHEMAS if f"{name}.parquet" in present}
 
 
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The tables of an existing ledger or plain folder, for reading."""
+    tables = Ledger(spark, data_dir)
+    if not tables.folders:
+        raise FileNotFoundError(f"{tables.location} holds neither a ledger nor <table>.parquet tables")
+    return tables
+
+
 def open_for_update(spark: SparkSession, data_dir: str, ledger_dir: str | None) -> Ledger:
     """The ledger at ``ledger_dir``, which starts from the tables of ``data_dir`` if it is new.
 
     Without ``ledger_dir`` it is a scratch ledger, which makes the job a trial run.
     """
-    return Ledger(spark, ledger_dir or scratch_path(spark, "ledger"), seed=Ledger(spark, data_dir))
+    return Ledger(spark, ledger_dir or scratch_path(spark, "ledger"), seed=open_tables(spark, data_dir))

@@ -1,13 +1,17 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.sources.files import HadoopPath
+from snapledger.sources.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,18 +24,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_name(context: SparkContext) -> str:
-    return f"snapledger-{context.applicationId}-{uuid4().hex[:8]}"
+def _session_folder(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _session_folder(spark, _shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own folder, which goes away when the application ends."""
-    folder = HadoopPath(spark, f"{_shared_folder(spark)}/{_run_name(spark.sparkContext)}")
-    try:
-        folder.make_temporary_folder()
-    except FileExistsError:
-        pass
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    """An unused path that goes away when the application or the enclosing `scratch_scope` ends."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block at its end. What the block hands on must not read them."""
+    with TemporaryFolder(spark, str(_current_folder(spark))) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.sources.ledger import Draft, Ledger
 from snapledger.sources.schemas import SCHEMAS
-from snapledger.sources.scratch import stage
+from snapledger.sources.scratch import scratch_scope, stage
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -41,7 +41,7 @@ def consume(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         ledger.refresh()
         if batch_id > ledger.batches.get(stream_id, -1):
-            with ledger.transaction() as draft:
+            with scratch_scope(spark), ledger.transaction() as draft:
                 step(draft, stage(batch, spark))
                 draft.batches[stream_id] = batch_id
 

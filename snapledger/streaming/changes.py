@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.operators.feed import latest_news
+from snapledger.operators.joins import narrow_to
 from snapledger.operators.lanes import find_lanes
 from snapledger.operators.replay import LOG_ORDER, with_mentions
 from snapledger.sources.ledger import Draft, Ledger
@@ -24,7 +25,7 @@ def update_feed(draft: Draft, changes: DataFrame, field: str) -> None:
     """
     named = with_mentions(changes, mentioned=field).where("mentioned IS NOT NULL").withColumn("field", F.lit(field))
     touched = draft.append("feed_mentions", named).select("field", "ncid").distinct()
-    mentions = draft.read("feed_mentions").where(F.col("field") == field)
+    mentions = narrow_to(draft.read("feed_mentions"), touched, "ncid").where(F.col("field") == field)
     news = find_lanes(mentions, "ncid").run(
         lambda lane: latest_news(lane, lane.lookup(lane.rows(mentions), touched, "left_semi"))
     )
@@ -37,7 +38,8 @@ def update_group_counts(draft: Draft, changes: DataFrame) -> None:
     named = with_mentions(changes, **{field: field for field in GROUP_FIELDS})
     placed = [F.when(F.isnotnull(f), F.struct(*LOG_ORDER, f"{f}.value")).alias(f) for f in GROUP_FIELDS]
     arrived = named.select("ncid", F.lit(False).alias("stored"), *placed)
-    stored = draft.read("voter_groups").join(changes.select("ncid").distinct(), "ncid", "left_semi")
+    touched = changes.select("ncid").distinct()
+    stored = narrow_to(draft.read("voter_groups"), touched, "ncid").join(touched, "ncid", "left_semi")
 
     # Values carry their place in the log, so the greatest is the latest however late it came.
     before = F.struct(*(F.max(F.when(F.col("stored"), F.col(f))).alias(f) for f in GROUP_FIELDS))
@@ -55,7 +57,9 @@ def update_group_counts(draft: Draft, changes: DataFrame) -> None:
     )
 
 
-def watch_feed(ledger: Ledger, changes: DataFrame, field: str = "status_cd", every: str | None = None) -> StreamingQuery:
+def watch_feed(
+    ledger: Ledger, changes: DataFrame, field: str = "status_cd", every: str | None = None
+) -> StreamingQuery:
     """Keep each voter's latest change of a field up to date in ``feed``."""
     return consume(ledger, f"feed-{field}", changes, lambda draft, batch: update_feed(draft, batch, field), every)
 

@@ -27,8 +27,8 @@ def watch_snapshots(ledger: Ledger, lines: DataFrame, every: str | None = None)
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        files = _delivered(draft.read("source_files"), batch).join(draft.read("snapshot_tallies"), "file_id", "left_anti")
-        load_files(draft, files, batch, LoadRules())
+        unloaded = draft.read("source_files").join(draft.read("snapshot_tallies"), "file_id", "left_anti")
+        load_files(draft, _delivered(unloaded, batch), batch, LoadRules())
         refresh_serving_tables(draft)
 
     return consume(ledger, "snapshots", lines, load, every)

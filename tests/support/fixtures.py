@@ -12,6 +12,9 @@ from snapledger.session import build_session
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
+# Tests run each plan once on a few rows, so the optimizing compiler would never pay off.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -19,8 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Tests run each plan once on a few rows, so the optimizing compiler would never pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }

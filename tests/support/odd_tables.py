@@ -51,7 +51,7 @@ CELL_TEXTS = TEXTS | NUMBER_TEXTS | {"drivers_lic": ["Y", "y", "N", "YES"], "con
 BAD_NUMBERS = ["UNK", "4.0", "1_0", "2147483648", "٤١", "4 1", "-", "1e2"]
 DAYS = ["2016-01-01 00:00:00", "2015-07-04", "2016-02-29T09", "2016-03-13", "1999-12-31x"]
 BAD_DAYS = ["2015-02-29", "2015-7-4", "07/04/2015", "0000-01-01", "2015-13-01"]
-PADDING = ["", "", "", "  ", "\xa0", "\x1f ", "　", "\x85"]
+PADDING = ["", "", "", "  ", "\xa0", "\x1f ", "\u3000", "\x85"]
 
 HEADERS = {
     "padded": ["Snapshot_Dt", *(f"spare{n}" for n in range(24)), *CELL_TEXTS, "NCID"],
@@ -156,7 +156,10 @@ def _history(random: Random) -> tuple[list[dict], list[dict]]:
     for history_id in random.sample(range(1, 500), 90):
         ncid = _pick_id(random, strangers=True)
         link = ncid if ncid in KNOWN_IDS and random.random() < 0.8 else None
-        ballot = {"voted_party_cd": random.choice(["", "DEM", "UNA"]), "voting_method": random.choice(["", "POST", "POLL"])}
+        ballot = {
+            "voted_party_cd": random.choice(["", "DEM", "UNA"]),
+            "voting_method": random.choice(["", "POST", "POLL"]),
+        }
         held = random.choice([date(2014, 1, 1), date(2015, 12, 31), date(2016, 12, 31), date(2018, 11, 13)])
         facts.append(fact(history_id, ncid, random.choice(elections[:5]), voter_ncid=link, election_lbl=held, **ballot))
     return rows, facts
@@ -172,7 +175,8 @@ def _landing(random: Random) -> list[dict]:
     def utf16(text: str) -> bytes:
         return b"\xff\xfe" + text.encode("utf-16-le")
 
-    ballots = b"\n" + "\t".join(reversed(HISTORY_COLUMNS)).encode() + b'\r\n"a\tb"\t"c""\r\nd"\t \tcaf\xe9\t\xef\xbf\xbd\r\r""\n'
+    ballots = b"\n" + "\t".join(reversed(HISTORY_COLUMNS)).encode()
+    ballots += b'\r\n"a\tb"\t"c""\r\nd"\t \tcaf\xe9\t\xef\xbf\xbd\r\r""\n'
     intact = zipped(("roll.txt", latin1(roll("quoted", "\n"))))
     several = zipped(
         ("b.txt", b"replaced"), ("b.txt", utf16(roll("padded"))), ("a.txt", latin1(roll("repeats", "\r"))),
@@ -184,7 +188,9 @@ def _landing(random: Random) -> list[dict]:
         landed(3, "downloads/again.zip", b"<html>", etag="one", fetched_at=day(2)),
         landed(4, "downloads/listed.zip", intact, etag="tag-1"),
         landed(5, "downloads/several.zip", several, fetched_at=day(0), county_num=41),
-        landed(6, "downloads/checksum.zip", zipped(("a.txt", b"ncid"), ("b.pdf", b"pages")).replace(b"pages", b"pagez")),
+        landed(
+            6, "downloads/checksum.zip", zipped(("a.txt", b"ncid"), ("b.pdf", b"pages")).replace(b"pages", b"pagez")
+        ),
         landed(7, "downloads/none.zip", zipped(), etag="two"),
         landed(8, "downloads/ballots.zip", zipped(("b.txt", ballots)), etag="two", data_file_kind="history"),
         landed(9, "downloads/upper.ZIP", intact),
@@ -195,7 +201,12 @@ def _landing(random: Random) -> list[dict]:
         landed(14, "slices/copy.txt", b"\xff\xfe"),
         landed(15, "Slices/20140203.txt", b"\xfe\xff\x00a"),
         landed(16, "ballots/one.txt", ballots + b"\t".join([b"x"] * 17), data_file_kind="history"),
-        landed(17, "ballots/two.txt", b'ncid\tother\tncid\nfirst\t"open"ed\tlast\n"never closed\n', data_file_kind="history"),
+        landed(
+            17,
+            "ballots/two.txt",
+            b'ncid\tother\tncid\nfirst\t"open"ed\tlast\n"never closed\n',
+            data_file_kind="history",
+        ),
         landed(18, "ballots/empty.txt", b"", data_file_kind="history"),
     ]
 
@@ -207,7 +218,11 @@ def _requests(random: Random) -> list[dict]:
         *([("county_id", value)] for value in ("41", "041", "", "4x")),
         *([("race_ethnicity_code", value)] for value in ("B", "H", "W", "")),
         *([("age", random.choice(ages)), ("age", random.choice(ages))] for _ in range(12)),
-        [("age", "30")], [("Party_cd", "DEM")], [("gender_code", "F")], [("birth_state", "QA")], [("res_city_desc", "ELM")],
+        [("age", "30")],
+        [("Party_cd", "DEM")],
+        [("gender_code", "F")],
+        [("birth_state", "QA")],
+        [("res_city_desc", "ELM")],
     ]
     questions = [
         *(("changed", field) for field in ("last_name", "party_cd", "county_id", "odd.`name'", "shoe_size")),

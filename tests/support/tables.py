@@ -60,7 +60,9 @@ def _counted(table: pa.Table) -> Counter:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:

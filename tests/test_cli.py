@@ -38,4 +38,8 @@ def test_a_download_is_landed_loaded_and_counted(spark, tmp_path, capsys):
     main(["archives_to_ledger", str(ledger), "--ledger-dir", str(ledger)], spark)
     assert "roll.txt" in capsys.readouterr().out
     main(["--output", str(output), "drilldown_funnel", str(ledger), "--filters", "party_cd=DEM", "age=..64"], spark)
-    assert tuples(spark.read.parquet(current_export(spark, str(output)))) == [(0, "", 3), (1, "party_cd", 2), (2, "age", 1)]
+    assert tuples(spark.read.parquet(current_export(spark, str(output)))) == [
+        (0, "", 3),
+        (1, "party_cd", 2),
+        (2, "age", 1),
+    ]

@@ -60,7 +60,9 @@ def test_a_funnel_takes_any_chain_of_filters_in_one_scan(spark, folder, filters,
     assert tuples(steps, "step", "voter_count") == list(enumerate(counts))
 
 
-@pytest.mark.parametrize("build", [lambda: Between("age"), lambda: AnyOf("party_cd", []), lambda: AnyOf("party_cd", "DEM")])
+@pytest.mark.parametrize(
+    "build", [lambda: Between("age"), lambda: AnyOf("party_cd", []), lambda: AnyOf("party_cd", "DEM")]
+)
 def test_a_filter_without_values_is_refused(build):
     with pytest.raises(ValueError):
         build()
@@ -75,7 +77,11 @@ def test_drilldowns_read_the_facet_table_only_while_it_is_current(spark, folder)
 
 
 def test_missing_counts_are_saved_once_and_stale_ones_left_alone(spark, folder):
-    assert tuples(saved_counts_read_through(spark, folder, folder)) == [(1, "saved", 23), (2, "computed", 1), (3, "reused", 1)]
+    assert tuples(saved_counts_read_through(spark, folder, folder)) == [
+        (1, "saved", 23),
+        (2, "computed", 1),
+        (3, "reused", 1),
+    ]
     assert tuples(saved_counts_read_through(spark, folder, folder), "origin") == [("saved",)] * 3
     saved = tuples(Ledger(spark, folder).read("saved_counts"))
     assert saved == [(8, '{"age__lte": 50, "party_cd": "DEM"}', 23), (9, '{"party_cd":"UNA"}', 1)]
@@ -120,7 +126,9 @@ def test_estimated_voters_per_field_are_within_five_percent(request, spark, inpu
 
 def test_estimated_saved_counts_are_close_and_repeatable(spark, data_root):
     inputs = str(data_root / "sf0.1")
-    exact = {row["saved_id"]: row["voter_count"] for row in run_sql(inputs, statement("saved_counts_refresh")).to_pylist()}
+    exact = {
+        row["saved_id"]: row["voter_count"] for row in run_sql(inputs, statement("saved_counts_refresh")).to_pylist()
+    }
     estimates = {row["saved_id"]: row["voter_estimate"] for row in dicts(approx_saved_counts(spark, inputs))}
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - true) <= (30 + 15 * true**0.5 if true else 0) for key, true in exact.items())

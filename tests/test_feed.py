@@ -8,6 +8,7 @@ import pytest
 from snapledger import Ledger
 from snapledger.plans.feed.changes import change_feed, change_feed_json_export, change_feed_requests
 from snapledger.plans.versions.replays import replay_current, replay_versions_back
+from snapledger.plans.versions.timelines import previous_change, version_history
 from snapledger.sources.exports import current_export
 from tests.support.rows import change, voter, web_request
 from tests.support.tables import day, plan_of, tuples
@@ -57,7 +58,9 @@ def test_the_feed_shuffles_once(spark, folder):
 
 
 def test_refused_requests_are_reported(spark, folder):
-    assert tuples(change_feed_requests(spark, folder, folder), "request_id", "old_value", "new_value") == [(3, "30", None)]
+    assert tuples(
+        change_feed_requests(spark, folder, folder), "request_id", "old_value", "new_value"
+    ) == [(3, "30", None)]
     problems = tuples(Ledger(spark, folder).read("feed_request_problems"))
     assert problems == [(1, False, "missing", "changed"), (2, False, "malformed", "limit")]
 
@@ -82,3 +85,19 @@ def test_a_replay_keeps_tombstones_unless_told_to_drop_them(spark, folder):
     live = tuples(replay_current(spark, folder, drop_tombstones=True), "ncid", "field", "value")
     assert live == [row for row in current if row[2]]
     assert replay_versions_back(spark, folder, versions=3).isEmpty()
+
+
+def test_changes_of_one_moment_see_each_other_only_on_request(spark, tables):
+    names = [("A", "OAK", 1), ("M", "ASH", 2), ("M", "ELM", 2), ("M", None, 2), ("M", None, 3)]
+    folder = tables(
+        voter_changes=[
+            change(number, "K1", op_code, {"last_name": name} if name else {}, snapshot_dt=day(moment))
+            for number, (op_code, name, moment) in enumerate(names, start=1)
+        ]
+    )
+    assert tuples(change_feed(spark, folder), "old_value", "new_value") == [("ASH", "ELM")]
+    assert tuples(change_feed(spark, folder, peers=True), "old_value", "new_value") == [("ELM", "ELM")]
+    links = tuples(previous_change(spark, folder, peers=True), "change_id", "prev_change_id")
+    assert links == [(1, None), (2, 4), (3, 4), (4, 3), (5, 4)]
+    versions = tuples(version_history(spark, folder, peers=True), "change_id", "last_name")
+    assert versions == [(1, "OAK"), (2, "ELM"), (3, "ELM"), (4, "ELM"), (5, "ELM")]

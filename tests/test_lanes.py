@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger.operators import scans
-from snapledger.operators.joins import attach, fan_out
+from snapledger.operators.joins import attach, fan_out, narrow_to
 from snapledger.operators.lanes import HotLane, find_lanes, number_rows
 from snapledger.operators.sizes import is_small
 from tests.support.tables import frame, plan_of, tuples
@@ -84,4 +84,13 @@ def test_a_salted_join_meets_each_partner_once(strained):
     many = strained.range(90).selectExpr("id % 2 AS key", "id")
     partners = strained.range(6).selectExpr("id % 2 AS key", "id AS partner")
     joined = fan_out(many, partners, "key", F.expr("partner < id"))
-    assert tuples(joined, "id", "partner") == [(i, p) for i in range(90) for p in range(6) if p < i and (i - p) % 2 == 0]
+    assert tuples(joined, "id", "partner") == [
+        (i, p) for i in range(90) for p in range(6) if p < i and (i - p) % 2 == 0
+    ]
+
+
+def test_a_small_batch_narrows_a_stored_table_without_losing_its_own_keys(spark):
+    stored, batch = spark.range(100_000).selectExpr("id % 50000 AS key"), spark.range(7, 27).toDF("key")
+    kept = [key for (key,) in tuples(narrow_to(stored, batch, "key"))]
+    assert len(kept) < 50 and all(kept.count(key) == 2 for key in range(7, 27))
+    assert narrow_to(stored, stored, "key") is stored

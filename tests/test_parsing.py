@@ -46,7 +46,9 @@ def test_one_or_three_stray_cells_are_dropped_and_other_shapes_rejected(spark):
 
 def test_the_fingerprint_ignores_form_and_date_but_not_content(spark):
     expected = hashlib.md5(b"d3:age1:74:ncid2:K1e").hexdigest()
-    same, padded_zero = checked(spark, 'NCID\t"age"\tsnapshot_dt\tx', '"K1 "\t7\t2016-01-01\t ', "K1\t07\t\t", fingerprint=True)
+    same, padded_zero = checked(
+        spark, 'NCID\t"age"\tsnapshot_dt\tx', '"K1 "\t7\t2016-01-01\t ', "K1\t07\t\t", fingerprint=True
+    )
     assert same["md5_hash"] == expected != padded_zero["md5_hash"]
 
 
@@ -72,16 +74,20 @@ def test_a_missing_key_comes_before_a_bad_value(spark):
 
 def test_another_kind_of_record_needs_only_a_spec(spark):
     spec = RecordSpec(key="plate", time_field="seen", integer_fields=("seats",))
-    good, keyless = checked(spark, "plate\tseats\tseen\tage", "AB 1\t05\t2020-02-02\told", "\t5\t\t", spec=spec, data=True)
+    good, keyless = checked(
+        spark, "plate\tseats\tseen\tage", "AB 1\t05\t2020-02-02\told", "\t5\t\t", spec=spec, data=True
+    )
     assert json.loads(good["data"]) == {"plate": "AB 1", "seats": 5, "age": "old"}
     assert (good["snapshot_dt"], keyless["error"]) == (datetime(2020, 2, 2, tzinfo=UTC), "no_plate")
 
 
-CELLS = st.text(st.sampled_from('aB7é𝔸"\\,:{ \xa0\x1c　\0\x01'), max_size=5)
+CELLS = st.text(st.sampled_from('aB7é𝔸"\\,:{ \xa0\x1c\u3000\0\x01'), max_size=5)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.lists(CELLS, min_size=3, max_size=4), st.lists(CELLS, min_size=3, max_size=5)), min_size=40))
+@given(
+    st.lists(st.tuples(st.lists(CELLS, min_size=3, max_size=4), st.lists(CELLS, min_size=3, max_size=5)), min_size=40)
+)
 def test_any_text_is_cleaned_and_hashed_like_one_line_at_a_time(spark, cell_lists):
     pairs = [("\t".join(names), "\t".join(cells)) for names, cells in cell_lists]
     expected = {number: raw for number, pair in enumerate(pairs) if (raw := raw_record(*pair)) is not None}

@@ -30,7 +30,9 @@ def test_a_roster_holds_twenty_different_voters_of_the_selection(spark, data_dir
 
 def test_a_small_selection_is_drawn_whole_and_an_empty_one_gives_nothing(spark, odd_dir):
     women = selected(odd_dir, "gender_code = 'F'")
-    assert tuples(sample_block(spark, odd_dir, size=99), "voter_id", "ncid", "start_offset") == [(*row, 0) for row in women]
+    assert tuples(sample_block(spark, odd_dir, size=99), "voter_id", "ncid", "start_offset") == [
+        (*row, 0) for row in women
+    ]
     assert sample_roster(spark, odd_dir, [Equals("gender_code", "F")], size=99).count() == len(women)
     assert sample_roster(spark, odd_dir, NOBODY).isEmpty() and sample_block(spark, odd_dir, NOBODY).isEmpty()
 
@@ -47,10 +49,14 @@ def test_a_block_is_a_run_of_neighbours(request, data_dir, session, seed):
 def test_each_request_draws_from_its_own_selection(request, session, folder):
     session, folder = request.getfixturevalue(session), request.getfixturevalue(folder)
     everyone = {row["ncid"] for row in read_rows(folder, "voters")}
-    selections = {row["request_id"]: set(everyone) for row in read_rows(folder, "web_requests") if row["page"] == "sample"}
+    selections = {
+        row["request_id"]: set(everyone) for row in read_rows(folder, "web_requests") if row["page"] == "sample"
+    }
     for row in run_sql(folder, statement("request_failures")).to_pylist():
         selections.get(row["request_id"], set()).discard(row["ncid"])
-    invalid = {row["request_id"] for row in run_sql(folder, statement("requested_filters")).to_pylist() if row["malformed"]}
+    invalid = {
+        row["request_id"] for row in run_sql(folder, statement("requested_filters")).to_pylist() if row["malformed"]
+    }
 
     samples = defaultdict(list)
     for row in dicts(sample_requests(session, folder)):

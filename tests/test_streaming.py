@@ -64,19 +64,31 @@ def test_streamed_snapshots_give_the_changes_of_one_initial_load(stream, odd_dir
 
 
 def test_streamed_archives_are_registered_once(stream, odd_dir):
-    ledger = stream(watch_archives, "landing_files", ["landing_id IN (5, 1, 2)", "landing_id NOT IN (5, 1, 2)"], ["source_files"])
+    ledger = stream(
+        watch_archives, "landing_files", ["landing_id IN (5, 1, 2)", "landing_id NOT IN (5, 1, 2)"], ["source_files"]
+    )
     verdicts = judge_archives(read_rows(odd_dir, "landing_files"), read_rows(odd_dir, "source_files"))
-    expected = sorted((row["landing_id"], name, len(data)) for row, _, members in verdicts for name, data in members.items())
+    expected = sorted(
+        (row["landing_id"], name, len(data)) for row, _, members in verdicts for name, data in members.items()
+    )
     assert tuples(ledger.read("archive_members"), "landing_id", "member", "size_bytes") == expected
 
 
 def test_streamed_history_gives_the_facts_of_one_load(stream, odd_dir):
-    ledger = stream(watch_history, "history_rows", ["file_id <> 13", "file_id = 13"], ["source_files", "voter_history", "voters"])
+    ledger = stream(
+        watch_history, "history_rows", ["file_id <> 13", "file_id = 13"], ["source_files", "voter_history", "voters"]
+    )
     expected = run_sql(odd_dir, statement("appended_fact_summaries"))
-    assert_same_table(ledger.read("voter_history").where("file_id IS NOT NULL").select(expected.column_names).toArrow(), expected)
+    assert_same_table(
+        ledger.read("voter_history").where("file_id IS NOT NULL").select(expected.column_names).toArrow(), expected
+    )
 
 
-LATEST_FIRST = ["year(snapshot_dt) > 2016", "year(snapshot_dt) <= 2016 AND change_id % 2 = 0", "year(snapshot_dt) <= 2016 AND change_id % 2 = 1"]
+LATEST_FIRST = [
+    "year(snapshot_dt) > 2016",
+    "year(snapshot_dt) <= 2016 AND change_id % 2 = 0",
+    "year(snapshot_dt) <= 2016 AND change_id % 2 = 1",
+]
 
 
 def test_late_changes_correct_the_streamed_feed(stream, odd_dir):
