@@ -20,6 +20,7 @@ from snapledger.plans.intake.landing import land_files
 from snapledger.session import build_session
 from snapledger.sources.exports import export
 from snapledger.sources.ledger import Ledger
+from snapledger.sources.schemas import SCHEMAS
 from snapledger.streaming.batches import read_inbox
 from snapledger.streaming.changes import watch_feed, watch_group_counts
 from snapledger.streaming.deliveries import watch_archives, watch_history, watch_snapshots
@@ -32,7 +33,6 @@ _STREAMS = {
     watch_feed: "voter_changes",
     watch_group_counts: "voter_changes",
 }
-_FOLDER_JOBS = (add_files, land_files)
 
 
 def _is_job(member: object) -> bool:
@@ -78,15 +78,23 @@ _OPTION_FORMS = {
 }
 
 
-def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
+def show_table(ledger: Ledger, table: str) -> DataFrame:
+    """Show one table of a ledger, such as the tallies of its loads."""
+    return ledger.read(table)
+
+
+def _add_command(commands: argparse._SubParsersAction, function: Callable) -> None:
     description = inspect.getdoc(function)
     command = commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
     command.set_defaults(function=function)
     for name, parameter in inspect.signature(function).parameters.items():
+        form = _OPTION_FORMS.get(parameter.annotation, {})
         if parameter.default is not parameter.empty:
-            form = _OPTION_FORMS.get(parameter.annotation, {})
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **form)
-    return command
+        elif parameter.annotation is DataFrame:
+            command.add_argument("inbox", help="the folder that deliveries are renamed into")
+        elif parameter.annotation is not SparkSession:
+            command.add_argument(name, choices=SCHEMAS if name == "table" else None, **form)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,15 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="export the whole report to this folder as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the report to show")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in batch_jobs().values():
-        _add_command(commands, job).add_argument("data_dir", help="a ledger, or a folder of Parquet tables")
-    for job in (*_FOLDER_JOBS, *_STREAMS):
-        command = _add_command(commands, job)
-        command.add_argument("ledger_dir", help="the ledger to update")
-        if job in _STREAMS:
-            command.add_argument("inbox", help="the folder that deliveries are renamed into")
-        else:
-            command.add_argument("folders", nargs="+")
+    for function in (land_files, add_files, show_table, *batch_jobs().values(), *_STREAMS):
+        _add_command(commands, function)
     return parser
 
 
@@ -111,11 +112,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     function, output, rows = (options.pop(name) for name in ("function", "output", "rows"))
     spark = spark or build_session()
+    target = Ledger(spark, options.pop("ledger")) if "ledger" in options else spark
     if function in _STREAMS:
         stream = read_inbox(spark, options.pop("inbox"), _STREAMS[function])
-        function(Ledger(spark, options.pop("ledger_dir")), stream, **options).awaitTermination()
+        function(target, stream, **options).awaitTermination()
         return
-    target = Ledger(spark, options.pop("ledger_dir")) if function in _FOLDER_JOBS else spark
     report = function(target, **options)
     if output:
         report = export(report, output, "parquet")

@@ -17,14 +17,15 @@ def cell_count(line: Column | str) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) + 1
 
 
-def strip_white_space(text: Column | str) -> Column:
+def strip_white_space(text: Column) -> Column:
     """Remove outer white space of every kind; ``trim`` knows only the space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def null_if_blank(text: Column) -> Column:
     """The text unchanged, or null where it is empty or only white space."""
-    return F.when(F.ltrim(text, F.lit(WHITE_SPACE)) != "", text)
+    # Nearly all text starts with a visible ASCII character, which is far quicker to see than trimming.
+    return F.when(text.between("!", "~") | (F.ltrim(text, F.lit(WHITE_SPACE)) != ""), text)
 
 
 def null_if_empty(text: Column | str) -> Column:

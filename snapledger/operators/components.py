@@ -22,8 +22,8 @@ _BATCHES_AT_A_TIME = 500
 def link_to_hubs(members: DataFrame, group: str, can_be_hub: Column | None = None) -> DataFrame:
     """Add ``hub``, the least eligible ``node`` of each group; groups without one or of one node are dropped."""
     eligible = F.col("node") if can_be_hub is None else F.when(can_be_hub, F.col("node"))
-    groups = members.groupBy(group).agg(F.min(eligible).alias("hub"), F.expr("min(node) < max(node) AS shared"))
-    return find_lanes(members, group).lookup(members, groups.where("shared AND hub IS NOT NULL").drop("shared"))
+    linked = find_lanes(members, group).totals(members, hub=F.min(eligible), _low=F.min("node"), _high=F.max("node"))
+    return linked.where("hub IS NOT NULL AND _low < _high").drop("_low", "_high")
 
 
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,10 +50,16 @@ def _is_settled(edges: DataFrame) -> bool:
     return roles.groupBy("id").agg(F.expr("min(hub) < max(hub) AS torn")).where("torn").isEmpty()
 
 
-def _with_least_hub(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``least``: the least hub of one end of each edge, if that end has any."""
-    least = edges.groupBy("node").agg(F.min("hub")).toDF(end, "least")
-    return find_lanes(edges, end).lookup(edges, least, "left")
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each node from its hub to that hub's own least hub, if it has one."""
+    least = edges.groupBy("node").agg(F.min("hub")).toDF("hub", "least")
+    return find_lanes(edges, "hub").lookup(edges, least, "left").selectExpr("node", "coalesce(least, hub) AS hub")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node, and all its hubs, to the least of those hubs."""
+    placed = find_lanes(edges, "node").totals(edges, least=F.min("hub"))
+    return placed.selectExpr("explode(array(node, hub)) AS node", "least AS hub").where("node != hub").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,9 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _merged_within_tasks(edges)
     while not _is_settled(edges):
-        jumped = stage(_with_least_hub(edges, "hub").selectExpr("node", "coalesce(least, hub) AS hub"))
-        hooked = _with_least_hub(jumped, "node").selectExpr("explode(array(node, hub)) AS node", "least AS hub")
-        edges = _merged_within_tasks(hooked.where("node != hub").distinct())
+        edges = _merged_within_tasks(_small_star(stage(_large_star(edges))))
     return edges.distinct()
 
 

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.operators.scans import Scan, position, scan_sliced, scan_whole
@@ -57,6 +57,11 @@ class Lane:
         """Join this lane's rows to a table with at most one row per key."""
         return rows.join(table, list(self.keys), how)
 
+    def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add to each row some aggregates over all rows of its key."""
+        group = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
     def _is_hot(self) -> Column:
         return _key_hash(self.keys).isin(*self.hot_hashes)
 
@@ -80,6 +85,12 @@ class HotLane(Lane):
         # One row per key and at most MAX_HOT_KEYS keys.
         return rows.join(F.broadcast(self.rows(table)), list(self.keys), how)
 
+    def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        # As a struct, a null key finds its own total too.
+        keyed = rows.withColumn("_key", F.struct(*self.keys))
+        per_key = keyed.groupBy("_key").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        return keyed.join(F.broadcast(per_key), "_key").drop("_key")
+
 
 @dataclass(frozen=True)
 class Lanes:
@@ -99,6 +110,10 @@ class Lanes:
         """`Lane.lookup` for all rows."""
         return self.run(lambda lane: lane.lookup(lane.rows(rows), table, how))
 
+    def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """`Lane.totals` for all rows."""
+        return self.run(lambda lane: lane.totals(lane.rows(rows), **aggregates))
+
 
 def find_lanes(rows: DataFrame, *keys: str) -> Lanes:
     """Find the hot keys of a table with one small job that reads only its key columns.

@@ -71,8 +71,8 @@ def replay_fields(
         changes = lane.gather(log)
         if versions_back:
             numbered = lane.scan(changes, LOG_ORDER, version_no=position())
-            lengths = lane.rows(log).groupBy(key).agg(F.count("*").alias("versions"))
-            changes = lane.lookup(numbered, lengths).where(f"version_no <= versions - {versions_back}")
+            counted = lane.totals(numbered, versions=F.count("*"))
+            changes = counted.where(f"version_no <= versions - {versions_back}")
         return _last_of_each_field(changes, key)
 
     fields = find_lanes(log, key).run(replay)

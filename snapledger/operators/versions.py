@@ -17,9 +17,8 @@ from snapledger.sources.scratch import stage
 
 def _with_last_peer(changes: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """Add ``_peer``: the whole row of the key's last change that has the same time."""
-    moment = [key, "snapshot_dt"]
-    peers = changes.groupBy(*moment).agg(F.max_by(F.struct("*"), F.struct(*LOG_ORDER)).alias("_peer"))
-    return find_lanes(log, *moment).lookup(changes, peers)
+    last = F.max_by(F.struct(*changes.columns), F.struct(*LOG_ORDER))
+    return find_lanes(log, key, "snapshot_dt").totals(changes, _peer=last)
 
 
 def link_changes(log: DataFrame, key: str = "ncid", peers: bool = False) -> DataFrame:

@@ -68,12 +68,12 @@ def voter_identities(voters: DataFrame, log: DataFrame) -> DataFrame:
     They come from the stored record and from every version in the log. An id that unrelated applicants
     share keeps only its stored identity, since its past would tie strangers together.
     """
-    fields = (*_TEXT_FIELDS, *_BIRTH_FIELDS)
+    fields, followed = (*_TEXT_FIELDS, *_BIRTH_FIELDS), (*_TEXT_FIELDS, "born")
 
     def past(lane: Lane) -> DataFrame:
         changes = with_fields(lane.rows(log), *fields).drop("data").withColumn("year", utc_year("snapshot_dt"))
-        changes = changes.withColumn("born", _birth_years("year"))
-        versions = lane.scan(changes, LOG_ORDER, **{name: latest(name) for name in (*_TEXT_FIELDS, "born")})
+        changes = changes.withColumn("born", _birth_years("year")).dropna("all", subset=followed)
+        versions = lane.scan(changes, LOG_ORDER, **{name: latest(name) for name in followed})
         return versions.select("ncid", *_identity()).distinct()
 
     earlier = stage(find_lanes(log, "ncid").run(past))

@@ -13,7 +13,7 @@ from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
 # Tests run each plan once on a few rows, so the optimizing compiler would never pay off.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,8 @@ import pytest
 from snapledger.cli import facet_filter, main
 from snapledger.operators.filters import AnyOf, Between, Equals
 from snapledger.sources.exports import current_export
-from tests.support.rows import zipped
-from tests.support.tables import tuples
+from tests.support.rows import change, zipped
+from tests.support.tables import tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -43,3 +43,10 @@ def test_a_download_is_landed_loaded_and_counted(spark, tmp_path, capsys):
         (1, "party_cd", 2),
         (2, "age", 1),
     ]
+
+
+def test_a_stream_takes_what_has_arrived_and_its_table_can_be_shown(spark, tmp_path, capsys):
+    write_tables(tmp_path / "inbox/first", voter_changes=[change(1, "K1", "A", {"party_cd": "GRE"})])
+    main(["watch_group_counts", str(tmp_path / "ledger"), str(tmp_path / "inbox")], spark)
+    main(["show_table", str(tmp_path / "ledger"), "group_counts"], spark)
+    assert "GRE" in capsys.readouterr().out

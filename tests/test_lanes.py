@@ -1,5 +1,6 @@
 """Hot keys take another way through the cluster and must arrive at the same rows."""
 
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -51,6 +52,13 @@ def test_scans_match_a_loop_over_each_key(request, session, rows):
     assert tuples(scanned) == list(expected_scans(rows))
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_every_row_gets_the_total_of_its_key(request, session, rows):
+    table, sizes = frame(request.getfixturevalue(session), rows, SCHEMA), Counter(key for key, *_ in rows)
+    counted = find_lanes(table, "key").totals(table, size=F.count("*"))
+    assert set(tuples(counted)) == {(*row, sizes[row[0]]) for row in rows}
+
+
 def test_only_the_heavy_keys_take_the_hot_lane(strained, rows):
     table = frame(strained, rows, SCHEMA)
     ordinary, hot = find_lanes(table, "key").lanes
