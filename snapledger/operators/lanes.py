@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.operators.scans import Scan, position, scan_sliced, scan_whole
-from snapledger.operators.sizes import estimated_bytes
+from snapledger.operators.sizes import input_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.snapledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -118,11 +118,11 @@ class Lanes:
 def find_lanes(rows: DataFrame, *keys: str) -> Lanes:
     """Find the hot keys of a table with one small job that reads only its key columns.
 
-    Without keys, the whole table is one group. A table of a few megabytes has no hot keys.
+    Without keys, the whole table is one group. A table made from a few megabytes has no hot keys.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
+    if input_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
         return Lanes((Lane(keys, ()),))
 
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)

@@ -14,6 +14,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The whole size of the files that a table is computed from, whichever columns it takes."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a table may be broadcast: its files are tiny, or it turns out to have few rows."""
     limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.sources.files import HadoopPath
-from snapledger.sources.schemas import DERIVED_FROM, SCHEMAS
+from snapledger.sources.schemas import DERIVED_FROM, SCHEMAS, WRITE_OPTIONS
 from snapledger.sources.scratch import scratch_path
 
 
@@ -56,13 +56,17 @@ class Draft(Tables):
     def write(
         self, append: dict[str, DataFrame] | None = None, replace: dict[str, DataFrame] | None = None
     ) -> dict[str, DataFrame]:
-        """Write several tables side by side, and return for each the rows just written."""
+        """Write several tables side by side, and return for each the rows just written.
+
+        Rows are fitted to the declared schema: other columns are dropped, and missing ones are null.
+        """
         append, replace = append or {}, replace or {}
         tables = append | replace
         folders = {name: f"{self._location}/tables/{name}/{uuid4().hex}" for name in tables}
 
         def write_table(name: str) -> DataFrame:
-            tables[name].to(StructType.fromDDL(SCHEMAS[name])).write.parquet(folders[name])
+            declared = tables[name].to(StructType.fromDDL(SCHEMAS[name]))
+            declared.write.options(**WRITE_OPTIONS.get(name, {})).parquet(folders[name])
             return self._read_folders(name, [folders[name]])
 
         with ThreadPoolExecutor(len(tables)) as pool:

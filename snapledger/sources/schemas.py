@@ -123,3 +123,6 @@ SCHEMAS = {
 
 # A derived table is withdrawn whenever its origin is written, so that it is never read stale.
 DERIVED_FROM = {"facets": "voters"}
+
+# One task unpacks a whole archive member. Small row groups let many tasks share the parsing of it.
+WRITE_OPTIONS = {"snapshot_lines": {"parquet.block.size": str(16 * 1024 * 1024)}}

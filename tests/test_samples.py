@@ -8,7 +8,7 @@ from snapledger.operators.filters import Equals
 from snapledger.operators.sampling import draw
 from snapledger.plans.rosters.samples import sample_block, sample_requests, sample_roster
 from snapledger.statements import statement
-from tests.support.tables import dicts, read_rows, run_sql, tuples
+from tests.support.tables import dicts, plan_of, read_rows, run_sql, tuples
 
 NOBODY = [Equals("party_cd", "no such party")]
 
@@ -73,3 +73,9 @@ def test_every_row_is_about_as_likely_to_be_drawn(spark):
     groups = spark.range(40_000).selectExpr("id DIV 20 AS trial", "id % 20 AS member")
     draws = Counter(member for (member,) in tuples(draw(groups, "member", 5, seed=3, per=["trial"]), "member"))
     assert len(draws) == 20 and all(420 < count < 580 for count in draws.values())
+
+
+def test_tasks_keep_only_their_own_best_rows_before_the_shuffle(spark):
+    groups = spark.range(100).selectExpr("id % 2 AS trial", "id AS member")
+    assert "Partial" in plan_of(draw(groups, "member", 5, seed=0, per=["trial"])).partition("Exchange")[2]
+    assert "TakeOrderedAndProject" in plan_of(draw(groups, "member", 5, seed=0))
