@@ -10,10 +10,10 @@ The functions take *records*: the key column, the columns of an order, ``md5_has
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import difference
+from snapledger.functions.records import difference, differing_fields
 from snapledger.operators.lanes import Lane
 from snapledger.operators.rows import first_per_key
 from snapledger.operators.scans import Scan, following, position, previous
@@ -81,3 +81,28 @@ def describe_changes(
         "final_record": F.expr("if(_next IS NULL, data, NULL)"),
     }
     return linked.withColumns(change).drop("_before", "_next", "baseline")
+
+
+def compare_files(records: DataFrame, old_id: int | None, new_id: int | None, spec: RecordSpec) -> DataFrame:
+    """The differences between each key's last records in two files, with ``old_value`` and ``new_value``.
+
+    ``kind`` is ``added``, ``removed`` or ``changed`` for a ``field``. A key that only one file has gives
+    one row with the field ``''``, as ``appeared`` or ``vanished``.
+    """
+
+    def last_in(file_id: int | None) -> Column:
+        return F.max_by("data", F.when(F.col("file_id") == file_id, F.col("line_no")))
+
+    sides = records.groupBy(spec.key).agg(last_in(old_id).alias("old"), last_in(new_id).alias("new"))
+    no_field = F.expr("map('', named_struct('old_value', string(NULL), 'new_value', string(NULL)))")
+    fields = F.explode(F.coalesce(differing_fields("old", "new", spec), no_field)).alias("field", "pair")
+    kind = """
+        CASE WHEN appeared THEN 'appeared' WHEN vanished THEN 'vanished'
+             WHEN pair.old_value IS NULL THEN 'added' WHEN pair.new_value IS NULL THEN 'removed'
+             ELSE 'changed' END AS kind
+    """
+    return (
+        sides.where("NOT old <=> new")
+        .select(spec.key, F.isnull("old").alias("appeared"), F.isnull("new").alias("vanished"), fields)
+        .selectExpr(spec.key, "field", kind, "pair.*")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.joins import attach
-from snapledger.operators.manifest import new_entries, sort_listing
+from snapledger.operators.manifest import files_of_kind, having_status, new_entries, sort_listing
 from snapledger.operators.rows import last_per_key
 from snapledger.plans.intake.progress import used_file_ids
 from snapledger.sources.archives import DELIVERY_ORDER
@@ -28,8 +28,11 @@ def _landed_in(draft: Draft, folders: Sequence[str]) -> DataFrame:
     return draft.read("landing_files").where(reduce(or_, inside))
 
 
-def _entries(draft: Draft, listing: DataFrame) -> DataFrame:
-    """Manifest rows for the new paths. They arrive at one moment, so their ids set the load order."""
+def _needing_text(draft: Draft, listing: DataFrame) -> DataFrame:
+    """Manifest rows for the new paths, and those of listed files that wait again but whose text is gone.
+
+    New files arrive at one moment, so their ids set the load order.
+    """
     new = listing.where("outcome = 'new'").selectExpr(
         "*",
         "path AS filename",
@@ -37,16 +40,25 @@ def _entries(draft: Draft, listing: DataFrame) -> DataFrame:
         f"'{VOTER_FILE}' AS data_file_kind",
         "current_timestamp() AS created",
     )
-    return new_entries(new, "load_order", used_file_ids(draft))
+    waiting = having_status(files_of_kind(draft.read("source_files"), VOTER_FILE), FileStatus.UNPROCESSED)
+    textless = waiting.where("header_line IS NULL").join(listing, F.expr("filename = path"))
+    return new_entries(new, "load_order", used_file_ids(draft)).unionByName(textless, allowMissingColumns=True)
+
+
+def _store_text(draft: Draft, files: DataFrame, headers: DataFrame, lines: DataFrame) -> None:
+    manifest = draft.read("source_files")
+    described = files.drop("header_line").join(headers.select("file_id", "header_line"), "file_id")
+    updated = manifest.join(files, "file_id", "left_anti").unionByName(described.select(manifest.columns))
+    draft.write(replace={"source_files": updated}, append={"snapshot_lines": lines})
 
 
 def _register_landed(draft: Draft, landed: DataFrame) -> DataFrame:
     """Register the new paths among some landed files, stage their lines, and return the sorted listing."""
     newest_copies = last_per_key(landed.select("path", *DELIVERY_ORDER), ["path"], DELIVERY_ORDER)
     listing = stage(sort_listing(newest_copies, draft.read("source_files")))
-    files = attach(landed.select("landing_id", "content"), _entries(draft, listing), "landing_id")
-    lines = decode_snapshots(files.select("file_id", "content")).where("line_no > 0")
-    draft.write(append={"source_files": decode_headers(files), "snapshot_lines": lines})
+    files = stage(_needing_text(draft, listing))
+    contents = attach(landed, files.select("landing_id", "file_id"), "landing_id").select("file_id", "content")
+    _store_text(draft, files, decode_headers(contents), decode_snapshots(contents).where("line_no > 0"))
     return listing.drop(*DELIVERY_ORDER)
 
 
@@ -72,8 +84,9 @@ def add_files(ledger: Ledger, folders: Sequence[str], reset: bool = False) -> Da
         if reset:
             _requeue(draft, paths)
         listing = stage(sort_listing(paths, draft.read("source_files")))
-        files = describe_files(_entries(draft, listing))
-        draft.write(append={"source_files": files, "snapshot_lines": read_lines(files)})
+        files = stage(_needing_text(draft, listing))
+        described = describe_files(files.select("file_id", "path"))
+        _store_text(draft, files, described, read_lines(described))
     return listing
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import differing_fields
-from snapledger.operators.capture import keep_changed, number_versions
+from snapledger.operators.capture import compare_files, keep_changed, number_versions
 from snapledger.operators.facets import FACETS, facet_value, source_fields
 from snapledger.operators.lanes import find_lanes
 from snapledger.operators.manifest import ARRIVAL_ORDER, FILE_ORDER, statewide_sizes
@@ -50,32 +49,11 @@ def layout_neutral_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_pair_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two largest statewide snapshots: who appeared, who vanished, and which fields differ.
-
-    Within a file, a voter's last valid line counts.
-    """
+    """Compare the two largest statewide snapshots: who appeared, who vanished, and which fields differ."""
     tables = open_tables(spark, data_dir)
     sizes = statewide_sizes(tables.read("source_files"), tables.read("snapshot_lines"))
     largest = sizes.orderBy(F.desc("line_count"), "file_id").limit(2).orderBy(*FILE_ORDER)
-    pair = [file["file_id"] for file in largest.select("file_id").collect()]
-    pair = dict(zip(("old", "new"), pair if len(pair) == 2 else (None, None)))
-
-    records = only_valid(check_lines(waiting_lines(tables).where(F.col("file_id").isin(*pair.values())), data=True))
-    sides = records.groupBy("ncid").agg(
-        *(
-            F.max_by("data", F.when(F.col("file_id") == file_id, F.col("line_no"))).alias(side)
-            for side, file_id in pair.items()
-        )
-    )
-    whole_voter = F.expr("map('', named_struct('old_value', string(NULL), 'new_value', string(NULL)))")
-    fields = F.coalesce(differing_fields("old", "new", VOTER_ROLL), whole_voter)
-    kind = """
-        CASE WHEN appeared THEN 'appeared' WHEN vanished THEN 'vanished'
-             WHEN value.old_value IS NULL THEN 'added' WHEN value.new_value IS NULL THEN 'removed'
-             ELSE 'changed' END AS kind
-    """
-    return (
-        sides.where("NOT old <=> new")
-        .select("ncid", F.expr("old IS NULL AS appeared"), F.expr("new IS NULL AS vanished"), F.explode(fields))
-        .selectExpr("ncid", "key AS field", kind, "value.*")
-    )
+    pair = [file["file_id"] for file in largest.select("file_id").take(2)]
+    old_id, new_id = pair if len(pair) == 2 else (None, None)
+    lines = waiting_lines(tables).where(F.col("file_id").isin(old_id, new_id))
+    return compare_files(only_valid(check_lines(lines, data=True)), old_id, new_id, VOTER_ROLL)
