@@ -57,7 +57,7 @@ def _register_landed(draft: Draft, landed: DataFrame) -> DataFrame:
     newest_copies = last_per_key(landed.select("path", *DELIVERY_ORDER), ["path"], DELIVERY_ORDER)
     listing = stage(sort_listing(newest_copies, draft.read("source_files")))
     files = stage(_needing_text(draft, listing))
-    contents = attach(landed, files.select("landing_id", "file_id"), "landing_id").select("file_id", "content")
+    contents = attach(landed, files.select("landing_id", "file_id"), "landing_id").select("file_id", "path", "content")
     _store_text(draft, files, decode_headers(contents), decode_snapshots(contents).where("line_no > 0"))
     return listing.drop(*DELIVERY_ORDER)
 

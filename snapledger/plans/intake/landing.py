@@ -1,21 +1,37 @@
 """Taking downloaded files into the ledger's ``landing_files`` table."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.operators.arrow import flat_map
 from snapledger.operators.joins import attach
 from snapledger.operators.lanes import number_rows
 from snapledger.operators.rows import greatest_id
+from snapledger.sources.byte_streams import open_path
 from snapledger.sources.ledger import Ledger
 from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE
 
 
-def land_files(ledger: Ledger, folders: Sequence[str], kind: str = VOTER_FILE, county: int | None = None) -> DataFrame:
+def _streamed_etag(path: str) -> Iterable[tuple]:
+    with open_path(path) as stream:
+        return [(path, hashlib.file_digest(stream, "md5").hexdigest())]
+
+
+def land_files(
+    ledger: Ledger,
+    folders: Sequence[str],
+    kind: str = VOTER_FILE,
+    county: int | None = None,
+    copy_bytes: int = 16 * 1024 * 1024,
+) -> DataFrame:
     """Land the files of some download folders that are new or were fetched again, and list them.
 
-    A file's etag is the MD5 of its bytes, so a delivery that is downloaded twice is unpacked once.
+    A file's etag is the MD5 of its bytes, so a delivery that is downloaded twice is unpacked once. Files
+    of up to ``copy_bytes`` are copied into the table. Larger ones are later streamed from their path, and
+    have to stay there until they are unpacked.
     """
     if kind not in (VOTER_FILE, HISTORY_FILE):
         raise ValueError(f"kind must be {VOTER_FILE!r} or {HISTORY_FILE!r}")
@@ -23,12 +39,15 @@ def land_files(ledger: Ledger, folders: Sequence[str], kind: str = VOTER_FILE, c
     found = found.withColumnRenamed("modificationTime", "fetched_at")
     with ledger.transaction() as draft:
         landed = draft.read("landing_files")
-        new = found.select("fetched_at", "path").join(landed, ["fetched_at", "path"], "left_anti")
-        places = number_rows(new, ["fetched_at", "path"], "place").drop("fetched_at")
+        unseen = found.select("fetched_at", "path").join(landed, ["fetched_at", "path"], "left_anti")
+        new = attach(found, number_rows(unseen, ["fetched_at", "path"], "place").drop("fetched_at"), "path")
+        copied = new.where(F.col("length") <= copy_bytes).withColumn("etag", F.md5("content"))
+        large = new.where(F.col("length") > copy_bytes).drop("content")
+        left_in_place = flat_map(large, ["path"], _streamed_etag, "path string, etag string")
         described = {
             "landing_id": greatest_id(landed, "landing_id") + F.col("place"),
-            "etag": F.md5("content"),
             "data_file_kind": F.lit(kind),
             "county_num": F.lit(county),
         }
-        return draft.append("landing_files", attach(found, places, "path").withColumns(described)).drop("content")
+        files = copied.unionByName(left_in_place, allowMissingColumns=True).withColumns(described)
+        return draft.append("landing_files", files).drop("content")

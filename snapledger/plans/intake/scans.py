@@ -15,7 +15,7 @@ from snapledger.sources.text_files import DEFAULT_RANGE_BYTES, describe_files, r
 
 def _landed_text(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     landed = files_of_kind(open_tables(spark, data_dir).read("landing_files"), kind)
-    return spread(landed).where("endswith(path, '.txt')").select("landing_id", "content")
+    return spread(landed).where("endswith(path, '.txt')").select("landing_id", "path", "content")
 
 
 def landing_decode_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,16 @@ _SORT_ORDERS = {
     "history_rows": ("file_id", "line_no"),
 }
 _FILE_CONTENTS = ("snapshot_lines", "history_rows")
+_ONLY_MERGED = (
+    "archive_members",
+    "corrupt_archives",
+    "bad_line_ranges",
+    "rejected_history_rows",
+    "snapshot_tallies",
+    "history_tallies",
+    "feed_mentions",
+    "voter_groups",
+)
 
 
 def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -37,7 +47,8 @@ def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None =
             for name, order in _SORT_ORDERS.items()
         }
         manifest = files.withColumn("header_line", F.when(~is_processed, F.col("header_line")))
-        after = draft.write(replace=rewritten | {"source_files": manifest})
+        pieced = {name: draft.read(name) for name in _ONLY_MERGED if len(draft.folders.get(name, [])) > 1}
+        after = draft.write(replace=rewritten | pieced | {"source_files": manifest})
 
     def counted(name: str) -> DataFrame:
         sides = before[name].selectExpr("true AS old").union(after[name].selectExpr("false"))
