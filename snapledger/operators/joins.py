@@ -8,7 +8,7 @@ from snapledger.operators.sizes import estimated_bytes, is_small
 
 _SALTS = 64
 _KEY_BUCKETS = 2**22
-_MUCH_SMALLER = 20
+_MUCH_LARGER = 20
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -34,15 +34,32 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, condition: Column) -> D
     return salted.join(copies, [key, "_salt"]).where(condition).drop("_salt")
 
 
+def _dwarfs(table: DataFrame, batch: DataFrame, key: str) -> bool:
+    stored_keys = table.select(key)
+    is_much_larger = estimated_bytes(stored_keys) >= _MUCH_LARGER * estimated_bytes(batch.select(key))
+    return is_much_larger and not is_small(stored_keys)
+
+
+def _join_buckets(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on the hash buckets of a batch's keys. There is a fixed number of them, so they can be broadcast."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    return table.join(F.broadcast(batch.select(bucket.alias("_bucket")).distinct()), bucket == F.col("_bucket"), how)
+
+
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A stored table without most of the rows whose key a much smaller batch doesn't have.
 
-    It spares a small load the shuffle of a whole log. The batch's keys travel as hash buckets, of
-    which there is a fixed number, so other keys may stay but none of the batch's is lost.
+    It spares a small load the shuffle of a whole log. Other keys may stay, but none of the batch's is lost.
     """
-    stored_keys = table.select(key)
-    if estimated_bytes(stored_keys) < _MUCH_SMALLER * estimated_bytes(batch.select(key)) or is_small(stored_keys):
-        return table
-    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
-    buckets = batch.select(bucket.alias("_bucket")).distinct()
-    return table.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+    return _join_buckets(table, batch, key, "left_semi") if _dwarfs(table, batch, key) else table
+
+
+def without_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table that a batch doesn't replace; both have one row per key.
+
+    If the batch is much smaller, only the rows that may have one of its keys are shuffled.
+    """
+    if not _dwarfs(table, batch, key):
+        return table.join(batch, key, "left_anti")
+    doubtful = _join_buckets(table, batch, key, "left_semi")
+    return _join_buckets(table, batch, key, "left_anti").unionByName(doubtful.join(batch, key, "left_anti"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.records import from_stored, mention
-from snapledger.operators.joins import attach
+from snapledger.operators.joins import attach, narrow_to
 from snapledger.operators.lanes import Lane, find_lanes
 from snapledger.operators.rows import compute_once
 from snapledger.operators.scans import position, running_sum
@@ -96,7 +96,7 @@ def apply_changes(state: DataFrame, changes: DataFrame, order: Sequence[str], ke
     An ``A`` inserts its record unless the key exists. An ``M`` overwrites the fields it names,
     tombstones included, unless the key doesn't exist yet. ``state`` has the key and ``data``.
     """
-    touched = state.join(changes.select(key).distinct(), key, "left_semi")
+    touched = narrow_to(state, changes, key).join(changes.select(key).distinct(), key, "left_semi")
     # A stored record acts as an add that comes before the whole batch.
     steps = changes.selectExpr(key, "op_code", "data", "true AS _in_batch", *order).unionByName(
         touched.selectExpr(key, "'A' AS op_code", "data", "false AS _in_batch"), allowMissingColumns=True

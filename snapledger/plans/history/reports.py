@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.counts import facet_codes, value_counts
-from snapledger.operators.facets import with_facets
 from snapledger.operators.history import FACT_KEY, summarize_votes
 from snapledger.operators.joins import fan_out
 from snapledger.operators.versions import join_as_of
+from snapledger.plans.drilldown.serving import current_facets
 from snapledger.sources.ledger import open_tables
 
 TURNOUT_FACETS = ("party_cd", "gender_code", "race_ethnicity_code")
@@ -17,7 +17,7 @@ def turnout_by_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each election what share of today's voters took part, by party, gender and race or ethnicity."""
     tables = open_tables(spark, data_dir)
     history = tables.read("voter_history")
-    voters = with_facets(tables.read("voters"), *TURNOUT_FACETS)
+    voters = current_facets(tables)
 
     votes = history.select(*FACT_KEY).distinct().join(voters, "ncid")
     cells = votes.groupBy("election_desc", *TURNOUT_FACETS).count()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.operators.joins import without_keys
 from snapledger.operators.replay import STORED_ORDER, apply_changes, replay_keys, with_arrival_times
 from snapledger.operators.rows import compute_once, field_rows
 from snapledger.sources.ledger import Draft, open_for_update
@@ -58,7 +59,7 @@ def apply_change_batch(draft: Draft, batch: DataFrame) -> DataFrame:
     """Merge a batch of logged changes into ``voter_copy``, in the order in which they were stored."""
     copy = draft.read("voter_copy")
     patched = stage(apply_changes(copy, with_arrival_times(batch, draft.read("source_files")), STORED_ORDER))
-    return draft.replace("voter_copy", copy.join(patched, "ncid", "left_anti").unionByName(patched))
+    return draft.replace("voter_copy", without_keys(copy, patched, "ncid").unionByName(patched))
 
 
 def change_batch_apply(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:

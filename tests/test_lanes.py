@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger.operators import scans
-from snapledger.operators.joins import attach, fan_out, narrow_to
+from snapledger.operators.joins import attach, fan_out, narrow_to, without_keys
 from snapledger.operators.lanes import HotLane, find_lanes, number_rows
 from snapledger.operators.sizes import is_small
 from tests.support.tables import frame, plan_of, tuples
@@ -102,3 +102,9 @@ def test_a_small_batch_narrows_a_stored_table_without_losing_its_own_keys(spark)
     kept = [key for (key,) in tuples(narrow_to(stored, batch, "key"))]
     assert len(kept) < 50 and all(kept.count(key) == 2 for key in range(7, 27))
     assert narrow_to(stored, stored, "key") is stored
+
+
+def test_a_small_batch_replaces_exactly_its_own_keys(spark):
+    stored, batch = spark.range(400_000).toDF("key"), spark.range(0, 400_000, 40).toDF("key")
+    assert narrow_to(stored, batch, "key").count() > batch.count(), "some other keys must share a bucket"
+    assert tuples(without_keys(stored, batch, "key"), "count(*)", "count_if(key % 40 = 0)") == [(390_000, 0)]
