@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.operators.scans import Scan, position, scan_sliced, scan_whole
-from snapledger.operators.sizes import input_bytes
+from snapledger.operators.sizes import input_bytes, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.snapledger.hotKeyRows"
+HOT_KEY_SHARE_SETTING = "spark.snapledger.hotKeyShare"
 DEFAULT_HOT_KEY_ROWS = 100_000
 # With this many keys set apart, none of the others can hold more than one part in 4,096 of the rows.
 MAX_HOT_KEYS = 4096
@@ -115,27 +116,34 @@ class Lanes:
         return self.run(lambda lane: lane.totals(lane.rows(rows), **aggregates))
 
 
+def _hot_key_sizes(rows: DataFrame, keys: Sequence[str], hot_rows: int, hot_share: float) -> dict[int, float]:
+    """The estimated rows of each hot key, by its hash."""
+    if input_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
+        return {}
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    counts = rows.select(_key_hash(keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
+    largest = counts.where(f"count > {hot_rows * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    sizes = {key["hash"]: key["count"] / fraction for key in largest}
+    total = sizes.pop(None, 0)
+    return {key_hash: size for key_hash, size in sizes.items() if size > total * hot_share}
+
+
 def find_lanes(rows: DataFrame, *keys: str) -> Lanes:
     """Find the hot keys of a table with one small job that reads only its key columns.
 
-    Without keys, the whole table is one group. A table made from a few megabytes has no hot keys.
+    A key is hot if it has many rows and would by itself overfill an average shuffle partition. A table
+    made from a few megabytes has no hot keys. Without keys, the whole table is one group.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
-        return Lanes((Lane(keys, ()),))
-
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sizes = rows.select(_key_hash(keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    hottest = sizes.where(f"count > {hot_rows * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-
-    hashes = tuple(key["hash"] for key in hottest)
-    if not hashes:
-        return Lanes((Lane(keys, hashes),))
-    needed = int(sum(key["count"] for key in hottest) / fraction / hot_rows)
-    slice_count = min(max(needed, 2 * spark.sparkContext.defaultParallelism), MAX_SLICES)
-    hot = HotLane(keys, hashes, slice_count)
-    return Lanes((Lane(keys, hashes), hot) if keys else (hot,))
+    hot_share = float(spark.conf.get(HOT_KEY_SHARE_SETTING, str(1 / task_count(spark))))
+    sizes = _hot_key_sizes(rows, keys, hot_rows, hot_share)
+    ordinary = Lane(keys, tuple(sizes))
+    if not sizes:
+        return Lanes((ordinary,))
+    slice_count = max(int(sum(sizes.values()) / hot_rows), 2 * spark.sparkContext.defaultParallelism)
+    hot = HotLane(keys, tuple(sizes), min(slice_count, MAX_SLICES))
+    return Lanes((ordinary, hot) if keys else (hot,))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

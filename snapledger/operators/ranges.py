@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapledger.operators.joins import attach
 from snapledger.operators.lanes import find_lanes
 from snapledger.operators.scans import distinct_position
+from snapledger.operators.sizes import task_count
 
 _LINES_PER_PIECE = 50_000
 
@@ -41,14 +42,12 @@ def expand_ranges(ranges: DataFrame) -> DataFrame:
 
     Long ranges are first cut into pieces that are dealt out, so that no task expands one alone.
     """
-    spark = ranges.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pieces = ranges.where("last_line_no >= first_line_no").selectExpr(
         "*", f"explode(sequence(first_line_no, last_line_no, {_LINES_PER_PIECE})) AS piece_start"
     )
     piece_end = f"piece_start + least(last_line_no - piece_start, {_LINES_PER_PIECE - 1})"
     return (
-        pieces.repartition(tasks, "range_id", "piece_start")
+        pieces.repartition(task_count(ranges.sparkSession), "range_id", "piece_start")
         .selectExpr("*", f"explode(sequence(piece_start, {piece_end})) AS line_no")
         .withColumn("line", F.expr("if(line_no = first_line_no, example_line, '')"))
         .select("range_id", "line_no", "filename", "line", "message", "is_warning")

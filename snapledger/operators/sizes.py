@@ -1,6 +1,6 @@
 """Size checks that decide how work runs, never what it returns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_ROWS_SETTING = "spark.snapledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 20_000
@@ -9,6 +9,11 @@ _WORTH_A_SHUFFLE_BYTES = 2 * 1024 * 1024
 _SPLITS_ITSELF_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks the session divides the work of a large stage."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate, from the sizes of the files read. It errs far upward after a join."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from snapledger.operators.lanes import HOT_KEY_ROWS_SETTING
+from snapledger.operators.lanes import HOT_KEY_ROWS_SETTING, HOT_KEY_SHARE_SETTING
 from snapledger.operators.sizes import BROADCAST_ROWS_SETTING
 from snapledger.session import build_session
 from tests.support.odd_tables import odd_tables
@@ -36,6 +36,7 @@ def strained(spark) -> SparkSession:
     """A session that treats tiny tables as huge and skewed, far from UTC, to reach every path meant for scale."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "9")
+    session.conf.set(HOT_KEY_SHARE_SETTING, "0")
     session.conf.set(BROADCAST_ROWS_SETTING, "2")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session

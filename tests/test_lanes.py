@@ -67,6 +67,12 @@ def test_only_the_heavy_keys_take_the_hot_lane(strained, rows):
     assert ordinary.rows(table).count() == 200
 
 
+def test_by_default_a_key_is_hot_only_if_it_overfills_a_partition(spark):
+    table = spark.range(1_500_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id END AS key")
+    _, hot = find_lanes(table, "key").lanes
+    assert tuples(hot.rows(table).distinct()) == [(-1,)]
+
+
 def test_no_slice_holds_much_of_a_hot_key(strained):
     table = strained.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS turn")
     _, hot = find_lanes(table, "key").lanes
