@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.lanes import find_lanes
-from snapledger.operators.sizes import estimated_bytes, is_small
+from snapledger.operators.sizes import input_bytes, is_small
 
 _SALTS = 64
 _KEY_BUCKETS = 2**22
@@ -35,9 +35,7 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, condition: Column) -> D
 
 
 def _dwarfs(table: DataFrame, batch: DataFrame, key: str) -> bool:
-    stored_keys = table.select(key)
-    is_much_larger = estimated_bytes(stored_keys) >= _MUCH_LARGER * estimated_bytes(batch.select(key))
-    return is_much_larger and not is_small(stored_keys)
+    return input_bytes(table) >= _MUCH_LARGER * input_bytes(batch) and not is_small(table.select(key))
 
 
 def _join_buckets(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Registering snapshot files that were copied into a folder by hand."""
+"""Registering files that were copied into a folder by hand."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,8 +13,9 @@ from snapledger.operators.rows import last_per_key
 from snapledger.plans.intake.progress import used_file_ids
 from snapledger.sources.archives import DELIVERY_ORDER
 from snapledger.sources.decoding import decode_headers, decode_snapshots
+from snapledger.sources.history_files import read_history_rows
 from snapledger.sources.ledger import Draft, Ledger, open_for_update
-from snapledger.sources.schemas import VOTER_FILE, FileStatus
+from snapledger.sources.schemas import STAGING_TABLES, VOTER_FILE, FileStatus, check_kind
 from snapledger.sources.scratch import stage
 from snapledger.sources.text_files import describe_files, list_files, read_lines
 
@@ -28,7 +29,7 @@ def _landed_in(draft: Draft, folders: Sequence[str]) -> DataFrame:
     return draft.read("landing_files").where(reduce(or_, inside))
 
 
-def _needing_text(draft: Draft, listing: DataFrame) -> DataFrame:
+def _needing_text(draft: Draft, listing: DataFrame, kind: str = VOTER_FILE) -> DataFrame:
     """Manifest rows for the new paths, and those of listed files that wait again but whose text is gone.
 
     New files arrive at one moment, so their ids set the load order.
@@ -37,19 +38,23 @@ def _needing_text(draft: Draft, listing: DataFrame) -> DataFrame:
         "*",
         "path AS filename",
         "'' AS etag",
-        f"'{VOTER_FILE}' AS data_file_kind",
+        f"'{kind}' AS data_file_kind",
         "current_timestamp() AS created",
     )
-    waiting = having_status(files_of_kind(draft.read("source_files"), VOTER_FILE), FileStatus.UNPROCESSED)
-    textless = waiting.where("header_line IS NULL").join(listing, F.expr("filename = path"))
+    waiting = having_status(files_of_kind(draft.read("source_files"), kind), FileStatus.UNPROCESSED)
+    at_hand = draft.read(STAGING_TABLES[kind]).select("file_id").distinct()
+    textless = waiting.join(listing, F.expr("filename = path")).join(at_hand, "file_id", "left_anti")
     return new_entries(new, "load_order", used_file_ids(draft)).unionByName(textless, allowMissingColumns=True)
 
 
-def _store_text(draft: Draft, files: DataFrame, headers: DataFrame, lines: DataFrame) -> None:
+def _with_headers(files: DataFrame, headers: DataFrame) -> DataFrame:
+    return files.drop("header_line").join(headers.select("file_id", "header_line"), "file_id")
+
+
+def _store(draft: Draft, files: DataFrame, text: DataFrame, kind: str = VOTER_FILE) -> None:
     manifest = draft.read("source_files")
-    described = files.drop("header_line").join(headers.select("file_id", "header_line"), "file_id")
-    updated = manifest.join(files, "file_id", "left_anti").unionByName(described.select(manifest.columns))
-    draft.write(replace={"source_files": updated}, append={"snapshot_lines": lines})
+    updated = manifest.join(files, "file_id", "left_anti").unionByName(files.select(manifest.columns))
+    draft.write(replace={"source_files": updated}, append={STAGING_TABLES[kind]: text})
 
 
 def _register_landed(draft: Draft, landed: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def _register_landed(draft: Draft, landed: DataFrame) -> DataFrame:
     listing = stage(sort_listing(newest_copies, draft.read("source_files")))
     files = stage(_needing_text(draft, listing))
     contents = attach(landed, files.select("landing_id", "file_id"), "landing_id").select("file_id", "path", "content")
-    _store_text(draft, files, decode_headers(contents), decode_snapshots(contents).where("line_no > 0"))
+    _store(draft, _with_headers(files, decode_headers(contents)), decode_snapshots(contents).where("line_no > 0"))
     return listing.drop(*DELIVERY_ORDER)
 
 
@@ -74,19 +79,23 @@ def _requeue(draft: Draft, paths: DataFrame) -> DataFrame:
     return manifest
 
 
-def add_files(ledger: Ledger, folders: Sequence[str], reset: bool = False) -> DataFrame:
-    """Register the snapshot files in folders of a file system, however large they are.
+def add_files(ledger: Ledger, folders: Sequence[str], reset: bool = False, kind: str = VOTER_FILE) -> DataFrame:
+    """Register the snapshot or history files in folders of a file system, however large they are.
 
     Works like `folder_register`, or with ``reset`` like `folder_reset_requeue`, and returns the listing.
     """
+    check_kind(kind)
     paths = list_files(ledger.spark, folders)
     with ledger.transaction() as draft:
         if reset:
             _requeue(draft, paths)
         listing = stage(sort_listing(paths, draft.read("source_files")))
-        files = stage(_needing_text(draft, listing))
+        files = stage(_needing_text(draft, listing, kind))
         described = describe_files(files.select("file_id", "path"))
-        _store_text(draft, files, described, read_lines(described))
+        if kind == VOTER_FILE:
+            _store(draft, _with_headers(files, described), read_lines(described))
+        else:
+            _store(draft, files, read_history_rows(described), kind)
     return listing
 
 

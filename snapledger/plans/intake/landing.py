@@ -12,7 +12,7 @@ from snapledger.operators.lanes import number_rows
 from snapledger.operators.rows import greatest_id
 from snapledger.sources.byte_streams import open_path
 from snapledger.sources.ledger import Ledger
-from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE
+from snapledger.sources.schemas import VOTER_FILE, check_kind
 
 
 def _streamed_etag(path: str) -> Iterable[tuple]:
@@ -33,8 +33,7 @@ def land_files(
     of up to ``copy_bytes`` are copied into the table. Larger ones are later streamed from their path, and
     have to stay there until they are unpacked.
     """
-    if kind not in (VOTER_FILE, HISTORY_FILE):
-        raise ValueError(f"kind must be {VOTER_FILE!r} or {HISTORY_FILE!r}")
+    check_kind(kind)
     found = ledger.spark.read.format("binaryFile").load(list(folders))
     found = found.withColumnRenamed("modificationTime", "fetched_at")
     with ledger.transaction() as draft:

@@ -8,6 +8,7 @@ from snapledger.operators.manifest import files_of_kind
 from snapledger.operators.parsing import check_lines, with_headers
 from snapledger.operators.sizes import spread
 from snapledger.sources.decoding import decode_history, decode_snapshots
+from snapledger.sources.history_files import read_history_rows
 from snapledger.sources.ledger import open_tables
 from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE
 from snapledger.sources.text_files import DEFAULT_RANGE_BYTES, describe_files, read_lines
@@ -37,3 +38,8 @@ def scan_snapshot_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES
     described = describe_files(files)
     lines = with_headers(read_lines(described, range_bytes), described.withColumn("created", F.current_timestamp()))
     return check_lines(lines).selectExpr("file_id", "line_no AS seq", "encoding", "line", "ncid")
+
+
+def scan_history_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES) -> DataFrame:
+    """Read quoted history files of any size, given as ``file_id`` and ``path``, into numbered rows."""
+    return read_history_rows(describe_files(files), range_bytes)

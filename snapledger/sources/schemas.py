@@ -4,6 +4,14 @@ from enum import IntEnum
 
 VOTER_FILE = "voter"
 HISTORY_FILE = "history"
+# Where the text of each kind of file waits to be loaded.
+STAGING_TABLES = {VOTER_FILE: "snapshot_lines", HISTORY_FILE: "history_rows"}
+
+
+def check_kind(kind: str) -> None:
+    """Refuse anything but the two kinds of file."""
+    if kind not in STAGING_TABLES:
+        raise ValueError(f"kind must be {VOTER_FILE!r} or {HISTORY_FILE!r}")
 
 
 class FileStatus(IntEnum):
