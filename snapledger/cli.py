@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from snapledger import plans
 from snapledger.operators.facets import FACETS, INTEGER_FACETS
@@ -23,7 +24,7 @@ from snapledger.sources.ledger import Ledger
 from snapledger.sources.schemas import SCHEMAS
 from snapledger.streaming.batches import read_inbox
 from snapledger.streaming.changes import watch_feed, watch_group_counts
-from snapledger.streaming.deliveries import watch_archives, watch_history, watch_snapshots
+from snapledger.streaming.deliveries import watch_archives, watch_downloads, watch_history, watch_snapshots
 
 # Each stream with the table whose rows its inbox holds.
 _STREAMS = {
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="export the whole report to this folder as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the report to show")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for function in (land_files, add_files, show_table, *batch_jobs().values(), *_STREAMS):
+    for function in (land_files, add_files, show_table, *batch_jobs().values(), watch_downloads, *_STREAMS):
         _add_command(commands, function)
     return parser
 
@@ -113,11 +114,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     function, output, rows = (options.pop(name) for name in ("function", "output", "rows"))
     spark = spark or build_session()
     target = Ledger(spark, options.pop("ledger")) if "ledger" in options else spark
-    if function in _STREAMS:
-        stream = read_inbox(spark, options.pop("inbox"), _STREAMS[function])
-        function(target, stream, **options).awaitTermination()
-        return
-    report = function(target, **options)
-    if output:
-        report = export(report, output, "parquet")
-    report.show(rows, truncate=40)
+    inputs = [read_inbox(spark, options.pop("inbox"), _STREAMS[function])] if function in _STREAMS else []
+    result = function(target, *inputs, **options)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    else:
+        (export(result, output, "parquet") if output else result).show(rows, truncate=40)

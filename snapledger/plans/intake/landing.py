@@ -11,7 +11,7 @@ from snapledger.operators.joins import attach
 from snapledger.operators.lanes import number_rows
 from snapledger.operators.rows import greatest_id
 from snapledger.sources.byte_streams import open_path
-from snapledger.sources.ledger import Ledger
+from snapledger.sources.ledger import Draft, Ledger
 from snapledger.sources.schemas import VOTER_FILE, check_kind
 
 
@@ -20,6 +20,28 @@ def _streamed_etag(path: str) -> Iterable[tuple]:
         return [(path, hashlib.file_digest(stream, "md5").hexdigest())]
 
 
+def land(draft: Draft, found: DataFrame, kind: str, county: int | None, copy_bytes: int | None = None) -> DataFrame:
+    """Append the unseen files of a ``binaryFile`` listing to ``landing_files``, and return them.
+
+    Without ``copy_bytes`` no file is copied, and the listing needs no ``content``.
+    """
+    landed, identity = draft.read("landing_files"), ["fetched_at", "path"]
+    found = found.withColumnRenamed("modificationTime", "fetched_at")
+    unseen = found.select(identity).join(landed, identity, "left_anti")
+    new = attach(found, number_rows(unseen, identity, "place").drop("fetched_at"), "path")
+
+    is_copied = F.lit(False) if copy_bytes is None else F.col("length") <= copy_bytes
+    files = flat_map(new.where(~is_copied).drop("content"), ["path"], _streamed_etag, "path string, etag string")
+    if copy_bytes is not None:
+        files = files.unionByName(new.where(is_copied).withColumn("etag", F.md5("content")), allowMissingColumns=True)
+    described = {
+        "landing_id": greatest_id(landed, "landing_id") + F.col("place"),
+        "data_file_kind": F.lit(kind),
+        "county_num": F.lit(county),
+    }
+    return draft.append("landing_files", files.withColumns(described))
+
+
 def land_files(
     ledger: Ledger,
     folders: Sequence[str],
@@ -35,18 +57,5 @@ def land_files(
     """
     check_kind(kind)
     found = ledger.spark.read.format("binaryFile").load(list(folders))
-    found = found.withColumnRenamed("modificationTime", "fetched_at")
     with ledger.transaction() as draft:
-        landed = draft.read("landing_files")
-        unseen = found.select("fetched_at", "path").join(landed, ["fetched_at", "path"], "left_anti")
-        new = attach(found, number_rows(unseen, ["fetched_at", "path"], "place").drop("fetched_at"), "path")
-        copied = new.where(F.col("length") <= copy_bytes).withColumn("etag", F.md5("content"))
-        large = new.where(F.col("length") > copy_bytes).drop("content")
-        left_in_place = flat_map(large, ["path"], _streamed_etag, "path string, etag string")
-        described = {
-            "landing_id": greatest_id(landed, "landing_id") + F.col("place"),
-            "data_file_kind": F.lit(kind),
-            "county_num": F.lit(county),
-        }
-        files = copied.unionByName(left_in_place, allowMissingColumns=True).withColumns(described)
-        return draft.append("landing_files", files).drop("content")
+        return land(draft, found, kind, county, copy_bytes).drop("content")

@@ -105,7 +105,8 @@ def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float
     """Give every voter a ``person_id``, the least ``voter_id`` among the registrations of that person.
 
     ``registrations`` counts them, and ``evidence`` names the rules that tied this voter to another.
-    A lower ``max_strangers``, the expected number of chance matches per signature, is stricter.
+    ``strangers`` is the number of chance matches to expect for the best such tie; the lower, the surer.
+    Ties weaker than ``max_strangers`` don't count.
     """
     population = voters.count()
     identities = _with_shares(stage(voter_identities(voters, log)), population)
@@ -115,13 +116,16 @@ def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float
         .where(F.col("strangers") <= max_strangers)
         .withColumn("spelling", F.explode("spellings"))
         .withColumn("period", F.explode("periods"))
-        .selectExpr("voter_id AS node", "xxhash64(stem, spelling, period) AS signature", "evidence", "can_be_hub")
+        .selectExpr(
+            "voter_id AS node", "xxhash64(stem, spelling, period) AS signature", "evidence", "strangers", "can_be_hub"
+        )
     )
     links = link_to_hubs(stage(signatures), "signature", F.col("can_be_hub"))
-    links = stage(links.select("node", "hub", "evidence").distinct())
+    links = stage(links.groupBy("node", "hub", "evidence").agg(F.min("strangers").alias("strangers")))
 
     evidence = links.groupBy(F.col("node").alias("voter_id")).agg(
-        F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence")
+        F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence"),
+        F.min("strangers").alias("strangers"),
     )
     persons = with_clusters(voters.select("voter_id", "ncid"), "voter_id", links)
     named = persons.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "registrations"})

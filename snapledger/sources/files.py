@@ -1,10 +1,14 @@
 """The few file system calls that Spark's readers and writers don't offer, for any Hadoop path."""
 
+from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# On a local disk a rename replaces its target, so threads take turns between looking and renaming.
+_RENAME_LOCK = Lock()
+
 
 class HadoopPath:
     """A file or folder on any file system that the session is configured for."""
@@ -54,7 +58,8 @@ class HadoopPath:
     def rename(self, target: "HadoopPath") -> None:
         """Give a file or folder its final name in one step, never replacing what has that name."""
         try:
-            renamed = not target.exists() and self._fs.rename(self._path, target._path)
+            with _RENAME_LOCK:
+                renamed = not target.exists() and self._fs.rename(self._path, target._path)
         except Py4JJavaError:
             if not target.exists():
                 raise

@@ -5,14 +5,19 @@ forgotten, nothing is too late, and batch jobs have to see the same state. So th
 """
 
 from collections.abc import Callable
+from contextlib import suppress
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.sources.ledger import Draft, Ledger
+from snapledger.sources.ledger import ConcurrentUpdateError, Draft, Ledger
 from snapledger.sources.schemas import SCHEMAS
 from snapledger.sources.scratch import scratch_scope, stage
 
+_NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the rows of a table from an inbox that receives one folder of Parquet files per delivery.
@@ -20,7 +25,13 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     Write a delivery elsewhere and rename it into the inbox. A batch takes all deliveries that have
     arrived, so it never holds part of one.
     """
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d").parquet(f"{inbox}/*")
+    return spark.readStream.schema(SCHEMAS[table]).options(**_NEVER_TOO_OLD).parquet(f"{inbox}/*")
+
+
+def read_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the path, time and length of each file that appears in a folder, without reading it."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_NEVER_TOO_OLD)
+    return reader.load(folder).drop("content")
 
 
 def consume(
@@ -29,21 +40,27 @@ def consume(
     """Start a stream that runs ``step`` on each batch and publishes one ledger version for it.
 
     The version records the batch's number, so a batch that Spark repeats after a stop is skipped.
+    If another job publishes first, the step runs again on the newer version. Call
+    `Ledger.refresh` to see what the stream has published.
 
     Args:
         name: Names the checkpoint, which lies in the ledger.
         every: How often to look for new data, such as ``"10 minutes"``. With None, the stream takes
             what has arrived and stops.
     """
-    spark = ledger.spark
+    # The stream has its own thread, so it gets its own view of the ledger.
+    spark, ledger = ledger.spark, copy(ledger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        ledger.refresh()
-        if batch_id > ledger.batches.get(stream_id, -1):
-            with scratch_scope(spark), ledger.transaction() as draft:
-                step(draft, stage(batch, spark))
-                draft.batches[stream_id] = batch_id
+        with scratch_scope(spark):
+            rows = stage(batch, spark)
+            ledger.refresh()
+            while batch_id > ledger.batches.get(stream_id, -1):
+                with suppress(ConcurrentUpdateError), ledger.transaction() as draft:
+                    step(draft, rows)
+                    draft.batches[stream_id] = batch_id
+                ledger.refresh()
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{ledger.location}/streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

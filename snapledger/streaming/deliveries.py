@@ -1,20 +1,46 @@
 """Loading deliveries as they arrive. Each batch runs the same steps as the batch job for it."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.plans.drilldown.serving import refresh_serving_tables
 from snapledger.plans.history.loads import load_history_rows, waiting_history_files
 from snapledger.plans.intake.archives import register_archives
+from snapledger.plans.intake.landing import land
 from snapledger.plans.snapshots.loader import LoadRules, load_files
+from snapledger.plans.snapshots.loads import scheduled_load
 from snapledger.sources.ledger import Draft, Ledger
-from snapledger.streaming.batches import consume
+from snapledger.sources.schemas import VOTER_FILE, check_kind
+from snapledger.streaming.batches import consume, read_listing
 
 
 def _delivered(files: DataFrame, rows: DataFrame) -> DataFrame:
     return files.join(rows.select("file_id").distinct(), "file_id", "left_semi")
 
 
+def watch_downloads(
+    ledger: Ledger, folder: str, kind: str = VOTER_FILE, county: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Take each zip archive that appears in a download folder all the way: land, unpack, load and refresh.
+
+    Download elsewhere and rename into the folder, so that no archive is seen half written.
+    """
+    check_kind(kind)
+
+    def ingest(draft: Draft, found: DataFrame) -> None:
+        register_archives(draft, land(draft, found, kind, county))
+        if kind == VOTER_FILE:
+            scheduled_load(draft)
+            refresh_serving_tables(draft)
+        else:
+            load_history_rows(draft, waiting_history_files(draft), draft.read("history_rows"))
+
+    name = f"downloads-{hashlib.md5(folder.encode()).hexdigest()}"
+    return consume(ledger, name, read_listing(ledger.spark, folder), ingest, every)
+
+
 def watch_archives(ledger: Ledger, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Unpack and register each new archive in a stream of landed files; a corrupt one is only noted."""
     return consume(ledger, "archives", landed, register_archives, every)

@@ -1,6 +1,6 @@
 """A stream must end where the batch job ends, however it is cut into batches and wherever it stops."""
 
-from pathlib import Path
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +10,12 @@ from snapledger import Ledger
 from snapledger.plans.snapshots.loads import change_summaries
 from snapledger.sources.ledger import Tables
 from snapledger.statements import statement
-from snapledger.streaming.batches import read_inbox
+from snapledger.streaming.batches import consume, read_inbox
 from snapledger.streaming.changes import watch_feed, watch_group_counts
-from snapledger.streaming.deliveries import watch_archives, watch_history, watch_snapshots
+from snapledger.streaming.deliveries import watch_archives, watch_downloads, watch_history, watch_snapshots
+from tests.support.rows import change, voter, zipped
 from tests.support.sequential import judge_archives
-from tests.support.tables import assert_same_table, read_rows, run_sql, tuples
+from tests.support.tables import assert_same_table, read_rows, run_sql, tuples, write_tables
 
 
 class FailingLedger(Ledger):
@@ -22,13 +23,13 @@ class FailingLedger(Ledger):
 
     def __init__(self, *arguments):
         super().__init__(*arguments)
-        self.attempts = 0
+        self.attempts = count(1)
 
     def _publish(self, draft):
-        self.attempts += 1
-        if self.attempts != 1:
+        attempt = next(self.attempts)
+        if attempt != 1:
             super()._publish(draft)
-        if self.attempts in (1, 3):
+        if attempt in (1, 3):
             raise OSError("the cluster went away")
 
 
@@ -38,7 +39,7 @@ def stream(spark, odd_dir, tmp_path):
 
     def run(watch, table, conditions, stored=()):
         seed = Tables(spark, {name: [f"{odd_dir}/{name}.parquet"] for name in stored}, {})
-        ledger, inbox = FailingLedger(spark, str(tmp_path / "ledger"), seed), Path(tmp_path / "inbox")
+        ledger, inbox = FailingLedger(spark, str(tmp_path / "ledger"), seed), tmp_path / "inbox"
         for number, condition in enumerate(conditions):
             (inbox / str(number)).mkdir(parents=True)
             pq.write_table(run_sql(odd_dir, f"FROM {table} WHERE {condition}"), inbox / f"{number}/rows.parquet")
@@ -46,8 +47,9 @@ def stream(spark, odd_dir, tmp_path):
                 with pytest.raises(StreamingQueryException, match="went away"):
                     watch(ledger, read_inbox(spark, str(inbox), table)).awaitTermination()
             watch(ledger, read_inbox(spark, str(inbox), table)).awaitTermination()
+        ledger.refresh()
         assert ledger.version == len(conditions)
-        return Ledger(spark, ledger.location)
+        return ledger
 
     return run
 
@@ -99,3 +101,41 @@ def test_late_changes_correct_the_streamed_feed(stream, odd_dir):
 def test_late_changes_move_no_voter_into_an_outdated_group(stream, odd_dir):
     counts = stream(watch_group_counts, "voter_changes", LATEST_FIRST).read("group_counts")
     assert_same_table(counts.toArrow(), run_sql(odd_dir, statement("group_counts")))
+
+
+def test_downloads_are_taken_from_zip_files_to_facets_across_restarts(spark, tmp_path):
+    rolls, ballots, ledger = tmp_path / "rolls", tmp_path / "ballots", Ledger(spark, str(tmp_path / "ledger"))
+    rolls.mkdir()
+    ballots.mkdir()
+    first, second = (zipped(("roll.txt", b"ncid\tparty_cd\nK1\t" + party)) for party in (b"DEM", b"UNA"))
+    for arrivals in ({"a.zip": first, "cut.zip": second[:-30]}, {"a again.zip": first, "b.zip": second}):
+        for name, content in arrivals.items():
+            (rolls / name).write_bytes(content)
+        watch_downloads(ledger, str(rolls)).awaitTermination()
+    votes = b"ncid\telection_desc\telection_lbl\tcounty_id\tvoted_county_id\nK1\tSPRING\t5/15/2018\t7\t7"
+    (ballots / "votes.zip").write_bytes(zipped(("votes.txt", votes)))
+    watch_downloads(ledger, str(ballots), kind="history").awaitTermination()
+
+    ledger.refresh()
+    assert tuples(ledger.read("voter_changes"), "file_id", "op_code") == [(1, "A"), (2, "M")]
+    assert tuples(ledger.read("facets"), "ncid", "party_cd") == [("K1", "UNA")]
+    assert tuples(ledger.read("voter_history"), "file_id", "voter_ncid") == [(3, "K1")]
+    assert ledger.read("corrupt_archives").count() == 1
+
+
+def test_a_batch_is_run_again_if_another_job_publishes_first(spark, tmp_path):
+    write_tables(tmp_path / "inbox/first", voters=[voter(1, "K1", None)])
+    folder = write_tables(tmp_path / "ledger", voter_changes=[change(1, "K1", "A", {})])
+    attempts = count(1)
+
+    def step(draft, batch):
+        if next(attempts) == 1:
+            with Ledger(spark, folder).transaction() as rival:
+                rival.clear("voter_changes")
+        draft.append("voters", batch)
+
+    consume(
+        Ledger(spark, folder), "voters", read_inbox(spark, str(tmp_path / "inbox"), "voters"), step, None
+    ).awaitTermination()
+    ledger = Ledger(spark, folder)
+    assert (ledger.version, ledger.read("voters").count(), ledger.read("voter_changes").count()) == (2, 1, 0)
