@@ -18,8 +18,9 @@ def file_rollback(
 ) -> DataFrame:
     """Undo a bad load: drop the changes of one file and all with greater ids, and rebuild their voters.
 
-    By default that file is the last processed voter file. A voter with no earlier change is dropped.
-    Reports the rebuilt records.
+    By default that file is the last processed voter file. A voter with no earlier change is dropped;
+    `history_relink` then unlinks their votes. The files keep their status, so only a resumed load takes
+    them again. Reports the rebuilt records.
     """
     ledger = open_for_update(spark, data_dir, ledger_dir)
     if file_id is None:
