@@ -6,21 +6,32 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 _ROWS_PER_BATCH = 10_000
 
 
+def portable(function: Callable) -> Callable:
+    """Have a function's code travel inside its tasks, so that executors don't need this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+    return function
+
+
+def column_function(return_type: DataType | str) -> Callable[[Callable], Callable[..., Column]]:
+    """``arrow_udf`` for `portable` code."""
+    return lambda function: F.arrow_udf(portable(function), return_type)
+
+
 def map_batches(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """``mapInArrow`` with the code travelling inside its tasks, so executors don't need this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
-    return rows.mapInArrow(transform, schema)
+    """``mapInArrow`` for `portable` code."""
+    return rows.mapInArrow(portable(transform), schema)
 
 
 def flat_map(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.arrow import map_batches
+from snapledger.operators.joins import attach
 from snapledger.operators.lanes import find_lanes
 from snapledger.sources.scratch import stage
 
@@ -26,18 +27,23 @@ def link_to_hubs(members: DataFrame, group: str, can_be_hub: Column | None = Non
     return linked.where("hub IS NOT NULL AND _low < _high").drop("_low", "_high")
 
 
+def stars_of(nodes: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:
+    """Replace the edges that a task holds by a star on each part that they connect."""
+    ids, ends = np.unique(np.concatenate([nodes, hubs]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(ids))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    linked = ids != ids[root]
+    return pa.record_batch({"node": ids[linked], "hub": ids[root][linked]})
+
+
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges at hand by a star on each part that they connect; a bounded number at a time."""
+    """`stars_of` a bounded number of edges at a time."""
     while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
         edges = pa.Table.from_batches(chunk)
-        ids, ends = np.unique(np.concatenate([edges["node"], edges["hub"]]), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(ids))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        linked = ids != ids[root]
-        yield pa.record_batch({"node": ids[linked], "hub": ids[root][linked]})
+        yield stars_of(edges["node"].to_numpy(), edges["hub"].to_numpy())
 
 
 def _merged_within_tasks(edges: DataFrame) -> DataFrame:
@@ -52,8 +58,8 @@ def _is_settled(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node from its hub to that hub's own least hub, if it has one."""
-    least = edges.groupBy("node").agg(F.min("hub")).toDF("hub", "least")
-    return find_lanes(edges, "hub").lookup(edges, least, "left").selectExpr("node", "coalesce(least, hub) AS hub")
+    least = stage(edges.groupBy("node").agg(F.min("hub")).toDF("hub", "least"))
+    return attach(edges, least, "hub", "left").selectExpr("node", "coalesce(least, hub) AS hub")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def _dwarfs(table: DataFrame, batch: DataFrame, key: str) -> bool:
 def _join_buckets(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
     """Join on the hash buckets of a batch's keys. There is a fixed number of them, so they can be broadcast."""
     bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
-    return table.join(F.broadcast(batch.select(bucket.alias("_bucket")).distinct()), bucket == F.col("_bucket"), how)
+    buckets = batch.select(bucket.alias("_bucket")).distinct()
+    return table.join(F.broadcast(buckets), bucket == buckets["_bucket"], how)
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Size checks that decide how work runs, never what it returns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.snapledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 20_000
+_BROADCAST_BYTES = 32 * 1024 * 1024
 _LEAST_BYTES_PER_ROW = 10
 _WORTH_A_SHUFFLE_BYTES = 2 * 1024 * 1024
 _SPLITS_ITSELF_BYTES_PER_CORE = 32 * 1024 * 1024
@@ -26,9 +28,13 @@ def input_bytes(table: DataFrame) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table may be broadcast: its files are tiny, or it turns out to have few rows."""
+    """Whether a table may be broadcast: its files are tiny, or it turns out to have few rows and few bytes."""
     limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return estimated_bytes(table) < limit * _LEAST_BYTES_PER_ROW or table.limit(limit + 1).count() <= limit
+    if estimated_bytes(table) < limit * _LEAST_BYTES_PER_ROW:
+        return True
+    widths = table.select(F.octet_length(F.struct("*").cast("string")).alias("width")).limit(limit + 1)
+    rows, size = widths.selectExpr("count(*)", "coalesce(sum(width), 0)").first()
+    return rows <= limit and size <= _BROADCAST_BYTES
 
 
 def spread(table: DataFrame) -> DataFrame:

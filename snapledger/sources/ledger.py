@@ -27,8 +27,11 @@ class ConcurrentUpdateError(RuntimeError):
 class Tables:
     """One consistent state of all tables."""
 
-    def __init__(self, spark: SparkSession, folders: dict[str, list[str]], batches: dict[str, int]):
+    def __init__(
+        self, spark: SparkSession, schemas: dict[str, str], folders: dict[str, list[str]], batches: dict[str, int]
+    ):
         self.spark = spark
+        self.schemas = schemas
         self.folders = dict(folders)
         self.batches = dict(batches)
 
@@ -42,15 +45,15 @@ class Tables:
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{SCHEMAS[name]}>))) LIMIT 0")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*folders)
+            return self.spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{self.schemas[name]}>))) LIMIT 0")
+        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
 
 
 class Draft(Tables):
     """The next version while a job writes it. The job reads its own writes; nobody else does."""
 
     def __init__(self, ledger: "Ledger"):
-        super().__init__(ledger.spark, ledger.folders, ledger.batches)
+        super().__init__(ledger.spark, ledger.schemas, ledger.folders, ledger.batches)
         self._location = ledger.location
 
     def write(
@@ -65,7 +68,7 @@ class Draft(Tables):
         folders = {name: f"{self._location}/tables/{name}/{uuid4().hex}" for name in tables}
 
         def write_table(name: str) -> DataFrame:
-            declared = tables[name].to(StructType.fromDDL(SCHEMAS[name]))
+            declared = tables[name].to(StructType.fromDDL(self.schemas[name]))
             declared.write.options(**WRITE_OPTIONS.get(name, {})).parquet(folders[name])
             return self._read_folders(name, [folders[name]])
 
@@ -105,12 +108,16 @@ class Ledger(Tables):
 
     Before its first version, a ledger consists of the ``<table>.parquet`` tables that lie at
     ``location``, or else of the tables of ``seed``. Both are read where they are and never changed.
+    ``schemas`` declares its tables, by default those of the voter roll.
     """
 
-    def __init__(self, spark: SparkSession, location: str, seed: Tables | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, seed: Tables | None = None, schemas: dict[str, str] = SCHEMAS
+    ):
         self._root = HadoopPath(spark, location)
         self.location = str(self._root)
-        super().__init__(spark, (seed.folders if seed else {}) | self._plain_tables(), {})
+        super().__init__(spark, schemas, seed.folders if seed else {}, {})
+        self.folders |= self._plain_tables()
         self.refresh()
 
     def refresh(self) -> None:
@@ -151,7 +158,7 @@ class Ledger(Tables):
 
     def _plain_tables(self) -> dict[str, list[str]]:
         present = self._root.names()
-        return {name: [f"{self.location}/{name}.parquet"] for name in SCHEMAS if f"{name}.parquet" in present}
+        return {name: [f"{self.location}/{name}.parquet"] for name in self.schemas if f"{name}.parquet" in present}
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
