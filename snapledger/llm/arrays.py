@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +63,17 @@ def to_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of a string array without nulls, as numbers, and their bounds."""
+    wide = text_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(texts).to_numpy())
+
+
+def every_character(limit: int) -> np.ndarray:
+    """The characters below a code point, for building a table that `code_points` can be looked up in."""
+    return np.arange(limit, dtype="<u4").view("<U1")
+
+
 def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a list array; a null list is empty."""
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
