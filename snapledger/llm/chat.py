@@ -72,11 +72,9 @@ def load_template(
 
 
 def _tokens_with_mask(formatted: str, starts: Column, ends: Column, vocabulary: Vocabulary) -> Column:
-    definition, sizes = vocabulary.definition, vocabulary.token_sizes()
-
     @column_function("token_ids array<int>, loss_mask array<boolean>")
     def encode_with_mask(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
+        encoder, sizes = Encoder(vocabulary), vocabulary.token_sizes()
         for texts, span_starts, span_ends in batches:
             for rows in slices(text_bytes(texts)[1], SLICE_BYTES):
                 data, text_bounds = text_bytes(texts[rows])

@@ -27,7 +27,7 @@ from snapledger.llm.arrays import (
     to_texts,
     whole_text,
 )
-from snapledger.llm.vocabulary import ID_BYTES, SLICE_BYTES, Encoder, Memo, Vocabulary, word_cuts
+from snapledger.llm.vocabulary import SLICE_BYTES, Encoder, Vocabulary, unpacked_ids, word_cuts
 from snapledger.operators.arrow import column_function, map_batches
 
 # A gear hash of 16 bits depends on the last 16 bytes.
@@ -35,7 +35,7 @@ _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _HASHED_BYTES = 16
 _MEAN_CHUNK_BYTES = 256
 _LONGEST_SHARED_CHUNK_BYTES = 2048
-_CHUNK_MEMO_BYTES = 16 * 2**20
+_CHUNK_MEMO_BYTES = 8 * 2**20
 
 
 def chunk_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -59,17 +59,12 @@ def _hashed_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"hash": hashes, "size": np.diff(cuts), "chunk": chunks})
 
 
-def _packed_ids(encoder: Encoder, chunks: pa.Array) -> pa.Array:
-    ids, bounds = encoder.encode(*text_bytes(chunks))
-    return to_texts(ids.view(np.uint8), bounds * ID_BYTES).cast(pa.binary())
-
-
 def shared_chunks(documents: DataFrame, vocabulary: Vocabulary, text_column: str, limit: int) -> DataFrame:
     """The ``limit`` repeated chunks whose reuse saves most, each as its ``chunk`` and packed ``ids``.
 
     Only hashes are shuffled to count them; a second scan picks up the texts of the winners.
     """
-    texts, definition = documents.select(whole_text(text_column).alias("text")), vocabulary.definition
+    texts = documents.select(whole_text(text_column).alias("text"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (chunks.select(["hash", "size"]) for chunks in _hashed_chunks(batches))
@@ -83,9 +78,9 @@ def shared_chunks(documents: DataFrame, vocabulary: Vocabulary, text_column: str
 
     @column_function("binary")
     def encode_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
+        encoder = Encoder(vocabulary)
         for chunks in batches:
-            yield from (_packed_ids(encoder, part) for part in text_slices(chunks, SLICE_BYTES))
+            yield from (pa.array(encoder.packed_ids(part)) for part in text_slices(chunks, SLICE_BYTES))
 
     return map_batches(texts, winners, "chunk string").distinct().withColumn("ids", encode_chunks("chunk"))
 
@@ -124,21 +119,20 @@ def repair_joins(
 
 
 def _encoded(text: Column, vocabulary: Vocabulary, shared: dict[str, bytes]) -> Column:
-    definition, sizes = vocabulary.definition, vocabulary.token_sizes()
-
     @column_function("array<int>")
     def encode_by_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
-
-        def encode_unseen(chunks: list[str]) -> Iterator[bytes]:
-            return iter(_packed_ids(encoder, pa.array(chunks, pa.string())).to_numpy(zero_copy_only=False))
-
-        memo = Memo(encode_unseen, _CHUNK_MEMO_BYTES, shared)
-        for texts in batches:
-            for part in text_slices(texts, SLICE_BYTES):
-                data, bounds = text_bytes(part)
-                cuts = chunk_cuts(data, bounds)
-                yield to_lists(*repair_joins(data, bounds, cuts, memo.encode(data, cuts)[0], encoder, sizes))
+        encoder, sizes, known, learned_bytes = Encoder(vocabulary), vocabulary.token_sizes(), dict(shared), 0
+        for part in (part for texts in batches for part in text_slices(texts, SLICE_BYTES)):
+            if learned_bytes > _CHUNK_MEMO_BYTES:
+                known, learned_bytes = dict(shared), 0
+            data, bounds = text_bytes(part)
+            cuts = chunk_cuts(data, bounds)
+            chunks = to_texts(data, cuts).to_numpy(zero_copy_only=False)
+            unseen = list({chunk for chunk in chunks if chunk not in known})
+            known.update(zip(unseen, encoder.packed_ids(pa.array(unseen, pa.large_string()))))
+            learned_bytes += sum(map(len, unseen))
+            ids, _ = unpacked_ids([known[chunk] for chunk in chunks])
+            yield to_lists(*repair_joins(data, bounds, cuts, ids, encoder, sizes))
 
     return encode_by_chunks(text)
 
@@ -153,7 +147,7 @@ def encode_documents(
 
     Args:
         max_shared_chunks: The bound on the encoded chunks that are sent to every task. A task encodes
-            any other chunk itself and reuses it from then on, so the bound never affects the ids.
+            any other chunk itself and remembers it for a while, so the bound never affects the ids.
     """
     shared = dict(shared_chunks(documents, vocabulary, text_column, max_shared_chunks).collect())
     return documents.withColumn("token_ids", _encoded(whole_text(text_column), vocabulary, shared))

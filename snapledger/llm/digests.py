@@ -2,8 +2,9 @@
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from snapledger.llm.arrays import list_values
 from snapledger.llm.chat import ChatTemplate, read_masked_text, read_turns
+from snapledger.llm.vocabulary import Vocabulary
 from snapledger.operators.arrow import column_function, map_batches
 
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
@@ -18,16 +20,25 @@ _DIGESTS = {"turns_sha256": "transcript", "loss_sha256": "loss_text"}
 _ROWS_PER_BATCH = 1000
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The hex digest of token ids as little-endian unsigned 32-bit integers."""
+def token_digests(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of ``n_tokens`` and the hex digests of the ids, as little-endian 32-bit numbers, and of their text.
 
-    @column_function("string")
-    def digest_ids(id_lists: pa.Array) -> pa.Array:
-        values, bounds = list_values(id_lists)
-        packed = values.astype("<i4", copy=False)
-        return pa.array([hashlib.sha256(packed[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string())
+    As one function, it runs in the Python worker that made the ids, so they are never copied to the JVM.
+    """
+
+    @column_function("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digest_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            values, bounds = list_values(id_lists)
+            texts = (text.decode(errors="replace").encode() for text in vocabulary.decoded(id_lists))
+            digests = {
+                "n_tokens": np.diff(bounds),
+                "ids_sha256": [hashlib.sha256(values[a:b].astype("<u4")).hexdigest() for a, b in pairwise(bounds)],
+                "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in texts],
+            }
+            yield pa.record_batch(digests).to_struct_array()
 
-    return digest_ids(ids)
+    return digest_tokens(ids)
 
 
 def _digest_parts(conv_id: object, parts: Iterator[dict]) -> dict:

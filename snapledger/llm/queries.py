@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.chunked_bpe import encode_documents
-from snapledger.llm.digests import ids_sha256
+from snapledger.llm.digests import token_digests
 from snapledger.llm.frames import read_documents, read_table
 from snapledger.llm.metric_tree import build_metric_trees, quantized, search_metric_trees
 from snapledger.llm.mixing import block_counts, capped_targets, mix_sources
@@ -17,7 +17,7 @@ from snapledger.llm.prefix_forest import approximate_neighbours
 from snapledger.llm.quality import fit_quality
 from snapledger.llm.toxicity import fit_toxicity
 from snapledger.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from snapledger.llm.vocabulary import decode, load_vocabulary
+from snapledger.llm.vocabulary import load_vocabulary
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -93,12 +93,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and report the number of its tokens and digests of both results."""
     vocabulary = load_vocabulary(tokenizer_path)
-    return encode_documents(read_documents(spark, data_dir), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(read_documents(spark, data_dir), vocabulary)
+    return encoded.withColumn("digests", token_digests("token_ids", vocabulary)).select("doc_id", "digests.*")
 
 
 def balanced_mix(documents: DataFrame) -> DataFrame:

@@ -1,25 +1,23 @@
-"""Byte-level BPE vocabularies in the format of the ``tokenizers`` library.
-
-Such a tokenizer never merges across the place where white space follows anything else. So a text's
-tokens are those of its *words*, each with the white space before it, and a task has the library
-encode each distinct word only once.
-"""
+"""Byte-level BPE vocabularies in the format of the ``tokenizers`` library, with exactly that library's results."""
 
 import hashlib
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+import unicodedata
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapledger.llm.arrays import (
+    code_points,
     is_white_space,
     list_values,
     slices,
@@ -32,10 +30,10 @@ from snapledger.operators.arrow import column_function
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 SLICE_BYTES = 2**20
-ID_BYTES = 4
-_WORD_MEMO_BYTES = 64 * 2**20
-_BYTES_PER_MEMO_ENTRY = 150
-_WORDS_PER_CALL = 4096
+_ID_BYTES = 4
+# How byte-level tokenizers split a text before they merge bytes.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONGEST_USUAL_WORD_BYTES = 2048
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0xA0, 0x80, 0x81)
 # The bytes that a vocabulary file writes as themselves; the others become U+0100 and up.
@@ -46,7 +44,10 @@ _BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 
 
 def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The places that no token can span, in order: where a word starts, and the bounds of the texts."""
+    """The places that no token can span, in order: the bounds of texts, and where white space follows anything else.
+
+    What lies between two of them, a *word*, has the same tokens in every context.
+    """
     starts = np.flatnonzero(is_white_space(data[1:]) & (data[:-1] > ord(" "))) + 1
     may_follow_space = (data[starts - 1] >= 0x80) & np.isin(data[starts - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -54,49 +55,6 @@ def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-class Memo:
-    """Remembers the packed ids of pieces of text. When it outgrows its budget, it keeps only what it was given."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterator[bytes]], budget: int, given: dict[str, bytes]):
-        self._encode, self._budget, self._given = encode, budget, given
-        self._known, self._used = dict(given), 0
-
-    def encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the pieces between the cuts, each encoded on its own, and their bounds."""
-        if self._used > self._budget:
-            self._known, self._used = dict(self._given), 0
-        coded = to_texts(data, cuts).dictionary_encode()
-        pieces, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known
-        unseen = [piece for piece in pieces if piece not in known]
-        packed = list(self._encode(unseen))
-        known.update(zip(unseen, packed))
-        self._used += sum(map(len, unseen)) + sum(map(len, packed)) + _BYTES_PER_MEMO_ENTRY * len(unseen)
-        ids, bounds = text_bytes(pa.array(list(map(known.get, pieces)), pa.large_binary()).take(coded.indices))
-        return ids.view(np.int32), bounds // ID_BYTES
-
-
-class Encoder:
-    """Encodes slices of texts within one task."""
-
-    def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode_words(words: list[str]) -> Iterator[bytes]:
-            for start in range(0, len(words), _WORDS_PER_CALL):
-                encoded = tokenizer.encode_batch_fast(words[start : start + _WORDS_PER_CALL], add_special_tokens=False)
-                yield from [array("i", word.ids).tobytes() for word in encoded]
-
-        self._words = Memo(encode_words, _WORD_MEMO_BYTES, {})
-
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts and their bounds."""
-        cuts = word_cuts(data, bounds)
-        ids, word_bounds = self._words.encode(data, cuts)
-        return ids, word_bounds[np.searchsorted(cuts, bounds)]
-
-
 def _check_splits_at_words(definition: dict) -> None:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     is_plain = (
@@ -120,17 +78,83 @@ class Vocabulary:
         definition: The tokenizer as JSON.
         tokens: The bytes of each token, by id.
         special_ids: The ids of the added tokens, whose strings are single tokens wherever they occur.
+        merges_by_id: Whether the ids alone say how bytes are merged, without the list of merges.
     """
 
     version: str
     definition: str
     tokens: pa.Array
     special_ids: dict[str, int]
+    merges_by_id: bool
 
     def token_sizes(self) -> np.ndarray:
         """How many bytes each token covers."""
         return np.diff(text_bytes(self.tokens)[1])
 
+    def decoded(self, id_lists: pa.Array) -> Iterator[bytes]:
+        """The bytes of each list of ids, without those of null and unknown ids."""
+        for rows in slices(list_values(id_lists)[1], SLICE_BYTES):
+            ids, bounds = list_values(id_lists[rows])
+            is_known = (ids >= 0) & (ids < len(self.tokens))
+            data, token_bounds = text_bytes(self.tokens.take(pa.array(ids, pa.int32(), ~is_known)).fill_null(b""))
+            yield from (data[start:end].tobytes() for start, end in pairwise(token_bounds[bounds]))
+
+
+def unpacked_ids(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of what `Encoder.packed_ids` gives."""
+    data, bounds = text_bytes(pa.array(packed, pa.large_binary()))
+    return data.view(np.int32), bounds // _ID_BYTES
+
+
+class Encoder:
+    """Encodes slices of texts within one task.
+
+    Most go to tiktoken, which is several times faster. The vocabulary's own library takes those that tiktoken
+    could treat differently: texts with a huge word, or with a character that some Unicode tables lack.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._library = vocabulary, None
+        special = vocabulary.special_ids
+        ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_numpy(zero_copy_only=False))}
+        for token in special:
+            del ranks[token.encode()]
+        self._fast = tiktoken.Encoding("", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self._is_recent = np.array([unicodedata.ucd_3_2_0.category(chr(point)) == "Cn" for point in range(0x10000)])
+
+    def _are_unusual(self, texts: pa.Array) -> np.ndarray:
+        (data, bounds), (points, point_bounds) = text_bytes(texts), code_points(texts)
+        cuts, recent = word_cuts(data, bounds), np.flatnonzero(self._is_recent.take(points, mode="clip"))
+        unusual = np.full(len(texts), not self._vocabulary.merges_by_id)
+        unusual[np.searchsorted(bounds, cuts[:-1][np.diff(cuts) > _LONGEST_USUAL_WORD_BYTES], side="right") - 1] = True
+        unusual[np.searchsorted(point_bounds, recent, side="right") - 1] = True
+        return unusual
+
+    def _ids(self, text: str, is_unusual: bool) -> np.ndarray:
+        if not is_unusual:
+            return self._fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        self._library = self._library or Tokenizer.from_str(self._vocabulary.definition)
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, np.int32)
+
+    def packed_ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as 32-bit numbers."""
+        cases = zip(texts.to_numpy(zero_copy_only=False), self._are_unusual(texts).tolist())
+        return [self._ids(*case).tobytes() for case in cases]
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts and their bounds."""
+        return unpacked_ids(self.packed_ids(to_texts(data, bounds)))
+
+
+def _merges_by_id(tokenizer: Tokenizer, merges: list[list[str]], special: Sequence[str]) -> bool:
+    """That holds if merges make tokens in the order of their ids, and each token is what its own bytes merge into."""
+    ids = tokenizer.get_vocab()
+    return (
+        all(earlier < later for earlier, later in pairwise(ids[left + right] for left, right in merges))
+        and all(len(tokenizer.model.tokenize(token)) == 1 for token in {*ids, *_BYTE_OF_CHARACTER} - {*special})
+        and not any(longer.startswith(shorter) for shorter, longer in pairwise(sorted(special)))
+    )
+
 
 def load_vocabulary(path: str | None = None, special_tokens: Sequence[str] = ()) -> Vocabulary:
     """Read a tokenizer file, by default `DEFAULT_FILE` in ``$TOKENIZER_DIR``, without its truncation and padding.
@@ -143,14 +167,17 @@ def load_vocabulary(path: str | None = None, special_tokens: Sequence[str] = ())
     tokenizer.no_padding()
     tokenizer.add_special_tokens(list(special_tokens))
     definition = tokenizer.to_str()
-    _check_splits_at_words(json.loads(definition))
+    parsed = json.loads(definition)
+    _check_splits_at_words(parsed)
     special_ids = {token.content: token_id for token_id, token in tokenizer.get_added_tokens_decoder().items()}
     by_id = {
         token_id: token.encode() if token in special_ids else bytes(map(_BYTE_OF_CHARACTER.get, token))
         for token, token_id in tokenizer.get_vocab().items()
     }
     tokens = pa.array([by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)], pa.binary())
-    return Vocabulary(f"{file.stem}@{hashlib.sha256(definition.encode()).hexdigest()[:8]}", definition, tokens, special_ids)
+    version = f"{file.stem}@{hashlib.sha256(definition.encode()).hexdigest()[:8]}"
+    by_rank = _merges_by_id(tokenizer, parsed["model"]["merges"], list(special_ids))
+    return Vocabulary(version, definition, tokens, special_ids, by_rank)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -158,29 +185,20 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     A null array is empty, null and unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    unknown = len(vocabulary.tokens)
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
 
     @column_function("binary")
-    def token_bytes(id_lists: pa.Array) -> pa.Array:
-        parts = [tokens[:0]]
-        for rows in slices(list_values(id_lists)[1], SLICE_BYTES):
-            values, bounds = list_values(id_lists[rows])
-            known = np.where((values >= 0) & (values < unknown), values, unknown).astype(np.int32)
-            data, token_bounds = text_bytes(tokens.take(known))
-            parts.append(to_texts(data, token_bounds[bounds]).cast(pa.binary()))
-        return pa.concat_arrays(parts)
+    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(vocabulary.decoded(id_lists), pa.binary()) for id_lists in batches)
 
     return F.make_valid_utf8(token_bytes(ids).cast("string"))
 
 
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of tokens in a whole text; 0 for a null or empty one."""
-    definition = vocabulary.definition
 
     @column_function("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
+        encoder = Encoder(vocabulary)
         for texts in batches:
             for part in text_slices(texts, SLICE_BYTES):
                 yield pa.array(np.diff(encoder.encode(*text_bytes(part))[1]))

@@ -1,6 +1,7 @@
 """Encoding and decoding against the tokenizers library, and token totals against a recount."""
 
 import hashlib
+import json
 import os
 import random
 import struct
@@ -46,7 +47,7 @@ def test_the_sample_corpus_matches_the_library(spark, data_dir, library):
 
 
 def test_joins_are_repaired_wherever_they_fall(library, vocabulary):
-    encoder, sizes = Encoder(vocabulary.definition), vocabulary.token_sizes()
+    encoder, sizes = Encoder(vocabulary), vocabulary.token_sizes()
     pieces = st.sampled_from(TRICKY) | st.text(max_size=3)
 
     @settings(max_examples=600, deadline=None, database=None, derandomize=True)
@@ -61,6 +62,22 @@ def test_joins_are_repaired_wherever_they_fall(library, vocabulary):
     check()
 
 
+def test_every_character_is_split_as_in_the_library(library, vocabulary):
+    characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x34000, 97))]
+    texts = [f"{character}'s {character}\n\n{character}" for character in characters]
+    ids = Encoder(vocabulary).encode(*text_bytes(pa.array(texts)))
+    assert vocabulary.merges_by_id and to_lists(*ids).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_merges_that_do_not_follow_the_ids_are_respected(library, tmp_path):
+    definition = json.loads(library.to_str())
+    definition["model"]["merges"].reverse()
+    (tmp_path / "reversed.json").write_text(json.dumps(definition))
+    text, reordered = prose(random.Random(1), 200), load_vocabulary(str(tmp_path / "reversed.json"))
+    ids, _ = Encoder(reordered).encode(*text_bytes(pa.array([text])))
+    assert library.encode(text).ids != ids.tolist() == Tokenizer.from_str(reordered.definition).encode(text).ids
+
+
 def test_a_passage_falls_into_the_same_chunks_in_any_context():
     rng = random.Random(1)
     passage = prose(rng, 2000)
