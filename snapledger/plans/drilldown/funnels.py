@@ -11,7 +11,7 @@ from snapledger.operators.counts import funnel
 from snapledger.operators.facets import facet_value, source_fields
 from snapledger.operators.filters import AnyOf, Between, Equals, Filter
 from snapledger.operators.replay import last_value, with_mentions
-from snapledger.plans.drilldown.serving import current_facets
+from snapledger.plans.drilldown.serving import served_facets
 from snapledger.sources.ledger import open_tables
 
 _FACET_NAMES = {
@@ -45,15 +45,22 @@ def drilldown_funnel(
     spark: SparkSession, data_dir: str, filters: Sequence[Filter] = WORKING_AGE_DEMOCRATIC_WOMEN
 ) -> DataFrame:
     """Count all voters, then those left after each filter of an ordered chain."""
-    return funnel(current_facets(open_tables(spark, data_dir)), filters)
+    return funnel(served_facets(open_tables(spark, data_dir)), filters)
 
 
-def _in_words(step: Filter, labels: DataFrame) -> str:
-    def label(code: str) -> str:
-        listed = labels.where((F.col("facet") == step.field) & (F.col("code") == code)).first()
-        return listed["label"] if listed else code
+def _in_words(steps: Sequence[Filter], labels: DataFrame) -> list[str]:
+    """Describe the steps twice: first to learn which labels they need, then with all those looked up together."""
+    found: dict[str, str] = {}
 
-    return f"{_FACET_NAMES.get(step.field, step.field)} is {step.describe(label)}"
+    def describe(step: Filter) -> str:
+        wording = step.describe(lambda code: found.setdefault(f"{step.field}={code}", code))
+        return f"{_FACET_NAMES.get(step.field, step.field)} is {wording}"
+
+    for step in steps:
+        describe(step)
+    listed = labels.select(F.concat_ws("=", "facet", "code").alias("name"), "label")
+    found.update(listed.where(F.col("name").isin(*found)).collect())
+    return list(map(describe, steps))
 
 
 def drilldown_in_words(
@@ -61,10 +68,10 @@ def drilldown_in_words(
 ) -> DataFrame:
     """Give a drilldown as a page shows it: each step in words, with its count and its share of all voters."""
     tables = open_tables(spark, data_dir)
-    labels = tables.read("code_labels")
-    wordings = F.lit(["all voters", *(_in_words(step, labels) for step in filters)])
-    share = F.try_divide("voter_count", tables.read("voters").agg(F.count("*")).scalar())
-    return funnel(current_facets(tables), filters).select(
+    facets = served_facets(tables)
+    wordings = F.lit(["all voters", *_in_words(filters, tables.read("code_labels"))])
+    share = F.try_divide("voter_count", facets.agg(F.count("*")).scalar())
+    return funnel(facets, filters).select(
         "step", "field", F.get(wordings, "step").alias("description"), "voter_count", share.alias("share")
     )
 

@@ -14,7 +14,7 @@ from snapledger.operators.requests import (
     unknown_parameters,
 )
 from snapledger.operators.rows import first_per_key, greatest_id
-from snapledger.plans.drilldown.serving import current_facets
+from snapledger.plans.drilldown.serving import served_facets
 from snapledger.sources.ledger import Tables, open_for_update
 from snapledger.sources.scratch import stage
 
@@ -33,7 +33,7 @@ def drilldown_requests(spark: SparkSession, data_dir: str, ledger_dir: str | Non
     ledger = open_for_update(spark, data_dir, ledger_dir)
     requests = _drilldowns(ledger)
     ledger.replace("drilldown_request_problems", refusals(requests).unionByName(unknown_parameters(requests)))
-    return with_voter_counts(drilldown_steps(requests), current_facets(ledger)).drop("qs_filters")
+    return with_voter_counts(drilldown_steps(requests), served_facets(ledger)).drop("qs_filters")
 
 
 def saved_counts_read_through(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def saved_counts_read_through(spark: SparkSession, data_dir: str, ledger_dir: st
 
         firsts = first_per_key(requests, ["qs_filters"], _REQUEST_ORDER)
         missing = number_rows(firsts.join(saved, "qs_filters", "left_anti"), _REQUEST_ORDER, "place")
-        computed = stage(with_voter_counts(missing, current_facets(draft)))
+        computed = stage(with_voter_counts(missing, served_facets(draft)))
         draft.append("saved_counts", computed.withColumn("saved_id", greatest_id(stored, "saved_id") + F.col("place")))
 
     computed = computed.selectExpr("qs_filters", "voter_count", "request_id AS computed_for")

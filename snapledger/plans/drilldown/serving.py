@@ -17,6 +17,11 @@ def _derived_facets(tables: Tables) -> DataFrame:
 
 def current_facets(tables: Tables) -> DataFrame:
     """The narrow facet table if it was refreshed since the voters last changed, else the same from the records."""
+    return tables.read("facets") if tables.is_current("facets") else _derived_facets(tables)
+
+
+def served_facets(tables: Tables) -> DataFrame:
+    """What drilldowns count: the facet table as it was last refreshed, or the records if there is none yet."""
     return tables.read("facets") if tables.has("facets") else _derived_facets(tables)
 
 
@@ -46,7 +51,7 @@ def saved_counts_refresh(spark: SparkSession, data_dir: str, ledger_dir: str | N
 def facet_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the voters for every value of every facet, with labels, to fill the filter menus."""
     tables = open_tables(spark, data_dir)
-    counts = value_counts(current_facets(tables), FACETS)
+    counts = value_counts(served_facets(tables), FACETS)
     menus = tables.read("code_labels").join(counts, ["facet", "code"], "full")
     return menus.withColumn("voter_count", F.expr("coalesce(voter_count, 0)"))
 
@@ -54,4 +59,4 @@ def facet_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def facet_count_cube(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Write the count for every combination of the common filters to ``facet_cube``; null means any value."""
     ledger = open_for_update(spark, data_dir, ledger_dir)
-    return ledger.replace("facet_cube", count_cube(current_facets(ledger), CUBE_FACETS))
+    return ledger.replace("facet_cube", count_cube(served_facets(ledger), CUBE_FACETS))

@@ -28,7 +28,11 @@ class Tables:
     """One consistent state of all tables."""
 
     def __init__(
-        self, spark: SparkSession, schemas: dict[str, str], folders: dict[str, list[str]], batches: dict[str, int]
+        self,
+        spark: SparkSession,
+        folders: dict[str, list[str]],
+        batches: dict[str, int],
+        schemas: dict[str, str] = SCHEMAS,
     ):
         self.spark = spark
         self.schemas = schemas
@@ -39,6 +43,10 @@ class Tables:
         """Whether anything was written to a table."""
         return bool(self.folders.get(name))
 
+    def is_current(self, derived: str) -> bool:
+        """Whether a derived table was refreshed since its origin last changed."""
+        return self.has(derived) and self.folders.get(f"{derived}:origin") == self.folders.get(DERIVED_FROM[derived])
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; it is empty if nothing was ever written to it."""
         return self._read_folders(name, self.folders.get(name, []))
@@ -53,8 +61,8 @@ class Draft(Tables):
     """The next version while a job writes it. The job reads its own writes; nobody else does."""
 
     def __init__(self, ledger: "Ledger"):
-        super().__init__(ledger.spark, ledger.schemas, ledger.folders, ledger.batches)
-        self._location = ledger.location
+        super().__init__(ledger.spark, ledger.folders, ledger.batches, ledger.schemas)
+        self.location = ledger.location
 
     def write(
         self, append: dict[str, DataFrame] | None = None, replace: dict[str, DataFrame] | None = None
@@ -65,7 +73,7 @@ class Draft(Tables):
         """
         append, replace = append or {}, replace or {}
         tables = append | replace
-        folders = {name: f"{self._location}/tables/{name}/{uuid4().hex}" for name in tables}
+        folders = {name: f"{self.location}/tables/{name}/{uuid4().hex}" for name in tables}
 
         def write_table(name: str) -> DataFrame:
             declared = tables[name].to(StructType.fromDDL(self.schemas[name]))
@@ -76,7 +84,8 @@ class Draft(Tables):
             # Each write is wrapped anew, since threads must not share one copy of the job's properties.
             writes = [pool.submit(inheritable_thread_target(self.spark)(write_table), name) for name in tables]
         written = {name: write.result() for name, write in zip(tables, writes)}
-        self.clear(*(derived for derived, origin in DERIVED_FROM.items() if origin in tables))
+        for derived in DERIVED_FROM.keys() & tables:
+            self.folders[f"{derived}:origin"] = self.folders.get(DERIVED_FROM[derived], [])
         for name, folder in folders.items():
             kept = self.folders.get(name, []) if name in append else []
             self.folders[name] = [*kept, folder]
@@ -116,7 +125,7 @@ class Ledger(Tables):
     ):
         self._root = HadoopPath(spark, location)
         self.location = str(self._root)
-        super().__init__(spark, schemas, seed.folders if seed else {}, {})
+        super().__init__(spark, seed.folders if seed else {}, {}, schemas)
         self.folders |= self._plain_tables()
         self.refresh()
 
@@ -128,6 +137,10 @@ class Ledger(Tables):
             state = json.loads(self._version_file(self.version).read_text())
             self.folders, self.batches = _rebased(state["folders"], ".", self.location), state["batches"]
 
+    def is_new(self) -> bool:
+        """Whether nothing is kept at this location yet, so that starting a table empty loses nothing."""
+        return not self.version and not self._plain_tables()
+
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """Publish all that the block writes as one version, or nothing if the block fails."""

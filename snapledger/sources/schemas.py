@@ -49,10 +49,10 @@ _LAST_VALUE = f"struct<{_LOG_PLACE}, value string>"
 _REQUEST_PROBLEM = "request_id bigint, is_warning boolean, problem string, parameter string"
 
 SCHEMAS = {
-    # What arrives.
+    # What arrives. A landed file's bytes are its content, or else those of the copy at stored_at.
     "landing_files": (
         "landing_id bigint, path string, etag string, data_file_kind string, county_num int, "
-        "fetched_at timestamp, content binary"
+        "fetched_at timestamp, content binary, stored_at string"
     ),
     "source_files": (
         "file_id bigint, etag string, filename string, data_file_kind string, county_num int, "
@@ -76,7 +76,7 @@ SCHEMAS = {
     ),
     "bad_line_ranges": (
         "range_id bigint, filename string, first_line_no bigint, last_line_no bigint, "
-        "example_line string, message string, is_warning boolean"
+        "example_line string, message string, is_warning boolean, file_id bigint"
     ),
     "rejected_history_rows": f"file_id bigint, line_no bigint, {_HISTORY_CELLS}, problem string",
     "snapshot_tallies": (
@@ -129,7 +129,7 @@ SCHEMAS = {
     "group_counts": "county_id string, party_cd string, status_cd string, voter_count bigint",
 }
 
-# A derived table is withdrawn whenever its origin is written, so that it is never read stale.
+# A derived table stays as it is until it is refreshed. The ledger notes which state of its origin it shows.
 DERIVED_FROM = {"facets": "voters"}
 
 # One task unpacks a whole archive member. Small row groups let many tasks share the parsing of it.

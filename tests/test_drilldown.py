@@ -68,11 +68,16 @@ def test_a_filter_without_values_is_refused(build):
         build()
 
 
-def test_drilldowns_read_the_facet_table_only_while_it_is_current(spark, folder):
+def test_drilldowns_read_the_facet_table_as_it_was_until_it_is_refreshed(spark, folder):
     facet_refresh(spark, folder, folder)
     assert all("/facets/" in file for file in drilldown_funnel(spark, folder, []).inputFiles())
     ledger = Ledger(spark, folder)
+    before = tuples(ledger.read("facets"))
     ledger.replace("voters", ledger.read("voters").where("voter_id = 1"))
+    assert tuples(ledger.read("facets")) == before and not ledger.is_current("facets")
+    assert tuples(drilldown_funnel(spark, folder, []), "voter_count") == [(len(before),)]
+    facet_refresh(spark, folder, folder)
+    assert Ledger(spark, folder).is_current("facets")
     assert tuples(drilldown_funnel(spark, folder, []), "voter_count") == [(1,)]
 
 
