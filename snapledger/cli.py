@@ -17,7 +17,7 @@ from snapledger import plans
 from snapledger.operators.facets import FACETS, INTEGER_FACETS
 from snapledger.operators.filters import AnyOf, Between, Equals, Filter
 from snapledger.plans.intake.folders import add_files
-from snapledger.plans.intake.landing import land_files
+from snapledger.plans.intake.landing import land_delivery, land_files
 from snapledger.session import build_session
 from snapledger.sources.exports import export
 from snapledger.sources.ledger import Ledger
@@ -90,6 +90,8 @@ def _add_command(commands: argparse._SubParsersAction, function: Callable) -> No
     command.set_defaults(function=function)
     for name, parameter in inspect.signature(function).parameters.items():
         form = _OPTION_FORMS.get(parameter.annotation, {})
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         if parameter.default is not parameter.empty:
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **form)
         elif parameter.annotation is DataFrame:
@@ -103,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="export the whole report to this folder as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the report to show")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for function in (land_files, add_files, show_table, *batch_jobs().values(), watch_downloads, *_STREAMS):
+    for function in (land_files, land_delivery, add_files, show_table):
+        _add_command(commands, function)
+    for function in (*batch_jobs().values(), watch_downloads, *_STREAMS):
         _add_command(commands, function)
     return parser
 

@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-_ROWS_PER_BATCH = 10_000
+ROWS_PER_BLOCK = 10_000
+_BYTES_PER_BATCH = 4 * 1024 * 1024
 
 
 def portable(function: Callable) -> Callable:
@@ -34,10 +36,10 @@ def map_batches(
     return rows.mapInArrow(portable(transform), schema)
 
 
-def flat_map(
-    rows: DataFrame, inputs: Sequence[str], expand: Callable[..., Iterable[tuple]], outputs: str
+def flat_map_columns(
+    rows: DataFrame, inputs: Sequence[str], expand: Callable[..., Iterable[Sequence]], outputs: str
 ) -> DataFrame:
-    """Replace the ``inputs`` columns by the ``outputs`` schema, with one row per tuple that ``expand`` yields.
+    """Replace the ``inputs`` columns by the ``outputs`` schema. ``expand`` yields whole columns, a block at a time.
 
     Results leave in small batches, so one input row may expand to far more than fits in memory.
     """
@@ -46,18 +48,36 @@ def flat_map(
     added = StructType.fromDDL(outputs)
     added_fields = to_arrow_schema(added)
 
+    def joined(batch: pa.RecordBatch, blocks: list[tuple[int, pa.RecordBatch]]) -> pa.RecordBatch:
+        indexes, results = zip(*blocks)
+        origins = pa.array(np.repeat(indexes, list(map(len, results))))
+        arrays = [batch[name].take(origins) for name in kept_names] + pa.concat_batches(results).columns
+        return pa.record_batch(arrays, kept_names + added_fields.names)
+
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = (
-                (index, *result)
-                for index in range(batch.num_rows)
-                for result in expand(*(batch[name][index].as_py() for name in inputs))
-            )
-            while chunk := list(islice(results, _ROWS_PER_BATCH)):
-                indexes, *columns = zip(*chunk)
-                origins = pa.array(indexes)
-                arrays = [batch[name].take(origins) for name in kept_names]
-                arrays += [pa.array(column, field.type) for column, field in zip(columns, added_fields)]
-                yield pa.RecordBatch.from_arrays(arrays, kept_names + added_fields.names)
+            blocks, size = [], 0
+            for index in range(batch.num_rows):
+                for columns in expand(*(batch[name][index].as_py() for name in inputs)):
+                    blocks.append((index, pa.record_batch(list(columns), schema=added_fields)))
+                    size += blocks[-1][1].get_total_buffer_size()
+                    if size >= _BYTES_PER_BATCH:
+                        yield joined(batch, blocks)
+                        blocks, size = [], 0
+            if blocks:
+                yield joined(batch, blocks)
 
     return map_batches(rows, expand_batches, StructType(kept + added.fields))
+
+
+def flat_map(
+    rows: DataFrame, inputs: Sequence[str], expand: Callable[..., Iterable[tuple]], outputs: str
+) -> DataFrame:
+    """`flat_map_columns` for work per file, where ``expand`` gives a few rows as tuples."""
+
+    def in_columns(*values) -> Iterator[list]:
+        results = iter(expand(*values))
+        while block := list(islice(results, ROWS_PER_BLOCK)):
+            yield list(map(list, zip(*block)))
+
+    return flat_map_columns(rows, inputs, in_columns, outputs)

@@ -12,8 +12,9 @@ from snapledger.operators.manifest import files_of_kind, having_status, new_entr
 from snapledger.operators.rows import last_per_key
 from snapledger.plans.intake.progress import used_file_ids
 from snapledger.sources.archives import DELIVERY_ORDER
-from snapledger.sources.decoding import decode_headers, decode_snapshots
+from snapledger.sources.decoding import decode_headers
 from snapledger.sources.history_files import read_history_rows
+from snapledger.sources.landed_files import BYTES_COLUMNS, landed_lines
 from snapledger.sources.ledger import Draft, Ledger, open_for_update
 from snapledger.sources.schemas import STAGING_TABLES, VOTER_FILE, FileStatus, check_kind
 from snapledger.sources.scratch import stage
@@ -62,8 +63,9 @@ def _register_landed(draft: Draft, landed: DataFrame) -> DataFrame:
     newest_copies = last_per_key(landed.select("path", *DELIVERY_ORDER), ["path"], DELIVERY_ORDER)
     listing = stage(sort_listing(newest_copies, draft.read("source_files")))
     files = stage(_needing_text(draft, listing))
-    contents = attach(landed, files.select("landing_id", "file_id"), "landing_id").select("file_id", "path", "content")
-    _store(draft, _with_headers(files, decode_headers(contents)), decode_snapshots(contents).where("line_no > 0"))
+    contents = attach(landed, files.select("landing_id", "file_id"), "landing_id").select("file_id", *BYTES_COLUMNS)
+    lines = landed_lines(contents, "file_id").where("line_no > 0")
+    _store(draft, _with_headers(files, decode_headers(contents)), lines)
     return listing.drop(*DELIVERY_ORDER)
 
 
@@ -85,7 +87,7 @@ def add_files(ledger: Ledger, folders: Sequence[str], reset: bool = False, kind:
     Works like `folder_register`, or with ``reset`` like `folder_reset_requeue`, and returns the listing.
     """
     check_kind(kind)
-    paths = list_files(ledger.spark, folders)
+    paths = list_files(ledger.spark, folders).select("path")
     with ledger.transaction() as draft:
         if reset:
             _requeue(draft, paths)

@@ -1,61 +1,112 @@
-"""Taking downloaded files into the ledger's ``landing_files`` table."""
+"""Taking downloaded files into the ledger.
+
+Every file, whatever its size, is streamed by a task to a copy in the ledger's ``landed`` folder, and
+``landing_files`` names that copy in ``stored_at``. The download may be deleted afterwards.
+"""
 
 import hashlib
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.arrow import flat_map
-from snapledger.operators.joins import attach
 from snapledger.operators.lanes import number_rows
 from snapledger.operators.rows import greatest_id
-from snapledger.sources.byte_streams import open_path
+from snapledger.operators.sizes import task_count
+from snapledger.sources.byte_streams import create_path, open_path
 from snapledger.sources.ledger import Draft, Ledger
-from snapledger.sources.schemas import VOTER_FILE, check_kind
+from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE, check_kind
+from snapledger.sources.scratch import stage
+from snapledger.sources.text_files import list_files
+
+_COPY_BYTES = 4 * 1024 * 1024
+_COUNTY_ARCHIVE = r"\A(roll|ballots)_([1-9][0-9]?|100|all)\.zip\z"
+
 
+def _read_through(files: DataFrame, copy_folder: str | None) -> DataFrame:
+    """Add the ``size_bytes`` and ``content_md5`` of each ``path``, and ``stored_at`` if it is copied to a folder."""
 
-def _streamed_etag(path: str) -> Iterable[tuple]:
-    with open_path(path) as stream:
-        return [(path, hashlib.file_digest(stream, "md5").hexdigest())]
+    def read(path: str) -> Iterable[tuple]:
+        # Each attempt writes under a new name, so one that is cut short harms no other.
+        target, digest, size = copy_folder and f"{copy_folder}/{uuid4().hex}", hashlib.md5(), 0
+        with open_path(path) as source, create_path(target) if target else nullcontext() as copy:
+            while block := source.read(_COPY_BYTES):
+                digest.update(block)
+                size += len(block)
+                if target:
+                    copy.write(block)
+        return [(path, size, digest.hexdigest(), target)]
 
+    outputs = "path string, size_bytes bigint, content_md5 string, stored_at string"
+    return stage(flat_map(files.repartition(task_count(files.sparkSession)), ["path"], read, outputs))
 
-def land(draft: Draft, found: DataFrame, kind: str, county: int | None, copy_bytes: int | None = None) -> DataFrame:
-    """Append the unseen files of a ``binaryFile`` listing to ``landing_files``, and return them.
 
-    Without ``copy_bytes`` no file is copied, and the listing needs no ``content``.
+def land(draft: Draft, found: DataFrame) -> DataFrame:
+    """Copy the unseen files among rows of ``path``, ``fetched_at``, ``data_file_kind`` and ``county_num``.
+
+    A file without an ``etag`` gets the MD5 of its bytes, and one without a ``landing_id`` a fresh one.
+    Returns those rows, with ``size_bytes`` and ``content_md5``.
     """
     landed, identity = draft.read("landing_files"), ["fetched_at", "path"]
-    found = found.withColumnRenamed("modificationTime", "fetched_at")
-    unseen = found.select(identity).join(landed, identity, "left_anti")
-    new = attach(found, number_rows(unseen, identity, "place").drop("fetched_at"), "path")
-
-    is_copied = F.lit(False) if copy_bytes is None else F.col("length") <= copy_bytes
-    files = flat_map(new.where(~is_copied).drop("content"), ["path"], _streamed_etag, "path string, etag string")
-    if copy_bytes is not None:
-        files = files.unionByName(new.where(is_copied).withColumn("etag", F.md5("content")), allowMissingColumns=True)
-    described = {
-        "landing_id": greatest_id(landed, "landing_id") + F.col("place"),
-        "data_file_kind": F.lit(kind),
-        "county_num": F.lit(county),
+    found = found.unionByName(landed.select("landing_id", "etag").limit(0), allowMissingColumns=True)
+    unseen = number_rows(found.join(landed, identity, "left_anti"), identity, "place")
+    used_ids = landed.select("landing_id").union(found.select("landing_id"))
+    entry = {
+        "landing_id": F.coalesce("landing_id", greatest_id(used_ids, "landing_id") + F.col("place")),
+        "etag": F.coalesce("etag", "content_md5"),
     }
-    return draft.append("landing_files", files.withColumns(described))
+    copies = _read_through(unseen, f"{draft.location}/landed").withColumns(entry).drop("place")
+    draft.append("landing_files", copies.withColumn("content", F.lit(b"")))
+    return copies
+
+
+def of_one_kind(found: DataFrame, time_column: str, kind: str, county: int | None) -> DataFrame:
+    """A listing in the form that `land` takes."""
+    described = (F.col(time_column), F.lit(kind), F.lit(county).cast("int"))
+    return found.select("path", *described).toDF("path", "fetched_at", "data_file_kind", "county_num")
 
 
-def land_files(
-    ledger: Ledger,
-    folders: Sequence[str],
-    kind: str = VOTER_FILE,
-    county: int | None = None,
-    copy_bytes: int = 16 * 1024 * 1024,
-) -> DataFrame:
+def land_files(ledger: Ledger, folders: Sequence[str], kind: str = VOTER_FILE, county: int | None = None) -> DataFrame:
     """Land the files of some download folders that are new or were fetched again, and list them.
 
-    A file's etag is the MD5 of its bytes, so a delivery that is downloaded twice is unpacked once. Files
-    of up to ``copy_bytes`` are copied into the table. Larger ones are later streamed from their path, and
-    have to stay there until they are unpacked.
+    A file's etag is the MD5 of its bytes, so a delivery that is downloaded twice is unpacked once.
     """
     check_kind(kind)
-    found = ledger.spark.read.format("binaryFile").load(list(folders))
     with ledger.transaction() as draft:
-        return land(draft, found, kind, county, copy_bytes).drop("content")
+        return land(draft, of_one_kind(list_files(ledger.spark, folders), "modified", kind, county))
+
+
+def land_delivery(ledger: Ledger, folder: str, *, downloads: DataFrame | None = None) -> DataFrame:
+    """Land the archives of all counties and both kinds below a folder, telling them apart by their names.
+
+    ``roll_N.zip`` holds voters and ``ballots_N.zip`` history, where N is a county from 1 to 100 or ``all``.
+    ``snapshot_*.zip`` is a statewide roll. Reports each archive that is ``landed`` now or is ``unrecognised``.
+
+    Args:
+        downloads: What the downloader knows: ``landing_id``, ``etag`` and ``fetched_at`` by ``relative_path``.
+    """
+    found = list_files(ledger.spark, [folder], recursive=True, hidden=True).where("endswith(path, '.zip')")
+    if downloads is None:
+        found = found.withColumnRenamed("modified", "fetched_at")
+    else:
+        found = found.join(downloads.fillna("", "etag"), "relative_path", "left")
+        found = found.withColumn("fetched_at", F.coalesce("fetched_at", "modified"))
+    name = F.substring_index("path", "/", -1)
+    series, county = (F.regexp_extract(name, _COUNTY_ARCHIVE, group) for group in (1, 2))
+    kind = F.when((series == "roll") | name.startswith("snapshot_"), VOTER_FILE).when(series == "ballots", HISTORY_FILE)
+    named = found.withColumns({"short_filename": name, "data_file_kind": kind, "county_num": county.try_cast("int")})
+    with ledger.transaction() as draft:
+        landed = land(draft, named.where("data_file_kind IS NOT NULL"))
+    others = _read_through(named.where("data_file_kind IS NULL"), None)
+    return landed.unionByName(others, allowMissingColumns=True).selectExpr(
+        "landing_id",
+        "short_filename",
+        "if(data_file_kind IS NULL, 'unrecognised', 'landed') AS outcome",
+        "data_file_kind",
+        "county_num",
+        "size_bytes",
+        "content_md5",
+    )

@@ -7,8 +7,8 @@ from snapledger.functions.text import cell_count
 from snapledger.operators.manifest import files_of_kind
 from snapledger.operators.parsing import check_lines, with_headers
 from snapledger.operators.sizes import spread
-from snapledger.sources.decoding import decode_history, decode_snapshots
 from snapledger.sources.history_files import read_history_rows
+from snapledger.sources.landed_files import landed_history, landed_lines
 from snapledger.sources.ledger import open_tables
 from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE
 from snapledger.sources.text_files import DEFAULT_RANGE_BYTES, describe_files, read_lines
@@ -16,17 +16,18 @@ from snapledger.sources.text_files import DEFAULT_RANGE_BYTES, describe_files, r
 
 def _landed_text(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     landed = files_of_kind(open_tables(spark, data_dir).read("landing_files"), kind)
-    return spread(landed).where("endswith(path, '.txt')").select("landing_id", "path", "content")
+    return spread(landed).where("endswith(path, '.txt')")
 
 
 def landing_decode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the landed voter text files, Latin-1 or UTF-16, into numbered lines with their cell counts."""
-    return decode_snapshots(_landed_text(spark, data_dir, VOTER_FILE)).withColumn("cell_count", cell_count("line"))
+    lines = landed_lines(_landed_text(spark, data_dir, VOTER_FILE), "landing_id")
+    return lines.withColumn("cell_count", cell_count("line"))
 
 
 def history_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed history text files by their own headers, dropping bytes that are not UTF-8."""
-    return decode_history(_landed_text(spark, data_dir, HISTORY_FILE))
+    return landed_history(_landed_text(spark, data_dir, HISTORY_FILE), "landing_id")
 
 
 def scan_snapshot_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES) -> DataFrame:

@@ -3,12 +3,13 @@
 import hashlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.plans.drilldown.serving import refresh_serving_tables
 from snapledger.plans.history.loads import load_history_rows, waiting_history_files
 from snapledger.plans.intake.archives import register_archives
-from snapledger.plans.intake.landing import land
+from snapledger.plans.intake.landing import land, of_one_kind
 from snapledger.plans.snapshots.loader import LoadRules, load_files
 from snapledger.plans.snapshots.loads import scheduled_load
 from snapledger.sources.ledger import Draft, Ledger
@@ -30,7 +31,8 @@ def watch_downloads(
     check_kind(kind)
 
     def ingest(draft: Draft, found: DataFrame) -> None:
-        register_archives(draft, land(draft, found, kind, county))
+        landed = land(draft, of_one_kind(found, "modificationTime", kind, county))
+        register_archives(draft, landed.drop("size_bytes", "content_md5").withColumn("content", F.lit(b"")))
         if kind == VOTER_FILE:
             scheduled_load(draft)
             refresh_serving_tables(draft)

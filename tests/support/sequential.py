@@ -104,7 +104,7 @@ def judge_archives(landed: list[dict], files: list[dict]) -> list[tuple[dict, st
     for row in sorted(landed, key=itemgetter("fetched_at", "landing_id")):
         if not row["path"].endswith(".zip"):
             continue
-        if row["etag"] is not None and row["etag"] in used:
+        if row["etag"] and row["etag"] in used:
             verdicts.append((row, "known", {}))
             continue
         try:
