@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapledger.functions.text import WHITE_SPACE
@@ -68,8 +69,9 @@ def _as_lists(columns: list[pa.Array], length: int) -> pa.Array:
 
 
 def cut_cells(lines: DataFrame, spec: RecordSpec, picked: Sequence[str], encode: bool, keep_others: bool) -> DataFrame:
-    """Pair each ``line`` with its ``header_line``, splitting both at every tab, even inside quotes.
+    """Pair each ``line`` with its header, splitting both at every tab, even inside quotes.
 
+    The header is the line's ``header_line``, or that of its ``layout`` as `parsing.with_headers` numbers them.
     Header names are lower-cased, and of repeated names the last cell with a value wins.
 
     Returns:
@@ -82,7 +84,9 @@ def cut_cells(lines: DataFrame, spec: RecordSpec, picked: Sequence[str], encode:
           each after its length and a colon.
         * ``other_members``, with ``keep_others``: the other fields as JSON members, each followed by a comma.
     """
-    kept = lines.drop("header_line").schema
+    if "layout" not in lines.columns:
+        lines = lines.select("*", F.lit(0).alias("layout", metadata={"headers": []}))
+    kept, headers = lines.drop("layout", "header_line").schema, lines.schema["layout"].metadata["headers"]
     added = StructType.fromDDL(_ADDED)
 
     def cut(header_line: str, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -96,8 +100,9 @@ def cut_cells(lines: DataFrame, spec: RecordSpec, picked: Sequence[str], encode:
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = batch["header_line"].dictionary_encode()
-            for number, header_line in enumerate(layouts.dictionary.to_pylist()):
-                yield cut(header_line, batch.select(kept.names).filter(pc.equal(layouts.indices, number)))
+            for number in set(batch["layout"].unique().to_pylist()) - {0}:
+                yield cut(headers[number - 1], batch.select(kept.names).filter(pc.equal(batch["layout"], number)))
+            for header_line in batch["header_line"].drop_null().unique().to_pylist():
+                yield cut(header_line, batch.select(kept.names).filter(pc.equal(batch["header_line"], header_line)))
 
     return map_batches(lines, cut_batches, StructType(kept.fields + added.fields))

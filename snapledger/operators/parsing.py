@@ -17,6 +17,7 @@ from snapledger.operators.rows import compute_once
 from snapledger.operators.sizes import spread
 from snapledger.spec import VOTER_ROLL, RecordSpec
 
+_FILES_ASKED_FOR_LAYOUTS = 200
 _DAY_LENGTH = len("2018-12-31")
 # The fields, length-prefixed and between these two letters, form a bencoded dictionary.
 _FINGERPRINT = "md5(concat('d', encoded, 'e'))"
@@ -29,8 +30,16 @@ def missing_key_error(spec: RecordSpec) -> str:
 
 
 def with_headers(lines: DataFrame, files: DataFrame, *more: str) -> DataFrame:
-    """Add each line's ``header_line``, ``created`` and more columns of its file; files without a header drop out."""
+    """Add each line's layout, ``created`` and more columns of its file; files without a header drop out.
+
+    A header is longer than most lines, and files share a few. So a line gets only the number of its ``layout``,
+    and that column's metadata lists them. It carries a ``header_line`` only if the first files all have others.
+    """
     headers = files.where("header_line IS NOT NULL").select("file_id", "header_line", "created", *more)
+    layouts = sorted({header for (header,) in headers.select("header_line").take(_FILES_ASKED_FOR_LAYOUTS)})
+    number = F.array_position(F.lit(layouts).cast("array<string>"), F.col("header_line"))
+    headers = headers.select("*", number.alias("layout", metadata={"headers": layouts}))
+    headers = headers.withColumn("header_line", F.expr("if(layout = 0, header_line, NULL)"))
     return attach(spread(lines), headers, "file_id")
 
 
