@@ -1,6 +1,6 @@
 """The manifest of source files: what waits, how far loads got, and what is new."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.lanes import Lane, find_lanes, number_rows
@@ -54,10 +54,9 @@ def with_line_spans(files: DataFrame, lines: DataFrame) -> DataFrame:
     return summed.withColumn("line_offset", F.expr("_end - _last")).drop("_last", "_span", "_end")
 
 
-def within_id_range(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The staged rows from the least to the greatest id of some files, so that the scan skips older ones."""
-    first, last = files.selectExpr("min(file_id)", "max(file_id)").first()
-    return rows.where(F.col("file_id").between(first, last))
+def id_range(files: DataFrame) -> Column:
+    """Whether a ``file_id`` lies between the least and the greatest of some files; a scan can skip all others."""
+    return F.col("file_id").between(*files.selectExpr("min(file_id)", "max(file_id)").first())
 
 
 def _line_counts(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Taking rows out of the ledger. The tables that a removal touches change in one version."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.facets import with_facets
@@ -8,19 +8,30 @@ from snapledger.operators.joins import attach
 from snapledger.operators.manifest import files_of_kind, having_status
 from snapledger.operators.replay import LOG_ORDER, replay_keys
 from snapledger.operators.rows import field_rows
-from snapledger.sources.ledger import open_for_update
+from snapledger.sources.ledger import Tables, open_for_update
 from snapledger.sources.schemas import VOTER_FILE, FileStatus
 from snapledger.sources.scratch import stage
 
 
+def _kept_traces(tables: Tables, is_undone: Column) -> dict[str, DataFrame]:
+    """The bad ranges and tallies of other files. A range without a file id goes if all files of its name do."""
+    names = files_of_kind(tables.read("source_files"), VOTER_FILE).groupBy("filename")
+    ranges = attach(tables.read("bad_line_ranges"), names.agg(F.every(is_undone).alias("by_name")), "filename", "left")
+    return {
+        "bad_line_ranges": ranges.where(~F.coalesce(is_undone, "by_name", F.lit(False))),
+        "snapshot_tallies": tables.read("snapshot_tallies").where(~is_undone),
+    }
+
+
 def file_rollback(
     spark: SparkSession, data_dir: str, ledger_dir: str | None = None, file_id: int | None = None
 ) -> DataFrame:
     """Undo a bad load: drop the changes of one file and all with greater ids, and rebuild their voters.
 
     By default that file is the last processed voter file. A voter with no earlier change is dropped;
-    `history_relink` then unlinks their votes. The files keep their status, so only a resumed load takes
-    them again. Reports the rebuilt records.
+    `history_relink` then unlinks their votes. The files lose their bad ranges and tallies but keep their
+    status, so only a resumed load or a new delivery to the stream takes them again, from their first
+    line. Reports the rebuilt records.
     """
     ledger = open_for_update(spark, data_dir, ledger_dir)
     if file_id is None:
@@ -38,7 +49,7 @@ def file_rollback(
     survivors = voters.join(records, "ncid", "left").where("dropped IS NOT TRUE")
     survivors = survivors.withColumn("data", F.coalesce("rebuilt", "data"))
     with ledger.transaction() as draft:
-        draft.write(replace={"voter_changes": kept, "voters": survivors})
+        draft.write(replace={"voter_changes": kept, "voters": survivors} | _kept_traces(draft, is_undone))
     return field_rows(rebuilt).select("ncid", "field", "value", "dropped", "changes_removed")
 
 
