@@ -21,10 +21,14 @@ _BATCHES_AT_A_TIME = 500
 
 
 def link_to_hubs(members: DataFrame, group: str, can_be_hub: Column | None = None) -> DataFrame:
-    """Add ``hub``, the least eligible ``node`` of each group; groups without one or of one node are dropped."""
+    """Add ``hub``, the least eligible ``node`` of each group; groups without one or of one node are dropped.
+
+    ``other`` is the hub too, but for the hub itself it is another node of the group.
+    """
     eligible = F.col("node") if can_be_hub is None else F.when(can_be_hub, F.col("node"))
     linked = find_lanes(members, group).totals(members, hub=F.min(eligible), _low=F.min("node"), _high=F.max("node"))
-    return linked.where("hub IS NOT NULL AND _low < _high").drop("_low", "_high")
+    other = F.expr("CASE WHEN node != hub THEN hub WHEN node != _low THEN _low ELSE _high END")
+    return linked.where("hub IS NOT NULL AND _low < _high").withColumn("other", other).drop("_low", "_high")
 
 
 def stars_of(nodes: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:

@@ -2,8 +2,9 @@
 
 No pairs are compared. Each identity, past or present, is turned into signatures, and ids that share
 a signature are linked. A misspelling is bridged by also signing the name with each letter left out
-in turn: two names that are one slip apart have such a form in common. A signature counts only if
-its values are rare enough together that a stranger is unlikely to share it.
+in turn: two names that are one slip apart have such a form in common. Every tie is scored by
+how many strangers would share its values by chance. The sure ones form persons, and each voter's
+best tie is reported however weak it is.
 """
 
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.components import link_to_hubs, with_clusters
 from snapledger.operators.lanes import find_lanes
+from snapledger.operators.rows import first_per_key
 from snapledger.plans.matching.identities import TRAITS, voter_identities
 from snapledger.sources.ledger import open_tables
 from snapledger.sources.scratch import stage
@@ -70,7 +72,8 @@ RULES = (
 
 # Similar spellings widen a name's share; the equal gender that goes with them narrows it again.
 _SIMILAR_NAME_FACTOR = 2
-_SHORTEST_FUZZY_NAME = 4
+# One slip leads from a name that is shorter than this to ever more other names.
+_DISTINCTIVE_LETTERS = 4
 
 
 def _with_shares(identities: DataFrame, population: int) -> DataFrame:
@@ -84,12 +87,12 @@ def _with_shares(identities: DataFrame, population: int) -> DataFrame:
 
 def _signatures(number: int, rule: Rule, population: int) -> Column:
     """One rule's signatures of an identity, with the number of strangers expected to share one."""
-    factors = [f"{population * rule.birth.share}D", *(f"{trait}_share" for trait in rule.exact)]
+    factors = [f"{population * rule.birth.share}D", "first_names", *(f"{trait}_share" for trait in rule.exact)]
     spellings = "array(0L)"
     if name := rule.similar:
-        factors += [f"{name}_share", str(_SIMILAR_NAME_FACTOR)]
+        factors += [f"{name}_share", str(_SIMILAR_NAME_FACTOR), f"greatest(1, {_DISTINCTIVE_LETTERS} / length({name}))"]
         # A cut just past the end leaves the name whole.
-        cuts = f"sequence(if(length({name}) < {_SHORTEST_FUZZY_NAME}, length({name}) + 1, 1), length({name}) + 1)"
+        cuts = f"sequence(length({name}) + 1, 1)"
         spellings = f"transform({cuts}, cut -> xxhash64(overlay({name}, '', cut, 1), gender))"
     return F.expr(f"""
         named_struct('evidence', '{rule.name}',
@@ -101,35 +104,57 @@ def _signatures(number: int, rule: Rule, population: int) -> Column:
     """)
 
 
-def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float = 0.005) -> DataFrame:
-    """Give every voter a ``person_id``, the least ``voter_id`` among the registrations of that person.
-
-    ``registrations`` counts them, and ``evidence`` names the rules that tied this voter to another.
-    ``strangers`` is the number of chance matches to expect for the best such tie; the lower, the surer.
-    Ties weaker than ``max_strangers`` don't count.
-    """
-    population = voters.count()
-    identities = _with_shares(stage(voter_identities(voters, log)), population)
+def _ties(identities: DataFrame, population: int) -> DataFrame:
+    """Each signature that an ``identity`` of a voter, the ``node``, shares with some ``other`` voter."""
+    names = identities.groupBy("voter_id").agg(F.count_distinct("first").alias("first_names"))
+    rated = find_lanes(identities, "voter_id").lookup(_with_shares(identities, population), names)
     by_rule = F.inline(F.array(*(_signatures(number, rule, population) for number, rule in enumerate(RULES))))
     signatures = (
-        identities.select("voter_id", by_rule)
-        .where(F.col("strangers") <= max_strangers)
-        .withColumn("spelling", F.explode("spellings"))
+        rated.select(F.col("voter_id").alias("node"), "identity", by_rule)
+        .where("strangers IS NOT NULL")
+        .select("*", F.posexplode("spellings").alias("slip", "spelling"))
         .withColumn("period", F.explode("periods"))
-        .selectExpr(
-            "voter_id AS node", "xxhash64(stem, spelling, period) AS signature", "evidence", "strangers", "can_be_hub"
-        )
+        .withColumn("signature", F.xxhash64("stem", "spelling", "period"))
+        .select("node", "identity", "signature", "evidence", "strangers", "slip", "can_be_hub")
     )
-    links = link_to_hubs(stage(signatures), "signature", F.col("can_be_hub"))
-    links = stage(links.groupBy("node", "hub", "evidence").agg(F.min("strangers").alias("strangers")))
+    return stage(link_to_hubs(stage(signatures), "signature", F.col("can_be_hub")))
+
+
+def _of_one_person(identities: DataFrame, best: DataFrame) -> DataFrame:
+    """The identities of each voter that go with its best-tied one: not born apart, and alike in two traits.
+
+    Unrelated applicants may share one id. This lets it join one person without tying the others to them.
+    """
+    anchors = identities.join(best, "identity", "left_semi").select("voter_id", F.struct("*").alias("anchor"))
+    alike = " + ".join(f"int(coalesce({trait} = anchor.{trait}, false))" for trait in TRAITS)
+    fits = f"identity = anchor.identity OR ({alike} >= 2 AND arrays_overlap(born, anchor.born) IS NOT FALSE)"
+    return find_lanes(identities, "voter_id").lookup(identities, anchors).where(fits).select("identity")
 
+
+def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float = 0.005) -> DataFrame:
+    """Give every voter its best match, and a ``person_id``: the least ``voter_id`` that sure ties lead to.
+
+    ``candidate_id`` is the voter of the best tie, and ``candidate_evidence`` its rule. ``strangers`` is the
+    number of chance matches to expect for it; it grows with the roll and with the first names that the id has
+    had. Ties of up to ``max_strangers`` are sure: ``evidence`` names their rules, and ``registrations`` counts
+    the person's ids.
+    """
+    identities = stage(voter_identities(voters, log).withColumn("identity", F.xxhash64(F.to_json(F.struct("*")))))
+    ties = _ties(identities, voters.count())
+    best = stage(first_per_key(ties, ["node"], ["strangers", "slip", "other", "evidence", "identity"]))
+
+    sure = ties.where(F.col("strangers") <= max_strangers).join(_of_one_person(identities, best), "identity")
+    links = link_to_hubs(stage(sure.drop("hub")), "signature", F.col("can_be_hub"))
+    links = stage(links.select("node", "hub", "evidence").distinct())
     evidence = links.groupBy(F.col("node").alias("voter_id")).agg(
-        F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence"),
-        F.min("strangers").alias("strangers"),
+        F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence")
+    )
+    candidates = best.selectExpr(
+        "node AS voter_id", "other AS candidate_id", "evidence AS candidate_evidence", "strangers"
     )
     persons = with_clusters(voters.select("voter_id", "ncid"), "voter_id", links)
     named = persons.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "registrations"})
-    return named.join(evidence, "voter_id", "left")
+    return named.join(evidence, "voter_id", "left").join(candidates, "voter_id", "left")
 
 
 def fuzzy_voter_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,6 @@ _TEXT_FIELDS = (
     "phone_num",
 )
 _BIRTH_FIELDS = ("birth_year", "age", "load_dt")
-# One person may be misspelled a few times. More first names than this mean a placeholder id.
-_FIRST_NAMES_OF_ONE_PERSON = 5
 
 
 def _birth_years(seen_in: str) -> Column:
@@ -65,8 +63,7 @@ def _identity() -> list[Column]:
 def voter_identities(voters: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct identities of each ``voter_id``: its `TRAITS`, ``gender`` and possible years ``born``.
 
-    They come from the stored record and from every version in the log. An id that unrelated applicants
-    share keeps only its stored identity, since its past would tie strangers together.
+    They come from the stored record and from every version in the log.
     """
     fields, followed = (*_TEXT_FIELDS, *_BIRTH_FIELDS), (*_TEXT_FIELDS, "born")
 
@@ -77,9 +74,7 @@ def voter_identities(voters: DataFrame, log: DataFrame) -> DataFrame:
         return versions.select("ncid", *_identity()).distinct()
 
     earlier = stage(find_lanes(log, "ncid").run(past))
-    names = earlier.groupBy("ncid").agg(F.count_distinct("first").alias("names"))
-    persons = names.where(f"names <= {_FIRST_NAMES_OF_ONE_PERSON}").join(voters, "ncid").select("ncid", "voter_id")
-    earlier = find_lanes(earlier, "ncid").lookup(earlier, persons).drop("ncid")
+    earlier = find_lanes(earlier, "ncid").lookup(earlier, voters.select("ncid", "voter_id")).drop("ncid")
 
     newest_year = log.agg(utc_year(F.max("snapshot_dt"))).scalar()
     stored = with_fields(voters, *fields).withColumn("year", newest_year)

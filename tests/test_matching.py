@@ -110,3 +110,30 @@ def test_planted_duplicates_are_found_and_relatives_and_strangers_are_not(spark,
 
 def test_odd_records_are_matched_alike_with_and_without_hot_lanes(spark, strained, odd_dir):
     assert tuples(fuzzy_voter_matching(strained, odd_dir)) == tuples(fuzzy_voter_matching(spark, odd_dir))
+
+
+@pytest.mark.parametrize("population", [2_000, 40_000])
+def test_movers_are_reported_with_a_score_however_large_the_roll(spark, tables, population):
+    random = Random(5)
+    pool = invented_people(random, 1500)
+    traits = ("first_name", "last_name", "gender_code", "birth_year")
+    people = dict.fromkeys(tuple(random.choice(pool)[trait] for trait in traits) for _ in range(population))
+    records = [dict(zip(traits, person)) for person in people]
+    voters = [voter(number, f"K{number}", record) for number, record in enumerate(records + records[:100])]
+    movers = fuzzy_voter_matching(spark, tables(voters=voters, voter_changes=[change(1, "K0", "A", {})]))
+    found = tuples(movers.where(f"voter_id >= {len(records)} AND strangers > 0"), "voter_id", "candidate_id")
+    assert found == [(len(records) + number, number) for number in range(100)]
+
+
+def test_many_first_names_and_short_ones_still_match_and_a_shared_id_joins_no_strangers(spark, tables):
+    people = invented_people(Random(6), 1000)
+    people[2]["first_name"] = "AMY"
+    renamed = [people[1], *({"first_name": name * 5} for name in "BCDFG")]
+    histories = [people[10:40], *([person] for person in people[1:]), renamed, [people[2] | {"first_name": "AMI"}]]
+    voters, changes = [], []
+    for number, versions in enumerate(histories):
+        voters.append(voter(number, f"K{number}", versions[-1]))
+        changes += [change(n, f"K{number}", "M", data, file_id=number) for n, data in enumerate(versions)]
+    matched = fuzzy_voter_matching(spark, tables(voters=voters, voter_changes=changes))
+    shared_id, *others = tuples(matched.where("voter_id != person_id"), "person_id", "voter_id")
+    assert shared_id[0] == 0 and others == [(1, 1000), (2, 1001)]
