@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.facets import FACETS
 from snapledger.operators.joins import fan_out
+from snapledger.sources.scratch import stage
 
 # The facets that are compared for equality, from the one with the most values to the one with the fewest.
 EQUALITY_FACETS = ("zip_code", "res_city_desc", "county_id", "birth_state", "party_cd", "gender_code", "status_cd")
+_LOCAL_FACETS = ("zip_code", "res_city_desc")
 _MEMBER_TYPES = {
     **dict.fromkeys(EQUALITY_FACETS, "string"),
     "race_ethnicity_code__in": "array<string>",
@@ -62,10 +64,15 @@ def match_filter_sets(facets: DataFrame, sets: DataFrame) -> DataFrame:
 def with_voter_counts(rows: DataFrame, facets: DataFrame) -> DataFrame:
     """Add ``voter_count``, the number of voters who meet each row's filter set; null if it has none.
 
-    Equal sets are counted once, and voters with equal facets are matched once.
+    Equal sets are counted once. A set that names a zip code or a city meets only its own few voters, where
+    they are read. The others meet counts by the remaining facets, whose number doesn't grow with the roll.
     """
-    sets = rows.select("qs_filters").where("qs_filters IS NOT NULL").distinct()
-    cells = facets.groupBy(*FACETS).count()
-    counts = match_filter_sets(cells, sets).groupBy("qs_filters").agg(F.sum("count").alias("_count"))
+    sets = stage(rows.select("qs_filters").where("qs_filters IS NOT NULL").distinct())
+    is_local = F.coalesce(*(F.get_json_object("qs_filters", f"$.{facet}") for facet in _LOCAL_FACETS)).isNotNull()
+    cells = facets.groupBy(*(facet for facet in FACETS if facet not in _LOCAL_FACETS)).count()
+    cells = cells.withColumns(dict.fromkeys(_LOCAL_FACETS, F.expr("string(NULL)")))
+    wide = match_filter_sets(cells, sets.where(~is_local)).select("qs_filters", "count")
+    local = match_filter_sets(facets.select(*FACETS), sets.where(is_local)).select("qs_filters", F.lit(1))
+    counts = wide.union(local).groupBy("qs_filters").agg(F.sum("count").alias("_count"))
     voter_count = F.expr("if(qs_filters IS NULL, NULL, coalesce(_count, 0))")
     return rows.join(counts, "qs_filters", "left").withColumn("voter_count", voter_count).drop("_count")

@@ -11,6 +11,7 @@ from snapledger.operators.scans import position
 
 # Up to this many rows, each task keeps only its own first ones before the shuffle.
 _TOP_K_ROWS = 1000
+SPARE_ROWS = 30
 
 
 def _ticket(seed: int, *ids: str) -> Column:
@@ -32,6 +33,14 @@ def draw(rows: DataFrame, id_column: str, size: int, seed: int, per: Sequence[st
     return first_rows(ticketed, ["_ticket", id_column], size, per).drop("_ticket")
 
 
+def likely_drawn(rows: DataFrame, id_column: str, size: int, seed: int, per: Sequence[str], among: str) -> DataFrame:
+    """The few rows of each group that `draw` would take first, given the group's number of rows in ``among``.
+
+    If ``size`` of them remain, which is all but certain, drawing from them equals drawing from the whole group.
+    """
+    return rows.where(_ticket(seed, *per, id_column) / 2.0**64 + 0.5 <= (2 * size + SPARE_ROWS) / F.col(among))
+
+
 def draw_share(rows: DataFrame, id_column: str, one_in: int, seed: int) -> DataFrame:
     """Keep each row with a chance of one in ``one_in``, independently of the others."""
     return rows.where(F.pmod(_ticket(seed, id_column), F.lit(one_in)) == 0)
