@@ -34,6 +34,13 @@ def change_feed(
     return with_peer_values(stage(feed), log, field) if peers else feed
 
 
+def change_feed_with_peers(
+    spark: SparkSession, data_dir: str, field: str = "last_name", new: str | None = None, limit: int = 0
+) -> DataFrame:
+    """Give the change feed with versions that go by time alone, so that changes of one moment show one value."""
+    return change_feed(spark, data_dir, field, new, limit, peers=True)
+
+
 def change_feed_new_value(spark: SparkSession, data_dir: str, field: str = "party_cd", new: str = "UNA") -> DataFrame:
     """Give the first page of the voters whose field changed to a value, by default those who left their party."""
     return change_feed(spark, data_dir, field, new, DEFAULT_FEED_LIMIT)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.records import from_stored
 from snapledger.operators.joins import without_keys
 from snapledger.operators.replay import STORED_ORDER, apply_changes, replay_keys, with_arrival_times
 from snapledger.operators.rows import compute_once, field_rows
-from snapledger.sources.ledger import Draft, open_for_update
+from snapledger.sources.ledger import Draft, Ledger, open_for_update
 from snapledger.sources.scratch import stage
 
 # The JSON text of the strings '0' to '149'.
@@ -31,22 +32,31 @@ def _with_age(data: str, age_json: Column) -> Column:
     return F.to_json(F.transform_values(F.from_json(data, "map<string,variant>"), replace_age))
 
 
-def age_retype(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, as_text: bool = False) -> DataFrame:
+def _rewrite_ages(ledger: Ledger, new: Column) -> DataFrame:
+    """Store ``new``, JSON made from the JSON ``old_age``, where it is not null. Returns all voters with their ``age``."""
+    voters = compute_once(ledger.read("voters"), "old_age", F.to_json(F.from_json("data", "age variant")["age"]))
+    retyped = voters.withColumns({"age": F.coalesce(new, "old_age"), "rewritten": new.isNotNull()})
+    data = F.when(F.col("rewritten"), _with_age("data", F.col("age"))).otherwise(F.col("data"))
+    ledger.replace("voters", retyped.withColumn("data", data))
+    return retyped
+
+
+def age_retype_reverse(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Store every age as text: a number as its digits, and null, true and false as None, True and False."""
+    old, quote = F.col("old_age"), F.lit('"')
+    as_text = F.concat(quote, F.coalesce(F.initcap(from_stored("data")["age"]), F.lit("None")), quote)
+    retyped = _rewrite_ages(open_for_update(spark, data_dir, ledger_dir), F.when(~old.startswith(quote), as_text))
+    return retyped.where("age IS NOT NULL").selectExpr("voter_id", "string(parse_json(age)) AS age_text", "rewritten")
+
+
+def age_retype(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Store the ages that are plain numbers from 0 to 149 in quotes as numbers; other text stays.
 
-    With ``as_text`` it does the reverse and stores every number as text. Reports each stored age.
+    Reports each stored age. `age_retype_reverse` undoes it.
     """
-    ledger = open_for_update(spark, data_dir, ledger_dir)
-    voters = compute_once(ledger.read("voters"), "old_age", F.to_json(F.from_json("data", "age variant")["age"]))
     old = F.col("old_age")
-    if as_text:
-        new = F.when(old.rlike(r"\A-?[0-9]"), F.concat(F.lit('"'), old, F.lit('"')))
-    else:
-        new = F.when(old.rlike(_PLAIN_AGE_TEXT), F.btrim(old, F.lit('"')))
-    retyped = voters.withColumns({"age": F.coalesce(new, old), "rewritten": new.isNotNull()})
-
-    data = F.when(F.col("rewritten"), _with_age("data", F.col("age"))).otherwise(F.col("data"))
-    ledger.replace("voters", retyped.withColumn("data", data))
+    as_number = F.when(old.rlike(_PLAIN_AGE_TEXT), F.btrim(old, F.lit('"')))
+    retyped = _rewrite_ages(open_for_update(spark, data_dir, ledger_dir), as_number)
     return retyped.where("age IS NOT NULL").selectExpr(
         "voter_id",
         "try_cast(age AS bigint) AS age_number",
