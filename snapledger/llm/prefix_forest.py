@@ -8,6 +8,7 @@ where a vector as good as the k-th best so far would have turned up with the wan
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from snapledger.llm.vector_search import BLOCK_QUERIES, SHARD_VECTORS, dealt, se
 from snapledger.sources.scratch import stage
 
 HASH_BITS = 48
-# Far more than the relative rounding of an inner product.
-_SLACK = 1e-9
+_GREATEST_COSINE = 1 - 1e-9
+_SCORED_AT_A_TIME = 512
 _HITS_WORTH_A_SCAN = 8
 
 
@@ -32,8 +33,10 @@ class PrefixForest:
     """
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        self._vectors, self._lengths = vectors, np.linalg.norm(vectors, axis=1)
-        self._shortest, self._longest = self._lengths.min(), self._lengths.max()
+        lengths = np.linalg.norm(vectors, axis=1)
+        self._vectors, self._shortest = vectors, lengths.min() / lengths.max()
+        # Candidates are first scored in single precision, whose rounding stays well within the slack.
+        self._rough, self._slack = (vectors / lengths.max()).astype(np.float32), (vectors.shape[1] + 2) * 2.0**-22
         self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS), np.float32)
         hashes = self.hashes(vectors).T
         order = np.argsort(hashes, axis=1)
@@ -62,10 +65,14 @@ class PrefixForest:
             return np.arange(len(self._vectors))
         return self._rows[ranges(starts, ends)]
 
+    def _projections(self, rows: np.ndarray, direction: np.ndarray) -> Iterator[np.ndarray]:
+        for start in range(0, len(rows), _SCORED_AT_A_TIME):
+            yield self._rough.take(rows[start : start + _SCORED_AT_A_TIME], axis=0) @ direction
+
     def sufficient_depth(self, projection: float, recall: float) -> int:
         """The longest prefix that still finds, with some probability, a vector that reaches this far along a query."""
-        cosine = projection / (self._longest if projection > 0 else self._shortest)
-        same_bit = 1 - math.acos(min(max(cosine, _SLACK - 1), 1 - _SLACK)) / math.pi
+        cosine = projection if projection > 0 else projection / self._shortest
+        same_bit = 1 - math.acos(min(max(cosine, -_GREATEST_COSINE), _GREATEST_COSINE)) / math.pi
         per_tree = 1 - (1 - recall) ** (1 / len(self._planes))
         return int(math.log(per_tree) / math.log(same_bit))
 
@@ -74,19 +81,20 @@ class PrefixForest:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows and scores of the best ``k`` candidates that are not ``barred``; ties go to the earlier row."""
         length, is_seen = np.linalg.norm(query), barred
-        rows, scores = np.empty(0, np.int64), np.empty(0)
+        direction = (query / (length or 1)).astype(np.float32)
+        rows, scores = np.empty(0, np.int64), np.empty(0, np.float32)
         depth, enough = self.longest_match(hashes), 0
         while True:
             is_candidate = is_seen.copy()
             is_candidate[self.matches(hashes, depth)] = True
             fresh, is_seen = np.flatnonzero(is_candidate != is_seen), is_candidate
             self.scored += len(fresh)
-            rows, scores = np.append(rows, fresh), np.append(scores, self._vectors[fresh] @ query)
+            rows, scores = np.append(rows, fresh), np.concatenate([scores, *self._projections(fresh, direction)])
             if len(rows) >= k and length:
                 last = np.partition(scores, -k)[-k]
-                in_the_running = scores >= last - _SLACK * length * self._longest
+                in_the_running = scores >= last - self._slack
                 rows, scores = rows[in_the_running], scores[in_the_running]
-                enough = self.sufficient_depth(last / length, recall)
+                enough = self.sufficient_depth(float(last), recall)
             if depth <= enough:
                 break
             depth = (depth + enough) // 2
