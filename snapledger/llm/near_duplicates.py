@@ -153,16 +153,24 @@ def _open_groups(groups: DataFrame) -> DataFrame:
 
 
 def _prefix_keys(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of a node and a ``key`` such that any two similar members share a key: their rarest common shingle.
+    """Rows of a node and a ``key`` such that any two similar members of a group share a key.
 
-    With shingles ordered from rare to common, ``rest`` counts those from one onward, and bounds the overlap
-    of two sets that share no earlier one. Sets of sizes a and b need an overlap of (a + b) t / (1 + t).
+    A member's own shingles are ordered from rare to common, and those that it has in common with its hub come
+    last, under one key. ``rest`` counts the shingles from a key onward, and so bounds the overlap of two sets
+    that share no earlier key. Sets of sizes a and b need an overlap of (a + b) t / (1 + t).
     """
     nodes = stage(members.select("node", "weight", "typicality", "component").distinct())
     sets = texts.join(nodes, "node", "left_semi").select("node", shingle_set("text", similarity.shingle_words))
-    shingles = stage(sets.toDF("node", "shingles")).selectExpr("node", "size(shingles) size", "explode(shingles) key")
-    from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), "key")
-    ranked = _with_counts(shingles, "key").withColumn("rest", F.row_number().over(from_commonest).cast("bigint"))
+    sets = stage(members.select("node", "typicality", "hub").join(sets.toDF("node", "shingles"), "node"))
+    of_hubs = stage(sets.where("typicality = hub").groupBy("hub").agg(F.max("shingles").alias("of_hub")))
+    compared = attach(sets, of_hubs, "hub").selectExpr(
+        "node", "hub", "size(shingles) AS size", "array_except(shingles, of_hub) AS own"
+    )
+    compared = stage(compared).withColumn("common", F.expr("bigint(size - size(own))"))
+    own = compared.withColumn("own", F.explode("own")).selectExpr("node", "hub", "size", "common", "own ^ hub AS key")
+    from_commonest = F.row_number().over(Window.partitionBy("node", "hub").orderBy(F.desc("count"), "key"))
+    ranked = _with_counts(own, "key").select("node", "size", "key", (from_commonest + F.col("common")).alias("rest"))
+    ranked = ranked.union(compared.select("node", "size", "hub", "common"))
 
     def suffices_for(other_size: str) -> Column:
         needed = similarity.min_percent * (F.col("size").cast("bigint") + F.expr(other_size))
@@ -181,13 +189,14 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     texts = stage(narrow_to(documents, grouped_nodes, "node").join(grouped_nodes, "node", "left_semi"))
     confirm = _confirmer(texts, similarity)
 
-    stars = stage(connected_components(confirm(_best_groups(groups))))
+    stars = stage(connected_components(confirm(_best_groups(groups)).hint("rebalance", "hub")))
     labelled = groups.join(stars.toDF("node", "component"), "node", "left")
     members = stage(_open_groups(labelled.withColumn("component", F.coalesce("component", "node"))))
     if not members.where("crowded").isEmpty():
         split = _grouped(_prefix_keys(members.where("crowded"), texts, similarity), "component")
         members = stage(_open_groups(members.where("NOT crowded").select(split.columns).union(split).distinct()))
-    return connected_components(stars.unionByName(confirm(members))).toDF("node", "component")
+    edges = stars.unionByName(confirm(members)).hint("rebalance", "hub")
+    return connected_components(edges).toDF("node", "component")
 
 
 def near_duplicate_groups(
