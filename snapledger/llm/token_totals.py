@@ -75,7 +75,8 @@ class TokenTotals:
             log = draft.read("token_deltas")
             stated = stage(log.limit(0) if counts is None else _stated(counts))
             gone = (log.limit(0) if deleted is None else deleted).selectExpr("CAST(doc_id AS bigint)").distinct()
-            touched = stage(stated.selectExpr("doc_id", "tokenizer AS only").unionByName(gone, allowMissingColumns=True))
+            revised = stated.selectExpr("doc_id", "tokenizer AS only")
+            touched = stage(revised.unionByName(gone, allowMissingColumns=True))
             is_touched = F.expr("log.doc_id = touched.doc_id AND coalesce(touched.only = log.tokenizer, true)")
             recorded = narrow_to(log, touched, "doc_id").alias("log").join(touched.alias("touched"), is_touched, "semi")
             retracted = recorded.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")})

@@ -74,7 +74,9 @@ def search_shards(
         return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.table(list(search(shard, block)), schema=schema) if len(shard) and len(block) else schema.empty_table()
+        if not len(shard) or not len(block):
+            return schema.empty_table()
+        return pa.table(list(search(shard, block)), schema=schema)
 
     tiles = by_tile(index, "block", block_count).cogroup(by_tile(queries, "shard", shard_count))
     found = tiles.applyInArrow(portable(search_tile), f"query_id bigint, vec_id bigint, score {score_type}")

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS
 from tests.support.tables import dicts, frame, read_rows, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-SMUGGLED = ["<|end|>", "<|role|>", "<|text|>", "<|endoftext|>", "</s>", "[INST]", "<", "\\", "|end|>", "/s>", " ", "\n", "é"]
+SMUGGLED = ["<|end|>", "<|role|>", "<|text|>", "<|endoftext|>", "</s>", "[INST]", "|end|>", "/s>", *"<\\ \né"]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,9 @@ def sha256(text: str) -> str:
 
 
 def expected_digests(rows: list[tuple]) -> set[tuple]:
-    ordered = sorted((str(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows)
+    ordered = sorted(
+        (str(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows
+    )
     digests = set()
     for conv_id, group in groupby(ordered, lambda row: row[-1]):
         turns = [row[3:5] for row in group]
@@ -72,7 +74,8 @@ def test_control_strings_and_odd_rows_are_read_back(spark, template):
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(request, spark, session, template):
-    rows = [(1, turn, ("user", "assistant")[turn % 2], f" turn {turn} ") for turn in range(300)] + [(2, 0, "user", "hi")]
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f" turn {turn} ") for turn in range(300)]
+    rows.append((2, 0, "user", "hi"))
     turns = stage(frame(request.getfixturevalue(session), rows, TURNS))
     in_parts = format_conversations(turns, template, part_bytes=500)
     parts = dicts(in_parts.where("conv_id = 1").orderBy("part"))

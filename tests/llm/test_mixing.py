@@ -65,7 +65,8 @@ def test_a_small_source_is_repeated_for_its_epochs(spark):
 
 def test_odd_rows_have_defined_places(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, ""), (4, "unweighted"), (5, "zero")]
-    clashing = frame(spark, rows, "doc_id bigint, source string").selectExpr("*", "'x' AS SLOT", "7 AS ticket", "8 `a.b`")
+    clashing = frame(spark, rows, "doc_id bigint, source string")
+    clashing = clashing.selectExpr("*", "'x' AS SLOT", "7 AS ticket", "8 `a.b`")
     mix = mix_sources(clashing, {"a": 1, "": 1, "zero": 0, "absent": 5}, slots=99, block_rows=1)
     assert mix.columns[:5] == ["doc_id", "source", "slot", "ticket", "a.b"]
     places = [("", 0), ("", 2), ("a", 1), ("a", 3), ("a", 5), ("unweighted", None), ("zero", None)]

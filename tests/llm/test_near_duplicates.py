@@ -53,7 +53,8 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
 def test_large_groups_cost_few_comparisons_in_small_tiles(spark, monkeypatch):
     rng, dealt, deal = random.Random(2), [], near_duplicates._tiles
     base, boilerplate = prose(rng, 150), prose(rng, 100)
-    texts = [base, *(edited(rng, base, 1) for _ in range(1999)), *(f"{boilerplate} {prose(rng, 30)}" for _ in range(2000))]
+    texts = [base, *(edited(rng, base, 1) for _ in range(1999))]
+    texts += [f"{boilerplate} {prose(rng, 30)}" for _ in range(2000)]
 
     def record(members):
         dealt.append(deal(members))

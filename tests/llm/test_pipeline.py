@@ -24,7 +24,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     texts += [*texts[:20], *(f"{text} {prose(rng, 10)}" for text in texts[:20])]
     sources = ["web"] * 28 + ["books", "code", "news", "forum"] * 3
     rows = [(number, text, "en", sources[number % 40], len(text)) for number, text in enumerate(texts)]
-    labels = [(number, int(kind is insulting), int(kind is not junk)) for number, kind in enumerate(kinds) if number % 3]
+    labels = [(n, int(kind is insulting), int(kind is not junk)) for n, kind in enumerate(kinds) if n % 3]
     frame(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id bigint, toxic int, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -46,7 +46,8 @@ def test_the_mixing_stage_returns_its_rows_interleaved(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "copies_kept"), [("toxicity", 3), ("quality", 3), ("near_duplicates", 1), ("mixing", 3), ("tokenization", 3)]
+    ("name", "copies_kept"),
+    [("toxicity", 3), ("quality", 3), ("near_duplicates", 1), ("mixing", 3), ("tokenization", 3)],
 )
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, copies_kept):
     clean = prose(random.Random(2), 150)

@@ -92,7 +92,8 @@ def test_only_repeated_chunks_are_shared(spark, library, vocabulary):
     texts = documents(spark, [f"{prose(rng, 200)} {passage}" for _ in range(8)])
     shared = tuples(shared_chunks(texts, vocabulary, "text", 1000))
     assert len(shared) > 10 and shared_chunks(texts, vocabulary, "text", 3).count() == 3
-    assert all(chunk in passage and list(np.frombuffer(ids, "<i4")) == library.encode(chunk).ids for chunk, ids in shared)
+    assert all(chunk in passage for chunk, _ in shared)
+    assert all(list(np.frombuffer(ids, "<i4")) == library.encode(chunk).ids for chunk, ids in shared)
 
 
 @pytest.mark.parametrize("max_shared_chunks", [0, 1000])
