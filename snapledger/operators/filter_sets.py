@@ -61,18 +61,28 @@ def match_filter_sets(facets: DataFrame, sets: DataFrame) -> DataFrame:
     return fan_out(lookups, filed, "_entry", meets_all).drop("_entry", "_set")
 
 
-def with_voter_counts(rows: DataFrame, facets: DataFrame) -> DataFrame:
-    """Add ``voter_count``, the number of voters who meet each row's filter set; null if it has none.
+def _counted_matches(facets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of ``qs_filters`` and a ``count`` of voters that add up to each set's total.
 
-    Equal sets are counted once. A set that names a zip code or a city meets only its own few voters, where
-    they are read. The others meet counts by the remaining facets, whose number doesn't grow with the roll.
+    A set that names a zip code or a city meets only its own few voters, where they are read. On a large
+    roll, the others meet counts by the remaining facets, whose number doesn't grow with it.
     """
-    sets = stage(rows.select("qs_filters").where("qs_filters IS NOT NULL").distinct())
+    voters = facets.select(*FACETS, F.lit(1).alias("count"))
+    if is_quick_to_scan(facets):
+        return match_filter_sets(voters, sets)
+    sets = stage(sets)
     is_local = F.coalesce(*(F.get_json_object("qs_filters", f"$.{facet}") for facet in _LOCAL_FACETS)).isNotNull()
     cells = facets.groupBy(*(facet for facet in FACETS if facet not in _LOCAL_FACETS)).count()
     cells = cells.withColumns(dict.fromkeys(_LOCAL_FACETS, F.expr("string(NULL)")))
-    wide = match_filter_sets(cells, sets.where(~is_local)).select("qs_filters", "count")
-    local = match_filter_sets(facets.select(*FACETS), sets.where(is_local)).select("qs_filters", F.lit(1))
-    counts = wide.union(local).groupBy("qs_filters").agg(F.sum("count").alias("_count"))
+    return match_filter_sets(cells, sets.where(~is_local)).unionByName(match_filter_sets(voters, sets.where(is_local)))
+
+
+def with_voter_counts(rows: DataFrame, facets: DataFrame) -> DataFrame:
+    """Add ``voter_count``, the number of voters who meet each row's filter set; null if it has none.
+
+    Equal sets are counted once.
+    """
+    sets = rows.select("qs_filters").where("qs_filters IS NOT NULL").distinct()
+    counts = _counted_matches(facets, sets).groupBy("qs_filters").agg(F.sum("count").alias("_count"))
     voter_count = F.expr("if(qs_filters IS NULL, NULL, coalesce(_count, 0))")
     return rows.join(counts, "qs_filters", "left").withColumn("voter_count", voter_count).drop("_count")

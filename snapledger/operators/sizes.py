@@ -7,6 +7,7 @@ BROADCAST_ROWS_SETTING = "spark.snapledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 20_000
 _BROADCAST_BYTES = 32 * 1024 * 1024
 _LEAST_BYTES_PER_ROW = 10
+_USUAL_BYTES_PER_ROW = 400
 _WORTH_A_SHUFFLE_BYTES = 2 * 1024 * 1024
 _SPLITS_ITSELF_BYTES_PER_CORE = 32 * 1024 * 1024
 
@@ -27,9 +28,18 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def is_quick_to_scan(table: DataFrame) -> bool:
+    """Whether a table comes from so few bytes that condensing it first would cost more than it saves."""
+    return input_bytes(table) < _broadcast_rows(table.sparkSession) * _USUAL_BYTES_PER_ROW
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a table may be broadcast: its files are tiny, or it turns out to have few rows and few bytes."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = _broadcast_rows(table.sparkSession)
     if estimated_bytes(table) < limit * _LEAST_BYTES_PER_ROW:
         return True
     widths = table.select(F.octet_length(F.struct("*").cast("string")).alias("width")).limit(limit + 1)

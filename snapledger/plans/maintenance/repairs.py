@@ -33,7 +33,7 @@ def _with_age(data: str, age_json: Column) -> Column:
 
 
 def _rewrite_ages(ledger: Ledger, new: Column) -> DataFrame:
-    """Store ``new``, JSON made from the JSON ``old_age``, where it is not null. Returns all voters with their ``age``."""
+    """Store ``new``, JSON made from the JSON ``old_age``, where it is not null. Returns the voters with ``age``."""
     voters = compute_once(ledger.read("voters"), "old_age", F.to_json(F.from_json("data", "age variant")["age"]))
     retyped = voters.withColumns({"age": F.coalesce(new, "old_age"), "rewritten": new.isNotNull()})
     data = F.when(F.col("rewritten"), _with_age("data", F.col("age"))).otherwise(F.col("data"))

@@ -54,7 +54,8 @@ def test_a_requested_key_comes_with_its_log_in_order(report):
         "ncid seq voter_id last_name change_id",
         history_rows=[history_row(1, n, key, "X") for n, key in enumerate(["K1", "K1", "K2", "K1 ", None])],
         voters=roll({"last_name": "OAK"}, None, {}),
-        voter_changes=[change(1, "K1", "M", {}), change(2, "K1", "A", {}, snapshot_dt=day(1)), change(3, "K3", "A", {})],
+        voter_changes=[change(1, "K1", "M", {}), change(2, "K1", "A", {}, snapshot_dt=day(1))]
+        + log_of("K3", {}, first=3),
     ) == [("K1", 1, 1, "OAK", 2), ("K1", 2, 1, "OAK", 1), ("K1 ", 0, None, None, None), ("K2", 0, 2, None, None)]
 
 
@@ -70,7 +71,8 @@ def test_unknown_cities_are_reported_where_they_first_arrive(report):
 
 def test_contact_details_fall_back_and_have_defaults(report):
     old = {"first_name": "A", "midl_name": "B", "middle_name": "X", "house_num": "1", "street_type_cd": "ST"}
-    old |= {"area_cd": "010", "phone_num": "2", "gender_code": "", "sex_code": "F", "race_code": "W", "ethnic_code": "HL"}
+    old |= {"area_cd": "010", "phone_num": "2", "gender_code": "", "sex_code": "F"}
+    old |= {"race_code": "W", "ethnic_code": "HL"}
     new = {"middle_name": "C", "last_name": "D", "res_street_address": "3  RD", "house_num": "9", "party_cd": "?"}
     listed = labels(race_ethnicity_code={"H": "h", "U": "r"}, gender_code={"F": "f", "U": "g"}, party_cd={"UNA": "p"})
     assert report(
@@ -88,7 +90,8 @@ def test_history_rows_get_their_first_problem(report):
         history_row(1, 3, "K1", "X", county_id="32768", election_lbl="2/30/2018"),
         history_row(1, 4, "K1", "X", election_lbl="1/2/2018 "),
     ]
-    assert report(history_type_rows, "line_no ncid county_id election_lbl voting_method problem", history_rows=rows) == [
+    columns = "line_no ncid county_id election_lbl voting_method problem"
+    assert report(history_type_rows, columns, history_rows=rows) == [
         (1, " K1", 7, date(2018, 1, 2), "", None),
         (2, "", None, date(2018, 11, 13), "", "no_key"),
         (3, "K1", None, None, "", "bad_county"),
@@ -329,7 +332,10 @@ def test_a_vote_sees_the_changes_of_its_own_day_and_no_later_ones(report):
     assert report(
         party_at_election,
         "history_id party_then known_since crossed",
-        voter_changes=[change(1, "K1", "A", {"party_cd": "DEM"}, snapshot_dt=day(1.9)), change(2, "K1", "M", {"party_cd": ""})],
+        voter_changes=[
+            change(1, "K1", "A", {"party_cd": "DEM"}, snapshot_dt=day(1.9)),
+            change(2, "K1", "M", {"party_cd": ""}),
+        ],
         voter_history=votes,
     ) == [
         (0, None, None, None),
