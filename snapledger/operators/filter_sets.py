@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.facets import FACETS
 from snapledger.operators.joins import fan_out
+from snapledger.operators.sizes import is_quick_to_scan
 from snapledger.sources.scratch import stage
 
 # The facets that are compared for equality, from the one with the most values to the one with the fewest.
