@@ -33,7 +33,7 @@ def drilldown_requests(spark: SparkSession, data_dir: str, ledger_dir: str | Non
     ledger = open_for_update(spark, data_dir, ledger_dir)
     requests = _drilldowns(ledger)
     ledger.replace("drilldown_request_problems", refusals(requests).unionByName(unknown_parameters(requests)))
-    return with_voter_counts(drilldown_steps(requests), served_facets(ledger)).drop("qs_filters")
+    return with_voter_counts(stage(drilldown_steps(requests)), served_facets(ledger)).drop("qs_filters")
 
 
 def saved_counts_read_through(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
