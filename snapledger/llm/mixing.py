@@ -1,54 +1,26 @@
-"""Interleaving sources in target proportions by Pfair scheduling (Baruah et al., 1996).
+"""Interleaving sources in target proportions.
 
-Each source is shuffled and cut into blocks, and the mix is a sequence of slots of one block each. Block
-j, from 0, of a source with share w is released at slot floor(j / w) and is due before slot
-ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. After any number t
-of slots, every source has then had w t blocks, give or take less than one.
-
-With shares that are parts of a whole, the order repeats after that many slots. So one period is worked
-out, and each row finds its slot from its block's number by a join.
+Each source is shuffled and cut into blocks, and the mix is a sequence of slots of one block each.
+`snapledger.llm.pfair` gives each block its slot, so that every prefix of the mix is less than one block
+away from the target for every source. Each row then finds its slot by a join on its block.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.frames import unpacked, whole_row
+from snapledger.llm.pfair import Shares, pfair_order
 from snapledger.operators.lanes import MAX_SLICES
 from snapledger.operators.scans import position, scan_sliced
 from snapledger.operators.sizes import task_count
+from snapledger.sources.scratch import stage
 
 BLOCK_ROWS = 8
 MAX_SOURCES = 10_000
-MAX_PERIOD = 200_000
-
-
-def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the least whole numbers in the same ratios, or rounded to parts of `MAX_PERIOD`."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [max(1, round(share * period)) for share in shares]
-
-
-def earliest_deadline_order(parts: Sequence[int]) -> list[tuple[int, int]]:
-    """The source and its block for each slot of one period. Of equal deadlines, the earlier source's goes first."""
-    period, order = sum(parts), []
-    unreleased, released = [(0, source, 0) for source in range(len(parts))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source, block = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(block + 1) * period // parts[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        heapq.heappush(unreleased, ((block + 1) * period // parts[source], source, block + 1))
-        order.append((source, block))
-    return order
 
 
 def _source(source_column: str) -> Column:
@@ -69,13 +41,16 @@ def capped_targets(blocks: Mapping[str, int], times_mean: float = 2.0) -> dict[s
     return {source: min(count, cap) for source, count in blocks.items()}
 
 
-def _period_table(spark: SparkSession, sources: list[str], parts: list[int], order: list[tuple[int, int]]) -> DataFrame:
-    columns = {
-        "source": pa.array([sources[source] for source, _ in order], pa.string()),
-        "turn": pa.array([block for _, block in order], pa.int64()),
-        "slot_in_period": pa.array(range(sum(parts)), pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
+def _order(sizes: DataFrame, weights: Mapping[str, float], supply: Mapping[str, int], slots: int | None) -> DataFrame:
+    """The `pfair_order` as far as a ``supply`` of blocks lasts: within ``slots``, or else up to its first gap."""
+    spark, shares, supplied = sizes.sparkSession, Shares(list(weights.values())), [supply[name] for name in weights]
+    if slots is not None:
+        all_served = max((shares.block(source, count - 1).deadline for source, count in enumerate(supplied)), default=0)
+        return stage(pfair_order(spark, weights, min(slots, all_served)))
+    one_missing = min((shares.block(*missing).deadline for missing in enumerate(supplied)), default=0)
+    order = stage(pfair_order(spark, weights, one_missing))
+    first_gap = order.join(sizes, "source").where("block >= supply").agg(F.min("slot")).first()[0]
+    return order.where(F.col("slot") < (first_gap or 0))
 
 
 def mix_sources(
@@ -90,11 +65,11 @@ def mix_sources(
 ) -> DataFrame:
     """Give rows their places in a mix. Sort by ``position`` to read it; rows that are not in it have null.
 
-    Adds ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and ``position``, all from 0, which
-    replace any columns of these names. A source's last block may be short, which leaves a gap in the
-    positions. A null source is the source ``''``. Repeated rows and rows without an id each get their
-    own place. Sources without a positive weight are not in the mix, and sources without rows give up
-    their weight. All columns pass through one shuffle, so it pays to join texts afterwards.
+    Adds ``epoch`` and ``block``, and for rows in the mix ``release``, ``deadline``, ``slot`` and ``position``.
+    All count from 0 and replace any columns of these names. A source's last block may be short, which leaves
+    a gap in the positions. A null source is the source ``''``. Repeated rows and rows without an id each get
+    their own place. Sources without a positive weight are not in the mix, and sources without rows give up
+    their weight. All columns pass through the shuffles, so it pays to join texts afterwards.
 
     Args:
         weights: Target shares of the blocks, by source; they need not add up to 1.
@@ -103,33 +78,19 @@ def mix_sources(
         epochs: How often a source may be gone through. A row appears once for each epoch that uses it.
         id_column: Its hash with ``seed`` orders the rows of a source.
     """
-    if block_rows < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_rows and epochs must be positive, and weights finite and not negative")
+    if min(block_rows, epochs) < 1 or not all(0 <= amount < math.inf for amount in (slots or 0, *weights.values())):
+        raise ValueError("block_rows and epochs must be positive, and slots and weights finite and not negative")
     spark, blocks = rows.sparkSession, block_counts(rows, source_column, block_rows)
-    sources = sorted(source for source in blocks if weights.get(source, 0) > 0)
-    parts = whole_parts([weights[source] for source in sources])
-    period, order = sum(parts), earliest_deadline_order(parts)
-    if slots is None:
-        slot_of = {entry: slot for slot, entry in enumerate(order)}
-        ends = (divmod(blocks[name] * epochs, part) for name, part in zip(sources, parts))
-        slots = min((cycle * period + slot_of[source, turn] for source, (cycle, turn) in enumerate(ends)), default=0)
+    supply = {source: count * epochs for source, count in blocks.items()}
+    schema = pa.schema({"source": pa.string(), "blocks": pa.int64(), "supply": pa.int64()})
+    # At most MAX_SOURCES rows.
+    sizes = F.broadcast(spark.createDataFrame(pa.table([[*blocks], [*blocks.values()], [*supply.values()]], schema)))
+    order = _order(sizes, {name: weights[name] for name in sorted(blocks) if weights.get(name, 0) > 0}, supply, slots)
 
     tickets = rows.select(whole_row(), _source(source_column), F.xxhash64(F.lit(seed), id_column).alias("ticket"))
     ranked = scan_sliced(tickets, ["source"], ["ticket"], {"number": position()}, min(task_count(spark), MAX_SLICES))
-    sizes = [sources, parts, [blocks[source] for source in sources]]
-    sizes = pa.table(sizes, pa.schema({"source": pa.string(), "parts": pa.int64(), "blocks": pa.int64()}))
-    # Both broadcasts are bounded, by MAX_SOURCES and by MAX_PERIOD.
-    sized = ranked.join(F.broadcast(spark.createDataFrame(sizes)), "source", "left")
-    blocked = sized.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))).selectExpr(
-        "*", f"epoch * blocks + (number - 1) div {block_rows} AS block", "block % parts AS turn"
-    )
-    timed = blocked.join(F.broadcast(_period_table(spark, sources, parts, order)), ["source", "turn"], "left")
-    slot = F.expr(f"block div parts * {period} + slot_in_period")
-    placed = timed.withColumn("slot", F.when(slot < slots, slot)).selectExpr(
-        "*",
-        f"block * {period} div parts AS release",
-        f"((block + 1) * {period} + parts - 1) div parts AS deadline",
-        f"slot * {block_rows} + (number - 1) % {block_rows} AS position",
-    )
-    used = placed.where("epoch = 0 OR slot IS NOT NULL")
-    return unpacked(used, "epoch", "block", "release", "deadline", "slot", "position")
+    repeated = ranked.join(sizes, "source").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    blocked = repeated.withColumn("block", F.expr(f"epoch * blocks + (number - 1) div {block_rows}"))
+    used = blocked.join(order, ["source", "block"], "left").where("epoch = 0 OR slot IS NOT NULL")
+    placed = used.withColumn("position", F.expr(f"slot * {block_rows} + (number - 1) % {block_rows}"))
+    return unpacked(placed, "epoch", "block", "release", "deadline", "slot", "position")

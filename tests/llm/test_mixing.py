@@ -1,13 +1,16 @@
 """Every prefix of a mix keeps to the weights."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapledger.llm.mixing import MAX_PERIOD, capped_targets, earliest_deadline_order, mix_sources, whole_parts
+from snapledger.llm.mixing import capped_targets, mix_sources
+from snapledger.llm.pfair import Shares, cut_stretches, pfair_order
 from snapledger.llm.queries import source_mix
 from tests.support.tables import frame, read_rows, tuples
 
@@ -30,19 +33,61 @@ def slot_sources(mix) -> list[str]:
     return [source for _, source in slots]
 
 
+def served_sources(parts: list[int], slots: int) -> list[int]:
+    return [block.source for _, block in Shares(parts).served(range(slots))]
+
+
+def slot_by_slot(parts: list[int], slots: int) -> list[tuple[int, int, int]]:
+    """Each slot with its source and block, by looking at every source's next block in turn."""
+    gaps, served, order = [Fraction(sum(parts), part) for part in parts], [0] * len(parts), []
+    for slot in range(slots):
+        released = [source for source, gap in enumerate(gaps) if math.floor(served[source] * gap) <= slot]
+        chosen = min(released, key=lambda source: math.ceil((served[source] + 1) * gaps[source]))
+        order.append((slot, chosen, served[chosen]))
+        served[chosen] += 1
+    return order
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
 def test_no_source_is_ever_a_whole_block_ahead_or_behind(parts):
-    assert_fair([source for source, _ in earliest_deadline_order(parts)] * 2, dict(enumerate(parts)))
+    assert_fair(served_sources(parts, 2 * sum(parts)), dict(enumerate(parts)))
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=400)
+@given(
+    st.lists(st.integers(1, 9) | st.integers(1, 400), min_size=1, max_size=12), st.integers(0, 300), st.integers(1, 60)
+)
+def test_stretches_add_up_to_the_order_of_one_pass(parts, slots, count):
+    shares, waiting, order = Shares(parts), [], []
+    for stretch in cut_stretches(slots, count):
+        order += [(slot, block.source, block.number) for slot, block in shares.served(stretch, waiting)]
+        waiting = shares.left_waiting(stretch, waiting, shares.least_backlogs(stretch))
+    assert order == slot_by_slot(parts, slots)
+
+
+def test_tasks_give_the_order_of_one_pass_for_weights_beyond_64_bits(spark):
+    parts = [10**30 + 1, 3 * 10**29, 7 * 10**28 + 3, 10**28, 1]
+    order = pfair_order(spark, {str(source): part for source, part in enumerate(parts)}, 501)
+    assert tuples(order, "slot", "int(source)", "block") == slot_by_slot(parts, 501)
+
+
+def test_a_long_mix_keeps_to_its_weights_and_loses_no_block(spark):
+    weights = {"web": 400_009, "books": 150_001, "code": 70_003, "letters": 3}
+    slots = sum(weights.values())
+    sources = pfair_order(spark, weights, slots).toArrow().sort_by("slot")["source"].to_numpy()
+    assert Counter(sources) == weights
+    for name, weight in weights.items():
+        assert np.abs(np.cumsum(sources == name) * slots - weight * np.arange(1, slots + 1)).max() < slots
 
 
 def test_a_heavy_source_waits_for_its_release_times():
-    assert [source for source, _ in earliest_deadline_order([4, 1, 1, 1, 1])] == [0, 1, 0, 2, 0, 3, 0, 4]
+    assert served_sources([4, 1, 1, 1, 1], 8) == [0, 1, 0, 2, 0, 3, 0, 4]
 
 
 def test_weights_become_whole_parts():
-    assert whole_parts([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_parts([40, 60]) == [2, 3]
-    assert whole_parts([1, 1e-12]) == [MAX_PERIOD, 1]
+    assert Shares([0.5, 0.3, 0.2]).parts == [5, 3, 2] and Shares([40, 60]).parts == [2, 3]
+    assert Shares([1, 1e-12]).parts == [10**12, 1]
     assert capped_targets({"a": 90, "b": 4, "c": 4, "d": 2}) == {"a": 50, "b": 4, "c": 4, "d": 2}
 
 
