@@ -86,6 +86,8 @@ def bulk_load(vectors: np.ndarray, page_size: int) -> Iterator[dict[str, np.ndar
 class TreeSearch:
     """A best-first walk of one shard's tree, shared by a block of queries.
 
+    A query has an ``id``, a ``vector`` and a ``floor``, the least score that is of use to it, or null.
+
     Attributes:
         ids, scores: For each query, the best found so far.
         computed: How many inner products the bounds could not avoid.
@@ -100,8 +102,9 @@ class TreeSearch:
         exact_type = np.float64 if self._scales.max() < _EXACT_IN_DOUBLES else np.int64
         self._vectors, self._queries = vectors.astype(exact_type), asked.astype(exact_type)
         self._query_ids, self._skip_own_id = queries["id"].to_numpy(), skip_own_id
-        self._reach = np.full(len(asked), np.inf)
+        self._floors = queries["floor"].fill_null(_NO_SCORE).to_numpy()
         self.ids, self.scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), _NO_SCORE)
+        self._reach = self._reach_of(np.arange(len(asked)))
         self.computed = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,6 +138,7 @@ class TreeSearch:
     def _offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         if self._skip_own_id:
             scores[self._query_ids[asking, None] == ids] = _NO_SCORE
+        scores[scores < self._floors[asking, None]] = _NO_SCORE
         last_score, last_id = self.scores[asking, -1:], self.ids[asking, -1:]
         gains = ((scores > last_score) | ((scores == last_score) & (ids < last_id))).any(axis=1)
         asking, scores = asking[gains], scores[gains]
@@ -142,8 +146,12 @@ class TreeSearch:
         scores = np.hstack([self.scores[asking], scores])
         best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
         self.ids[asking], self.scores[asking] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
-        last = self.scores[asking, -1]
-        self._reach[asking] = np.where(last == _NO_SCORE, np.inf, _chord(last / self._scales[asking]) + _SLACK)
+        self._reach[asking] = self._reach_of(asking)
+
+    def _reach_of(self, asking: np.ndarray) -> np.ndarray:
+        """The greatest distance at which a vector can still be an answer."""
+        last = np.maximum(self.scores[asking, -1], self._floors[asking])
+        return np.where(last == _NO_SCORE, np.inf, _chord(last / self._scales[asking]) + _SLACK)
 
 
 def build_metric_trees(

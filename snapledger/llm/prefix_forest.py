@@ -34,7 +34,7 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
         lengths = np.linalg.norm(vectors, axis=1)
-        self._vectors, self._shortest = vectors, lengths.min() / lengths.max()
+        self._vectors, self._longest, self._shortest = vectors, float(lengths.max()), lengths.min() / lengths.max()
         # Candidates are first scored in single precision, whose rounding stays well within the slack.
         self._rough, self._slack = (vectors / lengths.max()).astype(np.float32), (vectors.shape[1] + 2) * 2.0**-22
         self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS), np.float32)
@@ -77,13 +77,17 @@ class PrefixForest:
         return int(math.log(per_tree) / math.log(same_bit))
 
     def search(
-        self, query: np.ndarray, hashes: np.ndarray, k: int, recall: float, barred: np.ndarray
+        self, query: np.ndarray, hashes: np.ndarray, k: int, recall: float, barred: np.ndarray, floor: float = -math.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the best ``k`` candidates that are not ``barred``; ties go to the earlier row."""
-        length, is_seen = np.linalg.norm(query), barred
+        """The rows and scores of the best ``k`` candidates; ties go to the earlier row.
+
+        Rows that are ``barred`` or score below the ``floor`` are left out.
+        """
+        length, is_seen = float(np.linalg.norm(query)), barred
         direction = (query / (length or 1)).astype(np.float32)
         rows, scores = np.empty(0, np.int64), np.empty(0, np.float32)
-        depth, enough = self.longest_match(hashes), 0
+        last = min(max(floor / length / self._longest, -1), 1) if length else -1
+        depth = self.longest_match(hashes)
         while True:
             is_candidate = is_seen.copy()
             is_candidate[self.matches(hashes, depth)] = True
@@ -91,16 +95,16 @@ class PrefixForest:
             self.scored += len(fresh)
             rows, scores = np.append(rows, fresh), np.concatenate([scores, *self._projections(fresh, direction)])
             if len(rows) >= k and length:
-                last = np.partition(scores, -k)[-k]
-                in_the_running = scores >= last - self._slack
-                rows, scores = rows[in_the_running], scores[in_the_running]
-                enough = self.sufficient_depth(float(last), recall)
+                last = max(last, float(np.partition(scores, -k)[-k]))
+            in_the_running = scores >= last - self._slack
+            rows, scores = rows[in_the_running], scores[in_the_running]
+            enough = self.sufficient_depth(last, recall)
             if depth <= enough:
                 break
             depth = (depth + enough) // 2
         # Summed from left to right, equal vectors get equal scores wherever they lie.
         scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
-        best = np.lexsort((rows, -scores))[:k]
+        best = np.lexsort((rows, -scores))[: min(k, np.count_nonzero(scores >= floor))]
         return rows[best], scores[best]
 
 
@@ -145,10 +149,10 @@ def approximate_neighbours(
         shard = shard.sort_by("id")
         ids, indexed = shard["id"].to_numpy(), to_matrix(shard["vector"]).astype(float)
         query_ids, asked = block["id"].to_numpy(), to_matrix(block["vector"], indexed.shape[1]).astype(float)
-        forest = PrefixForest(indexed, trees, seed)
+        forest, floors = PrefixForest(indexed, trees, seed), block["floor"].fill_null(-math.inf).to_pylist()
         answers = (
-            forest.search(query, hashes, k, recall, barred=(ids == query_id) & skip_own_id)
-            for query_id, query, hashes in zip(query_ids, asked, forest.hashes(asked))
+            forest.search(query, hashes, k, recall, (ids == query_id) & skip_own_id, floor)
+            for query_id, query, hashes, floor in zip(query_ids, asked, forest.hashes(asked), floors)
         )
         rows, scores = zip(*answers)
         return np.repeat(query_ids, list(map(len, rows))), ids[np.concatenate(rows)], np.concatenate(scores)

@@ -3,10 +3,14 @@
 Vectors are dealt to shards of bounded size by a hash of their id, so neither a dense cluster nor a
 much-copied vector makes a shard hot. Queries are dealt to blocks the same way. Each task searches
 one shard for one block, and only its best few rows per query are shuffled on.
+
+Shards are searched in *waves* of growing size. A query takes its k-th best score so far into the next
+wave as a *floor*, below which nothing can be an answer. So an index prunes by the best of all earlier
+shards instead of its own, and a wave adds about 3 k rows per query however many shards it has.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +21,12 @@ from snapledger.llm.arrays import list_values
 from snapledger.llm.frames import one_per_id
 from snapledger.operators.arrow import portable
 from snapledger.operators.sizes import task_count
+from snapledger.sources.scratch import stage
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4096
 _TILES_PER_TASK = 16
+_WAVE_GROWTH = 4
 
 
 def squared_length(vector: Column | str) -> Column:
@@ -49,6 +55,23 @@ def to_matrix(vectors: pa.ChunkedArray | pa.Array, width: int | None = None) ->
     return matrix[:, :width]
 
 
+def waves(shard_count: int) -> Iterator[range]:
+    """All shards, in runs that each multiply the number searched so far."""
+    start, stop = 0, _WAVE_GROWTH
+    while start < shard_count:
+        yield range(start, min(stop, shard_count))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _copied(rows: DataFrame, name: str, numbers: range) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
+
+
 def search_shards(
     index: DataFrame,
     shard_count: int,
@@ -60,25 +83,32 @@ def search_shards(
 ) -> DataFrame:
     """Each query's ``k`` best rows over all shards: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``search`` gets the rows of one ``shard`` and one block of queries. It returns query ids, ids and scores.
+    ``search`` gets the rows of one ``shard`` and one block of queries. It returns query ids, ids and scores,
+    and may leave out scores below a query's ``floor``, which is null until ``k`` rows have been found.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries, block_count = dealt(queries, "block", block_queries)
-    tasks = max(task_count(index.sparkSession), shard_count * block_count // _TILES_PER_TASK)
     score = {"bigint": pa.int64(), "double": pa.float64()}[score_type]
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})
 
-    def by_tile(rows: DataFrame, name: str, count: int):
-        copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return schema.empty_table()
         return pa.table(list(search(shard, block)), schema=schema)
 
-    tiles = by_tile(index, "block", block_count).cogroup(by_tile(queries, "shard", shard_count))
-    found = tiles.applyInArrow(portable(search_tile), f"query_id bigint, vec_id bigint, score {score_type}")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def search_wave(shards: range, asked: DataFrame) -> DataFrame:
+        tasks = max(task_count(index.sparkSession), len(shards) * block_count // _TILES_PER_TASK)
+        in_wave = index.where(F.col("shard").between(shards[0], shards[-1]))
+        sides = _copied(in_wave, "block", range(block_count)), _copied(asked, "shard", shards)
+        indexed, blocks = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in sides)
+        outputs = f"query_id bigint, vec_id bigint, score {score_type}"
+        return indexed.cogroup(blocks).applyInArrow(portable(search_tile), outputs)
+
+    first, *later = waves(shard_count)
+    found = search_wave(first, queries.withColumn("floor", F.lit(None).cast(score_type)))
+    for shards in later:
+        best = stage(_best(found, k))
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        found = best.drop("rank").union(search_wave(shards, queries.join(floors, "id", "left")))
+    return _best(found, k)

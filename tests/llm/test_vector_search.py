@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from snapledger.llm.metric_tree import TreeSearch, build_metric_trees, quantized, search_metric_trees
 from snapledger.llm.prefix_forest import PrefixForest, approximate_neighbours
 from snapledger.llm.queries import TOP_INNER_PRODUCTS_SQL, nearest_embeddings, top_inner_products
+from snapledger.llm.vector_search import waves
 from tests.support.tables import assert_same_table, frame, read_rows, run_sql, tuples
 
 
@@ -70,12 +72,35 @@ def test_deep_trees_in_many_shards_match_brute_force(spark, shape):
 
 def test_bounds_spare_most_inner_products_on_clustered_vectors(spark):
     rows = table(spark, np.floor(256 * shaped("clustered", 6000, 16)).astype(int).tolist(), "bigint")
-    queries = rows.where("vec_id < 100").selectExpr("vec_id AS id", "embedding AS vector").toArrow()
-    search = TreeSearch(build_metric_trees(rows, page_size=32).toArrow(), queries, 5, True)
+    queries = rows.where("vec_id < 100").selectExpr("vec_id AS id", "embedding AS vector", "bigint(NULL) AS floor")
+    search = TreeSearch(build_metric_trees(rows, page_size=32).toArrow(), queries.toArrow(), 5, True)
     search.run()
     assert search.computed < 0.2 * 100 * 6000
 
 
+def test_a_floor_prunes_the_tree_and_keeps_what_ties_with_it(spark):
+    rows = table(spark, np.floor(256 * shaped("uniform", 3000, 6)).astype(int).tolist(), "bigint")
+    queries = rows.where("vec_id < 40").selectExpr("vec_id AS id", "embedding AS vector").toArrow()
+    tree = build_metric_trees(rows, page_size=16).toArrow()
+    free = TreeSearch(tree, queries.append_column("floor", pa.nulls(40, pa.int64())), 50, True)
+    free.run()
+    floored = TreeSearch(tree, queries.append_column("floor", pa.array(free.scores[:, 1])), 50, True)
+    assert floored.run()[1].tolist() == free.ids[:, :2].ravel().tolist()
+    assert floored.computed < free.computed
+
+
+def test_waves_cover_every_shard_once():
+    assert list(waves(1)) == [range(1)] and list(waves(4)) == [range(4)]
+    assert list(waves(70)) == [range(4), range(4, 16), range(16, 64), range(64, 70)]
+
+
+def test_ties_and_short_answers_are_carried_through_many_waves(spark):
+    vectors = np.floor(shaped("one_common_vector", 120, 3)).astype(int).tolist()
+    rows = table(spark, vectors, "bigint")
+    found = search_metric_trees(build_metric_trees(rows, shard_vectors=1), rows.where("vec_id % 4 = 0"), 6)
+    assert tuples(found) == by_brute_force(dict(enumerate(vectors)), 4, 6)
+
+
 def test_exact_search_of_odd_vectors(spark):
     usable = [[1, 2], [0, 0], [], [-3], [1, 2, 9], [2**31 + 1, 1], [2**31 + 1, 2], [2**31 + 1, 3]]
     rows = table(spark, [*usable, None, [1, None], [2**40, 0]], "bigint")
@@ -98,7 +123,7 @@ def test_approximate_search_of_the_sample_reaches_its_recall(spark, data_root):
 
 
 @SHAPES
-@pytest.mark.parametrize("shard_vectors", [500, 5000])
+@pytest.mark.parametrize("shard_vectors", [100, 500, 5000])
 def test_recall_holds_whatever_the_vectors_are_like(spark, shape, shard_vectors):
     vectors = shaped(shape, 2400, 16).tolist()
     rows = table(spark, vectors, "double")
@@ -116,6 +141,17 @@ def test_the_forest_scores_few_candidates_on_clustered_vectors():
     assert forest.scored < 0.05 * 50 * 6000
 
 
+def test_a_floor_spares_the_forest_candidates():
+    vectors = shaped("uniform", 6000, 32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    free, floored, found = PrefixForest(vectors, 64, 0), PrefixForest(vectors, 64, 0), []
+    for row, hashes in enumerate(free.hashes(vectors[:200])):
+        free.search(vectors[row], hashes, 20, 0.92, np.arange(6000) == row)
+        found.extend(floored.search(vectors[row], hashes, 20, 0.92, np.arange(6000) == row, 0.6)[1])
+    assert min(found) >= 0.6 and len(found) >= 0.9 * ((vectors[:200] @ vectors.T >= 0.6).sum() - 200)
+    assert floored.scored < 0.6 * free.scored
+
+
 def test_approximate_search_of_odd_vectors(spark):
     usable = [[1.0, 2.0], [1.0, 2.0], [-1.0, -2.0], [3.0], [0.0, 0.0, 0.5], [1.0, 2.0]]
     rows = table(spark, [*usable, None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]], "float")
