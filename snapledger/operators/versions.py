@@ -58,16 +58,15 @@ def _change_effects(lane: Lane, changes: DataFrame, shown: Sequence[str]) -> Dat
     """Per change: its mentions of the shown fields, and by how much it alters the number of live fields."""
     fields = F.explode_outer(from_stored("data")).alias("field", "value")
     values = changes.select(*lane.keys, *LOG_ORDER, fields)
-    values = values.withColumns(
-        {
-            "live": F.expr("if(value != '', 1, 0)"),
-            "value": F.when(F.col("field").isin(*shown), F.col("value")),
-        }
-    )
+    is_shown = F.col("field").isin(*shown)
+    values = values.withColumns({"live": F.expr("if(value != '', 1, 0)"), "value": F.when(is_shown, F.col("value"))})
     compared = lane.scan(values, LOG_ORDER, per=["field"], was_live=previous("live"))
+    # Gathering texts takes a sort, so the many fields that are not shown are first summed up without one.
+    summed = compared.groupBy(*lane.keys, *LOG_ORDER, F.when(is_shown, F.col("field")).alias("field"), "value").agg(
+        F.expr("sum(live - coalesce(was_live, 0)) AS _growth")
+    )
     mentions = [F.first(F.when(F.col("field") == f, F.struct("value")), True).alias(f) for f in shown]
-    growth = F.expr("sum(live - coalesce(was_live, 0)) AS _growth")
-    return compared.groupBy(*lane.keys, *LOG_ORDER).agg(growth, *mentions)
+    return summed.groupBy(*lane.keys, *LOG_ORDER).agg(F.sum("_growth").alias("_growth"), *mentions)
 
 
 def full_versions(log: DataFrame, shown: Sequence[str], key: str = "ncid", peers: bool = False) -> DataFrame:
