@@ -53,6 +53,14 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return _join_buckets(table, batch, key, "left_semi") if _dwarfs(table, batch, key) else table
 
 
+def set_apart(table: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of a batch's keys and those that surely don't, without shuffling the table.
+
+    All rows of one key are on the same side.
+    """
+    return _join_buckets(table, batch, key, "left_semi"), _join_buckets(table, batch, key, "left_anti")
+
+
 def without_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a stored table that a batch doesn't replace; both have one row per key.
 
@@ -60,5 +68,5 @@ def without_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     if not _dwarfs(table, batch, key):
         return table.join(batch, key, "left_anti")
-    doubtful = _join_buckets(table, batch, key, "left_semi")
-    return _join_buckets(table, batch, key, "left_anti").unionByName(doubtful.join(batch, key, "left_anti"))
+    doubtful, untouched = set_apart(table, batch, key)
+    return untouched.unionByName(doubtful.join(batch, key, "left_anti"))
