@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.operators.joins import set_apart
 from snapledger.operators.sizes import spread
+from snapledger.sources.scratch import stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,13 +21,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_per_id(rows: DataFrame, id_column: str, *preference: str) -> DataFrame:
     """Drop the rows without an id. Of rows that share one, keep the greatest by ``preference``.
 
-    Only the ids are shuffled, unless some do repeat.
+    Repeats are found on the ids alone, and only rows that may have a repeated id are shuffled whole.
     """
     rows = rows.where(F.isnotnull(id_column))
-    if rows.select(F.col(id_column).alias("id")).groupBy("id").count().where("count > 1").isEmpty():
+    repeated = rows.select(F.col(id_column).alias("id")).groupBy("id").count().where("count > 1")
+    if repeated.isEmpty():
         return rows
     packed = rows.select(F.col(id_column).alias("id"), whole_row(), F.struct(*preference).alias("preference"))
-    return packed.groupBy("id").agg(F.max_by("row", "preference").alias("row")).select("row.*")
+    doubtful, single = set_apart(packed, stage(repeated), "id")
+    chosen = doubtful.groupBy("id").agg(F.max_by("row", "preference").alias("row"))
+    return single.select("row.*").union(chosen.select("row.*"))
 
 
 def whole_row() -> Column:
