@@ -6,6 +6,8 @@ columns that they were given, whatever their names. A null text counts as an emp
 read whole, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from snapledger.llm.frames import read_documents, read_table, whole_row
 from snapledger.llm.near_duplicates import drop_near_duplicates
 from snapledger.llm.quality import fit_quality
 from snapledger.llm.queries import GOOD_FROM, TOXIC_FROM, balanced_mix
+from snapledger.llm.resuming import files_fingerprint, written_once
 from snapledger.llm.toxicity import fit_toxicity
 from snapledger.llm.vocabulary import load_vocabulary
 from snapledger.operators.joins import attach
 from snapledger.operators.sizes import spread
-from snapledger.sources.scratch import scratch_path, scratch_scope, stage
+from snapledger.sources.scratch import scratch_path, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written to the shared scratch folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each is written as Parquet and read again.
+
+    Args:
+        work_dir: A shared folder that keeps the stages' results. A stage that has finished there on the same
+            input files is not run again, so take a new folder after changing a stage's code or the tokenizer.
+            By default the results are scratch tables, which go when the application ends.
+    """
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     for name, apply_stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            apply_stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        folder = f"{work_dir}/{name}/{files_fingerprint(docs, labels)}" if work_dir else scratch_path(spark, name)
+        docs = written_once(spark, folder, partial(apply_stage, spark, docs, sf_dir))
     return docs
