@@ -17,7 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.vector_search import BLOCK_QUERIES, SHARD_VECTORS, dealt, search_shards, to_matrix, usable_vectors
+from snapledger.llm.vector_search import (
+    BLOCK_QUERIES,
+    SCORE_LIMIT,
+    SHARD_VECTORS,
+    BlockSearch,
+    as_scores,
+    exact_products,
+    integer_vector,
+    search_shards,
+    to_matrix,
+    usable_vectors,
+    with_shards,
+    without_overflow,
+)
 from snapledger.operators.arrow import portable
 from snapledger.operators.sizes import task_count
 from snapledger.sources.scratch import stage
@@ -26,9 +39,7 @@ _ENTRY = "id bigint, vector array<bigint>, shard int, page bigint, parent_distan
 _NO_CHILD = -1
 # Far more than the rounding of a distance, so that no bound prunes a true answer or a tie.
 _SLACK = 1e-6
-_EXACT_IN_DOUBLES = 2.0**52
-_LONGEST_SQUARED = 2.0**63 * (1 - 1e-9)
-_NO_SCORE = np.iinfo(np.int64).min + 1
+_NO_SCORE = -SCORE_LIMIT - 1
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -38,10 +49,7 @@ def quantized(vector: Column | str, scale: int) -> Column:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    if rows.schema[vector_column].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):
-        raise ValueError("exact scores need vectors of integers; see quantized()")
-    vector = F.col(vector_column).cast("array<bigint>")
-    return usable_vectors(rows, id_column, vector, lambda squared: squared < _LONGEST_SQUARED)
+    return usable_vectors(rows, id_column, integer_vector(rows, vector_column), F.isnotnull)
 
 
 def _chord(cosines: np.ndarray) -> np.ndarray:
@@ -83,6 +91,16 @@ def bulk_load(vectors: np.ndarray, page_size: int) -> Iterator[dict[str, np.ndar
         page += 1
 
 
+class MetricTree:
+    """One shard's ``entries`` in order of their pages, with their ``vectors`` and the ``lengths`` of these."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by([("page", "ascending"), ("id", "ascending")])
+        self.entries = {name: rows[name].to_numpy() for name in rows.column_names if name != "vector"}
+        self.vectors = to_matrix(rows["vector"])
+        self.lengths = _lengths(self.vectors)
+
+
 class TreeSearch:
     """A best-first walk of one shard's tree, shared by a block of queries.
 
@@ -93,14 +111,11 @@ class TreeSearch:
         computed: How many inner products the bounds could not avoid.
     """
 
-    def __init__(self, entries: pa.Table, queries: pa.Table, k: int, skip_own_id: bool):
-        entries = entries.sort_by([("page", "ascending"), ("id", "ascending")])
-        self._entries = {name: entries[name].to_numpy() for name in entries.column_names if name != "vector"}
-        vectors = to_matrix(entries["vector"])
-        asked = to_matrix(queries["vector"], vectors.shape[1])
-        self._scales = _lengths(asked) * _lengths(vectors).max()
-        exact_type = np.float64 if self._scales.max() < _EXACT_IN_DOUBLES else np.int64
-        self._vectors, self._queries = vectors.astype(exact_type), asked.astype(exact_type)
+    def __init__(self, tree: MetricTree, queries: pa.Table, k: int, skip_own_id: bool):
+        self._tree, self._entries = tree, tree.entries
+        self._queries = asked = to_matrix(queries["vector"], tree.vectors.shape[1])
+        self._lengths = _lengths(asked)
+        self._scales = self._lengths * tree.lengths.max()
         self._query_ids, self._skip_own_id = queries["id"].to_numpy(), skip_own_id
         self._floors = queries["floor"].fill_null(_NO_SCORE).to_numpy()
         self.ids, self.scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), _NO_SCORE)
@@ -116,7 +131,7 @@ class TreeSearch:
             for child in self._visit(page, asking[still], to_parent[still]):
                 heapq.heappush(queue, child)
         query, place = np.nonzero(self.scores != _NO_SCORE)
-        return self._query_ids[query], self.ids[query, place], self.scores[query, place]
+        return query, self.ids[query, place], self.scores[query, place]
 
     def _visit(self, page: int, asking: np.ndarray, to_parent: np.ndarray) -> Iterator[tuple]:
         rows = np.arange(*np.searchsorted(self._entries["page"], [page, page + 1]))
@@ -125,12 +140,13 @@ class TreeSearch:
         at_least = np.abs(to_parent[:, None] - self._entries["parent_distance"][rows]) - radii[rows]
         is_possible = at_least <= self._reach[asking, None]
         asking, rows = asking[is_possible.any(axis=1)], rows[is_possible.any(axis=0)]
-        scores = (self._queries[asking] @ self._vectors[rows].T).astype(np.int64)
-        self.computed += scores.size
+        bound = self._lengths[asking].max(initial=0) * self._tree.lengths[rows].max(initial=0)
+        products = exact_products(self._queries[asking], self._tree.vectors[rows], bound)
+        self.computed += products.size
         if (children[rows] == _NO_CHILD).all():
-            self._offer(asking, self._entries["id"][rows], scores)
+            self._offer(asking, self._entries["id"][rows], as_scores(products))
             return
-        for row, distances in zip(rows, _chord(scores.T / self._scales[asking])):
+        for row, distances in zip(rows, _chord(products.T.astype(float) / self._scales[asking])):
             near = distances - radii[row] <= self._reach[asking]
             if near.any():
                 yield distances[near].min() - radii[row], children[row], radii[row], asking[near], distances[near]
@@ -163,9 +179,9 @@ def build_metric_trees(
 ) -> DataFrame:
     """Index vectors of integers, with one tree per shard. The result can be stored and searched many times.
 
-    Left out are rows without an id, null vectors, those with a null component, and those so long that a
-    score could overflow. An id that repeats counts once, with its greatest vector. Zero and empty vectors
-    take part, and shorter vectors count as padded with zeros. Other columns are not read.
+    Left out are rows without an id, null vectors and those with a null component. An id that repeats counts
+    once, with its greatest vector. Zero, empty and huge vectors take part, and shorter vectors count as
+    padded with zeros. Other columns are not read.
     """
     if page_size < 2:
         raise ValueError("a page must hold at least two entries")
@@ -176,7 +192,7 @@ def build_metric_trees(
         entries = shard.take(pages["row"])
         return pa.table(entries.columns + pages.columns[1:], entries.column_names + pages.column_names[1:])
 
-    shards, _ = dealt(stage(_usable(vectors, id_column, vector_column)), "shard", shard_vectors)
+    shards = with_shards(stage(_usable(vectors, id_column, vector_column)), shard_vectors)
     by_shard = shards.repartition(task_count(vectors.sparkSession), "shard").groupBy("shard")
     return stage(by_shard.applyInArrow(portable(load_shard), _ENTRY))
 
@@ -193,12 +209,13 @@ def search_metric_trees(
     """Each query's ``k`` greatest inner products, or all if there are fewer; ties go to the smaller id.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Queries are chosen by the
-    rules of `build_metric_trees`. An empty table on either side gives no rows.
+    rules of `build_metric_trees`. An empty table on either side gives no rows. The job fails only if a score
+    that it would return doesn't fit 64 bits.
     """
 
-    def search(entries: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return TreeSearch(entries, block, k, skip_own_id).run()
+    def open_tree(entries: pa.Table) -> BlockSearch:
+        tree = MetricTree(entries)
+        return lambda block: TreeSearch(tree, block, k, skip_own_id).run()
 
-    shard_count = trees.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
     asked = stage(_usable(queries, id_column, vector_column))
-    return search_shards(trees, shard_count, asked, search, k, "bigint", block_queries)
+    return without_overflow(search_shards(trees, asked, open_tree, k, "bigint", block_queries))

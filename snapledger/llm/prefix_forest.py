@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import ranges
-from snapledger.llm.vector_search import BLOCK_QUERIES, SHARD_VECTORS, dealt, search_shards, to_matrix, usable_vectors
+from snapledger.llm.vector_search import (
+    BLOCK_QUERIES,
+    SHARD_VECTORS,
+    BlockSearch,
+    search_shards,
+    to_matrix,
+    usable_vectors,
+    with_shards,
+)
 from snapledger.sources.scratch import stage
 
 HASH_BITS = 48
 _GREATEST_COSINE = 1 - 1e-9
 _SCORED_AT_A_TIME = 512
-_HITS_WORTH_A_SCAN = 8
 
 
 class PrefixForest:
@@ -57,13 +64,14 @@ class PrefixForest:
         neighbours = self._sorted.take([places - 1, places], mode="clip")
         return HASH_BITS - int((neighbours ^ hashes).min()).bit_length()
 
-    def matches(self, hashes: np.ndarray, depth: int) -> np.ndarray:
-        """The vectors that share a prefix of some length with a query in any tree; some are listed repeatedly."""
+    def spans(self, hashes: np.ndarray, depth: int) -> np.ndarray:
+        """Where the vectors that share a prefix of some length with a query start and end, in each tree."""
         first = hashes >> (HASH_BITS - depth) << (HASH_BITS - depth)
-        starts, ends = np.searchsorted(self._sorted, [first, first + (1 << (HASH_BITS - depth))])
-        if depth == 0 or (ends - starts).sum() > _HITS_WORTH_A_SCAN * len(self._vectors):
-            return np.arange(len(self._vectors))
-        return self._rows[ranges(starts, ends)]
+        return np.searchsorted(self._sorted, [first, first + (1 << (HASH_BITS - depth))])
+
+    def _gained(self, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
+        """The vectors that an ascent adds on both sides of the spans so far; some are listed repeatedly."""
+        return self._rows[ranges(np.append(outer[0], inner[1]), np.append(inner[0], outer[1]))]
 
     def _projections(self, rows: np.ndarray, direction: np.ndarray) -> Iterator[np.ndarray]:
         for start in range(0, len(rows), _SCORED_AT_A_TIME):
@@ -87,11 +95,11 @@ class PrefixForest:
         direction = (query / (length or 1)).astype(np.float32)
         rows, scores = np.empty(0, np.int64), np.empty(0, np.float32)
         last = min(max(floor / length / self._longest, -1), 1) if length else -1
-        depth = self.longest_match(hashes)
+        depth, covered = self.longest_match(hashes), np.searchsorted(self._sorted, [hashes, hashes])
         while True:
-            is_candidate = is_seen.copy()
-            is_candidate[self.matches(hashes, depth)] = True
-            fresh, is_seen = np.flatnonzero(is_candidate != is_seen), is_candidate
+            is_candidate, spans = is_seen.copy(), self.spans(hashes, depth)
+            is_candidate[self._gained(covered, spans)] = True
+            fresh, is_seen, covered = np.flatnonzero(is_candidate != is_seen), is_candidate, spans
             self.scored += len(fresh)
             rows, scores = np.append(rows, fresh), np.concatenate([scores, *self._projections(fresh, direction)])
             if len(rows) >= k and length:
@@ -131,8 +139,8 @@ def approximate_neighbours(
     """Each query's ``k`` greatest inner products found, or all if there are fewer; ties go to the smaller id.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in
-    double precision. Every vector is indexed. A task hashes its shard itself, since a forest is larger
-    than its vectors and quicker to grow than to ship.
+    double precision. Every vector is indexed. A task hashes its shard itself, once, since a forest is
+    larger than its vectors and quicker to grow than to ship.
 
     On both sides, rows without an id and vectors that are null, zero, empty or have a null or
     non-finite component take no part. An id that repeats counts once, with its greatest vector. Shorter
@@ -145,18 +153,23 @@ def approximate_neighbours(
     if not (0 < recall < 1 and 0 < trees < 2 ** (63 - HASH_BITS)):
         raise ValueError("recall must lie between 0 and 1, and trees between 1 and 32767")
 
-    def search(shard: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def grow_forest(shard: pa.Table) -> BlockSearch:
         shard = shard.sort_by("id")
         ids, indexed = shard["id"].to_numpy(), to_matrix(shard["vector"]).astype(float)
-        query_ids, asked = block["id"].to_numpy(), to_matrix(block["vector"], indexed.shape[1]).astype(float)
-        forest, floors = PrefixForest(indexed, trees, seed), block["floor"].fill_null(-math.inf).to_pylist()
-        answers = (
-            forest.search(query, hashes, k, recall, (ids == query_id) & skip_own_id, floor)
-            for query_id, query, hashes, floor in zip(query_ids, asked, forest.hashes(asked), floors)
-        )
-        rows, scores = zip(*answers)
-        return np.repeat(query_ids, list(map(len, rows))), ids[np.concatenate(rows)], np.concatenate(scores)
-
-    shards, shard_count = dealt(_usable(vectors, id_column, vector_column), "shard", shard_vectors)
-    asked = _usable(queries, id_column, vector_column)
-    return search_shards(shards, shard_count, asked, search, k, "double", block_queries)
+        forest = PrefixForest(indexed, trees, seed)
+
+        def search(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            query_ids, asked = block["id"].to_numpy(), to_matrix(block["vector"], indexed.shape[1]).astype(float)
+            floors = block["floor"].fill_null(-math.inf).to_pylist()
+            answers = (
+                forest.search(query, hashes, k, recall, (ids == query_id) & skip_own_id, floor)
+                for query_id, query, hashes, floor in zip(query_ids, asked, forest.hashes(asked), floors)
+            )
+            rows, scores = zip(*answers)
+            places = np.repeat(np.arange(len(block)), list(map(len, rows)))
+            return places, ids[np.concatenate(rows)], np.concatenate(scores)
+
+        return search
+
+    shards = with_shards(_usable(vectors, id_column, vector_column), shard_vectors)
+    return search_shards(shards, _usable(queries, id_column, vector_column), grow_forest, k, "double", block_queries)

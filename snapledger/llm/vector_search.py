@@ -1,8 +1,8 @@
-"""What the exact and the approximate search share: usable vectors, shards, and merging the shards' answers.
+"""What all searches of vectors share: usable vectors, exact scores, shards, and merging the shards' answers.
 
 Vectors are dealt to shards of bounded size by a hash of their id, so neither a dense cluster nor a
-much-copied vector makes a shard hot. Queries are dealt to blocks the same way. Each task searches
-one shard for one block, and only its best few rows per query are shuffled on.
+much-copied vector makes a shard hot. A task receives one shard and opens its index once. The queries
+then stream past it in blocks, and only its best few rows per query are shuffled on.
 
 Shards are searched in *waves* of growing size. A query takes its k-th best score so far into the next
 wave as a *floor*, below which nothing can be an answer. So an index prunes by the best of all earlier
@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import list_values
 from snapledger.llm.frames import one_per_id
-from snapledger.operators.arrow import portable
-from snapledger.operators.sizes import task_count
+from snapledger.operators.arrow import map_batches
 from snapledger.sources.scratch import stage
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4096
-_TILES_PER_TASK = 16
+# Stands for every integer score of this size or more.
+SCORE_LIMIT = 2**63 - 2
+_EXACT_IN_DOUBLES = 2.0**52
+_EXACT_IN_LONGS = 2.0**62
 _WAVE_GROWTH = 4
 
+# Takes a block of queries. Gives for each answer the place of its query in the block, its id and its score.
+BlockSearch = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def squared_length(vector: Column | str) -> Column:
     """In double precision. It is null if a component is, and NaN or infinite if one is."""
@@ -40,10 +45,34 @@ def usable_vectors(rows: DataFrame, id_column: str, vector: Column, is_usable: C
     return one_per_id(vectors.where(is_usable(squared_length("vector"))), "id", "vector")
 
 
-def dealt(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """Add the number of a share of about ``size`` rows, and say how many shares there are."""
-    shares = max(1, math.ceil(vectors.count() / size))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int")), shares
+def integer_vector(rows: DataFrame, column: str) -> Column:
+    """A column of vectors as 64-bit integers. Vectors of fractions are refused."""
+    if rows.schema[column].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):
+        raise ValueError("exact scores need vectors of integers; see quantized()")
+    return F.col(column).cast("array<bigint>")
+
+
+def exact_products(queries: np.ndarray, vectors: np.ndarray, bound: float) -> np.ndarray:
+    """The inner products of rows of integers, in the quickest type that is exact up to a bound on their size."""
+    exact_type = np.float64 if bound < _EXACT_IN_DOUBLES else np.int64 if bound < _EXACT_IN_LONGS else object
+    return queries.astype(exact_type) @ vectors.astype(exact_type).T
+
+
+def as_scores(products: np.ndarray) -> np.ndarray:
+    """`exact_products` in 64 bits; those that don't fit become the `SCORE_LIMIT`, with their sign."""
+    return (products.clip(-SCORE_LIMIT, SCORE_LIMIT) if products.dtype == object else products).astype(np.int64)
+
+
+def without_overflow(found: DataFrame) -> DataFrame:
+    """The same rows, but the job fails if the ``score`` of one of them didn't fit 64 bits."""
+    failure = F.raise_error(F.format_string("a score of vector %d doesn't fit 64 bits; scale it down", "vec_id"))
+    return found.withColumn("score", F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(failure))
+
+
+def with_shards(vectors: DataFrame, size: int) -> DataFrame:
+    """Add the number of a ``shard`` of about ``size`` rows."""
+    count = max(1, math.ceil(vectors.count() / size))
+    return vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
 
 
 def to_matrix(vectors: pa.ChunkedArray | pa.Array, width: int | None = None) -> np.ndarray:
@@ -68,45 +97,48 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _copied(rows: DataFrame, name: str, numbers: range) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
+def _side(batch: pa.RecordBatch, name: str) -> pa.Table:
+    return pa.Table.from_struct_array(batch[name].drop_null())
 
 
 def search_shards(
     index: DataFrame,
-    shard_count: int,
     queries: DataFrame,
-    search: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    open_shard: Callable[[pa.Table], BlockSearch],
     k: int,
     score_type: str,
     block_queries: int,
 ) -> DataFrame:
     """Each query's ``k`` best rows over all shards: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``search`` gets the rows of one ``shard`` and one block of queries. It returns query ids, ids and scores,
-    and may leave out scores below a query's ``floor``, which is null until ``k`` rows have been found.
+    ``open_shard`` is called once with the rows of each ``shard``. Its search gets the queries in order of their
+    ``id``, and may leave out scores below a query's ``floor``, which is null until ``k`` rows have been found.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    queries, block_count = dealt(queries, "block", block_queries)
-    score = {"bigint": pa.int64(), "double": pa.float64()}[score_type]
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})
-
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return schema.empty_table()
-        return pa.table(list(search(shard, block)), schema=schema)
+    if min(k, block_queries) < 1:
+        raise ValueError("k and block_queries must be positive")
+    no_score = F.lit(None).cast(score_type)
+    answers = queries.select("id", F.expr("bigint(NULL)"), no_score).toDF("query_id", "vec_id", "score").schema
+
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries, search = [], None
+        for batch in batches:
+            arrived, asked = _side(batch, "entry"), _side(batch, "query")
+            if len(arrived):
+                entries.append(arrived)
+            for start in range(0, len(asked) if entries else 0, block_queries):
+                search = search or open_shard(pa.concat_tables(entries))
+                block = asked.slice(start, block_queries)
+                places, ids, scores = search(block)
+                yield pa.record_batch([block["id"].combine_chunks().take(places), ids, scores], answers.names)
 
     def search_wave(shards: range, asked: DataFrame) -> DataFrame:
-        tasks = max(task_count(index.sparkSession), len(shards) * block_count // _TILES_PER_TASK)
-        in_wave = index.where(F.col("shard").between(shards[0], shards[-1]))
-        sides = _copied(in_wave, "block", range(block_count)), _copied(asked, "shard", shards)
-        indexed, blocks = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in sides)
-        outputs = f"query_id bigint, vec_id bigint, score {score_type}"
-        return indexed.cogroup(blocks).applyInArrow(portable(search_tile), outputs)
-
-    first, *later = waves(shard_count)
-    found = search_wave(first, queries.withColumn("floor", F.lit(None).cast(score_type)))
+        entries = index.where(F.col("shard").between(shards[0], shards[-1])).selectExpr("shard", "struct(*) AS entry")
+        visits = asked.selectExpr(f"explode(sequence({shards[0]}, {shards[-1]})) AS shard", "struct(*) AS query")
+        tasks = entries.unionByName(visits, allowMissingColumns=True).repartitionById(len(shards), "shard")
+        return map_batches(tasks.sortWithinPartitions(F.asc_nulls_first("query.id")), search_shard, answers)
+
+    first, *later = waves(index.selectExpr("coalesce(max(shard), 0) + 1").first()[0])
+    found = search_wave(first, queries.withColumn("floor", no_score))
     for shards in later:
         best = stage(_best(found, k))
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")

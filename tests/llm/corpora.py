@@ -1,16 +1,20 @@
 """Builders for small corpora. Every text in these tests is made up, the insults and the junk included."""
 
+import operator
 import random
 import re
 import string
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.tables import frame
 
 INSULTS = ("nitwit", "dunderhead", "blockhead", "numbskull")
 ODD_TEXTS = (None, "", " \t\r\n", "x", "naïve 😀 漢字\u00a0\u3000", "\x00", "y" * 300_000)
+VECTOR_SHAPES = ("uniform", "clustered", "uneven_lengths", "one_common_vector")
 _SYLLABLES = ("ba", "ke", "li", "mo", "ru", "sa", "te", "vi", "zo", "pa", "fe", "gi")
 
 
@@ -40,6 +44,18 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(changed)
 
 
+def shaped(shape: str, count: int, width: int) -> np.ndarray:
+    rng = np.random.default_rng(1)
+    vectors = rng.standard_normal((count, width))
+    if shape == "clustered":
+        return vectors[rng.integers(0, 30, count)] + 0.05 * vectors
+    if shape == "uneven_lengths":
+        return vectors * rng.lognormal(0, 1, (count, 1))
+    if shape == "one_common_vector":
+        vectors[rng.random(count) < 1 / 3] = vectors[0]
+    return vectors
+
+
 def documents(spark: SparkSession, texts) -> DataFrame:
     return frame(spark, list(enumerate(texts)), "doc_id bigint, text string")
 
@@ -61,3 +77,39 @@ def groups_by_brute_force(texts: dict[int, str | None], width: int, percent: int
                 merged = component[left] | component[right]
                 component |= dict.fromkeys(merged, merged)
     return sorted((i, len(sets[i]), min(component[i]), i == min(component[i])) for i in texts)
+
+
+def letter_runs(text: str | None) -> list[str]:
+    lower = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    return re.findall("[a-zÀ-ÿ]+", lower)
+
+
+def spellings_by_brute_force(occurrences, min_length: int = 7, min_count: int = 2, dominance: int = 10) -> list[tuple]:
+    """The rows of a grouping of spellings that tries every edit on every word."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word or "") >= min_length and n >= min_count}
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:at], word[at + skipped :]) for at in range(len(word) + 1) for skipped in (0, 1)]
+        near[word] = ({head + letter + tail for head, tail in cuts for letter in letters} - {word}) & counts.keys()
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if counts.get(best, 0) >= dominance * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return sorted((w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items())
+
+
+def negatives_by_brute_force(rows: dict[int, tuple], every: int, positives: int = 5, negatives: int = 10) -> list:
+    """The hard negatives among ids with their vector and label, from the scores of all rows."""
+    mined = []
+    for anchor in (number for number in rows if number % every == 0):
+        vector, label = rows[anchor]
+        scores = {other: sum(map(operator.mul, vector, rows[other][0])) for other in rows if other != anchor}
+        ranked = sorted(scores, key=lambda other: (-scores[other], other))
+        for positive in [other for other in ranked if rows[other][1] == label][:positives]:
+            score = scores[positive]
+            fitting = (other for other in ranked if 30 * score <= 100 * scores[other] <= 90 * score)
+            for rank, negative in enumerate([other for other in fitting if rows[other][1] != label][:negatives], 1):
+                mined.append((anchor, positive, rank, negative, score, scores[negative]))
+    return sorted(mined)

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from snapledger.llm.metric_tree import TreeSearch, build_metric_trees, quantized, search_metric_trees
+from snapledger.llm.metric_tree import MetricTree, TreeSearch, build_metric_trees, quantized, search_metric_trees
 from snapledger.llm.prefix_forest import PrefixForest, approximate_neighbours
 from snapledger.llm.queries import TOP_INNER_PRODUCTS_SQL, nearest_embeddings, top_inner_products
-from snapledger.llm.vector_search import waves
+from snapledger.llm.vector_search import search_shards, waves, with_shards
+from tests.llm.corpora import VECTOR_SHAPES, shaped
 from tests.support.tables import assert_same_table, frame, read_rows, run_sql, tuples
 
 
@@ -41,19 +42,7 @@ def assert_recall(found: list[tuple], vectors: dict[int, list], every: int, k: i
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.9 * len(exact)
 
 
-def shaped(shape: str, count: int, width: int) -> np.ndarray:
-    rng = np.random.default_rng(1)
-    vectors = rng.standard_normal((count, width))
-    if shape == "clustered":
-        return vectors[rng.integers(0, 30, count)] + 0.05 * vectors
-    if shape == "uneven_lengths":
-        return vectors * rng.lognormal(0, 1, (count, 1))
-    if shape == "one_common_vector":
-        vectors[rng.random(count) < 1 / 3] = vectors[0]
-    return vectors
-
-
-SHAPES = pytest.mark.parametrize("shape", ["uniform", "clustered", "uneven_lengths", "one_common_vector"])
+SHAPES = pytest.mark.parametrize("shape", VECTOR_SHAPES)
 
 
 def test_exact_search_matches_its_sql(spark, data_dir):
@@ -73,7 +62,7 @@ def test_deep_trees_in_many_shards_match_brute_force(spark, shape):
 def test_bounds_spare_most_inner_products_on_clustered_vectors(spark):
     rows = table(spark, np.floor(256 * shaped("clustered", 6000, 16)).astype(int).tolist(), "bigint")
     queries = rows.where("vec_id < 100").selectExpr("vec_id AS id", "embedding AS vector", "bigint(NULL) AS floor")
-    search = TreeSearch(build_metric_trees(rows, page_size=32).toArrow(), queries.toArrow(), 5, True)
+    search = TreeSearch(MetricTree(build_metric_trees(rows, page_size=32).toArrow()), queries.toArrow(), 5, True)
     search.run()
     assert search.computed < 0.2 * 100 * 6000
 
@@ -81,7 +70,7 @@ def test_bounds_spare_most_inner_products_on_clustered_vectors(spark):
 def test_a_floor_prunes_the_tree_and_keeps_what_ties_with_it(spark):
     rows = table(spark, np.floor(256 * shaped("uniform", 3000, 6)).astype(int).tolist(), "bigint")
     queries = rows.where("vec_id < 40").selectExpr("vec_id AS id", "embedding AS vector").toArrow()
-    tree = build_metric_trees(rows, page_size=16).toArrow()
+    tree = MetricTree(build_metric_trees(rows, page_size=16).toArrow())
     free = TreeSearch(tree, queries.append_column("floor", pa.nulls(40, pa.int64())), 50, True)
     free.run()
     floored = TreeSearch(tree, queries.append_column("floor", pa.array(free.scores[:, 1])), 50, True)
@@ -103,12 +92,45 @@ def test_ties_and_short_answers_are_carried_through_many_waves(spark):
 
 def test_exact_search_of_odd_vectors(spark):
     usable = [[1, 2], [0, 0], [], [-3], [1, 2, 9], [2**31 + 1, 1], [2**31 + 1, 2], [2**31 + 1, 3]]
-    rows = table(spark, [*usable, None, [1, None], [2**40, 0]], "bigint")
+    rows = table(spark, [*usable, None, [1, None]], "bigint")
     rows = rows.union(rows).union(rows.limit(1).selectExpr("NULL", *rows.columns[1:]))
     found = search_metric_trees(build_metric_trees(rows, page_size=2), rows, 10)
     assert tuples(found) == by_brute_force(dict(enumerate(usable)), 1, 10)
 
 
+def test_a_huge_vector_is_ranked_as_long_as_the_returned_scores_fit(spark):
+    rows = table(spark, [[0.5, 0.5], [1.0, 1.0], [2e7, 0.0]], "float")
+    rows = rows.withColumn("embedding", quantized("embedding", 256))
+    found = search_metric_trees(build_metric_trees(rows), rows.where("vec_id = 0"), 5)
+    assert tuples(found) == [(0, 1, 2, 655_360_000_000), (0, 2, 1, 65_536)]
+
+    vectors = [[2**61, 2**61 + 1], [-(2**61), 2**61], [1, 0], [-(2**61), 0], [0, 2], [-1, 0]]
+    rows = table(spark, vectors, "bigint")
+    trees, query = build_metric_trees(rows, page_size=2), rows.where("vec_id = 0")
+    assert tuples(search_metric_trees(trees, query, 4)) == by_brute_force(dict(enumerate(vectors)), 6, 4)
+    with pytest.raises(Exception, match="vector 3 doesn't fit 64 bits"):
+        search_metric_trees(trees, query, 5).collect()
+
+
+def test_each_shard_is_shipped_and_opened_once_for_all_blocks_of_queries(spark):
+    opened, shipped, blocks = (spark.sparkContext.accumulator(0) for _ in range(3))
+
+    def open_shard(shard):
+        opened.add(1)
+        shipped.add(len(shard))
+
+        def search(block):
+            blocks.add(1)
+            greatest = np.full(len(block), shard["id"].to_numpy().max())
+            return np.arange(len(block)), greatest, greatest
+
+        return search
+
+    found = search_shards(with_shards(spark.range(600), 100), spark.range(200), open_shard, 1, "bigint", 10)
+    assert tuples(found) == [(query, 1, 599, 599) for query in range(200)]
+    assert (opened.value, shipped.value, blocks.value) == (6, 600, 6 * 20)
+
+
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     rows = table(spark, [[0.999, -0.001, math.nan, -math.inf, 1e30, None]], "float")
     assert tuples(rows.select(quantized("embedding", 256))) == [([255, -1, None, None, None, None],)]
