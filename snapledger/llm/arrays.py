@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SLICE_ROWS = 2**16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _ALL_BITS = np.uint64(2**64 - 1)
+_LONGEST_CHARACTER_BYTES = 4
 
 
 def whole_text(text: Column | str) -> Column:
@@ -69,6 +70,29 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(texts).to_numpy())
 
 
+def _character_start(data: np.ndarray, place: int) -> int:
+    while place < len(data) and data[place] & 0xC0 == 0x80:
+        place += 1
+    return min(place, len(data))
+
+
+def character_windows(texts: pa.Array, size: int, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `code_points` of lower-cased texts, each between two spaces, about ``size`` bytes at a time.
+
+    A window comes with the row of each of its own characters. These are followed by at least ``reach``
+    characters of the next window, so that every n-gram is whole in the window where it starts.
+    """
+    data, bounds = text_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
+    start = 0
+    while start < len(data):
+        stop = _character_start(data, start + size)
+        end = _character_start(data, stop + reach * _LONGEST_CHARACTER_BYTES)
+        pieces = to_texts(data, np.append(np.clip(bounds, start, stop), end))
+        points, piece_bounds = code_points(pc.utf8_lower(pieces))
+        yield points, owners(piece_bounds[:-1])
+        start = stop
+
+
 def every_character(limit: int) -> np.ndarray:
     """The characters below a code point, for building a table that `code_points` can be looked up in."""
     return np.arange(limit, dtype="<u4").view("<U1")

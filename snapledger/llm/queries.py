@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapledger.llm.chunked_bpe import encode_documents
 from snapledger.llm.digests import token_digests
 from snapledger.llm.frames import read_documents, read_table
+from snapledger.llm.language_id import fit_languages
 from snapledger.llm.metric_tree import build_metric_trees, quantized, search_metric_trees
 from snapledger.llm.mixing import block_counts, capped_targets, mix_sources
 from snapledger.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -78,6 +79,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(documents, held_out, model.score(), GOOD_FROM)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by prototypes that have not seen the fifth that is ``held_out``."""
+    documents, held_out = read_documents(spark, data_dir), _is_in_fold(0, 5)
+    nearest = fit_languages(documents.where(~held_out)).identify()
+    found = documents.select("doc_id", held_out.alias("held_out"), nearest.alias("nearest"))
+    return found.select("doc_id", "held_out", "nearest.*")
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, exactly the five best of all others, with components in 256ths."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("embedding"))
