@@ -130,15 +130,15 @@ def count_grams(examples: DataFrame, lengths: Sequence[int]) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _telling_grams(counts: DataFrame, toxic_share: float, max_features: int, min_evidence: float) -> pa.Table:
-    """The n-grams whose lean to the toxic side is least likely to be chance, each with its log-count ``ratio``."""
+def telling_grams(counts: DataFrame, toxic_share: float, min_evidence: float) -> pa.Table:
+    """All n-grams whose lean to the toxic side is unlikely to be chance, each with its log-count ``ratio``."""
     seen = F.col("toxic") + F.col("clean")
     shares = {"toxic": toxic_share, "clean": 1 - toxic_share}
     toxic, clean = (F.col(name) / share + _SMOOTHING_DOCUMENTS for name, share in shares.items())
     evidence = sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (seen * share)) for name, share in shares.items())
     leaning = counts.select("gram", F.log(toxic / clean).alias("ratio"), evidence.alias("evidence"))
     telling = leaning.where((F.col("ratio") > 0) & (F.col("evidence") >= min_evidence))
-    return telling.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow().sort_by("gram")
+    return telling.drop("evidence").toArrow().sort_by("gram")
 
 
 def _scaled_features(text: Column, lengths: Sequence[int], grams: np.ndarray, ratios: np.ndarray) -> Column:
@@ -163,7 +163,6 @@ def fit_toxicity(
     label_column: str = "toxic",
     lengths: Sequence[int] = (4, 5, 6, 7, 8),
     max_examples: int = 50_000,
-    max_features: int = 20_000,
     min_evidence: float = 5.0,
     penalty: float = 1.0,
     lasso_share: float = 0.0,
@@ -175,9 +174,9 @@ def fit_toxicity(
 
     Args:
         lengths: The lengths of the n-grams, from 2 upward.
-        max_examples: The bound on the labelled documents that are used.
-        max_features: The bound on the n-grams of the model.
-        min_evidence: The log-likelihood ratio by which an n-gram's counts must differ from chance.
+        max_examples: The bound on the labelled documents that are used, and so on the size of the model.
+        min_evidence: The log-likelihood ratio by which an n-gram's counts must differ from chance. Every
+            n-gram that reaches it is a feature.
         penalty: The strength of the elastic net, against the loss summed over all examples.
         lasso_share: The part of the penalty that drives weights to zero.
     """
@@ -188,7 +187,7 @@ def fit_toxicity(
         uninformed = ToxicityModel(lengths, (), (), prior_log_odds(toxic, clean))
         if not toxic or not clean:
             return uninformed
-        telling = _telling_grams(count_grams(examples, lengths), toxic / (toxic + clean), max_features, min_evidence)
+        telling = telling_grams(count_grams(examples, lengths), toxic / (toxic + clean), min_evidence)
         if not telling.num_rows:
             return uninformed
         grams, ratios = telling["gram"].to_numpy(), telling["ratio"].to_numpy()

@@ -7,12 +7,15 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 
 from snapledger.llm.classifiers import labelled_sample
-from snapledger.llm.quality import Condition, QualityModel, fit_quality
+from snapledger.llm.frames import read_table
+from snapledger.llm.quality import Condition, QualityModel, fit_quality, tree_rules
 from snapledger.llm.queries import quality_scores, toxicity_scores
 from snapledger.llm.text_statistics import STATISTICS, text_statistics
-from snapledger.llm.toxicity import count_grams, fit_toxicity
+from snapledger.llm.toxicity import count_grams, fit_toxicity, telling_grams
 from tests.llm.corpora import ODD_TEXTS, documents, insulting, junk, prose
 from tests.support.tables import dicts, frame, plan_of, read_rows, tuples
 
@@ -23,6 +26,18 @@ def scores(model, rows) -> list[float]:
     return [score for _, score in tuples(rows.select("doc_id", model.score().alias("score")))]
 
 
+def grams_by_hand(text: str, lengths=(4, 5, 6, 7, 8)) -> Counter:
+    """How often the hash of each n-gram occurs in a text."""
+    found = Counter()
+    for word in (f"\0{word}\0" for word in re.findall(r"\w+", text.lower())):
+        for gram in (word[at : at + n] for n in lengths for at in range(len(word) - n + 1)):
+            value = 1
+            for character in gram:
+                value = (value + ord(character)) * 0xD6E8FEB86659FD93 % 2**64
+            found[value >> 16] += 1
+    return found
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     rng, kinds = random.Random(1), [prose, prose, insulting, junk] * 60
@@ -57,6 +72,62 @@ def test_held_out_documents_are_classified_well(spark, data_root, query, label,
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
+@pytest.mark.parametrize(("query", "fold", "folds"), [(toxicity_scores, 1, 3), (quality_scores, 0, 5)])
+def test_flipping_the_held_out_labels_changes_no_score(spark, data_dir, tmp_path, query, fold, folds):
+    is_held_out = f"int(crc32(string(doc_id)) % {folds} = {fold})"
+    flipped = [f"{label} ^ {is_held_out} AS {label}" for label in ("toxic", "quality")]
+    read_table(spark, data_dir, "labels").selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, data_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    after, before = (dict(tuples(query(spark, folder), "doc_id", "score")) for folder in (str(tmp_path), data_dir))
+    assert after == pytest.approx(before)
+
+
+def test_ratios_and_scores_match_plain_python(spark, training, toxicity):
+    examples = labelled_sample(*training, "toxic", 1000)
+    having, sizes, expected = {0: Counter(), 1: Counter()}, Counter(), {}
+    for row in dicts(examples):
+        having[row["label"]].update(grams_by_hand(row["text"]).keys())
+        sizes[row["label"]] += 1
+    shares = {label: size / sizes.total() for label, size in sizes.items()}
+    for gram in having[1]:
+        counts = {label: having[label][gram] for label in shares}
+        evidence = sum(n * math.log(n / sum(counts.values()) / shares[label]) for label, n in counts.items() if n)
+        ratio = math.log((counts[1] / shares[1] + 4) / (counts[0] / shares[0] + 4))
+        if ratio > 0 and evidence >= 5:
+            expected[gram] = ratio
+    found = telling_grams(count_grams(examples, toxicity.lengths), shares[1], 5)
+    assert dict(zip(*found.to_pydict().values())) == pytest.approx(expected) and set(toxicity.grams) == set(expected)
+
+    rng, weights = random.Random(5), dict(zip(toxicity.grams, toxicity.weights))
+    texts = [prose(rng, 50), insulting(rng, 50), "nitwit " * 9]
+    odds = [sum(weights.get(gram, 0) * min(n, 4) for gram, n in grams_by_hand(text).items()) for text in texts]
+    by_hand = [1 / (1 + math.exp(-toxicity.intercept - value)) for value in odds]
+    assert scores(toxicity, documents(spark, texts)) == pytest.approx(by_hand)
+
+
+def test_no_telling_gram_is_cut_by_its_rank(spark):
+    counts = spark.range(60_000).selectExpr("id AS gram", "10 + id % 7 AS toxic", "0L AS clean")
+    assert len(telling_grams(counts, 0.1, 5)) == 60_000
+
+
+def test_the_rules_of_a_tree_pick_out_the_rows_that_reach_each_of_its_nodes(spark):
+    rng = random.Random(6)
+    points = [[rng.uniform(-1, 1) * 10 ** rng.randint(-9, 9) for _ in STATISTICS] for _ in range(400)]
+    labelled = [(point, float((point[0] > 0) ^ (abs(point[12]) < 1) ^ (rng.random() < 0.2))) for point in points]
+    examples = frame(spark, labelled, "point array<double>, label double")
+    examples = examples.withColumn("features", array_to_vector("point"))
+    tree = DecisionTreeClassifier(maxDepth=4, leafCol="leaf").fit(examples)
+    walked, rules = dicts(tree.transform(examples).select("point", "leaf")), list(tree_rules(tree))
+
+    def fires(rule, row: dict) -> bool:
+        return all((row["point"][STATISTICS.index(name)] > limit) == is_above for name, is_above, limit in rule)
+
+    picked = [Counter(row["leaf"] for row in walked if fires(rule, row)) for rule in rules]
+    leaves = Counter(row["leaf"] for row in walked)
+    assert len(rules) == tree.numNodes - 1 and all(rows.items() <= leaves.items() for rows in picked)
+    assert all({leaf: count} in picked for leaf, count in leaves.items())
+
+
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     texts = frame(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e")], "doc_id bigint, text string")
     rows = [(1, 0, 0), (1, 1, 0), (2, 0, 0), (3, None, 0), (4, 7, 0), (5, 1, 0), (None, 1, 0)]
