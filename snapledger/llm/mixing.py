@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.frames import unpacked, whole_row
 from snapledger.llm.pfair import Shares, pfair_order
+from snapledger.operators.joins import attach
 from snapledger.operators.lanes import MAX_SLICES
 from snapledger.operators.scans import position, scan_sliced
 from snapledger.operators.sizes import task_count
@@ -27,36 +28,43 @@ def _source(source_column: str) -> Column:
     return F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source")
 
 
+def _per_source(rows: DataFrame, source_column: str, amount: Column) -> dict[str, float]:
+    amounts = rows.groupBy(_source(source_column)).agg(amount).take(MAX_SOURCES + 1)
+    if len(amounts) > MAX_SOURCES:
+        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources; group them first")
+    return dict(amounts)
+
+
 def block_counts(rows: DataFrame, source_column: str = "source", block_rows: int = BLOCK_ROWS) -> dict[str, int]:
     """How many blocks each source has. More than `MAX_SOURCES` sources are refused."""
-    counts = rows.groupBy(_source(source_column)).count().take(MAX_SOURCES + 1)
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources; group them first")
-    return {source: math.ceil(count / block_rows) for source, count in counts}
+    return _per_source(rows, source_column, F.ceil(F.count("*") / block_rows))
 
 
-def capped_targets(blocks: Mapping[str, int], times_mean: float = 2.0) -> dict[str, int]:
-    """Weights, in blocks, by which each source counts for its size but none for over ``times_mean`` average ones."""
-    cap = math.ceil(times_mean * sum(blocks.values()) / max(len(blocks), 1))
-    return {source: min(count, cap) for source, count in blocks.items()}
+def tempered_weights(
+    rows: DataFrame, size_column: str, exponent: float = 0.5, source_column: str = "source"
+) -> dict[str, float]:
+    """Weights that favour small sources: a power of each one's total size. A row has a size of 1 at least."""
+    size = F.greatest(F.col(size_column).cast("bigint"), F.lit(1))
+    return _per_source(rows, source_column, F.pow(F.sum(size), exponent))
 
 
-def _order(sizes: DataFrame, weights: Mapping[str, float], supply: Mapping[str, int], slots: int | None) -> DataFrame:
+def _order(sizes: DataFrame, weights: Mapping[str, float], supply: Mapping[str, int], slots: float | None) -> DataFrame:
     """The `pfair_order` as far as a ``supply`` of blocks lasts: within ``slots``, or else up to its first gap."""
-    spark, shares, supplied = sizes.sparkSession, Shares(list(weights.values())), [supply[name] for name in weights]
-    if slots is not None:
-        all_served = max((shares.block(source, count - 1).deadline for source, count in enumerate(supplied)), default=0)
-        return stage(pfair_order(spark, weights, min(slots, all_served)))
+    shares, supplied = Shares(list(weights.values())), [supply[name] for name in weights]
     one_missing = min((shares.block(*missing).deadline for missing in enumerate(supplied)), default=0)
-    order = stage(pfair_order(spark, weights, one_missing))
-    first_gap = order.join(sizes, "source").where("block >= supply").agg(F.min("slot")).first()[0]
-    return order.where(F.col("slot") < (first_gap or 0))
+    all_served = max((shares.block(source, count - 1).deadline for source, count in enumerate(supplied)), default=0)
+    length = one_missing if slots is None else min(slots, all_served)
+    order = stage(pfair_order(sizes.sparkSession, weights, length))
+    gaps = order.join(sizes, "source").where("block >= supply")
+    first_gap = gaps.agg(F.coalesce(F.min("slot"), F.lit(length))).first()[0]
+    flagged = order.withColumn("is_surplus", F.col("slot") >= first_gap)
+    return flagged.where("NOT is_surplus") if slots is None else flagged
 
 
 def mix_sources(
     rows: DataFrame,
-    weights: Mapping[str, float],
-    slots: int | None = None,
+    weights: Mapping[str, float] | None = None,
+    slots: float | None = None,
     epochs: int = 1,
     block_rows: int = BLOCK_ROWS,
     source_column: str = "source",
@@ -65,22 +73,27 @@ def mix_sources(
 ) -> DataFrame:
     """Give rows their places in a mix. Sort by ``position`` to read it; rows that are not in it have null.
 
-    Adds ``epoch`` and ``block``, and for rows in the mix ``release``, ``deadline``, ``slot`` and ``position``.
-    All count from 0 and replace any columns of these names. A source's last block may be short, which leaves
+    Adds ``epoch`` and ``block``, and for rows in the mix ``release``, ``deadline``, ``slot`` and ``position``,
+    which all count from 0. ``is_surplus`` marks the rows that the weights have no room for before the first
+    source runs out. These columns replace any of the same names. A source's last block may be short, which leaves
     a gap in the positions. A null source is the source ``''``. Repeated rows and rows without an id each get
-    their own place. Sources without a positive weight are not in the mix, and sources without rows give up
-    their weight. All columns pass through the shuffles, so it pays to join texts afterwards.
+    their own place. Sources without a positive weight are not in the mix, sources without rows give up their
+    weight, and an empty table stays empty. All columns pass through the shuffles, so join texts afterwards.
 
     Args:
-        weights: Target shares of the blocks, by source; they need not add up to 1.
-        slots: The length of the mix in blocks. By default it ends where the first source runs out. In a
-            longer mix, a source that has run out leaves its slots empty.
+        weights: Target shares of the blocks, by source; they need not add up to 1. By default each source weighs
+            as much as its size, so that every row is in the mix and none is surplus.
+        slots: The length of the mix in blocks. By default it ends where the first source runs out. In a longer
+            mix, a source that has run out leaves its slots empty, and an infinite one places all the surplus.
         epochs: How often a source may be gone through. A row appears once for each epoch that uses it.
         id_column: Its hash with ``seed`` orders the rows of a source.
     """
-    if min(block_rows, epochs) < 1 or not all(0 <= amount < math.inf for amount in (slots or 0, *weights.values())):
-        raise ValueError("block_rows and epochs must be positive, and slots and weights finite and not negative")
+    if min(block_rows, epochs) < 1 or (slots or 0) < 0:
+        raise ValueError("block_rows and epochs must be positive, and slots must not be negative")
+    if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
+        raise ValueError("weights must be finite and not negative")
     spark, blocks = rows.sparkSession, block_counts(rows, source_column, block_rows)
+    weights = blocks if weights is None else weights
     supply = {source: count * epochs for source, count in blocks.items()}
     schema = pa.schema({"source": pa.string(), "blocks": pa.int64(), "supply": pa.int64()})
     # At most MAX_SOURCES rows.
@@ -93,4 +106,30 @@ def mix_sources(
     blocked = repeated.withColumn("block", F.expr(f"epoch * blocks + (number - 1) div {block_rows}"))
     used = blocked.join(order, ["source", "block"], "left").where("epoch = 0 OR slot IS NOT NULL")
     placed = used.withColumn("position", F.expr(f"slot * {block_rows} + (number - 1) % {block_rows}"))
-    return unpacked(placed, "epoch", "block", "release", "deadline", "slot", "position")
+    flagged = placed.withColumn("is_surplus", F.expr("is_surplus IS NOT FALSE"))
+    return unpacked(flagged, "epoch", "block", "release", "deadline", "slot", "position", "is_surplus")
+
+
+def surplus_by_source(mix: DataFrame, source_column: str = "source") -> DataFrame:
+    """For each ``source`` of a mix, how many of its rows are ``on_target`` and how many are ``surplus``."""
+    counts = F.expr("count_if(NOT is_surplus) AS on_target"), F.expr("count_if(is_surplus) AS surplus")
+    return mix.groupBy(_source(source_column)).agg(*counts)
+
+
+def interleaved(
+    rows: DataFrame,
+    weights: Mapping[str, float] | None = None,
+    source_column: str = "source",
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """The whole rows of a mix in its order, without any surplus; see `mix_sources`.
+
+    Only ids and sources are ranked, so rows that are equal in both share a place. A row's partition follows from
+    its place, which spares the texts the extra pass in which a sort samples them.
+    """
+    keyed = rows.select(F.struct(F.col(id_column).alias("id"), _source(source_column)).alias("key"), whole_row())
+    mix = mix_sources(stage(keyed.select("key", "key.*").distinct()), weights, id_column="id")
+    places = stage(mix.where("NOT is_surplus").select("key", "position"))
+    tasks, last = task_count(rows.sparkSession), places.selectExpr("coalesce(max(position), 0)").first()[0]
+    stretches = attach(keyed, places, "key").repartitionById(tasks, F.expr(f"int(position div {last // tasks + 1})"))
+    return stretches.sortWithinPartitions("position").select("row.*")

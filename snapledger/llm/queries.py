@@ -4,6 +4,9 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
 """
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from snapledger.llm.digests import token_digests
 from snapledger.llm.frames import read_documents, read_table
 from snapledger.llm.language_id import fit_languages
 from snapledger.llm.metric_tree import build_metric_trees, quantized, search_metric_trees
-from snapledger.llm.mixing import block_counts, capped_targets, mix_sources
+from snapledger.llm.mixing import mix_sources, tempered_weights
 from snapledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from snapledger.llm.prefix_forest import approximate_neighbours
 from snapledger.llm.quality import fit_quality
@@ -106,15 +109,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     return encoded.withColumn("digests", token_digests("token_ids", vocabulary)).select("doc_id", "digests.*")
 
 
-def balanced_mix(documents: DataFrame) -> DataFrame:
-    """Places in a mix where each source weighs as much as its size, but none more than twice the average source."""
-    targets = capped_targets(block_counts(documents))
-    return mix_sources(documents, targets, slots=sum(targets.values()))
-
+def source_mix(spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Every document's place in a mix of its sources; the surplus over given ``weights`` has no ``position``.
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in the `balanced_mix`; the surplus of an oversized source has no ``position``."""
-    return balanced_mix(read_table(spark, data_dir, "documents").select("doc_id", "source"))
+    Without weights, each source weighs as the square root of its characters, and every document has a place:
+    once a source has run out, the others go on in their own proportions.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    rows = documents.select("doc_id", "source")
+    if weights is None:
+        return mix_sources(rows, tempered_weights(documents, "n_chars"), slots=math.inf)
+    return mix_sources(rows, weights)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

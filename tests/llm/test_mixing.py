@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapledger.llm.mixing import capped_targets, mix_sources
+from snapledger.llm.mixing import interleaved, mix_sources, surplus_by_source, tempered_weights
 from snapledger.llm.pfair import Shares, cut_stretches, pfair_order
 from snapledger.llm.queries import source_mix
-from tests.support.tables import frame, read_rows, tuples
+from tests.support.tables import dicts, frame, read_rows, tuples
 
 
 def corpus(spark, **sizes: int):
@@ -88,7 +88,6 @@ def test_a_heavy_source_waits_for_its_release_times():
 def test_weights_become_whole_parts():
     assert Shares([0.5, 0.3, 0.2]).parts == [5, 3, 2] and Shares([40, 60]).parts == [2, 3]
     assert Shares([1, 1e-12]).parts == [10**12, 1]
-    assert capped_targets({"a": 90, "b": 4, "c": 4, "d": 2}) == {"a": 50, "b": 4, "c": 4, "d": 2}
 
 
 def test_a_mix_ends_where_the_first_source_runs_out(spark):
@@ -125,8 +124,39 @@ def test_nothing_to_mix(spark):
         mix_sources(corpus(spark, a=1), {"a": -1})
 
 
-def test_even_sources_are_mixed_whole(spark, data_dir):
+def test_without_weights_every_row_is_mixed_in_however_large_its_source(spark):
+    mix = mix_sources(corpus(spark, web=901, books=17, code=40, news=1))
+    assert mix.dropna().select("position").distinct().count() == 959 and mix.where("is_surplus").isEmpty()
+    assert_fair(slot_sources(mix), {"web": 113, "books": 3, "code": 5, "news": 1})
+
+
+def test_the_surplus_over_given_weights_is_reported_by_source(spark, data_dir):
     sizes = Counter(row["source"] for row in read_rows(data_dir, "documents"))
+    weights = dict.fromkeys(sizes, 1) | dict(zip(sorted(sizes), (4, 2)))
+    mix = source_mix(spark, data_dir, weights)
+    assert_fair(slot_sources(mix), weights)
+    placed = Counter(source for (source,) in tuples(mix.dropna(), "source"))
+    assert tuples(surplus_by_source(mix)) == sorted((name, placed[name], n - placed[name]) for name, n in sizes.items())
+
+
+def test_the_default_mix_has_uneven_weights_and_places_every_document(spark, data_dir):
+    rows, characters = read_rows(data_dir, "documents"), Counter()
+    for row in rows:
+        characters[row["source"]] += max(row["n_chars"], 1)
     mix = source_mix(spark, data_dir)
-    assert mix.dropna().select("position").distinct().count() == sizes.total()
-    assert_fair(slot_sources(mix), {source: -(-size // 8) for source, size in sizes.items()})
+    assert mix.dropna().select("position").distinct().count() == len(rows)
+    assert mix.where("slot < release OR slot >= deadline").isEmpty() and len(set(characters.values())) > 1
+    assert_fair(slot_sources(mix.where("NOT is_surplus")), {name: Fraction(n**0.5) for name, n in characters.items()})
+
+
+def test_tempered_weights_count_a_missing_size_as_one(spark):
+    rows = frame(spark, [("a", 8), ("a", None), (None, -5)], "source string, size int")
+    assert tempered_weights(rows, "size") == {"a": 3, "": 1}
+
+
+def test_whole_rows_come_in_the_order_of_their_mix(strained):
+    rows = corpus(strained, a=400, b=24).selectExpr("*", "'x' AS position", "'y' AS key")
+    mixed = interleaved(rows, {"a": 2, "b": 1})
+    assert mixed.columns == rows.columns
+    assert "".join(row["source"] for row in dicts(mixed)) == ("a" * 16 + "b" * 8) * 3 + "a" * 16
+    assert tuples(interleaved(rows)) == tuples(rows)

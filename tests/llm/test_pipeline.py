@@ -30,14 +30,23 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_planted_documents_go_and_the_rest_is_balanced_and_encoded(spark, corpus_dir):
-    result = run(spark, corpus_dir)
+def test_planted_documents_go_and_the_rest_is_mixed_and_encoded(spark, corpus_dir, tmp_path):
+    result = run(spark, corpus_dir, str(tmp_path))
     rows = tuples(result.select("doc_id", "source", decode("token_ids", load_vocabulary())))
     assert len(set(rows)) == len(rows) and max(rows)[0] < CLEAN
     assert set(rows) <= set(tuples(read_table(spark, corpus_dir, "documents"), "doc_id", "source", "text"))
-    assert Counter(row[1] for row in rows) == {"web": 168, "books": 30, "code": 30, "news": 30, "forum": 30}
+    assert Counter(row[1] for row in rows) == {"web": 280, "books": 30, "code": 30, "news": 30, "forum": 30}
     assert result.where("n_tokens != size(token_ids)").isEmpty()
 
+    reweighted = run(spark, corpus_dir, str(tmp_path), weights={"web": 3, "books": 1})
+    assert Counter(source for (source,) in tuples(reweighted, "source")) == {"web": 14 * 8, "books": 30}
+    assert [len(list(tmp_path.glob(f"{name}*/*/*/_SUCCESS"))) for name, _ in STAGES] == [1, 1, 1, 2, 2]
+
+
+def test_tokenization_overwrites_columns_of_its_own_names(spark, corpus_dir):
+    docs = frame(spark, [(1, "one two", None, None, None)], DOCUMENTS).selectExpr("*", "'x' n_tokens", "'y' token_ids")
+    assert tuples(dict(STAGES)["tokenization"](spark, docs, corpus_dir), "n_tokens", "size(token_ids)") == [(2, 2)]
+
 
 def test_the_mixing_stage_returns_its_rows_interleaved(spark, corpus_dir):
     rows = [(number, "text", "en", "ab"[number // 24], 4) for number in range(48)]
