@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop toxic texts, junk and near duplicates, balance the sources, encode.
+"""From raw documents to token ids: drop toxic texts, junk and near duplicates, mix the sources, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. The two
 classifiers learn from that folder's ``documents`` and ``labels``. All stages but the last return the
@@ -6,22 +6,24 @@ columns that they were given, whatever their names. A null text counts as an emp
 read whole, and an empty table stays empty.
 """
 
+import hashlib
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.chunked_bpe import encode_documents
-from snapledger.llm.frames import read_documents, read_table, whole_row
+from snapledger.llm.frames import read_documents, read_table
+from snapledger.llm.mixing import interleaved
 from snapledger.llm.near_duplicates import drop_near_duplicates
 from snapledger.llm.quality import fit_quality
-from snapledger.llm.queries import GOOD_FROM, TOXIC_FROM, balanced_mix
+from snapledger.llm.queries import GOOD_FROM, TOXIC_FROM
 from snapledger.llm.resuming import files_fingerprint, written_once
 from snapledger.llm.toxicity import fit_toxicity
 from snapledger.llm.vocabulary import load_vocabulary
-from snapledger.operators.joins import attach
 from snapledger.operators.sizes import spread
-from snapledger.sources.scratch import scratch_path, stage
+from snapledger.sources.scratch import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,19 +46,21 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return drop_near_duplicates(spread(docs))
 
 
-def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the rows of the `balanced_mix` in its order, which leaves out the surplus of an oversized source.
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Interleave the sources so that every prefix is within one block of their target ``weights``.
 
-    Rows without a source form a source of their own. Rows of equal ``doc_id`` and source share a place.
+    Given weights leave out what remains when the first source runs out. Without them every source weighs as much
+    as its size, and every row stays. Rows without a source form the source ``''``. Rows of equal ``doc_id`` and
+    source share a place.
     """
-    keyed = docs.select(F.struct("doc_id", "source").alias("key"), whole_row())
-    mix = balanced_mix(stage(keyed.select("key", "key.*").distinct()))
-    places = stage(mix.where("position IS NOT NULL").select("key", "position"))
-    return attach(keyed, places, "key").orderBy("position").select("row.*")
+    return interleaved(docs, weights)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``; decoding the ids gives the text back."""
+    """Replace each row's text by its ``token_ids`` and ``n_tokens``; decoding the ids gives the text back.
+
+    Any columns that have these two names already are overwritten.
+    """
     encoded = encode_documents(docs, load_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
@@ -65,21 +69,27 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("quality", drop_junk),
     ("near_duplicates", drop_duplicates),
-    ("mixing", balance_sources),
+    ("mixing", mix),
     ("tokenization", tokenize),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, work_dir: str | None = None, weights: Mapping[str, float] | None = None
+) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each is written as Parquet and read again.
 
     Args:
         work_dir: A shared folder that keeps the stages' results. A stage that has finished there on the same
             input files is not run again, so take a new folder after changing a stage's code or the tokenizer.
             By default the results are scratch tables, which go when the application ends.
+        weights: The target weights of the sources; see `mix`. New ones repeat only the last two stages.
     """
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     for name, apply_stage in STAGES:
+        if apply_stage is mix and weights is not None:
+            apply_stage = partial(mix, weights=weights)
+            name += "-" + hashlib.sha256(repr(sorted(weights.items())).encode()).hexdigest()[:16]
         folder = f"{work_dir}/{name}/{files_fingerprint(docs, labels)}" if work_dir else scratch_path(spark, name)
         docs = written_once(spark, folder, partial(apply_stage, spark, docs, sf_dir))
     return docs
