@@ -3,6 +3,7 @@
 A ragged column is its ``values`` and its ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ SLICE_ROWS = 2**16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _ALL_BITS = np.uint64(2**64 - 1)
 _LONGEST_CHARACTER_BYTES = 4
+_WORD_WINDOW_BYTES = 2**19
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def whole_text(text: Column | str) -> Column:
@@ -76,21 +79,25 @@ def _character_start(data: np.ndarray, place: int) -> int:
     return min(place, len(data))
 
 
+def text_windows(texts: pa.Array, size: int, reach: int = 0) -> Iterator[pa.Array]:
+    """Texts about ``size`` bytes at a time: the part of each that lies in the window, then ``reach`` bytes more."""
+    (data, bounds), start = text_bytes(texts), 0
+    while start < len(data):
+        stop = _character_start(data, start + size)
+        yield to_texts(data, np.append(np.clip(bounds, start, stop), _character_start(data, stop + reach)))
+        start = stop
+
+
 def character_windows(texts: pa.Array, size: int, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The `code_points` of lower-cased texts, each between two spaces, about ``size`` bytes at a time.
 
     A window comes with the row of each of its own characters. These are followed by at least ``reach``
     characters of the next window, so that every n-gram is whole in the window where it starts.
     """
-    data, bounds = text_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
-    start = 0
-    while start < len(data):
-        stop = _character_start(data, start + size)
-        end = _character_start(data, stop + reach * _LONGEST_CHARACTER_BYTES)
-        pieces = to_texts(data, np.append(np.clip(bounds, start, stop), end))
-        points, piece_bounds = code_points(pc.utf8_lower(pieces))
-        yield points, owners(piece_bounds[:-1])
-        start = stop
+    padded = pc.binary_join_element_wise("", texts.cast(pa.string()), "", " ")
+    for pieces in text_windows(padded, size, reach * _LONGEST_CHARACTER_BYTES):
+        points, bounds = code_points(pc.utf8_lower(pieces))
+        yield points, owners(bounds[:-1])
 
 
 def every_character(limit: int) -> np.ndarray:
@@ -166,3 +173,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     remaining = (ends[span] - places).astype(np.uint64)
     inside = _ALL_BITS >> ((8 - np.minimum(remaining, 8)) << 3)
     return np.add.reduceat(chained(remaining, eight_bytes_from[places] & inside), bounds[:-1])
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the size of each run between white space, and their bounds by text, found a window at a time."""
+    hashes, sizes, counts, stop = [], [], 0, 0
+    while stop < len(data) or not hashes:
+        start, stop = stop, _WORD_END.search(data, stop + _WORD_WINDOW_BYTES).start()
+        window = data[start:stop]
+        starts, ends, by_text = spans_between(is_white_space(window), np.clip(bounds, start, stop) - start)
+        hashes.append(span_hashes(window, starts, ends))
+        sizes.append((ends - starts).astype(np.int32))
+        counts += np.diff(by_text)
+    return np.concatenate(hashes), np.concatenate(sizes), bounds_of(counts)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import whole_text
+from snapledger.llm.frames import one_per_id
 from snapledger.sources.scratch import stage
 
 _MAX_ITERATIONS = 60
@@ -20,9 +21,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label_column: str,
     """
     known = labels.select("doc_id", F.col(label_column).try_cast("double").alias("label")).where("label IN (0, 1)")
     present = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(documents, "doc_id", "left_semi")
-    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = F.broadcast(stage(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
     texts = documents.select("doc_id", whole_text("text").alias("text")).join(chosen, "doc_id")
-    return stage(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    return stage(one_per_id(texts, "doc_id", "text"))
 
 
 def class_sizes(examples: DataFrame) -> tuple[int, int]:

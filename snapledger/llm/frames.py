@@ -7,6 +7,18 @@ from snapledger.operators.joins import set_apart
 from snapledger.operators.sizes import spread
 from snapledger.sources.scratch import stage
 
+# Spark's defaults suit narrow rows: 64 MB for a batch that goes to Python, and 4,096 rows for one that is read.
+_BATCH_LIMITS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session pass long texts on in small batches, unless it has limits of its own.
+
+    A batch is held by the JVM outside its heap and again by the Python worker, and both keep what they took.
+    """
+    for setting, limit in _BATCH_LIMITS.items():
+        spark.conf.set(setting, spark.conf.get(setting, limit))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""

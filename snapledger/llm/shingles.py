@@ -6,6 +6,7 @@ held as a 64-bit hash.
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,33 +17,33 @@ from snapledger.llm.arrays import (
     bounds_of,
     chained,
     distinct,
-    is_white_space,
     matrix_rows,
     owners,
     ranges,
     scramble,
-    span_hashes,
-    spans_between,
     text_bytes,
     text_slices,
     to_lists,
+    word_hashes,
 )
 from snapledger.operators.arrow import column_function
 
 _SLICE_BYTES = 2**19
+_CHAINED_AT_A_TIME = 2**15
 _COMPARED_AT_A_TIME = 8192
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, and their bounds."""
-    data, text_bounds = text_bytes(pc.ascii_lower(texts))
-    starts, ends, bounds = spans_between(is_white_space(data), text_bounds)
-    words = np.concatenate([span_hashes(data, starts, ends), np.zeros(width, np.uint64)])
+    words, _, bounds = word_hashes(*text_bytes(pc.ascii_lower(texts)))
     counts = np.maximum(np.diff(bounds) - width + 1, np.diff(bounds) > 0)
-    firsts, text_ends = ranges(bounds[:-1], bounds[:-1] + counts), np.repeat(bounds[1:], counts)
+    firsts, text_ends = ranges(bounds[:-1], bounds[:-1] + counts), np.repeat(bounds[1:].astype(np.int32), counts)
     shingles = words[firsts]
-    for step in range(1, width):
-        shingles = chained(shingles, words[firsts + step] * (firsts + step < text_ends))
+    for start, step in product(range(0, len(firsts), _CHAINED_AT_A_TIME), range(1, width)):
+        now = slice(start, start + _CHAINED_AT_A_TIME)
+        places = firsts[now] + step
+        shingles[now] = chained(shingles[now], words.take(places, mode="clip") * (places < text_ends[now]))
+    del words, firsts, text_ends
     sets = [distinct(of_text) for of_text in np.split(shingles, bounds_of(counts)[1:-1])]
     return np.concatenate(sets), bounds_of(list(map(len, sets)))
 

@@ -11,14 +11,15 @@ from snapledger.llm.arrays import (
     chained,
     code_points,
     every_character,
-    is_white_space,
     owners,
     run_starts,
     span_hashes,
     spans_between,
     text_bytes,
     text_slices,
+    text_windows,
     whole_text,
+    word_hashes,
 )
 from snapledger.operators.arrow import column_function
 
@@ -57,30 +58,36 @@ def _repetition(hashes: np.ndarray, rows: np.ndarray, row_count: int) -> tuple[n
     return np.bincount(rows[starts], counts - 1, row_count), most
 
 
-def _of_characters(texts: pa.Array) -> dict[str, np.ndarray]:
+def _kind_counts(texts: pa.Array) -> np.ndarray:
     points, bounds = code_points(texts)
     alphabet = every_character(points.max(initial=0) + 1)
     tests = (np.strings.isupper, np.strings.isalpha, np.strings.isdigit, np.strings.isspace)
     fits = [*(test(alphabet) for test in tests), np.isin(alphabet, _PUNCTUATION), np.ones(len(alphabet), bool)]
     kinds = np.argmax(fits, axis=0)[points]
-    counts = np.bincount(kinds * len(texts) + owners(bounds), minlength=len(fits) * len(texts))
-    return dict(zip(_CHARACTER_SHARES, _per(counts.reshape(len(fits), -1), np.diff(bounds))))
+    return np.bincount(kinds * len(texts) + owners(bounds), minlength=len(fits) * len(texts)).reshape(len(fits), -1)
+
+
+def _of_characters(texts: pa.Array) -> dict[str, np.ndarray]:
+    none = np.zeros((len(_CHARACTER_SHARES), len(texts)), np.int64)
+    counts = sum((_kind_counts(pieces[:-1]) for pieces in text_windows(texts, _SLICE_BYTES)), none)
+    return dict(zip(_CHARACTER_SHARES, _per(counts, counts.sum(axis=0))))
 
 
 def _of_words(data: np.ndarray, text_bounds: np.ndarray) -> dict[str, np.ndarray]:
-    starts, ends, bounds = spans_between(is_white_space(data), text_bounds)
-    hashes, rows, words = span_hashes(data, starts, ends), owners(bounds), np.diff(bounds)
+    hashes, sizes, bounds = word_hashes(data, text_bounds)
+    rows, words = owners(bounds).astype(np.uint16), np.diff(bounds)
     repeated, most = _repetition(hashes, rows, len(words))
     is_doubled = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
-    triples, is_whole = chained(chained(hashes[:-2], hashes[1:-1]), hashes[2:]), rows[:-2] == rows[2:]
+    is_whole = rows[:-2] == rows[2:]
+    triples = chained(chained(hashes[:-2], hashes[1:-1]), hashes[2:])[is_whole]
     return {
         "words": words.astype(float),
-        "word_length": _per(np.bincount(rows, ends - starts, len(words)), words),
-        "short_words": _per(np.bincount(rows, ends - starts <= _SHORT_WORD_BYTES, len(words)), words),
+        "word_length": _per(np.bincount(rows, sizes, len(words)), words),
+        "short_words": _per(np.bincount(rows, sizes <= _SHORT_WORD_BYTES, len(words)), words),
         "top_word": _per(most, words),
         "doubled_words": _per(np.bincount(rows[1:], is_doubled, len(words)), words),
         "repeated_words": _per(repeated, words),
-        "repeated_triples": _per(_repetition(triples[is_whole], rows[2:][is_whole], len(words))[0], words - 2),
+        "repeated_triples": _per(_repetition(triples, rows[2:][is_whole], len(words))[0], words - 2),
     }
 
 

@@ -10,14 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import (
     SLICE_ROWS,
-    code_points,
+    character_windows,
     every_character,
     owners,
     run_starts,
@@ -30,7 +29,6 @@ from snapledger.operators.arrow import column_function, map_batches
 from snapledger.sources.scratch import scratch_scope, stage
 
 _WINDOW = 2**18
-_COUNTED_TOGETHER_BYTES = 2**20
 _HASH_STEP = np.uint64(0xD6E8FEB86659FD93)
 # A 64-bit key holds an n-gram's hash above the number of a text within its slice.
 _ROW_BITS = SLICE_ROWS.bit_length() - 1
@@ -45,23 +43,35 @@ def _gram_keys(texts: pa.Array, lengths: Sequence[int]) -> Iterator[np.ndarray]:
 
     N-grams lie within a word and its two borders. Whatever is no letter or digit is a border.
     """
-    points, bounds = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
-    points = points * np.strings.isalnum(every_character(points.max() + 1))[points]
-    for start in range(0, len(points), _WINDOW):
-        window = points[start : start + _WINDOW + max(lengths) - 1].astype(np.uint64)
-        rows = owners(np.clip(bounds - start, 0, _WINDOW)).astype(np.uint64)
+    for points, rows in character_windows(texts, _WINDOW, max(lengths) - 1):
+        window = (points * np.strings.isalnum(every_character(points.max() + 1))[points]).astype(np.uint64)
         hashes, is_within_word = (window + 1) * _HASH_STEP, (window[:-1] | window[1:]) != 0
         for length in range(2, max(lengths) + 1):
             hashes = (hashes[:-1] + window[length - 1 :]) * _HASH_STEP
             if length in lengths:
-                places = np.flatnonzero(is_within_word[:_WINDOW])
-                yield hashes[places] >> _ROW_BITS << _ROW_BITS | rows[places]
+                places = np.flatnonzero(is_within_word[: len(rows)])
+                yield hashes[places] >> _ROW_BITS << _ROW_BITS | rows[places].view(np.uint64)
             is_within_word = is_within_word[:-1] & (window[length - 1 : -1] != 0)
 
 
-def _tally(keys: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each n-gram's hash with a text that has it and how often, sorted by hash."""
-    keys = np.sort(np.concatenate(list(keys)))
+def _thinned(parts: list[np.ndarray], most: int) -> np.ndarray:
+    """All keys in order, each at most so many times."""
+    keys = np.concatenate(parts)
+    keys.sort()
+    return np.concatenate([keys[:most], keys[most:][keys[most:] != keys[:-most]]])
+
+
+def _tally(windows: Iterable[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram's hash with a text that has it and how often, up to ``most`` times, sorted by hash.
+
+    Keys are thinned as they come, so a long text takes memory only for its distinct n-grams.
+    """
+    parts = []
+    for keys in windows:
+        parts.append(keys)
+        if sum(map(len, parts[1:])) > max(len(parts[0]), 4 * _WINDOW):
+            parts = [_thinned(parts, most)]
+    keys = _thinned(parts, most)
     starts = run_starts(keys)
     grams, rows = keys[starts] >> _ROW_BITS, keys[starts] & (SLICE_ROWS - 1)
     return grams.view(np.int64), rows.view(np.int64), np.diff(starts, append=len(keys))
@@ -75,11 +85,11 @@ def _features_in(
     sieve[grams >> (64 - _ROW_BITS - _SIEVE_BITS)] = True
     for part in text_slices(texts, _WINDOW):
         likely = (keys[sieve[(keys >> (64 - _SIEVE_BITS)).view(np.int64)]] for keys in _gram_keys(part, lengths))
-        found, rows, counts = _tally(likely)
+        found, rows, counts = _tally(likely, _SATURATION)
         wanted = np.flatnonzero(np.isin(found, grams))
         wanted = wanted[np.argsort(rows[wanted], kind="stable")]
         bounds = np.searchsorted(rows[wanted], np.arange(len(part) + 1))
-        yield np.searchsorted(grams, found[wanted]), np.minimum(counts[wanted], _SATURATION), bounds
+        yield np.searchsorted(grams, found[wanted]), counts[wanted], bounds
 
 
 @dataclass(frozen=True)
@@ -118,8 +128,8 @@ def count_grams(examples: DataFrame, lengths: Sequence[int]) -> DataFrame:
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["label"].to_numpy().astype(np.int64)
-            for part in text_slices(batch["text"], _COUNTED_TOGETHER_BYTES):
-                grams, rows, _ = _tally(_gram_keys(part, lengths))
+            for part in text_slices(batch["text"], _WINDOW):
+                grams, rows, _ = _tally(_gram_keys(part, lengths), 1)
                 starts = run_starts(grams)
                 toxic = np.add.reduceat(labels[rows], starts)
                 clean = np.diff(starts, append=len(grams)) - toxic
