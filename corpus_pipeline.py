@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. The two
 classifiers learn from that folder's ``documents`` and ``labels``. All stages but the last return the
 columns that they were given, whatever their names. A null text counts as an empty one, every text is
-read whole, and an empty table stays empty.
+read whole, and an empty table stays empty. Stages that pass texts to Python call `use_small_batches`.
 """
 
 import hashlib
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.chunked_bpe import encode_documents
-from snapledger.llm.frames import read_documents, read_table
+from snapledger.llm.frames import read_documents, read_table, use_small_batches
 from snapledger.llm.mixing import interleaved
 from snapledger.llm.near_duplicates import drop_near_duplicates
 from snapledger.llm.quality import fit_quality
@@ -28,12 +28,14 @@ from snapledger.sources.scratch import scratch_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the toxicity classifier doesn't reject. Repeated rows stay or go together."""
+    use_small_batches(spark)
     model = fit_toxicity(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return spread(docs).where(model.score() < TOXIC_FROM)
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the quality classifier accepts. Repeated rows stay or go together."""
+    use_small_batches(spark)
     model = fit_quality(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return spread(docs).where(model.score() >= GOOD_FROM)
 
@@ -43,6 +45,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Texts without words are in no group and stay. A repeated id stays once, and rows without an id go.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(spread(docs))
 
 
@@ -61,6 +64,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Any columns that have these two names already are overwritten.
     """
+    use_small_batches(spark)
     encoded = encode_documents(docs, load_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
