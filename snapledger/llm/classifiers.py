@@ -1,9 +1,7 @@
-"""What the toxicity and quality classifiers share: choosing examples, and fitting logistic weights."""
+"""What the toxicity and quality classifiers share: choosing examples, and going from log odds to scores."""
 
 import math
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from snapledger.llm.arrays import whole_text
 from snapledger.llm.frames import one_per_id
 from snapledger.sources.scratch import stage
 
-_MAX_ITERATIONS = 60
-
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label_column: str, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of their id.
@@ -36,15 +32,6 @@ def prior_log_odds(positives: int, negatives: int) -> float:
     return math.log((positives + 1) / (negatives + 1))
 
 
-def fit_logistic(examples: DataFrame, penalty: float, lasso_share: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept for ``features`` and ``label``. Features keep their scale, so large ones cost less."""
-    regression = LogisticRegression(
-        regParam=penalty, elasticNetParam=lasso_share, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
-    )
-    model = regression.fit(examples)
-    return model.coefficients.toArray(), model.intercept
-
-
 def probability(log_odds: Column) -> Column:
     """The logistic function."""
     return 1 / (1 + F.exp(-log_odds))

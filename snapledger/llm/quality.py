@@ -12,17 +12,23 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.classifiers import class_sizes, fit_logistic, labelled_sample, prior_log_odds, probability
+from snapledger.llm.classifiers import class_sizes, labelled_sample, prior_log_odds, probability
 from snapledger.llm.text_statistics import STATISTICS, text_statistics
+from snapledger.operators.arrow import map_batches
 from snapledger.sources.scratch import scratch_scope, stage
 
 # A branch in the description of a tree, indented by its depth.
 _BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+_NEWTON_STEPS = 60
+_COORDINATE_STEPS = 500
+_LEAST_CURVATURE = 1e-9
 
 
 class Condition(NamedTuple):
@@ -83,8 +89,49 @@ def tree_rules(tree: DecisionTreeClassificationModel) -> Iterator[Rule]:
         yield tuple(sorted({(step.statistic, step.is_above): step for step in path}.values()))
 
 
-def _with_features(examples: DataFrame, features: list[Column]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+def _descend(weights: np.ndarray, slope: np.ndarray, hessian: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimize a quadratic around ``weights`` plus the lasso, always along the coordinate that gains most."""
+    weights, diagonal = weights.copy(), np.maximum(hessian.diagonal(), _LEAST_CURVATURE)
+    for _ in range(_COORDINATE_STEPS):
+        pull = weights * diagonal - slope
+        steps = np.sign(pull) * np.maximum(np.abs(pull) - penalty, 0) / diagonal - weights
+        best = (steps**2 * diagonal).argmax()
+        weights[best], slope = weights[best] + steps[best], slope + hessian[best] * steps[best]
+    return weights
+
+
+def lasso_logistic(fired: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The weights of rules and the intercept that minimize the summed logistic loss plus the lasso.
+
+    Examples that fire the same rules count as one. Each Newton step takes an example's error for its curvature,
+    which is never less than the true one, so the steps are cautious enough to need no line search.
+    """
+    patterns, counts = np.unique(np.column_stack([fired, labels]), axis=0, return_counts=True)
+    features, labels = patterns[:, :-1].astype(float), patterns[:, -1]
+    weights, intercept = np.zeros(features.shape[1]), 0.0
+    for _ in range(_NEWTON_STEPS):
+        errors = counts * ((1 + np.tanh((features @ weights + intercept) / 2)) / 2 - labels)
+        curvatures = np.abs(errors) + _LEAST_CURVATURE
+        means = curvatures @ features / curvatures.sum()
+        scaled = (features - means) * np.sqrt(curvatures)[:, None]
+        moved = _descend(weights, errors @ features - errors.sum() * means, scaled.T @ scaled, penalty)
+        weights, intercept = moved, intercept - errors.sum() / curvatures.sum() - means @ (moved - weights)
+    return weights, intercept
+
+
+def _weighted(rules: list[Rule], examples: DataFrame, penalty: float) -> QualityModel:
+    """Fit the lasso in the one task that holds the bounded sample's statistics, instead of in a job per step."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        tests = ([(table[name].to_numpy() > limit) == is_above for name, is_above, limit in rule] for rule in rules)
+        fired = np.column_stack([np.all(outcomes, axis=0) for outcomes in tests])
+        weights, intercept = lasso_logistic(fired, table["label"].to_numpy() == 1, penalty)
+        yield pa.record_batch({"weights": [weights], "intercept": [intercept]})
+
+    fitted = map_batches(examples.select("label", "statistics.*"), fit, "weights array<double>, intercept double")
+    weights, intercept = fitted.first()
+    return QualityModel({rule: weight for rule, weight in zip(rules, weights) if weight}, intercept)
 
 
 def fit_quality(
@@ -108,7 +155,6 @@ def fit_quality(
         depth: The most conditions in a rule.
         penalty: The strength of the lasso, against the loss summed over all examples.
     """
-    statistics = F.col("statistics")
     with scratch_scope(documents.sparkSession):
         sample = labelled_sample(documents, labels, label_column, max_examples)
         good, bad = class_sizes(sample)
@@ -119,10 +165,6 @@ def fit_quality(
         measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics"))
         examples = stage(stage(measured).coalesce(1).sortWithinPartitions("doc_id")).coalesce(1)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-        grown = forest.fit(_with_features(examples, [statistics[name] for name in STATISTICS]))
+        grown = forest.fit(examples.select("label", array_to_vector(F.array("statistics.*")).alias("features")))
         rules = sorted({rule for tree in grown.trees for rule in tree_rules(tree)})
-        if not rules:
-            return uninformed
-        fired = stage(_with_features(examples, [_fires(rule, statistics) for rule in rules]))
-        weights, intercept = fit_logistic(fired, penalty / (good + bad), lasso_share=1.0)
-    return QualityModel({rule: weight for rule, weight in zip(rules, weights.tolist()) if weight}, intercept)
+        return _weighted(rules, examples, penalty) if rules else uninformed

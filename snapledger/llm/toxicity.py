@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from snapledger.llm.arrays import (
     to_lists,
     whole_text,
 )
-from snapledger.llm.classifiers import class_sizes, fit_logistic, labelled_sample, prior_log_odds, probability
+from snapledger.llm.classifiers import class_sizes, labelled_sample, prior_log_odds, probability
 from snapledger.operators.arrow import column_function, map_batches
 from snapledger.sources.scratch import scratch_scope, stage
 
-_WINDOW = 2**18
+_WINDOW = 2**15
+_COUNTED_TOGETHER_BYTES = 2**20
+_KEYS_WORTH_THINNING = 2**21
 _HASH_STEP = np.uint64(0xD6E8FEB86659FD93)
 # A 64-bit key holds an n-gram's hash above the number of a text within its slice.
 _ROW_BITS = SLICE_ROWS.bit_length() - 1
@@ -36,6 +39,7 @@ _SIEVE_BITS = 20
 _SATURATION = 4
 _SMOOTHING_DOCUMENTS = 4.0
 _FITTING_TASKS = 4
+_MAX_ITERATIONS = 60
 
 
 def _gram_keys(texts: pa.Array, lengths: Sequence[int]) -> Iterator[np.ndarray]:
@@ -66,11 +70,12 @@ def _tally(windows: Iterable[np.ndarray], most: int) -> tuple[np.ndarray, np.nda
 
     Keys are thinned as they come, so a long text takes memory only for its distinct n-grams.
     """
-    parts = []
+    parts, fresh = [], 0
     for keys in windows:
-        parts.append(keys)
-        if sum(map(len, parts[1:])) > max(len(parts[0]), 4 * _WINDOW):
-            parts = [_thinned(parts, most)]
+        parts.append(_thinned([keys], most))
+        fresh += len(parts[-1])
+        if fresh > max(len(parts[0]), _KEYS_WORTH_THINNING):
+            parts, fresh = [_thinned(parts, most)], 0
     keys = _thinned(parts, most)
     starts = run_starts(keys)
     grams, rows = keys[starts] >> _ROW_BITS, keys[starts] & (SLICE_ROWS - 1)
@@ -86,7 +91,7 @@ def _features_in(
     for part in text_slices(texts, _WINDOW):
         likely = (keys[sieve[(keys >> (64 - _SIEVE_BITS)).view(np.int64)]] for keys in _gram_keys(part, lengths))
         found, rows, counts = _tally(likely, _SATURATION)
-        wanted = np.flatnonzero(np.isin(found, grams))
+        wanted = np.flatnonzero(np.searchsorted(grams, found, "right") > np.searchsorted(grams, found))
         wanted = wanted[np.argsort(rows[wanted], kind="stable")]
         bounds = np.searchsorted(rows[wanted], np.arange(len(part) + 1))
         yield np.searchsorted(grams, found[wanted]), counts[wanted], bounds
@@ -128,7 +133,7 @@ def count_grams(examples: DataFrame, lengths: Sequence[int]) -> DataFrame:
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["label"].to_numpy().astype(np.int64)
-            for part in text_slices(batch["text"], _WINDOW):
+            for part in text_slices(batch["text"], _COUNTED_TOGETHER_BYTES):
                 grams, rows, _ = _tally(_gram_keys(part, lengths), 1)
                 starts = run_starts(grams)
                 toxic = np.add.reduceat(labels[rows], starts)
@@ -167,6 +172,15 @@ def _scaled_features(text: Column, lengths: Sequence[int], grams: np.ndarray, ra
     return sparse_vectors(text)
 
 
+def _fit_logistic(examples: DataFrame, penalty: float, lasso_share: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept for ``features`` and ``label``. Features keep their scale, so large ones cost less."""
+    regression = LogisticRegression(
+        regParam=penalty, elasticNetParam=lasso_share, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+    )
+    model = regression.fit(examples)
+    return model.coefficients.toArray(), model.intercept
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -203,6 +217,6 @@ def fit_toxicity(
         grams, ratios = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
         features = _scaled_features(F.col("text"), lengths, grams, ratios).alias("features")
         scaled = stage(examples.select("label", features)).coalesce(_FITTING_TASKS)
-        weights, intercept = fit_logistic(scaled, penalty / (toxic + clean), lasso_share)
+        weights, intercept = _fit_logistic(scaled, penalty / (toxic + clean), lasso_share)
     used = weights != 0
     return ToxicityModel(lengths, tuple(grams[used].tolist()), tuple((weights * ratios)[used].tolist()), intercept)

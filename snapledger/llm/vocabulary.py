@@ -6,6 +6,7 @@ import os
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -159,9 +160,14 @@ def _merges_by_id(tokenizer: Tokenizer, merges: list[list[str]], special: Sequen
 def load_vocabulary(path: str | None = None, special_tokens: Sequence[str] = ()) -> Vocabulary:
     """Read a tokenizer file, by default `DEFAULT_FILE` in ``$TOKENIZER_DIR``, without its truncation and padding.
 
-    Those ``special_tokens`` that it lacks get the next free ids.
+    Those ``special_tokens`` that it lacks get the next free ids. A file is parsed again only if it has changed.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+    return _read_vocabulary(file, hashlib.sha256(file.read_bytes()).digest(), tuple(special_tokens))
+
+
+@lru_cache(maxsize=4)
+def _read_vocabulary(file: Path, _content_digest: bytes, special_tokens: tuple[str, ...]) -> Vocabulary:
     tokenizer = Tokenizer.from_file(str(file))
     tokenizer.no_truncation()
     tokenizer.no_padding()

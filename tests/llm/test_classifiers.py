@@ -6,13 +6,14 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 
 from snapledger.llm.classifiers import labelled_sample
 from snapledger.llm.frames import read_table
-from snapledger.llm.quality import Condition, QualityModel, fit_quality, tree_rules
+from snapledger.llm.quality import Condition, QualityModel, fit_quality, lasso_logistic, tree_rules
 from snapledger.llm.queries import quality_scores, toxicity_scores
 from snapledger.llm.text_statistics import STATISTICS, text_statistics
 from snapledger.llm.toxicity import count_grams, fit_toxicity, telling_grams
@@ -128,6 +129,19 @@ def test_the_rules_of_a_tree_pick_out_the_rows_that_reach_each_of_its_nodes(spar
     assert all({leaf: count} in picked for leaf, count in leaves.items())
 
 
+@pytest.mark.parametrize("noise", [0, 0.1, 0.5])
+def test_the_lasso_ends_where_no_weight_can_be_improved(noise):
+    rng = np.random.default_rng(7)
+    points = rng.random((3000, 4))
+    fired = np.column_stack([points[:, number % 4] > limit for number, limit in enumerate(rng.random(80))])
+    labels = (fired[:, 0] & fired[:, 1]) ^ (rng.random(3000) < noise)
+    weights, intercept = lasso_logistic(fired, labels, penalty=2)
+    errors = 1 / (1 + np.exp(-intercept - fired @ weights)) - labels
+    slopes, used = errors @ fired, weights != 0
+    assert abs(errors.sum()) < 0.01 and np.abs(slopes).max() < 2.01 and used.sum() < 60
+    assert slopes[used] == pytest.approx(-2 * np.sign(weights[used]), abs=0.01)
+
+
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     texts = frame(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e")], "doc_id bigint, text string")
     rows = [(1, 0, 0), (1, 1, 0), (2, 0, 0), (3, None, 0), (4, 7, 0), (5, 1, 0), (None, 1, 0)]
@@ -151,7 +165,7 @@ def test_gram_counts_match_a_count_by_hand(spark):
 
 def test_an_insult_counts_anywhere_in_a_very_long_text(spark, toxicity):
     book = prose(random.Random(3), 150_000)
-    # One of these places lies across the edge of the first window of characters.
+    # One of these places lies across the edge of a window of characters.
     places = [0, *range(2**18 - 12, 2**18, 3), len(book)]
     texts = [book, *(f"{book[:place]} NITWIT, numbskull {book[place:]}" for place in places)]
     clean, *toxic = scores(toxicity, documents(spark, texts))

@@ -25,7 +25,7 @@ def book() -> pa.Array:
     return pa.array([" ".join(random.Random(2).choices(vocabulary, k=1_700_000))[:10_000_000]])
 
 
-@pytest.mark.parametrize(("step", "most_mb"), [("n-grams", 45), ("characters", 20), ("words", 140), ("shingles", 70)])
+@pytest.mark.parametrize(("step", "most_mb"), [("n-grams", 60), ("characters", 20), ("words", 140), ("shingles", 70)])
 def test_memory_is_taken_per_word_at_most_and_not_per_character(book, step, most_mb):
     tracemalloc.start()
     STEPS[step](book)
