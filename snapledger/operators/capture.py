@@ -17,21 +17,25 @@ from snapledger.functions.records import difference, differing_fields
 from snapledger.operators.lanes import Lane
 from snapledger.operators.rows import first_per_key
 from snapledger.operators.scans import Scan, following, position, previous
+from snapledger.sources.buckets import Bucketed
 from snapledger.spec import RecordSpec
 
 
-def keep_unseen(
-    lane: Lane, incoming: DataFrame, stored: DataFrame, identity: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The first incoming row of each key and ``identity`` that the stored table doesn't have yet.
+def keep_unseen(lane: Lane, incoming: DataFrame, known: Bucketed, order: Sequence[str]) -> DataFrame:
+    """The first incoming row of each identity that isn't ``known`` yet, gathered by key for the steps after it.
 
-    Stored identities compete as rows that come before all others. Unlike an anti-join, that leaves
-    the result partitioned by key alone, which is what the steps after it need.
+    If the known identities lie in buckets, the incoming rows go to them, and only the unseen ones move on.
+    Otherwise they compete as rows that come before all others, so that one shuffle by key serves all steps.
     """
-    keys = [*lane.keys, *identity]
-    claims = stored.selectExpr(*keys, "false AS _incoming")
+    identity = list(known.keys)
+    if known.buckets:
+        rivals = known.align(lane.thinned(incoming, identity, order))
+        # The optimizer would move an anti-join below the shuffle that lines the rows up with the buckets.
+        compared = rivals.join(known.rows.withColumn("_known", F.lit(True)), identity, "left")
+        return lane.gather(first_per_key(compared.where("_known IS NULL").drop("_known"), identity, order))
+    claims = known.rows.withColumn("_incoming", F.lit(False))
     rivals = incoming.withColumn("_incoming", F.lit(True)).unionByName(claims, allowMissingColumns=True)
-    return first_per_key(lane.gather(rivals), keys, ["_incoming", *order]).where("_incoming").drop("_incoming")
+    return first_per_key(lane.gather(rivals), identity, ["_incoming", *order]).where("_incoming").drop("_incoming")
 
 
 def keep_changed(

@@ -1,11 +1,22 @@
 """Counting voters by their facets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.operators.filters import Filter, passes_all
+from snapledger.operators.filters import AnyOf, Between, Equals, Filter, passes_all
+
+CUBE_FACETS = ("status_cd", "party_cd", "gender_code", "race_ethnicity_code", "county_id")
+
+
+def _steps(rows: DataFrame, filters: Sequence[Filter], counts: Callable[[Sequence[Filter]], list[Column]]) -> DataFrame:
+    """One row per prefix of a chain, with the aggregates that ``counts`` gives for it."""
+    steps = [
+        F.struct(F.lit(step).alias("step"), F.lit(field).alias("field"), *counts(filters[:step]))
+        for step, field in enumerate(["", *(applied.field for applied in filters)])
+    ]
+    return rows.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def funnel(rows: DataFrame, filters: Sequence[Filter], **populations: Column) -> DataFrame:
@@ -15,12 +26,40 @@ def funnel(rows: DataFrame, filters: Sequence[Filter], **populations: Column) ->
     a count column and says which rows it counts. Without any, ``voter_count`` counts all rows.
     """
     populations = populations or {"voter_count": F.lit(True)}
-    steps = []
-    for step, field in enumerate(["", *(applied.field for applied in filters)]):
-        passes = passes_all(filters[:step])
-        counts = [F.count_if(passes & belongs).alias(name) for name, belongs in populations.items()]
-        steps.append(F.struct(F.lit(step).alias("step"), F.lit(field).alias("field"), *counts))
-    return rows.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+    def counts(applied: Sequence[Filter]) -> list[Column]:
+        return [F.count_if(passes_all(applied) & belongs).alias(name) for name, belongs in populations.items()]
+
+    return _steps(rows, filters, counts)
+
+
+def fits_cube(filters: Sequence[Filter]) -> bool:
+    """Whether the cube can answer a chain. A filter of another kind might read other facets, or match a missing one."""
+    return all(type(step) in (Equals, AnyOf, Between) and step.field in CUBE_FACETS for step in filters)
+
+
+def _is_split_by(facets: set[str]) -> Column:
+    """True for the cube's rows that have values for these facets and leave all others open."""
+    return F.expr(" AND ".join(f"{facet} IS {'NOT' if facet in facets else ''} NULL" for facet in CUBE_FACETS))
+
+
+def cube_funnel(cube: DataFrame, filters: Sequence[Filter]) -> DataFrame:
+    """The `funnel` of a chain that `fits_cube`, from the cube alone."""
+
+    def counts(applied: Sequence[Filter]) -> list[Column]:
+        belongs = _is_split_by({step.field for step in applied}) & passes_all(applied)
+        return [F.coalesce(F.sum(F.when(belongs, F.col("voter_count"))), F.lit(0)).alias("voter_count")]
+
+    return _steps(cube, filters, counts)
+
+
+def cube_refinements(cube: DataFrame, filters: Sequence[Filter]) -> DataFrame:
+    """The ``voter_count`` that each ``code`` of each ``facet`` of the cube would leave as a chain's next filter."""
+    used = {step.field for step in filters}
+    splits = (F.when(_is_split_by(used | {facet}), facet) for facet in CUBE_FACETS if facet not in used)
+    cells = cube.where(passes_all(filters)).withColumn("split", F.coalesce(F.expr("string(NULL)"), *splits))
+    codes = facet_codes(cells, CUBE_FACETS, "split", "voter_count").where("facet = split")
+    return codes.groupBy("facet", "code").agg(F.sum("voter_count").alias("voter_count"))
 
 
 def facet_codes(rows: DataFrame, facets: Sequence[str], *kept: str) -> DataFrame:
@@ -34,16 +73,22 @@ def value_counts(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
     return facet_codes(rows, facets).groupBy("facet", "code").agg(F.count("*").alias("voter_count"))
 
 
-def count_cube(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """The ``voter_count`` of every combination of values of every subset of the facets.
+def count_cube(rows: DataFrame, weight: str = "1") -> DataFrame:
+    """The ``voter_count`` of every combination of values of every subset of the `CUBE_FACETS`.
 
     A null stands for any value, and ``depth`` counts the others. No filter matches a missing value,
-    so such voters count only where that facet is left open.
+    so such voters count only where that facet is left open. ``weight`` says how many voters a row stands for.
     """
     # Only the counted cells are multiplied by the subsets. The empty cell gives an empty table its total.
     empty_cell = rows.sparkSession.sql("SELECT 0L AS count")
-    cells = rows.groupBy(*facets).count().unionByName(empty_cell, allowMissingColumns=True)
-    cube = cells.cube(*facets).agg(
-        (len(facets) - F.bit_count(F.grouping_id())).alias("depth"), F.sum("count").alias("voter_count")
+    cells = rows.groupBy(*CUBE_FACETS).agg(F.expr(f"sum({weight}) AS count"))
+    cube = cells.unionByName(empty_cell, allowMissingColumns=True).cube(*CUBE_FACETS).agg(
+        (len(CUBE_FACETS) - F.bit_count(F.grouping_id())).alias("depth"), F.sum("count").alias("voter_count")
     )
-    return cube.where("depth = " + " + ".join(f"int({facet} IS NOT NULL)" for facet in facets))
+    return cube.where("depth = " + " + ".join(f"int({facet} IS NOT NULL)" for facet in CUBE_FACETS))
+
+
+def add_cubes(cube: DataFrame, other: DataFrame) -> DataFrame:
+    """The sum of two cubes, of which one may have negative counts. Combinations that nobody has any more go."""
+    sums = cube.unionByName(other).groupBy(*CUBE_FACETS, "depth").agg(F.sum("voter_count").alias("voter_count"))
+    return sums.where("voter_count != 0 OR depth = 0")

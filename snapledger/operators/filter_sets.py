@@ -5,10 +5,15 @@ value, ``race_ethnicity_code__in`` requires one of a list, and ``age__gte`` and
 inclusive bounds. The empty set matches everyone.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.operators.counts import CUBE_FACETS
 from snapledger.operators.facets import FACETS
+from snapledger.operators.filters import AnyOf, Between, Equals, Filter
 from snapledger.operators.joins import fan_out
 from snapledger.operators.sizes import is_quick_to_scan
 from snapledger.sources.scratch import stage
@@ -36,6 +41,31 @@ def canonical(qs_filters: Column | str) -> Column:
     return F.to_json(F.from_json(qs_filters, _SCHEMA), {"ignoreNullFields": "true"})
 
 
+def _members(step: Filter) -> dict:
+    match step:
+        case Equals(field, value) if field in EQUALITY_FACETS:
+            return {field: str(value)}
+        case Equals("race_ethnicity_code", value):
+            return {"race_ethnicity_code__in": [value]}
+        case AnyOf("race_ethnicity_code", values):
+            return {"race_ethnicity_code__in": list(values)}
+        case Equals("age", value):
+            return {"age__gte": int(value), "age__lte": int(value)}
+        case Between("age", low, high):
+            return dict(zip(("age__gte", "age__lte"), (low, high) if None in (low, high) else sorted((low, high))))
+    raise ValueError(f"a filter set can't hold {step}")
+
+
+def chain_filter_sets(filters: Sequence[Filter]) -> list[str]:
+    """The filter set of each prefix of a chain, from the empty one on. A facet can be filtered only once."""
+    if len({step.field for step in filters}) < len(filters):
+        raise ValueError("a filter set can hold only one filter for each facet")
+    sets = [{}]
+    for step in filters:
+        sets.append(sets[-1] | _members(step))
+    return list(map(json.dumps, sets))
+
+
 def _wanted(facet: str) -> str:
     return "try_cast(_set.county_id AS int)" if facet == "county_id" else f"_set.{facet}"
 
@@ -62,28 +92,60 @@ def match_filter_sets(facets: DataFrame, sets: DataFrame) -> DataFrame:
     return fan_out(lookups, filed, "_entry", meets_all).drop("_entry", "_set")
 
 
-def _counted_matches(facets: DataFrame, sets: DataFrame) -> DataFrame:
+def _counted_matches(facets: DataFrame, sets: DataFrame, weight: str) -> DataFrame:
     """Rows of ``qs_filters`` and a ``count`` of voters that add up to each set's total.
 
     A set that names a zip code or a city meets only its own few voters, where they are read. On a large
     roll, the others meet counts by the remaining facets, whose number doesn't grow with it.
     """
-    voters = facets.select(*FACETS, F.lit(1).alias("count"))
+    voters = facets.selectExpr(*FACETS, f"{weight} AS count")
     if is_quick_to_scan(facets):
         return match_filter_sets(voters, sets)
     sets = stage(sets)
     is_local = F.coalesce(*(F.get_json_object("qs_filters", f"$.{facet}") for facet in _LOCAL_FACETS)).isNotNull()
-    cells = facets.groupBy(*(facet for facet in FACETS if facet not in _LOCAL_FACETS)).count()
+    cells = voters.groupBy(*(name for name in FACETS if name not in _LOCAL_FACETS)).agg(F.sum("count").alias("count"))
     cells = cells.withColumns(dict.fromkeys(_LOCAL_FACETS, F.expr("string(NULL)")))
     return match_filter_sets(cells, sets.where(~is_local)).unionByName(match_filter_sets(voters, sets.where(is_local)))
 
 
-def with_voter_counts(rows: DataFrame, facets: DataFrame) -> DataFrame:
+def _cube_cells(cube: DataFrame, sets: DataFrame) -> DataFrame:
+    """The same as `_counted_matches` for sets of cube facets: one cell for each race or ethnicity that is listed."""
+    wanted = sets.withColumn("_set", F.from_json("qs_filters", _SCHEMA))
+    wanted = wanted.where(f"_set.county_id IS NULL OR {_wanted('county_id')} IS NOT NULL").selectExpr(
+        "qs_filters",
+        *(f"{_wanted(facet)} AS {facet}" for facet in CUBE_FACETS if facet in EQUALITY_FACETS),
+        "explode(nvl(array_distinct(array_compact(_set.race_ethnicity_code__in)), array(NULL))) AS race_ethnicity_code",
+    )
+    # As a struct, an open facet finds the cube's open one.
+    cell = F.struct(*CUBE_FACETS).alias("cell")
+    cells = cube.select(cell, F.col("voter_count").alias("count"))
+    return wanted.select("qs_filters", cell).join(cells, "cell").drop("cell")
+
+
+def _routed_matches(facets: DataFrame, cube: DataFrame, sets: DataFrame) -> DataFrame:
+    """Look up what the cube can answer. The facets are read only if some set names a facet beyond it."""
+    sets, members = stage(sets), F.from_json("qs_filters", _SCHEMA)
+    beyond = [members[name].cast("string") for name in _MEMBER_TYPES if name.partition("__")[0] not in CUBE_FACETS]
+    fits = F.coalesce(*beyond).isNull()
+    looked_up, others = _cube_cells(cube, sets.where(fits)), sets.where(~fits)
+    if others.isEmpty():
+        return looked_up
+    return looked_up.union(_counted_matches(facets, others, "1").select(looked_up.columns))
+
+
+def with_voter_counts(
+    rows: DataFrame, facets: DataFrame, weight: str = "1", cube: DataFrame | None = None
+) -> DataFrame:
     """Add ``voter_count``, the number of voters who meet each row's filter set; null if it has none.
 
     Equal sets are counted once.
+
+    Args:
+        weight: How many voters a row of ``facets`` stands for; it may be negative.
+        cube: The counts of the same voters by `CUBE_FACETS`, if they are at hand.
     """
     sets = rows.select("qs_filters").where("qs_filters IS NOT NULL").distinct()
-    counts = _counted_matches(facets, sets).groupBy("qs_filters").agg(F.sum("count").alias("_count"))
+    matches = _counted_matches(facets, sets, weight) if cube is None else _routed_matches(facets, cube, sets)
+    counts = matches.groupBy("qs_filters").agg(F.sum("count").alias("_count"))
     voter_count = F.expr("if(qs_filters IS NULL, NULL, coalesce(_count, 0))")
     return rows.join(counts, "qs_filters", "left").withColumn("voter_count", voter_count).drop("_count")

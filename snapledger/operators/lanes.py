@@ -12,12 +12,13 @@ only where work runs.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.operators.rows import first_per_key
 from snapledger.operators.scans import Scan, position, scan_sliced, scan_whole
 from snapledger.operators.sizes import input_bytes, task_count
 
@@ -41,6 +42,7 @@ class Lane:
 
     keys: tuple[str, ...]
     hot_hashes: tuple[int, ...]
+    buckets: int | None = field(default=None, kw_only=True)
 
     def rows(self, table: DataFrame) -> DataFrame:
         """The rows of any table with the key columns that belong to this lane."""
@@ -48,7 +50,12 @@ class Lane:
 
     def gather(self, table: DataFrame) -> DataFrame:
         """This lane's rows, placed so that work by key needs as few further shuffles as possible."""
-        return self.rows(table).repartition(*self.keys)
+        rows = self.rows(table)
+        return rows.repartition(self.buckets, *self.keys) if self.buckets else rows.repartition(*self.keys)
+
+    def thinned(self, table: DataFrame, per: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """This lane's rows, with the first of every group of ``per`` and so few others that a group fits a task."""
+        return self.rows(table)
 
     def scan(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """Add ordered scans over each key's rows, apart for each value of the ``per`` columns."""
@@ -58,6 +65,10 @@ class Lane:
         """Join this lane's rows to a table with at most one row per key."""
         return rows.join(table, list(self.keys), how)
 
+    def extend(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Join a table with one row per key to the rows in which the lanes were found; a key without any stays."""
+        return self.rows(table).join(rows, list(self.keys), "left")
+
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add to each row some aggregates over all rows of its key."""
         group = Window.partitionBy(*self.keys)
@@ -79,6 +90,9 @@ class HotLane(Lane):
     def gather(self, table: DataFrame) -> DataFrame:
         return self.rows(table)
 
+    def thinned(self, table: DataFrame, per: Sequence[str], order: Sequence[str]) -> DataFrame:
+        return first_per_key(self.rows(table), per, order)
+
     def scan(self, rows: DataFrame, order: Sequence[str], per: Sequence[str] = (), **scans: Scan) -> DataFrame:
         return scan_sliced(rows, [*self.keys, *per], order, scans, self.slice_count)
 
@@ -86,6 +100,10 @@ class HotLane(Lane):
         # One row per key and at most MAX_HOT_KEYS keys.
         return rows.join(F.broadcast(self.rows(table)), list(self.keys), how)
 
+    def extend(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        # A key is hot only because it has rows.
+        return self.lookup(rows, table)
+
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         # As a struct, a null key finds its own total too.
         keyed = rows.withColumn("_key", F.struct(*self.keys))
@@ -128,17 +146,18 @@ def _hot_key_sizes(rows: DataFrame, keys: Sequence[str], hot_rows: int, hot_shar
     return {key_hash: size for key_hash, size in sizes.items() if size > total * hot_share}
 
 
-def find_lanes(rows: DataFrame, *keys: str) -> Lanes:
+def find_lanes(rows: DataFrame, *keys: str, buckets: int | None = None) -> Lanes:
     """Find the hot keys of a table with one small job that reads only its key columns.
 
     A key is hot if it has many rows and would by itself overfill an average shuffle partition. A table
-    made from a few megabytes has no hot keys. Without keys, the whole table is one group.
+    made from a few megabytes has no hot keys. Without keys, the whole table is one group. Give the
+    ``buckets`` of a stored table by these keys to have ordinary rows gathered where its rows lie.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hot_share = float(spark.conf.get(HOT_KEY_SHARE_SETTING, str(1 / task_count(spark))))
     sizes = _hot_key_sizes(rows, keys, hot_rows, hot_share)
-    ordinary = Lane(keys, tuple(sizes))
+    ordinary = Lane(keys, tuple(sizes), buckets=buckets)
     if not sizes:
         return Lanes((ordinary,))
     slice_count = max(int(sum(sizes.values()) / hot_rows), 2 * spark.sparkContext.defaultParallelism)

@@ -1,10 +1,9 @@
 """The manifest of source files: what waits, how far loads got, and what is new."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.lanes import Lane, find_lanes, number_rows
-from snapledger.operators.rows import greatest_id
 from snapledger.operators.scans import position, running_sum
 from snapledger.sources.schemas import VOTER_FILE, FileStatus
 
@@ -54,9 +53,15 @@ def with_line_spans(files: DataFrame, lines: DataFrame) -> DataFrame:
     return summed.withColumn("line_offset", F.expr("_end - _last")).drop("_last", "_span", "_end")
 
 
-def id_range(files: DataFrame) -> Column:
-    """Whether a ``file_id`` lies between the least and the greatest of some files; a scan can skip all others."""
-    return F.col("file_id").between(*files.selectExpr("min(file_id)", "max(file_id)").first())
+def id_range(files: DataFrame) -> range:
+    """The ids from the least to the greatest of some files; empty if there are none."""
+    first, last = files.selectExpr("coalesce(min(file_id), 0)", "coalesce(max(file_id), -1)").first()
+    return range(first, last + 1)
+
+
+def of_files(rows: DataFrame, ids: range) -> DataFrame:
+    """The rows whose ``file_id`` lies in a range. A scan skips all others, and for an empty range there is none."""
+    return rows.where(F.col("file_id").between(ids.start, ids.stop - 1) if ids else F.lit(False))
 
 
 def _line_counts(lines: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def sort_listing(paths: DataFrame, files: DataFrame) -> DataFrame:
     return new.unionByName(listed.where("outcome != 'new'"), allowMissingColumns=True)
 
 
-def new_entries(entries: DataFrame, place: str, used_ids: DataFrame) -> DataFrame:
-    """Make unprocessed manifest rows, with fresh ids that follow a column numbering them from 1."""
+def new_entries(entries: DataFrame, place: str, last_id: int) -> DataFrame:
+    """Make unprocessed manifest rows, with ids after ``last_id`` that follow a column numbering them from 1."""
     status = F.lit(int(FileStatus.UNPROCESSED))
-    return entries.withColumns({"file_id": greatest_id(used_ids, "file_id") + F.col(place), "file_status": status})
+    return entries.withColumns({"file_id": last_id + F.col(place), "file_status": status})

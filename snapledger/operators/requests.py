@@ -64,7 +64,7 @@ def final_filter_sets(drilldowns: DataFrame) -> DataFrame:
     return compute_once(valid, "qs_filters", _filter_set_of("fields")).drop("params", "fields", "refusal")
 
 
-def drilldown_steps(drilldowns: DataFrame) -> DataFrame:
+def drilldown_steps(drilldowns: DataFrame, *kept: str) -> DataFrame:
     """One row per ``step`` of each request of `read_drilldowns`, with the filters so far as ``qs_filters``.
 
     Step 0 has no filters. A refused request has only that step, and no filter set.
@@ -72,7 +72,7 @@ def drilldown_steps(drilldowns: DataFrame) -> DataFrame:
     fields = "concat(array(''), if(refusal IS NULL, fields, array()))"
     steps = drilldowns.selectExpr("*", f"posexplode({fields}) AS (step, field)")
     so_far = F.when(F.isnull("refusal"), _filter_set_of("slice(fields, 1, step)"))
-    return compute_once(steps, "qs_filters", so_far).select("request_id", "step", "field", "qs_filters")
+    return compute_once(steps, "qs_filters", so_far).select("request_id", "step", "field", "qs_filters", *kept)
 
 
 def read_change_queries(requests: DataFrame) -> DataFrame:

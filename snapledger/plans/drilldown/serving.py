@@ -1,49 +1,96 @@
-"""The tables behind the drilldown: facets, saved counts, menus and the count cube."""
+"""The tables behind the drilldown: facets, saved counts, menus and the count cube.
+
+The ledger notes for each whether it is current. A load that finds them so moves only its own voters in them, and
+whatever is out of date is rebuilt.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.operators.counts import count_cube, value_counts
+from snapledger.operators.counts import CUBE_FACETS, add_cubes, count_cube, cube_refinements, fits_cube, value_counts
 from snapledger.operators.facets import FACETS, with_facets
 from snapledger.operators.filter_sets import with_voter_counts
+from snapledger.operators.filters import AnyOf, Equals, Filter
+from snapledger.operators.joins import narrow_to, without_keys
 from snapledger.sources.ledger import Draft, Tables, open_for_update, open_tables
+from snapledger.sources.scratch import stage
 
-CUBE_FACETS = ("status_cd", "party_cd", "gender_code", "race_ethnicity_code", "county_id")
+ACTIVE_PARTY_MEMBERS = (Equals("status_cd", "A"), AnyOf("party_cd", ("DEM", "REP")))
 
 
-def _derived_facets(tables: Tables) -> DataFrame:
-    return with_facets(tables.read("voters")).select("voter_id", "ncid", *FACETS)
+def _facets_of(voters: DataFrame) -> DataFrame:
+    return with_facets(voters).select("voter_id", "ncid", *FACETS)
 
 
 def current_facets(tables: Tables) -> DataFrame:
     """The narrow facet table if it was refreshed since the voters last changed, else the same from the records."""
-    return tables.read("facets") if tables.is_current("facets") else _derived_facets(tables)
+    return tables.read("facets") if tables.is_current("facets") else _facets_of(tables.read("voters"))
 
 
 def served_facets(tables: Tables) -> DataFrame:
     """What drilldowns count: the facet table as it was last refreshed, or the records if there is none yet."""
-    return tables.read("facets") if tables.has("facets") else _derived_facets(tables)
+    return tables.read("facets") if tables.has("facets") else _facets_of(tables.read("voters"))
+
+
+def served_cube(tables: Tables) -> DataFrame | None:
+    """The cube, if it counts exactly the `served_facets`."""
+    return tables.read("facet_cube") if tables.is_current("facet_cube") else None
+
+
+def with_served_counts(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Add the ``voter_count`` of each row's filter set, from the cube wherever it can answer."""
+    return with_voter_counts(rows, served_facets(tables), cube=served_cube(tables))
+
+
+def _store_current(draft: Draft, **tables: DataFrame) -> dict[str, DataFrame]:
+    written = draft.write(replace=tables)
+    draft.mark_current(*tables)
+    return written
 
 
 def refresh_serving_tables(draft: Draft) -> None:
-    """Rebuild the facet table from the voters, then recount the saved filter sets and the cube on it."""
-    facets = draft.replace("facets", _derived_facets(draft))
-    if draft.has("saved_counts"):
-        draft.replace("saved_counts", with_voter_counts(draft.read("saved_counts"), facets))
-    if draft.has("facet_cube"):
-        draft.replace("facet_cube", count_cube(facets, CUBE_FACETS))
+    """Rebuild whichever of the facets, the cube and the saved counts is out of date; each builds on the one before."""
+    if not draft.is_current("facets"):
+        _store_current(draft, facets=_facets_of(draft.read("voters")))
+    if draft.has("facet_cube") and not draft.is_current("facet_cube"):
+        _store_current(draft, facet_cube=count_cube(draft.read("facets")))
+    if draft.has("saved_counts") and not draft.is_current("saved_counts"):
+        _store_current(draft, saved_counts=with_served_counts(draft, draft.read("saved_counts")))
+
+
+def serve_changed_voters(draft: Draft, voters: DataFrame) -> None:
+    """Bring the facet table up to date, given the only rows of the voter table in which it may differ.
+
+    Only their records are parsed. Each counts once against its old facets and once for its new ones, and what
+    doesn't cancel out is added to the saved counts and the cube, if these were current.
+    """
+    stored, fresh = draft.read("facets"), stage(_facets_of(voters))
+    outdated = narrow_to(stored, fresh, "ncid").join(fresh, "ncid", "left_semi")
+    signed = fresh.withColumn("sign", F.lit(1)).unionByName(outdated.withColumn("sign", F.lit(-1)))
+    moves = stage(signed.groupBy(*FACETS).agg(F.sum("sign").alias("gain")).where("gain != 0"))
+    updated = {"facets": without_keys(stored, fresh, "ncid").unionByName(fresh)}
+    if draft.is_current("facet_cube"):
+        updated["facet_cube"] = add_cubes(draft.read("facet_cube"), count_cube(moves, weight="gain"))
+    if draft.is_current("saved_counts"):
+        before = draft.read("saved_counts").withColumnRenamed("voter_count", "before")
+        gains = with_voter_counts(before, moves, weight="gain")
+        updated["saved_counts"] = gains.withColumn("voter_count", F.expr("before + voter_count"))
+    _store_current(draft, **updated)
 
 
 def facet_refresh(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Rebuild the narrow table of nine search facets from the stored records of both layouts."""
-    ledger = open_for_update(spark, data_dir, ledger_dir)
-    return ledger.replace("facets", _derived_facets(ledger))
+    with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
+        return _store_current(draft, facets=_facets_of(draft.read("voters")))["facets"]
 
 
 def saved_counts_refresh(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Recompute every saved count on freshly built facets, and report it beside the old one."""
     with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
         old = draft.read("saved_counts").selectExpr("saved_id", "voter_count AS old_count")
+        draft.clear("facets")
         refresh_serving_tables(draft)
         return old.join(draft.read("saved_counts"), "saved_id").drop("qs_filters")
 
@@ -58,5 +105,22 @@ def facet_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_count_cube(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Write the count for every combination of the common filters to ``facet_cube``; null means any value."""
+    with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
+        return _store_current(draft, facet_cube=count_cube(served_facets(draft)))["facet_cube"]
+
+
+def drilldown_next_steps(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None, filters: Sequence[Filter] = ACTIVE_PARTY_MEMBERS
+) -> DataFrame:
+    """Show with labels how many voters each further choice among the common filters would leave of a drilldown.
+
+    Reads only the cube, which is built first if there is no current one.
+    """
+    if not fits_cube(filters):
+        raise ValueError(f"filter only by values of {', '.join(CUBE_FACETS)}")
     ledger = open_for_update(spark, data_dir, ledger_dir)
-    return ledger.replace("facet_cube", count_cube(served_facets(ledger), CUBE_FACETS))
+    cube = served_cube(ledger)
+    if cube is None:
+        cube = facet_count_cube(spark, data_dir, ledger.location)
+    choices = cube_refinements(cube, filters).join(ledger.read("code_labels"), ["facet", "code"], "left")
+    return choices.select("facet", "code", "label", "voter_count")

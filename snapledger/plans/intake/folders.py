@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapledger.operators.joins import attach
 from snapledger.operators.manifest import files_of_kind, having_status, new_entries, sort_listing
 from snapledger.operators.rows import last_per_key
-from snapledger.plans.intake.progress import used_file_ids
+from snapledger.plans.intake.progress import last_file_id
 from snapledger.sources.archives import DELIVERY_ORDER
 from snapledger.sources.decoding import decode_headers
 from snapledger.sources.history_files import read_history_rows
@@ -45,7 +45,7 @@ def _needing_text(draft: Draft, listing: DataFrame, kind: str = VOTER_FILE) -> D
     waiting = having_status(files_of_kind(draft.read("source_files"), kind), FileStatus.UNPROCESSED)
     at_hand = draft.read(STAGING_TABLES[kind]).select("file_id").distinct()
     textless = waiting.join(listing, F.expr("filename = path")).join(at_hand, "file_id", "left_anti")
-    return new_entries(new, "load_order", used_file_ids(draft)).unionByName(textless, allowMissingColumns=True)
+    return new_entries(new, "load_order", last_file_id(draft)).unionByName(textless, allowMissingColumns=True)
 
 
 def _with_headers(files: DataFrame, headers: DataFrame) -> DataFrame:

@@ -4,25 +4,22 @@ Every file, whatever its size, is streamed by a task to a copy in the ledger's `
 ``landing_files`` names that copy in ``stored_at``. The download may be deleted afterwards.
 """
 
-import hashlib
 from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.arrow import flat_map
 from snapledger.operators.lanes import number_rows
 from snapledger.operators.rows import greatest_id
 from snapledger.operators.sizes import task_count
-from snapledger.sources.byte_streams import create_path, open_path
+from snapledger.sources.byte_streams import open_path, read_through
 from snapledger.sources.ledger import Draft, Ledger
 from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE, check_kind
 from snapledger.sources.scratch import stage
 from snapledger.sources.text_files import list_files
 
-_COPY_BYTES = 4 * 1024 * 1024
 _COUNTY_ARCHIVE = r"\A(roll|ballots)_([1-9][0-9]?|100|all)\.zip\z"
 
 
@@ -31,14 +28,9 @@ def _read_through(files: DataFrame, copy_folder: str | None) -> DataFrame:
 
     def read(path: str) -> Iterable[tuple]:
         # Each attempt writes under a new name, so one that is cut short harms no other.
-        target, digest, size = copy_folder and f"{copy_folder}/{uuid4().hex}", hashlib.md5(), 0
-        with open_path(path) as source, create_path(target) if target else nullcontext() as copy:
-            while block := source.read(_COPY_BYTES):
-                digest.update(block)
-                size += len(block)
-                if target:
-                    copy.write(block)
-        return [(path, size, digest.hexdigest(), target)]
+        target = copy_folder and f"{copy_folder}/{uuid4().hex}"
+        with open_path(path) as source:
+            return [(path, *read_through(source, target), target)]
 
     outputs = "path string, size_bytes bigint, content_md5 string, stored_at string"
     return stage(flat_map(files.repartition(task_count(files.sparkSession)), ["path"], read, outputs))
@@ -79,6 +71,20 @@ def land_files(ledger: Ledger, folders: Sequence[str], kind: str = VOTER_FILE, c
         return land(draft, of_one_kind(list_files(ledger.spark, folders), "modified", kind, county))
 
 
+def delivered_archives(spark: SparkSession, folder: str, downloads: DataFrame | None) -> DataFrame:
+    """The archives below a folder in the form that `land` takes. One that `land_delivery` can't tell has no kind."""
+    found = list_files(spark, [folder], recursive=True, hidden=True).where("endswith(path, '.zip')")
+    if downloads is None:
+        found = found.withColumnRenamed("modified", "fetched_at")
+    else:
+        found = found.join(downloads.fillna("", "etag"), "relative_path", "left")
+        found = found.withColumn("fetched_at", F.coalesce("fetched_at", "modified"))
+    name = F.substring_index("path", "/", -1)
+    series, county = (F.regexp_extract(name, _COUNTY_ARCHIVE, group) for group in (1, 2))
+    kind = F.when((series == "roll") | name.startswith("snapshot_"), VOTER_FILE).when(series == "ballots", HISTORY_FILE)
+    return found.withColumns({"short_filename": name, "data_file_kind": kind, "county_num": county.try_cast("int")})
+
+
 def land_delivery(ledger: Ledger, folder: str, *, downloads: DataFrame | None = None) -> DataFrame:
     """Land the archives of all counties and both kinds below a folder, telling them apart by their names.
 
@@ -88,16 +94,7 @@ def land_delivery(ledger: Ledger, folder: str, *, downloads: DataFrame | None =
     Args:
         downloads: What the downloader knows: ``landing_id``, ``etag`` and ``fetched_at`` by ``relative_path``.
     """
-    found = list_files(ledger.spark, [folder], recursive=True, hidden=True).where("endswith(path, '.zip')")
-    if downloads is None:
-        found = found.withColumnRenamed("modified", "fetched_at")
-    else:
-        found = found.join(downloads.fillna("", "etag"), "relative_path", "left")
-        found = found.withColumn("fetched_at", F.coalesce("fetched_at", "modified"))
-    name = F.substring_index("path", "/", -1)
-    series, county = (F.regexp_extract(name, _COUNTY_ARCHIVE, group) for group in (1, 2))
-    kind = F.when((series == "roll") | name.startswith("snapshot_"), VOTER_FILE).when(series == "ballots", HISTORY_FILE)
-    named = found.withColumns({"short_filename": name, "data_file_kind": kind, "county_num": county.try_cast("int")})
+    named = delivered_archives(ledger.spark, folder, downloads)
     with ledger.transaction() as draft:
         landed = land(draft, named.where("data_file_kind IS NOT NULL"))
     others = _read_through(named.where("data_file_kind IS NULL"), None)

@@ -56,7 +56,8 @@ def file_rollback(
 def purge_voters(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, status: str = "R") -> DataFrame:
     """Delete the voters with one status, by default removed, with their changes and their linked votes.
 
-    Reports the rows of the three tables that survive.
+    Stored identities and states hold traces of them, so they go too until they are next built. Reports the rows
+    of the three tables that survive.
     """
     with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
         voters = with_facets(draft.read("voters"), "status_cd")
@@ -70,6 +71,7 @@ def purge_voters(spark: SparkSession, data_dir: str, ledger_dir: str | None = No
                 "voter_history": attach(draft.read("voter_history"), links, "voter_ncid", "left_anti"),
             }
         )
+        draft.clear("change_identities", "fact_identities", "roll_states")
 
     def listed(table: str, id_column: str) -> DataFrame:
         return survivors[table].selectExpr(f"'{table}' AS table_name", f"{id_column} AS row_id", "ncid")

@@ -7,16 +7,18 @@ a job that stops midway leaves no trace and is simply run again. Nothing is over
 
 import json
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapledger.operators.threads import side_by_side
+from snapledger.sources.buckets import Bucketed, read_buckets
 from snapledger.sources.files import HadoopPath
-from snapledger.sources.schemas import DERIVED_FROM, SCHEMAS, WRITE_OPTIONS
+from snapledger.sources.schemas import BUCKET_KEYS, DERIVED_FROM, ID_COLUMNS, SCHEMAS, WRITE_OPTIONS
 from snapledger.sources.scratch import scratch_path
 
 
@@ -24,6 +26,10 @@ class ConcurrentUpdateError(RuntimeError):
     """Another job published a version after this one had read its inputs."""
 
 
+def _total_columns(name: str) -> list[Column]:
+    return [F.expr("count(*) AS rows"), *(F.expr(f"greatest(max({id_}), 0L) AS {id_}") for id_ in ID_COLUMNS[name])]
+
+
 class Tables:
     """One consistent state of all tables."""
 
@@ -38,6 +44,7 @@ class Tables:
         self.schemas = schemas
         self.folders = dict(folders)
         self.batches = dict(batches)
+        self.known_totals: dict[str, dict[str, int]] = {}
 
     def has(self, name: str) -> bool:
         """Whether anything was written to a table."""
@@ -45,7 +52,36 @@ class Tables:
 
     def is_current(self, derived: str) -> bool:
         """Whether a derived table was refreshed since its origin last changed."""
-        return self.has(derived) and self.folders.get(f"{derived}:origin") == self.folders.get(DERIVED_FROM[derived])
+        return self.has(derived) and self.folders.get(f"{derived}:origin") == self._origin_folders(derived)
+
+    def added_since(self, derived: str) -> DataFrame | None:
+        """The rows that a table's origin gained since it was refreshed; None if it never was, or rows were replaced."""
+        shown, now = self.folders.get(f"{derived}:origin"), self._origin_folders(derived)
+        if shown is None or now[: len(shown)] != shown:
+            return None
+        return self._read_folders(DERIVED_FROM[derived], now[len(shown) :])
+
+    def _origin_folders(self, derived: str) -> list[str]:
+        origin = DERIVED_FROM[derived]
+        is_computed_on_the_fly = origin in DERIVED_FROM and not self.has(origin)
+        return self._origin_folders(origin) if is_computed_on_the_fly else self.folders.get(origin, [])
+
+    def totals(self, name: str) -> dict[str, int]:
+        """A table's number of ``rows`` and the greatest of each of its `ID_COLUMNS`, or 0.
+
+        They were observed while it was written. Only a table that came from elsewhere is scanned, once.
+        """
+        if not self.has(name):
+            return dict.fromkeys(["rows", *ID_COLUMNS[name]], 0)
+        if name not in self.known_totals:
+            self.known_totals[name] = self.read(name).agg(*_total_columns(name)).first().asDict()
+        return self.known_totals[name]
+
+    def bucketed(self, name: str) -> Bucketed:
+        """A table of `BUCKET_KEYS` with the buckets that it lies in, if it was written in any."""
+        keys = BUCKET_KEYS[name]
+        stored = read_buckets(self.spark, self.folders.get(name, []), self.schemas[name], keys)
+        return stored or Bucketed(self.read(name), keys)
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; it is empty if nothing was ever written to it."""
@@ -62,10 +98,12 @@ class Draft(Tables):
 
     def __init__(self, ledger: "Ledger"):
         super().__init__(ledger.spark, ledger.folders, ledger.batches, ledger.schemas)
-        self.location = ledger.location
+        self.location, self.known_totals = ledger.location, dict(ledger.known_totals)
 
     def write(
-        self, append: dict[str, DataFrame] | None = None, replace: dict[str, DataFrame] | None = None
+        self,
+        append: dict[str, DataFrame | Bucketed] | None = None,
+        replace: dict[str, DataFrame | Bucketed] | None = None,
     ) -> dict[str, DataFrame]:
         """Write several tables side by side, and return for each the rows just written.
 
@@ -73,23 +111,40 @@ class Draft(Tables):
         """
         append, replace = append or {}, replace or {}
         tables = append | replace
-        folders = {name: f"{self.location}/tables/{name}/{uuid4().hex}" for name in tables}
-
-        def write_table(name: str) -> DataFrame:
-            declared = tables[name].to(StructType.fromDDL(self.schemas[name]))
-            declared.write.options(**WRITE_OPTIONS.get(name, {})).parquet(folders[name])
-            return self._read_folders(name, [folders[name]])
-
-        with ThreadPoolExecutor(len(tables)) as pool:
-            # Each write is wrapped anew, since threads must not share one copy of the job's properties.
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write_table), name) for name in tables]
-        written = {name: write.result() for name, write in zip(tables, writes)}
-        for derived in DERIVED_FROM.keys() & tables:
-            self.folders[f"{derived}:origin"] = self.folders.get(DERIVED_FROM[derived], [])
-        for name, folder in folders.items():
-            kept = self.folders.get(name, []) if name in append else []
-            self.folders[name] = [*kept, folder]
-        return written
+        written = side_by_side(self.spark, (partial(self._write_folder, *table) for table in tables.items()))
+        self.clear(*replace)
+        for name, (folder, totals) in zip(tables, written):
+            if totals and (name in self.known_totals or not self.has(name)):
+                before = self.totals(name)
+                greatest = {column: max(before[column], totals[column]) for column in ID_COLUMNS[name]}
+                self.known_totals[name] = {"rows": before["rows"] + totals["rows"]} | greatest
+            self.folders[name] = [*self.folders.get(name, []), folder]
+            self.folders.pop(f"{name}:origin", None)
+        return {name: self._read_folders(name, [folder]) for name, (folder, _) in zip(tables, written)}
+
+    def _write_folder(self, name: str, table: DataFrame | Bucketed) -> tuple[str, dict[str, int]]:
+        """Write rows to a new folder, and return it with their `totals` if the table has any."""
+        folder, options = f"{self.location}/tables/{name}/{uuid4().hex}", WRITE_OPTIONS.get(name, {})
+        rows = (table.rows if isinstance(table, Bucketed) else table).to(StructType.fromDDL(self.schemas[name]))
+        observation = Observation() if name in ID_COLUMNS else None
+        if observation:
+            rows = rows.observe(observation, *_total_columns(name))
+        if isinstance(table, Bucketed):
+            folder = Bucketed(rows, table.keys, table.buckets).write(folder, options)
+        else:
+            rows.write.options(**options).parquet(folder)
+        return folder, observation.get if observation else {}
+
+    def mark_current(self, *derived: str) -> None:
+        """Note that some derived tables show their origins as these are now. Any write to one takes that back."""
+        self.folders |= {f"{name}:origin": self._origin_folders(name) for name in derived}
+
+    @contextmanager
+    def same_content(self) -> Iterator[None]:
+        """For a block that only rearranges rows: the derived tables that are current stay so."""
+        current = [name for name in DERIVED_FROM if self.is_current(name)]
+        yield
+        self.mark_current(*current)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to one table and return them as written."""
@@ -103,6 +158,8 @@ class Draft(Tables):
         """Let tables start empty in this version."""
         for name in names:
             self.folders.pop(name, None)
+            self.folders.pop(f"{name}:origin", None)
+            self.known_totals.pop(name, None)
 
 
 def _rebased(folders: dict[str, list[str]], old: str, new: str) -> dict[str, list[str]]:
@@ -126,7 +183,9 @@ class Ledger(Tables):
         self._root = HadoopPath(spark, location)
         self.location = str(self._root)
         super().__init__(spark, seed.folders if seed else {}, {}, schemas)
-        self.folders |= self._plain_tables()
+        own = self._plain_tables()
+        self.folders |= own
+        self.known_totals = {name: of for name, of in (seed.known_totals if seed else {}).items() if name not in own}
         self.refresh()
 
     def refresh(self) -> None:
@@ -136,6 +195,7 @@ class Ledger(Tables):
         if self.version:
             state = json.loads(self._version_file(self.version).read_text())
             self.folders, self.batches = _rebased(state["folders"], ".", self.location), state["batches"]
+            self.known_totals = state.get("totals", {})
 
     def is_new(self) -> bool:
         """Whether nothing is kept at this location yet, so that starting a table empty loses nothing."""
@@ -158,13 +218,13 @@ class Ledger(Tables):
         pending = self._root / f"versions/{uuid4().hex}.pending"
         # The ledger's own folders are stored relative to it, so that it can be moved or copied.
         state = {"folders": _rebased(draft.folders, self.location, "."), "batches": draft.batches}
-        pending.write_text(json.dumps(state, indent=2))
+        pending.write_text(json.dumps(state | {"totals": draft.known_totals}, indent=2))
         try:
             pending.rename(self._version_file(self.version + 1))
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{self.location} changed during this job; run it again") from error
         self.version += 1
-        self.folders, self.batches = draft.folders, draft.batches
+        self.folders, self.batches, self.known_totals = draft.folders, draft.batches, draft.known_totals
 
     def _version_file(self, version: int) -> HadoopPath:
         return self._root / f"versions/{version:08d}.json"

@@ -69,8 +69,14 @@ SCHEMAS = {
     ),
     "voter_history": f"history_id bigint, voter_ncid string, {_HISTORY_VALUES}, file_id bigint, line_no bigint",
     "voter_copy": "ncid string, data string",
+    # What spares loads and replays most of the log and the history.
+    "change_identities": "ncid string, md5_hash string",
+    "fact_identities": "ncid string, election_desc string",
+    "roll_states": f"moment timestamp, ncid string, {_LOG_PLACE}, data string",
+    "state_moments": "moment timestamp",
     # What loads set aside, and their accounts.
     "corrupt_archives": "landing_id bigint, path string, etag string, fetched_at timestamp, failure string",
+    "unrecognised_archives": "landing_id bigint, path string, fetched_at timestamp",
     "bad_lines": (
         "bad_line_id bigint, filename string, line_no bigint, line string, message string, is_warning boolean"
     ),
@@ -130,7 +136,44 @@ SCHEMAS = {
 }
 
 # A derived table stays as it is until it is refreshed. The ledger notes which state of its origin it shows.
-DERIVED_FROM = {"facets": "voters"}
+DERIVED_FROM = {
+    "facets": "voters",
+    "saved_counts": "facets",
+    "facet_cube": "facets",
+    "change_identities": "voter_changes",
+    "fact_identities": "voter_history",
+    "roll_states": "voter_changes",
+}
+
+# What loads bucket the tables by that they join every batch with.
+BUCKET_KEYS = {
+    "voters": ("ncid",),
+    "change_identities": ("ncid", "md5_hash"),
+    "fact_identities": ("ncid", "election_desc"),
+}
 
-# One task unpacks a whole archive member. Small row groups let many tasks share the parsing of it.
-WRITE_OPTIONS = {"snapshot_lines": {"parquet.block.size": str(16 * 1024 * 1024)}}
+# The ids whose greatest value is noted whenever a table is written, so that fresh ones need no scan.
+ID_COLUMNS = {
+    "source_files": ("file_id",),
+    "snapshot_lines": ("file_id",),
+    "history_rows": ("file_id",),
+    "voters": ("voter_id",),
+    "voter_changes": ("change_id", "file_id"),
+    "voter_history": ("history_id",),
+    "bad_line_ranges": ("range_id",),
+}
+
+# A load's rows span all voters, so only a Bloom filter lets a lookup skip the row groups that lack its keys.
+_FOUND_BY_VOTER = {
+    "parquet.bloom.filter.enabled#ncid": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#ncid": "10",
+    "parquet.bloom.filter.max.bytes": str(2 * 1024 * 1024),
+    "parquet.block.size": str(32 * 1024 * 1024),
+}
+WRITE_OPTIONS = {
+    # Lines are costly to parse, and small row groups let many tasks share that.
+    "snapshot_lines": {"parquet.block.size": str(16 * 1024 * 1024)},
+    "voters": _FOUND_BY_VOTER,
+    "voter_changes": _FOUND_BY_VOTER,
+}

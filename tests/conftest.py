@@ -1,3 +1,3 @@
-from tests.support.fixtures import data_dir, data_root, empty_dir, odd_dir, spark, strained, tables
+from tests.support.fixtures import data_dir, data_root, empty_dir, odd_dir, spark, strained, tables, unbroadcast
 
-__all__ = ["data_dir", "data_root", "empty_dir", "odd_dir", "spark", "strained", "tables"]
+__all__ = ["data_dir", "data_root", "empty_dir", "odd_dir", "spark", "strained", "tables", "unbroadcast"]

@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
     )
@@ -42,6 +43,17 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def unbroadcast(spark) -> SparkSession:
+    """A session whose plans are final and readable, and join tables as if they were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

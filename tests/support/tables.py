@@ -1,8 +1,6 @@
 """Writing small tables, and comparing results."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -79,6 +77,4 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "simple")
