@@ -11,12 +11,49 @@ from pyspark.sql import functions as F
 
 from snapledger.spec import RecordSpec
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_VALUE = rf"{_JSON_STRING}|[^\s,}}]++"
+
 
 def from_stored(data: Column | str) -> Column:
     """A stored JSON object as a map of its values as text; JSON null stays null."""
     return F.from_json(data, "map<string,string>")
 
 
+def stored_members(data: Column | str) -> Column:
+    """A stored JSON object as a map from each field to its whole member, ``"name":value``, exactly as written."""
+    members = F.regexp_extract_all(data, F.lit(rf"{_JSON_STRING}\s*:\s*(?:{_JSON_VALUE})"), 0)
+    return F.map_from_arrays(F.json_object_keys(data), members)
+
+
+def _member_pattern(field: str) -> str:
+    """A pattern for a member whose name is plain letters, however they are written. Group 2 is its value."""
+    name = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in field)
+    # Quotes within JSON strings are escaped, so only a whole member can match.
+    return rf'([{{,]\s*"{name}"\s*:\s*)({_JSON_VALUE})'
+
+
+def stored_json(data: Column | str, field: str) -> Column:
+    """The JSON text of one field's value, exactly as written; null if the record doesn't name the field."""
+    return F.nullif(F.regexp_extract(data, _member_pattern(field), 2), F.lit(""))
+
+
+def with_stored_json(data: Column | str, field: str, value: Column) -> Column:
+    """A stored record with other JSON text as one field's value. Every other character stays as it is."""
+    literal = F.regexp_replace(value, r"[\\$]", r"\\$0")
+    return F.regexp_replace(data, F.lit(_member_pattern(field)), F.concat(F.lit("$1"), literal))
+
+
+def may_hold(data: str, field: str, value: str | None = None) -> Column:
+    """A test of a stored record's text that a scan can apply. It passes all that name a field, with a given value.
+
+    Text with an escape always passes, since that can spell anything.
+    """
+    text = F.col(data)
+    spells_out = text.contains(f'"{field}"') & text.contains(value) if value else text.contains(f'"{field}"')
+    return spells_out | text.contains("\\")
+
+
 def to_stored(record: Column | str, spec: RecordSpec) -> Column:
     """A typed record or a difference as JSON, with its numbers and flags unquoted."""
     text = F.to_json(record)

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import from_stored, mention
+from snapledger.functions.records import from_stored, mention, stored_members
 from snapledger.operators.joins import attach, narrow_to
 from snapledger.operators.lanes import Lane, find_lanes
 from snapledger.operators.rows import compute_once
@@ -80,14 +80,30 @@ def replay_fields(
 
 
 def replay_records(changes: DataFrame, key: str = "ncid", order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """One row per key with the replayed record as JSON in ``data``; values keep their JSON types."""
-    fields = F.explode_outer(F.from_json("data", "map<string,variant>")).alias("field", "value")
-    values = changes.select(key, *order, fields).groupBy(key, "field")
-    last = values.agg(F.max_by("value", F.struct(*order)).alias("value"))
+    """One row per key with the replayed record as JSON in ``data``; each member keeps the text it was logged in."""
+    fields = F.explode_outer(stored_members("data")).alias("field", "member")
+    members = changes.select(key, *order, fields).groupBy(key, "field")
+    last = members.agg(F.max_by("member", F.struct(*order)).alias("member"))
     # By now a key has one row per field, so the list is the size of one record.
-    entries = F.collect_list(F.expr("if(field IS NULL, NULL, struct(field, value))"))
-    by_name = F.array_sort(entries, lambda a, b: F.when(a["field"] < b["field"], -1).otherwise(1))
-    return last.groupBy(key).agg(F.to_json(F.map_from_entries(by_name)).alias("data"))
+    by_name = F.sort_array(F.collect_list(F.struct("field", "member")))["member"]
+    return last.groupBy(key).agg(F.concat(F.lit("{"), F.array_join(by_name, ","), F.lit("}")).alias("data"))
+
+
+def surviving_changes(log: DataFrame, key: str = "ncid") -> DataFrame:
+    """A log cut down to what its replay keeps: each change with only the fields that no later one names, as text.
+
+    The changes keep their places in the order. So the result replays like the whole log, also together with any
+    further changes, be they earlier or later. A key's last empty change stays, so that no key is lost.
+    """
+
+    def survivors(lane: Lane) -> DataFrame:
+        values = lane.gather(log).select(key, *LOG_ORDER, F.explode_outer(from_stored("data")).alias("field", "value"))
+        last = values.groupBy(key, "field").agg(F.max(F.struct(*LOG_ORDER, "value")).alias("last"))
+        entries = F.sort_array(F.collect_list(F.expr("if(field IS NULL, NULL, struct(field, value))")))
+        by_change = last.select(key, "field", "last.*").groupBy(key, *LOG_ORDER)
+        return by_change.agg(F.to_json(F.map_from_entries(entries)).alias("data"))
+
+    return find_lanes(log, key).run(survivors)
 
 
 def apply_changes(state: DataFrame, changes: DataFrame, order: Sequence[str], key: str = "ncid") -> DataFrame:

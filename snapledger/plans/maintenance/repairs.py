@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.records import from_stored
+from snapledger.functions.records import from_stored, stored_json, with_stored_json
 from snapledger.operators.joins import without_keys
 from snapledger.operators.replay import STORED_ORDER, apply_changes, replay_keys, with_arrival_times
 from snapledger.operators.rows import compute_once, field_rows
 from snapledger.sources.ledger import Draft, Ledger, open_for_update
 from snapledger.sources.scratch import stage
 
-# The JSON text of the strings '0' to '149'.
-_PLAIN_AGE_TEXT = r'\A"([1-9]?[0-9]|1[0-4][0-9])"\z'
+# The numbers 0 to 149, written plainly.
+_PLAIN_AGE = r"\A([1-9]?[0-9]|1[0-4][0-9])\z"
 
 
 def state_backfill(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -23,30 +23,24 @@ def state_backfill(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     return field_rows(filled).select("voter_id", "field", "value", "ncid")
 
 
-def _with_age(data: str, age_json: Column) -> Column:
-    """A stored record with another JSON value for ``age``; all other values keep their JSON types."""
-
-    def replace_age(name: Column, value: Column) -> Column:
-        return F.when(name == "age", F.parse_json(age_json)).otherwise(value)
-
-    return F.to_json(F.transform_values(F.from_json(data, "map<string,variant>"), replace_age))
-
-
 def _rewrite_ages(ledger: Ledger, new: Column) -> DataFrame:
-    """Store ``new``, JSON made from the JSON ``old_age``, where it is not null. Returns the voters with ``age``."""
-    voters = compute_once(ledger.read("voters"), "old_age", F.to_json(F.from_json("data", "age variant")["age"]))
-    retyped = voters.withColumns({"age": F.coalesce(new, "old_age"), "rewritten": new.isNotNull()})
-    data = F.when(F.col("rewritten"), _with_age("data", F.col("age"))).otherwise(F.col("data"))
+    """Store ``new`` JSON as the age where it is not null, and leave all other text of the records as it is.
+
+    ``new`` is made from the old age as ``text`` and whether it ``is_string``. Returns the voters who have an age.
+    """
+    voters = compute_once(ledger.read("voters"), "old_age", stored_json("data", "age"))
+    read = voters.withColumns({"is_string": F.col("old_age").startswith('"'), "text": from_stored("data")["age"]})
+    retyped = read.withColumns({"age": F.coalesce(new, "old_age"), "rewritten": new.isNotNull()})
+    data = F.when(F.col("rewritten"), with_stored_json("data", "age", F.col("age"))).otherwise(F.col("data"))
     ledger.replace("voters", retyped.withColumn("data", data))
-    return retyped
+    return retyped.where("age IS NOT NULL")
 
 
 def age_retype_reverse(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Store every age as text: a number as its digits, and null, true and false as None, True and False."""
-    old, quote = F.col("old_age"), F.lit('"')
-    as_text = F.concat(quote, F.coalesce(F.initcap(from_stored("data")["age"]), F.lit("None")), quote)
-    retyped = _rewrite_ages(open_for_update(spark, data_dir, ledger_dir), F.when(~old.startswith(quote), as_text))
-    return retyped.where("age IS NOT NULL").selectExpr("voter_id", "string(parse_json(age)) AS age_text", "rewritten")
+    as_text = F.format_string('"%s"', F.coalesce(F.initcap("text"), F.lit("None")))
+    retyped = _rewrite_ages(open_for_update(spark, data_dir, ledger_dir), F.when(~F.col("is_string"), as_text))
+    return retyped.selectExpr("voter_id", "string(parse_json(age)) AS age_text", "rewritten")
 
 
 def age_retype(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -54,10 +48,8 @@ def age_retype(spark: SparkSession, data_dir: str, ledger_dir: str | None = None
 
     Reports each stored age. `age_retype_reverse` undoes it.
     """
-    old = F.col("old_age")
-    as_number = F.when(old.rlike(_PLAIN_AGE_TEXT), F.btrim(old, F.lit('"')))
-    retyped = _rewrite_ages(open_for_update(spark, data_dir, ledger_dir), as_number)
-    return retyped.where("age IS NOT NULL").selectExpr(
+    as_number = F.when(F.col("is_string") & F.col("text").rlike(_PLAIN_AGE), F.col("text"))
+    return _rewrite_ages(open_for_update(spark, data_dir, ledger_dir), as_number).selectExpr(
         "voter_id",
         "try_cast(age AS bigint) AS age_number",
         """if(startswith(age, '"'), string(parse_json(age)), NULL) AS age_text""",
