@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.text import null_if_empty
-from snapledger.operators.counts import funnel
+from snapledger.operators.counts import cube_funnel, fits_cube, funnel
 from snapledger.operators.facets import facet_value, source_fields
 from snapledger.operators.filters import AnyOf, Between, Equals, Filter
 from snapledger.operators.replay import last_value, with_mentions
-from snapledger.plans.drilldown.serving import served_facets
-from snapledger.sources.ledger import open_tables
+from snapledger.plans.drilldown.serving import served_cube, served_facets
+from snapledger.plans.versions.states import log_since_state
+from snapledger.sources.ledger import Tables, open_tables
 
 _FACET_NAMES = {
     "party_cd": "party",
@@ -41,11 +42,19 @@ UNAFFILIATED_WOMEN = (
 )
 
 
+def _served_funnel(tables: Tables, filters: Sequence[Filter]) -> DataFrame:
+    cube = served_cube(tables) if fits_cube(filters) else None
+    return funnel(served_facets(tables), filters) if cube is None else cube_funnel(cube, filters)
+
+
 def drilldown_funnel(
     spark: SparkSession, data_dir: str, filters: Sequence[Filter] = WORKING_AGE_DEMOCRATIC_WOMEN
 ) -> DataFrame:
-    """Count all voters, then those left after each filter of an ordered chain."""
-    return funnel(served_facets(open_tables(spark, data_dir)), filters)
+    """Count all voters, then those left after each filter of an ordered chain.
+
+    A chain of the common filters is answered from the cube alone, if the ledger has a current one.
+    """
+    return _served_funnel(open_tables(spark, data_dir), filters)
 
 
 def _in_words(steps: Sequence[Filter], labels: DataFrame) -> list[str]:
@@ -68,10 +77,9 @@ def drilldown_in_words(
 ) -> DataFrame:
     """Give a drilldown as a page shows it: each step in words, with its count and its share of all voters."""
     tables = open_tables(spark, data_dir)
-    facets = served_facets(tables)
     wordings = F.lit(["all voters", *_in_words(filters, tables.read("code_labels"))])
-    share = F.try_divide("voter_count", facets.agg(F.count("*")).scalar())
-    return funnel(facets, filters).select(
+    share = F.try_divide("voter_count", _served_funnel(tables, []).agg(F.max("voter_count")).scalar())
+    return _served_funnel(tables, filters).select(
         "step", "field", F.get(wordings, "step").alias("description"), "voter_count", share.alias("share")
     )
 
@@ -84,11 +92,12 @@ def drilldown_as_of(
 ) -> DataFrame:
     """Run one drilldown on the roll as it stood at a past moment and as the whole log leaves it.
 
-    Both rolls come from one pass over the log, which replays only the fields that the filters need.
+    Both rolls come from one pass over the log, which replays only the fields that the filters need. It starts
+    from the latest stored state that isn't after the moment.
     """
     facets = list(dict.fromkeys(step.field for step in filters))
     fields = {field: field for field in source_fields(*facets)}
-    changes = with_mentions(open_tables(spark, data_dir).read("voter_changes"), **fields)
+    changes = with_mentions(log_since_state(open_tables(spark, data_dir), moment), **fields)
 
     def replayed(name: str, among: Column) -> Column:
         values = [facet_value(f, lambda field: null_if_empty(last_value(field, among))).alias(f) for f in facets]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.joins import attach
 from snapledger.operators.replay import LOG_ORDER
+from snapledger.plans.maintenance.indexes import rebuild_identities
+from snapledger.plans.versions.states import take_in_late_changes
+from snapledger.sources.identities import IDENTITY_TABLES
 from snapledger.sources.ledger import open_for_update
 from snapledger.sources.schemas import FileStatus
 
@@ -33,8 +36,8 @@ _ONLY_MERGED = (
 def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Merge what loads appended into tables sorted by voter, and let go of the text of processed files.
 
-    Afterwards a lookup of one voter skips nearly all files of the log and the history. Processed files
-    can no longer be loaded again. Reports each table's rows before and after.
+    Afterwards `voter_lookup` skips nearly all files of the log. Stored identities and states stay usable, but
+    processed files can no longer be loaded again. Reports each table's rows before and after.
     """
     with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
         before = {name: draft.read(name) for name in _SORT_ORDERS}
@@ -48,7 +51,10 @@ def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         }
         manifest = files.withColumn("header_line", F.when(~is_processed, F.col("header_line")))
         pieced = {name: draft.read(name) for name in _ONLY_MERGED if len(draft.folders.get(name, [])) > 1}
-        after = draft.write(replace=rewritten | pieced | {"source_files": manifest})
+        take_in_late_changes(draft)
+        with draft.same_content():
+            after = draft.write(replace=rewritten | pieced | {"source_files": manifest})
+        rebuild_identities(draft, *filter(draft.has, IDENTITY_TABLES))
 
     def counted(name: str) -> DataFrame:
         sides = before[name].selectExpr("true AS old").union(after[name].selectExpr("false"))

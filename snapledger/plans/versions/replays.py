@@ -1,16 +1,20 @@
-"""Rebuilding the roll from the change log alone, one row per voter and field."""
+"""Rebuilding the roll from the change log alone, one row per voter and field.
+
+A replay up to a moment, or to the end, starts from the latest state that `store_roll_states` has kept before it.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.operators.replay import as_of, replay_fields
+from snapledger.plans.versions.states import log_since_state
 from snapledger.sources.ledger import open_tables
 
 
 def replay_current(spark: SparkSession, data_dir: str, drop_tombstones: bool = False) -> DataFrame:
     """Rebuild every voter's latest record, with the change that set each field."""
-    log = open_tables(spark, data_dir).read("voter_changes")
+    log = log_since_state(open_tables(spark, data_dir))
     return replay_fields(log, drop_tombstones=drop_tombstones).drop("set_at")
 
 
@@ -24,4 +28,4 @@ def replay_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2016, 1, 1, 5, tzinfo=UTC)
 ) -> DataFrame:
     """Rebuild the whole roll as it stood at a past moment, with the time at which each field was set."""
-    return replay_fields(as_of(open_tables(spark, data_dir).read("voter_changes"), moment)).drop("change_id")
+    return replay_fields(as_of(log_since_state(open_tables(spark, data_dir), moment), moment)).drop("change_id")
