@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.functions.records import may_hold
 from snapledger.operators.joins import attach, fan_out
 from snapledger.operators.lanes import Lane, find_lanes
+from snapledger.operators.lookups import key_filter
 from snapledger.operators.replay import LOG_ORDER, last_value, with_mentions
 from snapledger.operators.rows import field_rows
 from snapledger.operators.sampling import first_rows
@@ -48,17 +50,19 @@ def latest_news(lane: Lane, mentions: DataFrame) -> DataFrame:
     return last.where("match IS NOT NULL").select("ncid", "match.*")
 
 
+def _is_match(field: str, new: str | None) -> Column:
+    if not field:
+        raise ValueError("name the field whose changes you want")
+    return F.expr(_IS_NEWS) & (F.col("mentioned.value") == new) if new else F.expr(_IS_NEWS)
+
+
 def field_feed(log: DataFrame, field: str, new: str | None = None) -> DataFrame:
     """One row of `FEED_COLUMNS` per voter whose field was modified, for the latest such change.
 
     With ``new``, only changes to that value count, even if the field has changed again since.
     Records are cut down to five fields before the one shuffle.
     """
-    if not field:
-        raise ValueError("name the field whose changes you want")
-    matches = F.expr(_IS_NEWS)
-    if new:
-        matches &= F.col("mentioned.value") == new
+    matches = _is_match(field, new)
 
     def feed(lane: Lane) -> DataFrame:
         changes = with_mentions(lane.rows(log).drop("md5_hash"), mentioned=field, **_SUMMARY_FIELDS)
@@ -78,10 +82,24 @@ def with_peer_values(feed: DataFrame, log: DataFrame, field: str) -> DataFrame:
     return feed.join(shared, "ncid").withColumns(values).select(*feed.columns)
 
 
-def first_page(feed: DataFrame, voters: DataFrame, limit: int) -> DataFrame:
-    """The first rows of a feed in the order in which voters were first seen, numbered in ``seq``."""
-    identified = feed.join(voters.select("ncid", "voter_id"), "ncid")
-    return first_rows(identified, ["voter_id"], limit).drop("voter_id")
+def page_voters(log: DataFrame, voters: DataFrame, field: str, new: str | None, limit: int) -> DataFrame:
+    """The ``ncid`` of the first voters of a feed, in the order in which they were first seen, numbered in ``seq``.
+
+    Whether a voter is in a feed doesn't depend on the order of their changes, so none is sorted. The scan is asked
+    only for modifications whose text may hold the field and the value, and no other is parsed.
+    """
+    matches = _is_match(field, new)
+    likely = log.where((F.col("op_code") == "M") & may_hold("data", field, new)).select("ncid", "op_code", "data")
+    changed = with_mentions(likely, mentioned=field).where(matches).select("ncid").distinct()
+    return first_rows(changed.join(voters.select("ncid", "voter_id"), "ncid"), ["voter_id"], limit).drop("voter_id")
+
+
+def first_page(log: DataFrame, voters: DataFrame, field: str, new: str | None, limit: int, peers: bool) -> DataFrame:
+    """The `field_feed` of the `page_voters`, with their ``seq``. Only their changes are read, ordered and replayed."""
+    page = stage(page_voters(log, voters, field, new, limit))
+    their_log = key_filter(page.select("ncid"))(log)
+    feed = field_feed(their_log, field, new).join(page, "ncid")
+    return with_peer_values(stage(feed), their_log, field) if peers else feed
 
 
 def answer_queries(queries: DataFrame, log: DataFrame, voters: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from snapledger.functions.text import to_integer
 from snapledger.functions.times import utc_day
 from snapledger.operators.lanes import Lane, find_lanes
 from snapledger.operators.replay import LOG_ORDER, with_mentions
-from snapledger.operators.rows import with_fields
+from snapledger.operators.rows import field_rows, with_fields
 from snapledger.operators.scans import following, latest, position, previous, running_sum
 from snapledger.sources.scratch import stage
 
@@ -47,11 +47,35 @@ def link_changes(log: DataFrame, key: str = "ncid", peers: bool = False) -> Data
 def with_logs(entities: DataFrame, log: DataFrame, key: str = "ncid") -> DataFrame:
     """One row per entity and change, numbered in ``seq``; an entity without changes has only ``seq`` 0."""
     changes = log.select(key, *LOG_ORDER)
-    logged = find_lanes(log, key).run(
-        lambda lane: lane.scan(lane.lookup(lane.rows(changes), entities), LOG_ORDER, seq=position())
-    )
-    unlogged = entities.join(log.select(key).distinct(), key, "left_anti").withColumn("seq", F.lit(0))
-    return logged.unionByName(unlogged, allowMissingColumns=True)
+
+    def numbered(lane: Lane) -> DataFrame:
+        return lane.scan(lane.extend(entities, lane.rows(changes)), LOG_ORDER, seq=position())
+
+    return find_lanes(log, key).run(numbered).withColumn("seq", F.expr("if(change_id IS NULL, 0, seq)"))
+
+
+def compare_versions(entities: DataFrame, log: DataFrame, versions_back: int, key: str = "ncid") -> DataFrame:
+    """One row per entity and ``field``, with its stored value beside those of two replays.
+
+    Replaces an entity's ``data`` by ``change_count``, ``stored_value``, ``current_value`` after all its changes, and
+    ``earlier_value`` without the last ``versions_back`` of them. An entity without any field has the field ``''``.
+    """
+    if versions_back < 0:
+        raise ValueError("versions_back must not be negative")
+
+    def replay_twice(lane: Lane) -> DataFrame:
+        asked = lane.lookup(lane.gather(log), entities.select(key), "left_semi")
+        counted = lane.totals(lane.scan(asked, LOG_ORDER, version_no=position()), versions=F.count("*"))
+        return field_rows(counted, keep_empty=False).groupBy(key, "field").agg(
+            F.expr("max_by(value, version_no) AS current_value"),
+            F.expr(f"max_by(value, if(version_no <= versions - {versions_back}, version_no, NULL)) AS earlier_value"),
+        )
+
+    stored = field_rows(entities.select(key, "data"), keep_empty=False).withColumnRenamed("value", "stored_value")
+    fields = stored.join(find_lanes(log, key).run(replay_twice), [key, "field"], "full")
+    counts = log.groupBy(key).agg(F.count("*").alias("change_count"))
+    compared = entities.drop("data").join(counts, key, "left").join(fields, key, "left")
+    return compared.fillna({"change_count": 0, "field": ""})
 
 
 def _change_effects(lane: Lane, changes: DataFrame, shown: Sequence[str]) -> DataFrame:

@@ -28,9 +28,9 @@ def change_feed(
         raise ValueError("limit must not be negative")
     tables = open_tables(spark, data_dir)
     log = tables.read("voter_changes")
-    feed = field_feed(log, field, new)
     if limit:
-        feed = first_page(feed, tables.read("voters"), limit)
+        return first_page(log, tables.read("voters"), field, new, limit, peers)
+    feed = field_feed(log, field, new)
     return with_peer_values(stage(feed), log, field) if peers else feed
 
 

@@ -1,14 +1,18 @@
-"""Each voter's changes in order."""
+"""Each voter's changes in order, for all voters or for those that are asked for."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.operators.lookups import key_filter, key_table
 from snapledger.operators.rows import with_fields
-from snapledger.operators.versions import full_versions, link_changes, with_logs
-from snapledger.sources.ledger import open_tables
+from snapledger.operators.versions import compare_versions, full_versions, link_changes, with_logs
+from snapledger.sources.ledger import Tables, open_tables
+from snapledger.sources.scratch import stage
 
 VERSION_FIELDS = ("last_name", "party_cd", "status_cd", "county_id", "zip_code")
+# The id that unrelated applicants share.
+PLACEHOLDER_ID = "ZZ000000"
 
 
 def version_history(
@@ -30,10 +34,39 @@ def previous_change(spark: SparkSession, data_dir: str, peers: bool = False) ->
     return linked.select("change_id", "ncid", "prev_change_id", "prev_snapshot_dt", "is_latest")
 
 
-def voter_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every voter that the waiting history rows name, with their stored record and ordered changes."""
+def _looked_up(tables: Tables, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per key with its voter's columns, null if it is unknown, and a log that has all their changes."""
+    keys = stage(keys.dropna().distinct())
+    of_keys = key_filter(keys)
+    return keys.join(of_keys(tables.read("voters")), "ncid", "left"), of_keys(tables.read("voter_changes"))
+
+
+def voter_with_log(spark: SparkSession, data_dir: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """Look up voters with their stored record and ordered changes, by default all that the waiting history rows name.
+
+    Keys compare exactly, and a repeated one counts once. A few keys read only the row groups that may hold them.
+    """
     tables = open_tables(spark, data_dir)
-    requested = tables.read("history_rows").select("ncid").dropna().distinct()
-    stored = with_fields(tables.read("voters"), "last_name", "status_cd").drop("data")
-    found = with_logs(requested.join(stored, "ncid", "left"), tables.read("voter_changes"))
+    asked = tables.read("history_rows").select("ncid") if keys is None else key_table(spark, keys, "ncid")
+    voters, log = _looked_up(tables, asked)
+    found = with_logs(with_fields(voters, "last_name", "status_cd").drop("data"), log)
     return found.select("ncid", "seq", "voter_id", "last_name", "status_cd", "change_id", "op_code", "snapshot_dt")
+
+
+def _spot_check_keys(tables: Tables) -> DataFrame:
+    ends = "min_by(ncid, voter_id), max_by(ncid, voter_id)"
+    listed = tables.read("voters").selectExpr(f"array('{PLACEHOLDER_ID}', '{PLACEHOLDER_ID.lower()}', {ends}) AS keys")
+    return listed.selectExpr("explode(keys) AS ncid")
+
+
+def voter_lookup(spark: SparkSession, data_dir: str, keys: Sequence[str] | None = None, versions: int = 1) -> DataFrame:
+    """Show some voters field by field: as stored, as their log leaves them, and as they were some versions before.
+
+    Takes one key or a list; unknown keys are reported too. Without any it is a spot check of the placeholder id in
+    both cases and of the first and the last voter. A few keys read only the row groups that may hold them.
+    """
+    tables = open_tables(spark, data_dir)
+    asked = _spot_check_keys(tables) if keys is None else key_table(spark, keys, "ncid")
+    return compare_versions(*_looked_up(tables, asked), versions).select(
+        "ncid", "field", "voter_id", "change_count", "stored_value", "current_value", "earlier_value"
+    )
