@@ -1,9 +1,12 @@
-"""Answering a batch of visitors' drilldowns with one pass over the facets."""
+"""Answering visitors' drilldowns, a whole batch with one pass over the facets, and through the saved counts."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.operators.filter_sets import canonical, with_voter_counts
+from snapledger.operators.filter_sets import canonical, chain_filter_sets
+from snapledger.operators.filters import Filter
 from snapledger.operators.joins import attach
 from snapledger.operators.lanes import number_rows
 from snapledger.operators.requests import (
@@ -14,8 +17,9 @@ from snapledger.operators.requests import (
     unknown_parameters,
 )
 from snapledger.operators.rows import first_per_key, greatest_id
-from snapledger.plans.drilldown.serving import served_facets
-from snapledger.sources.ledger import Tables, open_for_update
+from snapledger.plans.drilldown.funnels import WORKING_AGE_DEMOCRATIC_WOMEN
+from snapledger.plans.drilldown.serving import with_served_counts
+from snapledger.sources.ledger import Draft, Tables, open_for_update
 from snapledger.sources.scratch import stage
 
 _REQUEST_ORDER = ("requested_at", "request_id")
@@ -25,6 +29,10 @@ def _drilldowns(tables: Tables) -> DataFrame:
     return read_drilldowns(tables.read("web_requests").where("page IN ('drilldown', 'sample')"))
 
 
+def _problems(requests: DataFrame) -> DataFrame:
+    return refusals(requests).unionByName(unknown_parameters(requests))
+
+
 def drilldown_requests(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Give every requested drilldown its count after each step; an invalid one gets only a null total.
 
@@ -32,8 +40,30 @@ def drilldown_requests(spark: SparkSession, data_dir: str, ledger_dir: str | Non
     """
     ledger = open_for_update(spark, data_dir, ledger_dir)
     requests = _drilldowns(ledger)
-    ledger.replace("drilldown_request_problems", refusals(requests).unionByName(unknown_parameters(requests)))
-    return with_voter_counts(stage(drilldown_steps(requests)), served_facets(ledger)).drop("qs_filters")
+    ledger.replace("drilldown_request_problems", _problems(requests))
+    return with_served_counts(ledger, stage(drilldown_steps(requests))).drop("qs_filters")
+
+
+def _read_through(draft: Draft, asked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``origin`` and ``voter_count`` to rows that ask for a canonical filter set, and save the missing counts.
+
+    If none is missing, no voter is counted and nothing is written.
+    """
+    asked, stored = stage(asked), draft.read("saved_counts")
+    saved = stored.select(canonical("qs_filters").alias("qs_filters"), "voter_count")
+    firsts = first_per_key(asked.select("qs_filters", *order), ["qs_filters"], order)
+    missing = stage(firsts.join(saved, "qs_filters", "left_anti"))
+    if not missing.isEmpty():
+        missing = stage(with_served_counts(draft, number_rows(missing, order, "place")))
+        stays_current = draft.is_current("saved_counts") or not draft.has("saved_counts")
+        draft.append("saved_counts", missing.withColumn("saved_id", greatest_id(stored, "saved_id") + F.col("place")))
+        if stays_current:
+            draft.mark_current("saved_counts")
+
+    computed = missing.withColumn("computed_for", F.struct(*order)).drop(*order, "place")
+    served = attach(asked, saved.unionByName(computed, allowMissingColumns=True), "qs_filters")
+    origin = F.when(F.isnull("computed_for"), "saved").when(F.col("computed_for") == F.struct(*order), "computed")
+    return served.withColumn("origin", origin.otherwise("reused"))
 
 
 def saved_counts_read_through(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -43,19 +73,39 @@ def saved_counts_read_through(spark: SparkSession, data_dir: str, ledger_dir: st
     for the later ones.
     """
     with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
-        requests = stage(final_filter_sets(_drilldowns(draft)).select("qs_filters", *_REQUEST_ORDER))
-        stored = draft.read("saved_counts")
-        saved = stored.select(canonical("qs_filters").alias("qs_filters"), "voter_count")
-
-        firsts = first_per_key(requests, ["qs_filters"], _REQUEST_ORDER)
-        missing = number_rows(firsts.join(saved, "qs_filters", "left_anti"), _REQUEST_ORDER, "place")
-        computed = stage(with_voter_counts(missing, served_facets(draft)))
-        draft.append("saved_counts", computed.withColumn("saved_id", greatest_id(stored, "saved_id") + F.col("place")))
-
-    computed = computed.selectExpr("qs_filters", "voter_count", "request_id AS computed_for")
-    served = attach(requests, saved.unionByName(computed, allowMissingColumns=True), "qs_filters")
-    origin = """
-        CASE WHEN computed_for IS NULL THEN 'saved' WHEN computed_for = request_id THEN 'computed'
-             ELSE 'reused' END AS origin
+        requests = final_filter_sets(_drilldowns(draft)).select("qs_filters", *_REQUEST_ORDER)
+        return _read_through(draft, requests, _REQUEST_ORDER).select("request_id", "origin", "voter_count")
+
+
+def drilldown_cached_steps(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Serve the total and the count after every filter of each valid request through the saved counts.
+
+    A saved count is served however stale, so counts may rise along a chain. ``origin`` is as in
+    `saved_counts_read_through`. Invalid requests give no rows and go to ``drilldown_request_problems``.
+    """
+    with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
+        requests = _drilldowns(draft)
+        draft.replace("drilldown_request_problems", _problems(requests))
+        steps = drilldown_steps(requests.where("refusal IS NULL"), "requested_at")
+        served = _read_through(draft, steps, [*_REQUEST_ORDER, "step"])
+    return served.select("request_id", "step", "field", "origin", "voter_count")
+
+
+def drilldown_cached_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    ledger_dir: str | None = None,
+    filters: Sequence[Filter] = WORKING_AGE_DEMOCRATIC_WOMEN,
+) -> DataFrame:
+    """Serve one chain of filters through the saved counts, as `drilldown_cached_steps` serves visitors.
+
+    The chain must be one that the site could ask: each facet once, with one value, a list of races or ethnicities,
+    or a range of ages.
     """
-    return served.selectExpr("request_id", origin, "voter_count")
+    steps = F.arrays_zip(
+        F.lit(["", *(step.field for step in filters)]).alias("field"), F.lit(chain_filter_sets(filters)).alias("set")
+    )
+    asked = spark.range(1).select(F.posexplode(steps).alias("step", "of"))
+    asked = asked.select("step", "of.field", canonical("of.set").alias("qs_filters"))
+    with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
+        return _read_through(draft, asked, ["step"]).select("step", "field", "origin", "voter_count")
