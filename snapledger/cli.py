@@ -24,7 +24,13 @@ from snapledger.sources.ledger import Ledger
 from snapledger.sources.schemas import SCHEMAS
 from snapledger.streaming.batches import read_inbox
 from snapledger.streaming.changes import watch_feed, watch_group_counts
-from snapledger.streaming.deliveries import watch_archives, watch_downloads, watch_history, watch_snapshots
+from snapledger.streaming.deliveries import (
+    watch_archives,
+    watch_deliveries,
+    watch_downloads,
+    watch_history,
+    watch_snapshots,
+)
 
 # Each stream with the table whose rows its inbox holds.
 _STREAMS = {
@@ -75,6 +81,8 @@ _OPTION_FORMS = {
     int | None: {"type": int},
     datetime: {"type": instant},
     Sequence[str]: {"nargs": "+"},
+    Sequence[str] | None: {"nargs": "+"},
+    Sequence[datetime]: {"nargs": "*", "type": instant},
     Sequence[Filter]: {"nargs": "*", "type": facet_filter, "metavar": "FACET=VALUE"},
 }
 
@@ -107,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for function in (land_files, land_delivery, add_files, show_table):
         _add_command(commands, function)
-    for function in (*batch_jobs().values(), watch_downloads, *_STREAMS):
+    for function in (*batch_jobs().values(), watch_deliveries, watch_downloads, *_STREAMS):
         _add_command(commands, function)
     return parser
 

@@ -28,10 +28,10 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).options(**_NEVER_TOO_OLD).parquet(f"{inbox}/*")
 
 
-def read_listing(spark: SparkSession, folder: str) -> DataFrame:
+def read_listing(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """Stream the path, time and length of each file that appears in a folder, without reading it."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_NEVER_TOO_OLD)
-    return reader.load(folder).drop("content")
+    return reader.option("recursiveFileLookup", recursive).load(folder).drop("content")
 
 
 def consume(

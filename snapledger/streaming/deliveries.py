@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapledger.operators.manifest import files_of_kind
 from snapledger.plans.drilldown.serving import refresh_serving_tables
 from snapledger.plans.history.loads import load_history_rows, waiting_history_files
 from snapledger.plans.intake.archives import register_archives
-from snapledger.plans.intake.landing import land, of_one_kind
+from snapledger.plans.intake.landing import delivered_archives, land, of_one_kind
+from snapledger.plans.intake.progress import last_file_id
 from snapledger.plans.snapshots.loader import LoadRules, load_files
 from snapledger.plans.snapshots.loads import scheduled_load
 from snapledger.sources.ledger import Draft, Ledger
-from snapledger.sources.schemas import VOTER_FILE, check_kind
+from snapledger.sources.schemas import HISTORY_FILE, VOTER_FILE, check_kind
 from snapledger.streaming.batches import consume, read_listing
 
 
@@ -21,26 +23,59 @@ def _delivered(files: DataFrame, rows: DataFrame) -> DataFrame:
     return files.join(rows.select("file_id").distinct(), "file_id", "left_semi")
 
 
+def _land_and_register(draft: Draft, found: DataFrame) -> None:
+    register_archives(draft, land(draft, found).drop("size_bytes", "content_md5").withColumn("content", F.lit(b"")))
+
+
+def _stream_name(purpose: str, folder: str) -> str:
+    return f"{purpose}-{hashlib.md5(folder.encode()).hexdigest()}"
+
+
+def watch_deliveries(
+    ledger: Ledger, folder: str, every: str | None = None, *, downloads: DataFrame | None = None
+) -> StreamingQuery:
+    """Load the voter and history archives of all counties as they appear below a folder, and keep the site current.
+
+    Kinds and counties come from the names, and ``downloads`` is what the downloader knows; see `land_delivery`.
+    Other archives go to ``unrecognised_archives``, and damaged ones to ``corrupt_archives``. A fact is linked to
+    its voter only if the voter arrived first, so the result doesn't depend on how arrivals fall into batches.
+    Download elsewhere and rename into the folder, so that no archive is seen half written.
+    """
+
+    def ingest(draft: Draft, _: DataFrame) -> None:
+        # The stream says when something has arrived. It passes over empty and hidden files, which are reported too.
+        archives = delivered_archives(draft.spark, folder, downloads)
+        strangers, reported = archives.where("data_file_kind IS NULL"), draft.read("unrecognised_archives")
+        draft.append("unrecognised_archives", strangers.join(reported, ["path", "fetched_at"], "left_anti"))
+        last_id = last_file_id(draft)
+        _land_and_register(draft, archives.where("data_file_kind IS NOT NULL"))
+        members = draft.read("source_files").where(F.col("file_id") > last_id)
+        rolls, ballots = files_of_kind(members, VOTER_FILE), files_of_kind(members, HISTORY_FILE)
+        changes = load_files(draft, rolls, draft.read("snapshot_lines"), LoadRules(), serve=True)
+        load_history_rows(draft, ballots, draft.read("history_rows"), adds=changes.where("op_code = 'A'"))
+        refresh_serving_tables(draft)
+
+    arrivals = read_listing(ledger.spark, folder, recursive=True)
+    return consume(ledger, _stream_name("deliveries", folder), arrivals, ingest, every)
+
+
 def watch_downloads(
     ledger: Ledger, folder: str, kind: str = VOTER_FILE, county: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Take each zip archive that appears in a download folder all the way: land, unpack, load and refresh.
+    """Take each archive of one kind and county that appears in a folder all the way: land, unpack, load, serve.
 
     Download elsewhere and rename into the folder, so that no archive is seen half written.
     """
     check_kind(kind)
 
     def ingest(draft: Draft, found: DataFrame) -> None:
-        landed = land(draft, of_one_kind(found, "modificationTime", kind, county))
-        register_archives(draft, landed.drop("size_bytes", "content_md5").withColumn("content", F.lit(b"")))
+        _land_and_register(draft, of_one_kind(found, "modificationTime", kind, county))
         if kind == VOTER_FILE:
-            scheduled_load(draft)
-            refresh_serving_tables(draft)
+            scheduled_load(draft, serve=True)
         else:
             load_history_rows(draft, waiting_history_files(draft), draft.read("history_rows"))
 
-    name = f"downloads-{hashlib.md5(folder.encode()).hexdigest()}"
-    return consume(ledger, name, read_listing(ledger.spark, folder), ingest, every)
+    return consume(ledger, _stream_name("downloads", folder), read_listing(ledger.spark, folder), ingest, every)
 
 
 def watch_archives(ledger: Ledger, landed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -49,14 +84,14 @@ def watch_archives(ledger: Ledger, landed: DataFrame, every: str | None = None)
 
 
 def watch_snapshots(ledger: Ledger, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Capture changes from a stream of snapshot lines, and refresh the facets and saved counts after each batch.
+    """Capture changes from a stream of snapshot lines, and keep the facets and stored counts current.
 
     Files must be in the manifest and arrive whole. One that this ledger has loaded before is passed over.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
         unloaded = draft.read("source_files").join(draft.read("snapshot_tallies"), "file_id", "left_anti")
-        load_files(draft, _delivered(unloaded, batch), batch, LoadRules())
+        load_files(draft, _delivered(unloaded, batch), batch, LoadRules(), serve=True)
         refresh_serving_tables(draft)
 
     return consume(ledger, "snapshots", lines, load, every)

@@ -1,5 +1,6 @@
 """A stream must end where the batch job ends, however it is cut into batches and wherever it stops."""
 
+import os
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -12,7 +13,13 @@ from snapledger.sources.ledger import Tables
 from snapledger.statements import statement
 from snapledger.streaming.batches import consume, read_inbox
 from snapledger.streaming.changes import watch_feed, watch_group_counts
-from snapledger.streaming.deliveries import watch_archives, watch_downloads, watch_history, watch_snapshots
+from snapledger.streaming.deliveries import (
+    watch_archives,
+    watch_deliveries,
+    watch_downloads,
+    watch_history,
+    watch_snapshots,
+)
 from tests.support.rows import change, voter, zipped
 from tests.support.sequential import judge_archives
 from tests.support.tables import assert_same_table, read_rows, run_sql, tuples, write_tables
@@ -123,6 +130,50 @@ def test_downloads_are_taken_from_zip_files_to_facets_across_restarts(spark, tmp
     assert ledger.read("corrupt_archives").count() == 1
 
 
+@pytest.mark.parametrize("batch_sizes", [[8], [3, 5]])
+def test_one_folder_of_both_kinds_loads_alike_however_it_is_cut_and_stopped(spark, tables, tmp_path, batch_sizes):
+    def roll(*lines: str) -> bytes:
+        return zipped(("roll.txt", "\n".join(["ncid\tparty_cd", *lines]).encode()))
+
+    def ballots(*votes: str) -> bytes:
+        header = "ncid\telection_desc\telection_lbl\tcounty_id\tvoted_county_id"
+        return zipped(("votes.txt", "\n".join([header, *(f"{vote}\t5/15/2018\t7\t7" for vote in votes)]).encode()))
+
+    arrivals = enumerate(
+        [
+            ("Roll_7.zip", roll("K1\tDEM")),
+            ("ballots_7.zip", ballots("K0\tSPRING", "K1\tSPRING")),
+            ("roll_7.zip", roll("K1\tDEM")),
+            ("ballots_all.zip", ballots("K1\tSPRING", "K1\tFALL", "K2\tFALL")),
+            ("roll_8.zip", b""),
+            ("_partial.zip", b"x"),
+            ("snapshot_2018.zip", roll("K0\tUNA", "K2\tDEM")),
+            ("roll_9.zip", roll("K3\tDEM")[:-30]),
+        ],
+        start=1,
+    )
+    saved = [{"saved_id": 1, "qs_filters": '{"party_cd": "DEM"}', "voter_count": 99}]
+    ledger = FailingLedger(spark, tables(voters=[voter(1, "K0", {"party_cd": "DEM"})], saved_counts=saved))
+    for size in batch_sizes:
+        for _, (second, (name, content)) in zip(range(size), arrivals):
+            (tmp_path / f"downloads/{second}").mkdir(parents=True)
+            (tmp_path / f"downloads/{second}/{name}").write_bytes(content)
+            os.utime(tmp_path / f"downloads/{second}/{name}", (second, second))
+        with pytest.raises(StreamingQueryException, match="went away"):
+            watch_deliveries(ledger, str(tmp_path / "downloads")).awaitTermination()
+        watch_deliveries(ledger, str(tmp_path / "downloads")).awaitTermination()
+
+    ledger.refresh()
+    files = tuples(ledger.read("source_files"), "file_id", "data_file_kind", "county_num", "file_status")
+    assert files == [(1, "history", 7, 2), (2, "voter", 7, 2), (3, "history", None, 2), (4, "voter", None, 2)]
+    changes = tuples(ledger.read("voter_changes"), "file_id", "ncid", "op_code")
+    assert changes == [(2, "K1", "A"), (4, "K0", "M"), (4, "K2", "A")]
+    facts = tuples(ledger.read("voter_history"), "file_id", "ncid", "voter_ncid")
+    assert facts == [(1, "K0", "K0"), (1, "K1", None), (3, "K1", "K1"), (3, "K2", None)]
+    assert tuples(ledger.read("saved_counts"), "voter_count") == [(2,)]
+    assert [ledger.read(name).count() for name in ("corrupt_archives", "unrecognised_archives", "facets")] == [2, 2, 3]
+
+
 def test_a_batch_is_run_again_if_another_job_publishes_first(spark, tmp_path):
     write_tables(tmp_path / "inbox/first", voters=[voter(1, "K1", None)])
     folder = write_tables(tmp_path / "ledger", voter_changes=[change(1, "K1", "A", {})])
