@@ -25,11 +25,11 @@ FACET_FIELDS = {
 FACETS = tuple(FACET_FIELDS)
 INTEGER_FACETS = ("county_id", "age")
 
+NAME_FIELDS = ("first_name", "midl_name", "middle_name", "last_name")
+# SQL for a name as it is addressed, where missing parts are null.
+FULL_NAME = "concat_ws(' ', first_name, coalesce(midl_name, middle_name), last_name)"
 _CONTACT_FIELDS = (
-    "first_name",
-    "midl_name",
-    "middle_name",
-    "last_name",
+    *NAME_FIELDS,
     "race_code",
     "ethnic_code",
     "gender_code",
@@ -93,7 +93,7 @@ def with_contact_details(voters: DataFrame, labels: DataFrame) -> DataFrame:
     details = fields.selectExpr(*kept, *(f"nullif({name}, '') AS {name}" for name in _CONTACT_FIELDS))
     details = details.selectExpr(
         *kept,
-        "concat_ws(' ', first_name, coalesce(midl_name, middle_name), last_name) AS full_name",
+        f"{FULL_NAME} AS full_name",
         "coalesce(res_street_address, concat_ws(' ', house_num, street_name, street_type_cd)) AS address",
         "coalesce(res_city_desc, '') AS city",
         "coalesce(zip_code, '') AS zip_code",
