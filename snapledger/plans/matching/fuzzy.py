@@ -137,7 +137,7 @@ def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float
     ``candidate_id`` is the voter of the best tie, and ``candidate_evidence`` its rule. ``strangers`` is the
     number of chance matches to expect for it; it grows with the roll and with the first names that the id has
     had. Ties of up to ``max_strangers`` are sure: ``evidence`` names their rules, and ``registrations`` counts
-    the person's ids.
+    the person's ids. ``other_candidates`` counts the further voters that it is tied to, however weakly.
     """
     identities = stage(voter_identities(voters, log).withColumn("identity", F.xxhash64(F.to_json(F.struct("*")))))
     ties = _ties(identities, voters.count())
@@ -152,9 +152,11 @@ def match_registrations(voters: DataFrame, log: DataFrame, max_strangers: float
     candidates = best.selectExpr(
         "node AS voter_id", "other AS candidate_id", "evidence AS candidate_evidence", "strangers"
     )
+    further = ties.groupBy(F.col("node").alias("voter_id")).agg(F.expr("count(DISTINCT other) - 1 AS other_candidates"))
     persons = with_clusters(voters.select("voter_id", "ncid"), "voter_id", links)
     named = persons.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "registrations"})
-    return named.join(evidence, "voter_id", "left").join(candidates, "voter_id", "left")
+    matched = named.join(evidence, "voter_id", "left").join(candidates.join(further, "voter_id"), "voter_id", "left")
+    return matched.fillna({"other_candidates": 0})
 
 
 def fuzzy_voter_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,16 @@ def test_many_first_names_and_short_ones_still_match_and_a_shared_id_joins_no_st
     matched = fuzzy_voter_matching(spark, tables(voters=voters, voter_changes=changes))
     shared_id, *others = tuples(matched.where("voter_id != person_id"), "person_id", "voter_id")
     assert shared_id[0] == 0 and others == [(1, 1000), (2, 1001)]
+
+
+def test_the_ties_that_are_not_listed_are_counted(spark, tables):
+    names = {"first_name": "ANABEL", "gender_code": "F", "birth_year": 1980}
+    records = [
+        names | {"last_name": "OAKLEY", "full_phone_number": "0120000001"},
+        names | {"last_name": "OAKLEY"},
+        names | {"last_name": "ASHDOWN", "full_phone_number": "0120000001"},
+        {"first_name": "BO"},
+    ]
+    voters = [voter(number, f"K{number}", record) for number, record in enumerate(records)]
+    matched = fuzzy_voter_matching(spark, tables(voters=voters, voter_changes=[change(1, "K0", "A", {})]))
+    assert tuples(matched, "voter_id", "other_candidates") == [(0, 1), (1, 0), (2, 0), (3, 0)]
