@@ -101,7 +101,7 @@ def format_conversations(
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Other
-    columns are not read.
+    columns are not read, and an empty table gives no rows.
     """
     turns = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     head = F.concat(F.lit(template.role_marker), template.escape("role"), F.lit(template.text_marker))

@@ -143,7 +143,7 @@ def encode_documents(
     """Add ``token_ids``, replacing any column of that name. `snapledger.llm.vocabulary.decode` is the inverse.
 
     Every row is encoded whole, a repeated one too; a null text is empty. No special token is added,
-    but one that a text spells out gets its id. The texts are never shuffled.
+    but one that a text spells out gets its id. The texts are never shuffled, and an empty table stays empty.
 
     Args:
         max_shared_chunks: The bound on the encoded chunks that are sent to every task. A task encodes

@@ -206,7 +206,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the least id that a chain of similar texts reaches, and that id is the one kept.
     A null text or one without words is linked with nothing, not even its copies. Rows without an id are
-    left out, and an id that repeats counts once, with its greatest text. Other columns are not read.
+    left out, and an id that repeats counts once, with its greatest text. Other columns are not read, and an
+    empty table gives no rows.
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text_column).alias("text"))
     texts = one_per_id(texts, "id", "text")

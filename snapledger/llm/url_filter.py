@@ -85,7 +85,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, url_column: str = "url", defau
     ``rules`` has a ``pattern`` and a ``verdict``; a rule that lacks either is ignored. The longest pattern
     that fits decides. Of equally long ones a blocking one does, and then the first in text order. Without
     one, ``rule`` is null and the verdict is the ``default``. A null URL or one without ``://`` has an empty
-    host and path. Every row is kept, and a URL that repeats is judged once.
+    host and path. Every row is kept, a URL that repeats is judged once, and an empty table stays empty.
     """
     parsed = rows.select(whole_row(), url_host(url_column).alias("host"), url_path(url_column).alias("path"))
     parsed = parsed.withColumn("target", F.concat("host", "path"))
