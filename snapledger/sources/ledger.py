@@ -11,8 +11,7 @@ from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.operators.threads import side_by_side
@@ -26,8 +25,9 @@ class ConcurrentUpdateError(RuntimeError):
     """Another job published a version after this one had read its inputs."""
 
 
-def _total_columns(name: str) -> list[Column]:
-    return [F.expr("count(*) AS rows"), *(F.expr(f"greatest(max({id_}), 0L) AS {id_}") for id_ in ID_COLUMNS[name])]
+def _totals_of(rows: DataFrame, name: str) -> dict[str, int]:
+    greatest = (f"greatest(max({column}), 0L) AS {column}" for column in ID_COLUMNS[name])
+    return rows.selectExpr("count(*) AS rows", *greatest).first().asDict()
 
 
 class Tables:
@@ -69,12 +69,12 @@ class Tables:
     def totals(self, name: str) -> dict[str, int]:
         """A table's number of ``rows`` and the greatest of each of its `ID_COLUMNS`, or 0.
 
-        They were observed while it was written. Only a table that came from elsewhere is scanned, once.
+        They were noted as its parts were written. Only a table that came from elsewhere is scanned, once.
         """
         if not self.has(name):
             return dict.fromkeys(["rows", *ID_COLUMNS[name]], 0)
         if name not in self.known_totals:
-            self.known_totals[name] = self.read(name).agg(*_total_columns(name)).first().asDict()
+            self.known_totals[name] = _totals_of(self.read(name), name)
         return self.known_totals[name]
 
     def bucketed(self, name: str) -> Bucketed:
@@ -126,14 +126,13 @@ class Draft(Tables):
         """Write rows to a new folder, and return it with their `totals` if the table has any."""
         folder, options = f"{self.location}/tables/{name}/{uuid4().hex}", WRITE_OPTIONS.get(name, {})
         rows = (table.rows if isinstance(table, Bucketed) else table).to(StructType.fromDDL(self.schemas[name]))
-        observation = Observation() if name in ID_COLUMNS else None
-        if observation:
-            rows = rows.observe(observation, *_total_columns(name))
         if isinstance(table, Bucketed):
             folder = Bucketed(rows, table.keys, table.buckets).write(folder, options)
         else:
             rows.write.options(**options).parquet(folder)
-        return folder, observation.get if observation else {}
+        # The new ids are read back. An `Observation` would spare that, but in Spark 4.1 it leaves its session
+        # unable to apply a freshly fitted MLlib model.
+        return folder, _totals_of(self._read_folders(name, [folder]), name) if name in ID_COLUMNS else {}
 
     def mark_current(self, *derived: str) -> None:
         """Note that some derived tables show their origins as these are now. Any write to one takes that back."""

@@ -130,7 +130,7 @@ def test_loads_scan_only_their_own_files_for_marks_and_spans(spark, tables, monk
         source_files=[*FILES, source_file(3, data_file_kind="history")],
         snapshot_lines=LINES,
         history_rows=[history_row(3, 1, "K1", "AUTUMN")],
-        voter_changes=[change(1, "K1", "A", {})],
+        voter_changes=[change(1, "K1", "A", {}), change(2, "K1", "M", {}, file_id=2)],
     )
 
     def explain_and_stage(rows):
