@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.records import from_stored
@@ -66,16 +66,20 @@ def compare_versions(entities: DataFrame, log: DataFrame, versions_back: int, ke
     def replay_twice(lane: Lane) -> DataFrame:
         asked = lane.lookup(lane.gather(log), entities.select(key), "left_semi")
         counted = lane.totals(lane.scan(asked, LOG_ORDER, version_no=position()), versions=F.count("*"))
-        return field_rows(counted, keep_empty=False).groupBy(key, "field").agg(
+        return field_rows(counted).groupBy(key, "field", "versions").agg(
             F.expr("max_by(value, version_no) AS current_value"),
             F.expr(f"max_by(value, if(version_no <= versions - {versions_back}, version_no, NULL)) AS earlier_value"),
         )
 
-    stored = field_rows(entities.select(key, "data"), keep_empty=False).withColumnRenamed("value", "stored_value")
+    stored = field_rows(entities.select(key, "data")).withColumnRenamed("value", "stored_value")
     fields = stored.join(find_lanes(log, key).run(replay_twice), [key, "field"], "full")
-    counts = log.groupBy(key).agg(F.count("*").alias("change_count"))
-    compared = entities.drop("data").join(counts, key, "left").join(fields, key, "left")
-    return compared.fillna({"change_count": 0, "field": ""})
+    # By now a key has one row per field, so none is hot.
+    of_key = Window.partitionBy(key)
+    compared = fields.withColumns(
+        {"change_count": F.max("versions").over(of_key), "_last_field": F.max("field").over(of_key)}
+    )
+    shown = compared.where("field != '' OR _last_field = ''").drop("versions", "_last_field")
+    return entities.drop("data").join(shown, key).fillna({"change_count": 0})
 
 
 def _change_effects(lane: Lane, changes: DataFrame, shown: Sequence[str]) -> DataFrame:

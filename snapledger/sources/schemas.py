@@ -166,6 +166,7 @@ ID_COLUMNS = {
 # A load's rows span all voters, so only a Bloom filter lets a lookup skip the row groups that lack its keys.
 _FOUND_BY_VOTER = {
     "parquet.bloom.filter.enabled#ncid": "true",
+    "parquet.bloom.filter.fpp#ncid": "0.0001",
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.candidates.number#ncid": "10",
     "parquet.bloom.filter.max.bytes": str(2 * 1024 * 1024),
