@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from snapledger.operators.joins import attach
 from snapledger.operators.replay import LOG_ORDER
 from snapledger.plans.maintenance.indexes import rebuild_identities
-from snapledger.plans.versions.states import take_in_late_changes
+from snapledger.plans.versions.states import state_period, take_in_late_changes
 from snapledger.sources.identities import IDENTITY_TABLES
 from snapledger.sources.ledger import open_for_update
 from snapledger.sources.schemas import FileStatus
 
 # Each order is unique, so that the rows of a hot voter or a huge file are split like any others.
 _SORT_ORDERS = {
-    "voter_changes": ("ncid", *LOG_ORDER),
+    "voter_changes": ("period", "ncid", *LOG_ORDER),
     "voter_history": ("ncid", "history_id"),
     "snapshot_lines": ("file_id", "line_no"),
     "history_rows": ("file_id", "line_no"),
@@ -36,8 +36,9 @@ _ONLY_MERGED = (
 def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Merge what loads appended into tables sorted by voter, and let go of the text of processed files.
 
-    Afterwards `voter_lookup` skips nearly all files of the log. Stored identities and states stay usable, but
-    processed files can no longer be loaded again. Reports each table's rows before and after.
+    The log is sorted apart for each period between stored states. So `voter_lookup` skips nearly all its files, and
+    a replay still skips those before its state. Processed files can no longer be loaded again. Reports each table's
+    rows before and after.
     """
     with open_for_update(spark, data_dir, ledger_dir).transaction() as draft:
         before = {name: draft.read(name) for name in _SORT_ORDERS}
@@ -45,6 +46,7 @@ def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         is_processed = F.expr(f"file_status = {FileStatus.PROCESSED:d}")
         processed = files.where(is_processed).select("file_id")
         kept = before | {name: attach(before[name], processed, "file_id", "left_anti") for name in _FILE_CONTENTS}
+        kept["voter_changes"] = kept["voter_changes"].withColumn("period", state_period(draft))
         rewritten = {
             name: kept[name].repartitionByRange(*order).sortWithinPartitions(*order)
             for name, order in _SORT_ORDERS.items()

@@ -8,7 +8,7 @@ After a rollback or a purge the states are not used until they are stored again.
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.replay import as_of, surviving_changes
@@ -44,6 +44,11 @@ def log_since_state(tables: Tables, moment: datetime | None = None) -> DataFrame
     return log.where(F.col("snapshot_dt") > start).unionByName(state).unionByName(late)
 
 
+def state_period(tables: Tables) -> Column:
+    """How many states lie before a change. In a log that is sorted by this first, replays skip the earlier periods."""
+    return sum(((F.col("snapshot_dt") > moment).cast("int") for moment in _moments(tables)), F.lit(0))
+
+
 def take_in_late_changes(draft: Draft) -> None:
     """Append to each usable state the changes that are dated before it but arrived after it."""
     arrived = draft.added_since("roll_states")

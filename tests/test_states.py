@@ -53,6 +53,10 @@ def test_only_the_changes_after_the_state_are_read(unbroadcast, tmp_path):
     assert sum(scanned_rows(result, "voter_changes")) == 100 and scanned_rows(result, "roll_states") == [5]
     assert tuples(result, "value") == [(str(age),) for age in range(197, 202)]
 
+    ledger_compact(unbroadcast, location, location)
+    compacted = replay_as_of(unbroadcast, location, day(201))
+    assert sum(scanned_rows(compacted, "voter_changes")) < 260 and tuples(compacted) == tuples(result)
+
 
 def test_a_state_stays_right_through_a_late_snapshot_a_compaction_and_a_rollback(spark, tables):
     first = {"ncid": "K1", "last_name": "OAK", "party_cd": "DEM"}
