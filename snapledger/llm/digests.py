@@ -14,6 +14,7 @@ from snapledger.llm.arrays import list_values
 from snapledger.llm.chat import ChatTemplate, read_masked_text, read_turns
 from snapledger.llm.vocabulary import Vocabulary
 from snapledger.operators.arrow import column_function, map_batches
+from snapledger.sources.scratch import stage
 
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = {"turns_sha256": "transcript", "loss_sha256": "loss_text"}
@@ -72,7 +73,11 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         "CAST(length(loss_text) AS bigint) AS loss_chars",
         "CAST(length(formatted) AS bigint) AS formatted_chars",
     )
-    whole = read.where("n_parts = 1").withColumns({name: F.sha2(text, 256) for name, text in _DIGESTS.items()})
+    # Only the texts of conversations in several parts are kept beyond the one pass that formats and reads them.
+    is_whole = F.col("n_parts") == 1
+    digests = {name: F.when(is_whole, F.sha2(text, 256)) for name, text in _DIGESTS.items()}
+    read = stage(read.withColumns(digests | {text: F.when(~is_whole, F.col(text)) for text in _DIGESTS.values()}))
+    whole = read.where(is_whole)
     whole = whole.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
     schema = whole.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
