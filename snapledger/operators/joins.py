@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from snapledger.operators.lanes import find_lanes
 from snapledger.operators.sizes import input_bytes, is_small
 
-_SALTS = 64
 _KEY_BUCKETS = 2**22
 _MUCH_LARGER = 20
 
@@ -24,14 +23,12 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 def fan_out(rows: DataFrame, table: DataFrame, key: str, condition: Column) -> DataFrame:
     """Join many rows to all rows of a table that share their key and meet a condition.
 
-    The key has few values, so any of them may be hot. A small table is broadcast. A large one is
-    copied once per salt, and each row meets one copy.
+    The key has few values, so any of them may be hot. A small table is broadcast. Of a large one, only the
+    rows of hot keys are copied once per salt, and each row of such a key meets one copy.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key).where(condition)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [key, "_salt"]).where(condition).drop("_salt")
+    return find_lanes(rows, key).run(lambda lane: lane.meet(lane.rows(rows), table).where(condition))
 
 
 def _dwarfs(table: DataFrame, batch: DataFrame, key: str) -> bool:

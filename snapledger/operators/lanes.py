@@ -28,6 +28,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # With this many keys set apart, none of the others can hold more than one part in 4,096 of the rows.
 MAX_HOT_KEYS = 4096
 MAX_SLICES = 20_000
+_SALTS = 64
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _STORED_BYTES_PER_ROW = 50
 
@@ -69,6 +70,10 @@ class Lane:
         """Join a table with one row per key to the rows in which the lanes were found; a key without any stays."""
         return self.rows(table).join(rows, list(self.keys), "left")
 
+    def meet(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Join this lane's rows to a table with any number of rows per key."""
+        return rows.join(table, list(self.keys))
+
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add to each row some aggregates over all rows of its key."""
         group = Window.partitionBy(*self.keys)
@@ -104,6 +109,11 @@ class HotLane(Lane):
         # A key is hot only because it has rows.
         return self.lookup(rows, table)
 
+    def meet(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+        copies = self.rows(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return salted.join(copies, [*self.keys, "_salt"]).drop("_salt")
+
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         # As a struct, a null key finds its own total too.
         keyed = rows.withColumn("_key", F.struct(*self.keys))
