@@ -13,7 +13,7 @@ from snapledger.operators.counts import CUBE_FACETS, add_cubes, count_cube, cube
 from snapledger.operators.facets import FACETS, with_facets
 from snapledger.operators.filter_sets import with_voter_counts
 from snapledger.operators.filters import AnyOf, Equals, Filter
-from snapledger.operators.joins import narrow_to, without_keys
+from snapledger.sources.buckets import wanted_buckets
 from snapledger.sources.ledger import Draft, Tables, open_for_update, open_tables
 from snapledger.sources.scratch import stage
 
@@ -66,11 +66,11 @@ def serve_changed_voters(draft: Draft, voters: DataFrame) -> None:
     Only their records are parsed. Each counts once against its old facets and once for its new ones, and what
     doesn't cancel out is added to the saved counts and the cube, if these were current.
     """
-    stored, fresh = draft.read("facets"), stage(_facets_of(voters))
-    outdated = narrow_to(stored, fresh, "ncid").join(fresh, "ncid", "left_semi")
-    signed = fresh.withColumn("sign", F.lit(1)).unionByName(outdated.withColumn("sign", F.lit(-1)))
+    stored, fresh = draft.bucketed("facets"), stage(_facets_of(voters))
+    stored = stored.sized_for(wanted_buckets(stored.rows, fresh))
+    signed = fresh.withColumn("sign", F.lit(1)).unionByName(stored.matching(fresh).withColumn("sign", F.lit(-1)))
     moves = stage(signed.groupBy(*FACETS).agg(F.sum("sign").alias("gain")).where("gain != 0"))
-    updated = {"facets": without_keys(stored, fresh, "ncid").unionByName(fresh)}
+    updated = {"facets": stored.upserted(fresh)}
     if draft.is_current("facet_cube"):
         updated["facet_cube"] = add_cubes(draft.read("facet_cube"), count_cube(moves, weight="gain"))
     if draft.is_current("saved_counts"):

@@ -24,6 +24,7 @@ _FILE_CONTENTS = ("snapshot_lines", "history_rows")
 _ONLY_MERGED = (
     "archive_members",
     "corrupt_archives",
+    "unrecognised_archives",
     "bad_line_ranges",
     "rejected_history_rows",
     "snapshot_tallies",

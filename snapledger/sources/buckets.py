@@ -54,6 +54,10 @@ class Bucketed:
             return self
         return replace(self, buckets=buckets).holding(self.rows)
 
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch with one row per key would replace."""
+        return self.rows.join(self.align(batch.select(*self.keys)), list(self.keys))
+
     def upserted(self, batch: DataFrame) -> "Bucketed":
         """All rows after those of a batch have taken the place of their keys. Both have one row per key."""
         row = F.struct(*self.rows.columns)
@@ -81,15 +85,20 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def read_buckets(spark: SparkSession, folders: Sequence[str], schema: str, keys: tuple[str, ...]) -> Bucketed | None:
-    """Folders that `Bucketed.write` made, as one table; None unless they share their buckets and file system."""
+def read_buckets(plain: DataFrame, folders: Sequence[str], keys: tuple[str, ...]) -> Bucketed:
+    """The rows that ``plain`` reads from some folders, with their buckets if `Bucketed.write` made all alike.
+
+    A table has one location, so the folders are named by a pattern. If none can name exactly them, they stay plain.
+    """
     layouts = {(urlsplit(folder)[:2], *_FOLDER_ENDING.findall(folder)) for folder in folders}
-    if len(layouts) != 1 or not (ending := _FOLDER_ENDING.search(folders[0])):
-        return None
-    root, columns = commonprefix(list(folders)).rpartition("/")[0], ", ".join(keys)
-    names = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
-    location = f"{root}/{{{names}}}".replace("'", r"\'")
+    root = commonprefix(list(folders)).rpartition("/")[0]
+    names = [folder.removeprefix(f"{root}/") for folder in folders]
+    if len(layouts) != 1 or "," in "".join(names) or not (ending := _FOLDER_ENDING.search(folders[0])):
+        return Bucketed(plain, keys)
+    spark, columns = plain.sparkSession, ", ".join(keys)
+    location = f"{root}/{{{','.join(names)}}}".replace("'", r"\'")
+    clustering = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {ending[1]} BUCKETS"
     with _passing_table(spark) as table:
-        clustering = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {ending[1]} BUCKETS"
-        spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {clustering} LOCATION '{location}'")
-        return Bucketed(spark.table(table), keys, int(ending[1]))
+        spark.sql(f"CREATE TABLE {table} ({plain.schema.toDDL()}) USING parquet {clustering} LOCATION '{location}'")
+        rows = spark.table(table)
+    return Bucketed(rows, keys, int(ending[1])) if input_bytes(rows) == input_bytes(plain) else Bucketed(plain, keys)

@@ -79,9 +79,7 @@ class Tables:
 
     def bucketed(self, name: str) -> Bucketed:
         """A table of `BUCKET_KEYS` with the buckets that it lies in, if it was written in any."""
-        keys = BUCKET_KEYS[name]
-        stored = read_buckets(self.spark, self.folders.get(name, []), self.schemas[name], keys)
-        return stored or Bucketed(self.read(name), keys)
+        return read_buckets(self.read(name), self.folders.get(name, []), BUCKET_KEYS[name])
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; it is empty if nothing was ever written to it."""
@@ -183,7 +181,7 @@ class Ledger(Tables):
         self.location = str(self._root)
         super().__init__(spark, seed.folders if seed else {}, {}, schemas)
         own = self._plain_tables()
-        self.folders |= own
+        self.folders = {name: of for name, of in self.folders.items() if name.partition(":")[0] not in own} | own
         self.known_totals = {name: of for name, of in (seed.known_totals if seed else {}).items() if name not in own}
         self.refresh()
 

@@ -148,6 +148,7 @@ DERIVED_FROM = {
 # What loads bucket the tables by that they join every batch with.
 BUCKET_KEYS = {
     "voters": ("ncid",),
+    "facets": ("ncid",),
     "change_identities": ("ncid", "md5_hash"),
     "fact_identities": ("ncid", "election_desc"),
 }
