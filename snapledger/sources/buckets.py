@@ -88,7 +88,7 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 def read_buckets(plain: DataFrame, folders: Sequence[str], keys: tuple[str, ...]) -> Bucketed:
     """The rows that ``plain`` reads from some folders, with their buckets if `Bucketed.write` made all alike.
 
-    A table has one location, so the folders are named by a pattern. If none can name exactly them, they stay plain.
+    A table has one location, so several folders take a pattern. If none can name exactly them, they stay plain.
     """
     layouts = {(urlsplit(folder)[:2], *_FOLDER_ENDING.findall(folder)) for folder in folders}
     root = commonprefix(list(folders)).rpartition("/")[0]
@@ -96,7 +96,7 @@ def read_buckets(plain: DataFrame, folders: Sequence[str], keys: tuple[str, ...]
     if len(layouts) != 1 or "," in "".join(names) or not (ending := _FOLDER_ENDING.search(folders[0])):
         return Bucketed(plain, keys)
     spark, columns = plain.sparkSession, ", ".join(keys)
-    location = f"{root}/{{{','.join(names)}}}".replace("'", r"\'")
+    location = (folders[0] if len(folders) == 1 else f"{root}/{{{','.join(names)}}}").replace("'", r"\'")
     clustering = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {ending[1]} BUCKETS"
     with _passing_table(spark) as table:
         spark.sql(f"CREATE TABLE {table} ({plain.schema.toDDL()}) USING parquet {clustering} LOCATION '{location}'")
