@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapledger.operators.joins import attach
 from snapledger.operators.replay import LOG_ORDER
 from snapledger.plans.maintenance.indexes import rebuild_identities
+from snapledger.plans.snapshots.fingerprints import LATEST_FINGERPRINTS, refresh_latest_fingerprints
 from snapledger.plans.versions.states import state_period, take_in_late_changes
 from snapledger.sources.identities import IDENTITY_TABLES
 from snapledger.sources.ledger import open_for_update
@@ -55,6 +56,8 @@ def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         manifest = files.withColumn("header_line", F.when(~is_processed, F.col("header_line")))
         pieced = {name: draft.read(name) for name in _ONLY_MERGED if len(draft.folders.get(name, [])) > 1}
         take_in_late_changes(draft)
+        if draft.has(LATEST_FINGERPRINTS):
+            refresh_latest_fingerprints(draft)
         with draft.same_content():
             after = draft.write(replace=rewritten | pieced | {"source_files": manifest})
         rebuild_identities(draft, *filter(draft.has, IDENTITY_TABLES))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.plans.snapshots.fingerprints import refresh_latest_fingerprints
 from snapledger.sources.buckets import Bucketed, wanted_buckets
 from snapledger.sources.identities import IDENTITY_TABLES
 from snapledger.sources.ledger import Draft, open_for_update
@@ -31,6 +32,7 @@ def ledger_index(spark: SparkSession, data_dir: str, ledger_dir: str | None = No
         if (sized := voters.sized_for(wanted_buckets(voters.rows))) is not voters:
             with draft.same_content():
                 draft.write(replace={"voters": sized})
+        refresh_latest_fingerprints(draft)
 
     def summary(name: str) -> DataFrame:
         origin = DERIVED_FROM.get(name, name)

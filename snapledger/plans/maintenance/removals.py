@@ -71,7 +71,7 @@ def purge_voters(spark: SparkSession, data_dir: str, ledger_dir: str | None = No
                 "voter_history": attach(draft.read("voter_history"), links, "voter_ncid", "left_anti"),
             }
         )
-        draft.clear("change_identities", "fact_identities", "roll_states")
+        draft.clear("change_identities", "fact_identities", "latest_fingerprints", "roll_states")
 
     def listed(table: str, id_column: str) -> DataFrame:
         return survivors[table].selectExpr(f"'{table}' AS table_name", f"{id_column} AS row_id", "ncid")

@@ -6,14 +6,14 @@ moment. What lasts is the number of buckets in the name of each folder.
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from os.path import commonprefix
 from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.sizes import input_bytes
@@ -58,13 +58,16 @@ class Bucketed:
         """The rows that a batch with one row per key would replace."""
         return self.rows.join(self.align(batch.select(*self.keys)), list(self.keys))
 
-    def upserted(self, batch: DataFrame) -> "Bucketed":
-        """All rows after those of a batch have taken the place of their keys. Both have one row per key."""
+    def upserted(self, batch: DataFrame, pick: Callable[[str, str], Column] = F.coalesce) -> "Bucketed":
+        """All rows after those of a batch have taken the place of their keys. Both have one row per key.
+
+        ``pick`` chooses between a key's new and old row, given as structs of which one may be null.
+        """
         row = F.struct(*self.rows.columns)
         old, new = self.rows.select(*self.keys, row.alias("old")), batch.select(*self.keys, row.alias("new"))
         # A full join is never broadcast, so each task has one bucket and writes one file.
         merged = old.join(self.align(new), list(self.keys), "full")
-        return replace(self, rows=merged.select(F.coalesce("new", "old").alias("row")).select("row.*"))
+        return replace(self, rows=merged.select(pick("new", "old").alias("row")).select("row.*"))
 
     def write(self, stem: str, options: Mapping[str, str]) -> str:
         """Write the rows, sorted by key within each bucket, to a new folder that starts with ``stem``; return it."""

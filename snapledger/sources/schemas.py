@@ -72,6 +72,9 @@ SCHEMAS = {
     # What spares loads and replays most of the log and the history.
     "change_identities": "ncid string, md5_hash string",
     "fact_identities": "ncid string, election_desc string",
+    "latest_fingerprints": (
+        "ncid string, created timestamp, file_id bigint, file_lineno bigint, change_id bigint, md5_hash string"
+    ),
     "roll_states": f"moment timestamp, ncid string, {_LOG_PLACE}, data string",
     "state_moments": "moment timestamp",
     # What loads set aside, and their accounts.
@@ -142,6 +145,7 @@ DERIVED_FROM = {
     "facet_cube": "facets",
     "change_identities": "voter_changes",
     "fact_identities": "voter_history",
+    "latest_fingerprints": "voter_changes",
     "roll_states": "voter_changes",
 }
 
@@ -151,6 +155,7 @@ BUCKET_KEYS = {
     "facets": ("ncid",),
     "change_identities": ("ncid", "md5_hash"),
     "fact_identities": ("ncid", "election_desc"),
+    "latest_fingerprints": ("ncid",),
 }
 
 # The ids whose greatest value is noted whenever a table is written, so that fresh ones need no scan.
