@@ -21,6 +21,8 @@ from snapledger.sources.scratch import stage
 # The facets that are compared for equality, from the one with the most values to the one with the fewest.
 EQUALITY_FACETS = ("zip_code", "res_city_desc", "county_id", "birth_state", "party_cd", "gender_code", "status_cd")
 _LOCAL_FACETS = ("zip_code", "res_city_desc")
+_BAND_YEARS = 10
+_OLDEST_BAND = 110
 _MEMBER_TYPES = {
     **dict.fromkeys(EQUALITY_FACETS, "string"),
     "race_ethnicity_code__in": "array<string>",
@@ -70,19 +72,42 @@ def _wanted(facet: str) -> str:
     return "try_cast(_set.county_id AS int)" if facet == "county_id" else f"_set.{facet}"
 
 
-def match_filter_sets(facets: DataFrame, sets: DataFrame) -> DataFrame:
+def _age_band(age: str) -> str:
+    return f"least(greatest({age}, 0), {_OLDEST_BAND}) DIV {_BAND_YEARS}"
+
+
+def _set_entries() -> str:
+    """SQL for the entries that a set is filed under. No row looks up more than one of them."""
+    equality = ", ".join(f"concat({n}, {_wanted(facet)})" for n, facet in enumerate(EQUALITY_FACETS))
+    bands = f"sequence({_age_band('_set.age__gte')}, {_age_band(f'nvl(_set.age__lte, {_OLDEST_BAND})')})"
+    races = "_set.race_ethnicity_code__in"
+    return f"""
+        CASE WHEN coalesce({equality}) IS NOT NULL THEN array(coalesce({equality}))
+             WHEN nvl(_set.age__gte, _set.age__lte) IS NOT NULL THEN transform({bands}, band -> concat('age', band))
+             WHEN {races} IS NOT NULL THEN transform(array_distinct({races}), code -> concat('race', code))
+             ELSE array('') END
+    """
+
+
+def _row_entries() -> str:
+    equalities = ", ".join(f"concat({n}, {facet})" for n, facet in enumerate(EQUALITY_FACETS))
+    return f"array({equalities}, concat('age', {_age_band('age')}), concat('race', race_ethnicity_code), '')"
+
+
+def match_filter_sets(facets: DataFrame, sets: DataFrame, within: str | None = None) -> DataFrame:
     """Pair each row of facets with every row of ``sets`` whose filter set it meets.
 
-    Each set is filed under its most selective equality, and a row looks up only the sets filed under
-    its own values. So a row meets a set about one zip code only if it has that zip code.
+    Each set is filed under its most selective equality, or else under each of its age bands or races, and
+    a row looks up only the sets filed under its own values. So a row meets a set about one zip code only
+    if it has that zip code. ``within`` names an integer column of both tables in which a pair must agree too.
     """
-    filed_under = ", ".join(f"concat({n}, {_wanted(facet)})" for n, facet in enumerate(EQUALITY_FACETS))
-    filed = sets.withColumn("_set", F.from_json("qs_filters", _SCHEMA))
-    filed = filed.selectExpr("*", f"coalesce({filed_under}, '') AS _entry")
 
-    own_values = ", ".join(f"concat({n}, {facet})" for n, facet in enumerate(EQUALITY_FACETS))
-    lookups = facets.selectExpr("*", f"explode(array({own_values}, '')) AS _entry")
+    def by_entry(table: DataFrame, entries: str) -> DataFrame:
+        listed = table.selectExpr("*", f"explode({entries}) AS _entry")
+        return listed.withColumn("_entry", F.expr(f"concat({within}, ':', _entry)")).drop(within) if within else listed
 
+    filed = by_entry(sets.withColumn("_set", F.from_json("qs_filters", _SCHEMA)), _set_entries())
+    lookups = by_entry(facets, _row_entries())
     tests = [f"_set.{facet} IS NULL OR {facet} = {_wanted(facet)}" for facet in EQUALITY_FACETS] + [
         "_set.race_ethnicity_code__in IS NULL OR array_contains(_set.race_ethnicity_code__in, race_ethnicity_code)",
         "_set.age__gte IS NULL OR age >= _set.age__gte",

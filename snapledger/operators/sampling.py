@@ -1,17 +1,21 @@
 """Seeded samples. A draw depends on the seed and the rows' ids, never on how the data is partitioned."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.operators.joins import attach
 from snapledger.operators.lanes import find_lanes, number_rows
 from snapledger.operators.scans import position
+from snapledger.sources.scratch import stage
 
 # Up to this many rows, each task keeps only its own first ones before the shuffle.
 _TOP_K_ROWS = 1000
+# A lot is expected to hold twice a sample and this many more of a group's members.
 SPARE_ROWS = 30
+_LOT_BITS = 62
 
 
 def _ticket(seed: int, *ids: str) -> Column:
@@ -33,12 +37,52 @@ def draw(rows: DataFrame, id_column: str, size: int, seed: int, per: Sequence[st
     return first_rows(ticketed, ["_ticket", id_column], size, per).drop("_ticket")
 
 
-def likely_drawn(rows: DataFrame, id_column: str, size: int, seed: int, per: Sequence[str], among: str) -> DataFrame:
-    """The few rows of each group that `draw` would take first, given the group's number of rows in ``among``.
+def _lot_number(seed: int, column: str) -> Column:
+    """Random bits behind a leading 1, so that prefixes of different lengths never are the same number."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(column), column), 64 - _LOT_BITS) + 2**_LOT_BITS
 
-    If ``size`` of them remain, which is all but certain, drawing from them equals drawing from the whole group.
+
+def _lot(number: Column, bits: Column | int) -> Column:
+    return F.call_function("shiftright", number, F.lit(_LOT_BITS) - bits)
+
+
+def draw_for_each(
+    rows: DataFrame,
+    id_column: str,
+    groups: DataFrame,
+    group_column: str,
+    among: str,
+    match: Callable[[DataFrame, DataFrame], DataFrame],
+    size: int,
+    seed: int,
+) -> DataFrame:
+    """Draw ``size`` rows for each of many groups that may overlap, without listing any large group's members.
+
+    Rows and groups have random numbers, and a group draws the members whose numbers share the longest prefix with
+    its own. The rows with one prefix are a *lot*. So a group needs to meet only the narrowest lot that still holds
+    enough of its members, and meets all rows only in the all but impossible case that this lot falls short.
+
+    Args:
+        among: The column of ``groups`` with each one's number of members.
+        match: Given rows and groups, pairs each group with its members that have the same ``lot``.
     """
-    return rows.where(_ticket(seed, *per, id_column) / 2.0**64 + 0.5 <= (2 * size + SPARE_ROWS) / F.col(among))
+    row_number, group_number = _lot_number(seed, id_column), _lot_number(seed, group_column)
+
+    def members(asking: DataFrame, bits: Column) -> DataFrame:
+        asking = asking.withColumn("lot", _lot(group_number, bits))
+        # At most one length for each bit of a number.
+        lengths = asking.agg(F.collect_set(bits)).first()[0] or [0]
+        dealt = rows.withColumn("lot", F.explode(F.array(*(_lot(row_number, length) for length in lengths))))
+        return match(attach(dealt, asking.select("lot").distinct(), "lot", "left_semi"), asking)
+
+    halvings = F.greatest(F.log2(F.col(among) / max(2 * size + SPARE_ROWS, 1)).cast("int"), F.lit(0))
+    near = stage(members(groups.where(F.col(among) > 0), halvings))
+    found = groups.join(near.groupBy(group_column).agg(F.count("*").alias("_found")), group_column, "left")
+    short = stage(found.where(f"coalesce(_found, 0) < least({among}, {size})").drop("_found"))
+    if not short.isEmpty():
+        near = near.join(short, group_column, "left_anti").unionByName(members(short, F.lit(0)))
+    ticketed = near.withColumn("_ticket", row_number.bitwiseXOR(group_number))
+    return first_rows(ticketed, ["_ticket", id_column], size, [group_column]).drop("_ticket", "lot")
 
 
 def draw_share(rows: DataFrame, id_column: str, one_in: int, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from snapledger.operators.filter_sets import match_filter_sets, with_voter_count
 from snapledger.operators.filters import Between, Equals, Filter, passes_all
 from snapledger.operators.joins import attach
 from snapledger.operators.requests import final_filter_sets, read_drilldowns
-from snapledger.operators.sampling import draw, draw_block, likely_drawn
+from snapledger.operators.sampling import draw, draw_block, draw_for_each
 from snapledger.plans.drilldown.serving import current_facets
 from snapledger.sources.ledger import Tables, open_tables
 from snapledger.sources.scratch import stage
@@ -54,14 +54,8 @@ def sample_requests(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE,
     requests = final_filter_sets(read_drilldowns(tables.read("web_requests").where("page = 'sample'")))
     requests = stage(with_voter_counts(requests.select("request_id", "qs_filters"), facets))
 
-    def matches(asked: DataFrame) -> DataFrame:
-        return match_filter_sets(facets, asked).select("request_id", "voter_count", "voter_id", "ncid")
+    def matches(voters: DataFrame, asked: DataFrame) -> DataFrame:
+        return match_filter_sets(voters, asked, within="lot").select("request_id", "voter_count", "voter_id", "ncid")
 
-    how = {"id_column": "voter_id", "size": size, "seed": seed, "per": ["request_id"]}
-    likely = stage(likely_drawn(matches(requests.where("voter_count > 0")), among="voter_count", **how))
-    found = requests.join(likely.groupBy("request_id").count(), "request_id", "left")
-    short = stage(found.where(f"coalesce(count, 0) < least(voter_count, {size})"))
-    if not short.isEmpty():
-        likely = likely.join(short, "request_id", "left_anti").unionByName(matches(short))
-    drawn = draw(likely, **how)
+    drawn = draw_for_each(facets, "voter_id", requests, "request_id", "voter_count", matches, size, seed)
     return drawn.selectExpr("request_id", "int(seq) AS seq", "voter_count AS match_count", "voter_id", "ncid")

@@ -1,14 +1,16 @@
 """Samples are free in whom they draw, and fixed in everything else."""
 
+import json
 from collections import Counter, defaultdict
 
 import pytest
 
+from snapledger.operators import filter_sets
 from snapledger.operators.filters import Equals
-from snapledger.operators.sampling import draw
+from snapledger.operators.sampling import draw, draw_for_each
 from snapledger.plans.rosters.samples import sample_block, sample_requests, sample_roster
 from snapledger.statements import statement
-from tests.support.tables import dicts, plan_of, read_rows, run_sql, tuples
+from tests.support.tables import dicts, frame, plan_of, read_rows, run_sql, tuples
 
 NOBODY = [Equals("party_cd", "no such party")]
 
@@ -79,3 +81,54 @@ def test_tasks_keep_only_their_own_best_rows_before_the_shuffle(spark):
     groups = spark.range(100).selectExpr("id % 2 AS trial", "id AS member")
     assert "Partial" in plan_of(draw(groups, "member", 5, seed=0, per=["trial"])).partition("Exchange")[2]
     assert "TakeOrderedAndProject" in plan_of(draw(groups, "member", 5, seed=0))
+
+
+def draw_by_parity(spark, row_count: int, group_count: int, seed: int = 0) -> tuple[list[tuple], int]:
+    """Five even rows for each even group and five odd ones for the others, and how many pairs were tried."""
+    rows = spark.range(row_count).toDF("member")
+    groups = spark.range(group_count).selectExpr("id AS trial", f"{row_count // 2} AS members")
+    tried = []
+
+    def match(dealt, asking):
+        tried.append(dealt.join(asking, "lot"))
+        return tried[-1].where("member % 2 = trial % 2")
+
+    drawn = draw_for_each(rows, "member", groups, "trial", "members", match, 5, seed)
+    return tuples(drawn, "trial", "member"), sum(pairs.count() for pairs in tried)
+
+
+@pytest.mark.parametrize("row_count", [2_000, 500_000])
+def test_a_group_meets_a_few_rows_however_large_the_table(spark, row_count):
+    drawn, tried = draw_by_parity(spark, row_count, 100)
+    assert len(set(drawn)) == 500 and all(trial % 2 == member % 2 for trial, member in drawn)
+    assert tried < 100 * 170
+
+
+def test_lots_reach_every_row_and_favour_no_range_of_ids(spark):
+    drawn, _ = draw_by_parity(spark, 400, 4000)
+    assert len({member for _, member in drawn}) == 400
+    assert all(4300 < count < 5700 for count in Counter(member // 100 for _, member in drawn).values())
+    assert drawn != draw_by_parity(spark, 400, 4000, seed=1)[0]
+
+
+def test_sets_without_an_equality_are_tried_only_on_their_ages_or_races(spark, monkeypatch):
+    people = [(age, race) for age in (None, -3, 0, 29, 30, 39, 40, 110, 999) for race in (None, "B", "W")]
+    others = (f"string(NULL) AS {facet}" for facet in filter_sets.EQUALITY_FACETS)
+    facets = frame(spark, people, "age int, race_ethnicity_code string").selectExpr("*", *others)
+    # Each set with the number of people who meet it, and of those it is tried on.
+    cases = [
+        ({}, 27, 27),
+        ({"age__gte": 30, "age__lte": 35}, 3, 6),
+        ({"age__gte": 500}, 3, 6),
+        ({"age__lte": -1}, 3, 9),
+        ({"age__gte": 40, "race_ethnicity_code__in": ["W"]}, 3, 9),
+        ({"race_ethnicity_code__in": ["B", "B", None, "X"]}, 9, 9),
+    ]
+    sets = frame(spark, [(n, json.dumps(case[0])) for n, case in enumerate(cases)], "n int, qs_filters string")
+
+    def pair_counts() -> list[int]:
+        return [count for _, count in tuples(filter_sets.match_filter_sets(facets, sets).groupBy("n").count())]
+
+    assert pair_counts() == [meeting for _, meeting, _ in cases]
+    monkeypatch.setattr(filter_sets, "fan_out", lambda rows, table, key, condition: rows.join(table, key))
+    assert pair_counts() == [tried for _, _, tried in cases]
