@@ -1,27 +1,17 @@
 """Voters grouped by their home, so that a mailing or a canvass reaches each home once."""
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.text import WHITE_SPACE, null_if_empty
+from snapledger.functions.addresses import ADDRESS_FIELDS, five_digit_zip, home_address
+from snapledger.functions.text import null_if_empty
 from snapledger.operators.facets import FULL_NAME, NAME_FIELDS
 from snapledger.operators.rows import with_fields
 from snapledger.sources.exports import export
 from snapledger.sources.ledger import open_tables
 from snapledger.sources.scratch import scratch_path
 
-# The historical layout has an address in these parts and a unit number; the current one has it whole.
-_STREET_PARTS = ("house_num", "half_code", "street_dir", "street_name", "street_type_cd", "street_sufx_cd")
-_FIELDS = (*NAME_FIELDS, *_STREET_PARTS, "unit_num", "res_street_address", "zip_code", "party_cd", "status_cd")
-
-
-def _home_address() -> Column:
-    """The address of either layout, with single spaces and ASCII capitals."""
-    written = F.coalesce("res_street_address", F.concat_ws(" ", *_STREET_PARTS, F.concat(F.lit("#"), "unit_num")))
-    spaced = F.trim(F.regexp_replace(written, f"[{WHITE_SPACE}]+", " "))
-    return F.translate(spaced, string.ascii_lowercase, string.ascii_uppercase)
+_FIELDS = (*NAME_FIELDS, *ADDRESS_FIELDS, "zip_code", "party_cd", "status_cd")
 
 
 def households(voters: DataFrame) -> DataFrame:
@@ -32,7 +22,7 @@ def households(voters: DataFrame) -> DataFrame:
     """
     fields = with_fields(voters, *_FIELDS).withColumns({name: null_if_empty(name) for name in _FIELDS})
     placed = fields.where("status_cd = 'A'").withColumns(
-        {"zip5": F.regexp_substr("zip_code", F.lit(r"\A[0-9]{5}")), "address": _home_address()}
+        {"zip5": five_digit_zip("zip_code"), "address": home_address()}
     )
     shared_party = "if(count(party_cd) = count(*) AND min(party_cd) = max(party_cd), min(party_cd), NULL)"
     return placed.where("zip5 IS NOT NULL AND address != ''").groupBy("zip5", "address").agg(

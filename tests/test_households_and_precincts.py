@@ -1,13 +1,17 @@
-"""The mailing list and the turnout by precinct, against rows worked out by hand."""
+"""The reports on addresses and precincts, against rows worked out by hand."""
 
 from datetime import date
 
+import pytest
+
+from snapledger.plans.audits.mail import mail_address_audit
 from snapledger.plans.history.precincts import precinct_turnout
 from snapledger.plans.rosters.households import household_mailing_list
+from snapledger.plans.trends.precincts import precinct_reassignments
 from snapledger.sources.exports import current_export
 from snapledger.statements import statement
 from tests.support.rows import change, fact, voter
-from tests.support.tables import assert_same_table, day, run_sql, tuples
+from tests.support.tables import assert_same_table, day, plan_of, run_sql, tuples
 
 
 def test_both_layouts_of_one_address_are_one_household(spark, tables, tmp_path):
@@ -53,3 +57,62 @@ def test_turnout_goes_by_the_roll_at_the_end_of_each_election_day(spark, tables)
         (second, "41", "N", 1, 0, 0, 0.0),
         (second, "41", "S", 0, 0, 1, None),
     ]
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_new_precinct_at_the_same_home_is_a_reassignment(request, tables, session):
+    in_parts = {"house_num": 7, "street_name": "ELM", "street_type_cd": "ST"}
+    versions = [
+        {"county_id": 41, "precinct_abbrv": "N", "zip_code": "01000"} | in_parts,
+        {"precinct_abbrv": "S", "res_street_address": "7  elm st", "zip_code": "010001234"} | dict.fromkeys(in_parts),
+        {"res_street_address": "9 ELM ST"},
+        {"precinct_abbrv": "N"},
+        {"precinct_abbrv": "", "status_cd": "R"},
+        {"res_street_address": "1 OAK RD"},
+        {"precinct_abbrv": "N", "county_id": 7},
+        {"party_cd": "DEM"},
+        {"precinct_abbrv": "E", "zip_code": ""},
+        {"precinct_abbrv": ""},
+        {"precinct_abbrv": "E"},
+    ]
+    log = [change(number, "K1", "M" if number > 1 else "A", data) for number, data in enumerate(versions, start=1)]
+    folder = tables(voter_changes=log)
+    report = precinct_reassignments(request.getfixturevalue(session), folder)
+    assert tuples(report) == [
+        (date(2016, 1, 3), "41", "N", "41", "S", 1, 0, 0),
+        (date(2016, 1, 5), "41", "S", "41", "N", 1, 0, 0),
+        (date(2016, 1, 8), "41", "N", "7", "N", 0, 1, 0),
+        (date(2016, 1, 10), "7", "N", "7", "E", 0, 0, 1),
+    ]
+    assert_same_table(report.toArrow(), run_sql(folder, statement("precinct_reassignments")))
+
+
+def test_reassignments_shuffle_the_log_by_voter_once(unbroadcast, data_dir):
+    assert plan_of(precinct_reassignments(unbroadcast, data_dir)).count("Exchange hashpartitioning(ncid") == 1
+
+
+def test_mail_is_out_of_county_only_if_nobody_of_the_county_lives_under_its_zip(spark, tables):
+    records = [
+        {"county_id": 7, "zip_code": "02000", "status_cd": "R"},
+        {"county_id": 7, "zip_code": "03000"},
+        {"zip_code": "03000"},
+        {"mail_zipcode": "030001234"},
+        {"mail_zipcode": "02000"},
+        {"mail_zipcode": "02000", "status_cd": "I"},
+        {"mail_zipcode": "02000", "county_id": "UNK"},
+        {"mail_zipcode": "03000", "mail_state": "QB"},
+        {"mail_addr1": "BOX 1", "mail_zipcode": "020"},
+        {"mail_zipcode": "09999", "mail_state": "QA"},
+        {"mail_addr1": "", "mail_state": None},
+    ]
+    usual = {"status_cd": "A", "county_id": 41, "state_cd": "QA", "zip_code": "01000"}
+    voters = [voter(number, f"K{number}", usual | record) for number, record in enumerate(records)]
+    folder = tables(voters=[*voters, voter(99, "K99", None)])
+    findings = mail_address_audit(spark, folder)
+    assert tuples(findings) == [
+        (4, "K4", 41, None, "02000", 7, "other_county"),
+        (7, "K7", 41, "QB", "03000", 7, "other_state"),
+        (8, "K8", 41, None, None, None, "no_zip"),
+        (9, "K9", 41, "QA", "09999", None, "unknown_zip"),
+    ]
+    assert_same_table(findings.toArrow(), run_sql(folder, statement("mail_address_audit")))
