@@ -28,6 +28,7 @@ LATIN_LETTERS = "A-Za-zÀ-ÿ"
 # A trie is named by the length of its words, negated if it spells them backward. A node is the letters above it.
 _REST = "substr(if(trie > 0, word, reverse(word)), position + 1)"
 _AT_LEAF = "length(node) = abs(trie)"
+_SHORT_LABEL = 64
 
 
 def word_occurrences(
@@ -70,6 +71,29 @@ def _edges(states: DataFrame) -> DataFrame:
     return extremes.select("trie", "node", _common_prefix("least", "greatest").alias("label"))
 
 
+def _without_equal_half(pair: Column, _: Column) -> Column:
+    """Two texts without the first or last half in which they agree. Null if there is none, which takes two edits."""
+    spelled, label = pair["spelled"], pair["label"]
+    half = F.shiftright(F.length(label), 1)
+
+    def keeping(side) -> Column:
+        return F.struct(*(side(pair[name], F.length(pair[name]) - half).alias(name) for name in ("spelled", "label")))
+
+    same_start, same_end = (side(spelled, half) == side(label, half) for side in (F.left, F.right))
+    return F.when(same_start, keeping(F.right)).when(same_end, keeping(F.left))
+
+
+def _is_one_edit(spelled: Column, label: Column) -> Column:
+    """Whether one edit turns a text into a label, in linear time.
+
+    ``levenshtein`` is quadratic even with a threshold, so long texts are first halved down to where they differ.
+    """
+    halvings = F.sequence(F.lit(0), F.log2(F.length(label) / _SHORT_LABEL).cast("int"))
+    pair = F.struct(spelled.alias("spelled"), label.alias("label"))
+    of_cores = F.aggregate(halvings, pair, _without_equal_half, lambda core: F.levenshtein(core.spelled, core.label, 1))
+    return F.when(F.length(label) <= _SHORT_LABEL, F.levenshtein(spelled, label, 1)).otherwise(of_cores) == 1
+
+
 def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
     """Move each state along the edges that its word follows, or misses by the one edit that it has left.
 
@@ -80,7 +104,7 @@ def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
     follows, spelled = F.col("rest").startswith(F.col("label")), F.left("rest", F.length("label") + surplus)
     may_edit = (F.col("edits") == 0) & ((surplus == 1) | (spelled < F.col("label")))
     moves = states.withColumn("rest", F.expr(_REST)).join(edges, ["trie", "node"])
-    return moves.where(follows | (may_edit & (F.levenshtein(spelled, "label", 1) == 1))).select(
+    return moves.where(follows | (may_edit & _is_one_edit(spelled, F.col("label")))).select(
         "word",
         "n",
         (F.col("position") + F.length("label") + F.when(follows, 0).otherwise(surplus)).alias("position"),

@@ -69,6 +69,26 @@ def test_very_long_words_take_a_level_per_branch_and_not_per_letter(spark):
     assert sorted(tuple(sorted(map(words.index, pair))) for pair in found) == pairs
 
 
+def test_one_edit_is_found_anywhere_in_a_long_edge_and_two_are_not(spark):
+    rng, words, pairs = random.Random(3), [], []
+    for place in range(301):
+        word = "".join(rng.choices("abé😀", k=301))
+        replaced, deleted = word[:place] + "x" + word[place + 1 :], word[:place] + word[place + 1 :]
+        other = (place + rng.choice((1, 2, 40, 150))) % 301
+        near = (replaced, deleted)[place % 2]
+        far = "".join("y" if at in (place, other) else letter for at, letter in enumerate(word))
+        words += [word, near, far]
+        pairs.append(sorted((word, near)))
+    assert sorted(map(sorted, tuples(near_words(counted(spark, words)), "word", "neighbour"))) == sorted(pairs)
+
+
+def test_near_words_of_a_million_letters(spark):
+    stem = "".join(random.Random(4).choices("abcé", k=1_000_000))
+    words = [stem, stem[:700_000] + stem[700_001:], stem[:123] + "x" + stem[124:]]
+    found = tuples(near_words(counted(spark, words)), "word", "neighbour")
+    assert sorted(tuple(sorted(map(words.index, pair))) for pair in found) == [(0, 1), (0, 2)]
+
+
 def test_words_that_share_a_half_are_not_paired_with_each_other(spark):
     rng = random.Random(2)
     words = {"prefixed" + "".join(rng.choices("abcdefghij", k=8)) for _ in range(3000)}
