@@ -7,6 +7,9 @@ characters within the host or the path, as in ``*/wp-admin/`` or ``cdn*.example.
 A block list has far too many rules to try on every URL. So each rule is filed under one of its
 literal tokens, the one that is rarest among the URLs at hand. A URL looks up its own tokens, and only
 the rules filed under them run their regular expressions.
+
+The index of a short list travels inside the plan, so rows are judged where they are read. That of a
+long list is joined with the distinct URLs. Both give the same verdicts.
 """
 
 import string
@@ -18,9 +21,11 @@ from pyspark.sql import functions as F
 from snapledger.llm.frames import unpacked, whole_row
 from snapledger.operators.joins import attach, fan_out
 from snapledger.operators.rows import first_per_key
+from snapledger.operators.sizes import is_small
 from snapledger.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
+INLINE_RULES = 32
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = "[A-Za-z0-9]+"
 # A run beside a wildcard may be only part of a URL's token.
@@ -79,22 +84,49 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return stage(rarest.select("token", "rule", "verdict", "regex"))
 
 
+def _ranked_rule() -> Column:
+    """A rule with its verdict, in a form in which the one that prevails is the least."""
+    return F.struct(-F.length("rule"), F.col("verdict") != BLOCK, "rule", "verdict")
+
+
+def _by_token(targets: DataFrame) -> DataFrame:
+    return targets.select("target", F.explode(_tokens(F.col("target"), _TOKEN)).alias("token"))
+
+
+def _winners_in_place(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each row's ``winner`` among at most `INLINE_RULES` rules. Only the counts of their tokens are shuffled."""
+    index = index_rules(rules, _by_token(parsed)).orderBy(_ranked_rule()).take(INLINE_RULES)
+    fitting = (
+        F.when(
+            F.array_contains("tokens", entry.token) & F.col("target").rlike(entry.regex),
+            F.struct(F.lit(entry.rule).alias("rule"), F.lit(entry.verdict).alias("verdict")),
+        )
+        for entry in index
+    )
+    winner = F.coalesce(*fitting, F.lit(None).cast("struct<rule string, verdict string>"))
+    return parsed.withColumn("tokens", _tokens(F.col("target"), _TOKEN)).withColumn("winner", winner)
+
+
+def _winners_by_join(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each row's ``winner`` among any number of rules. A URL that repeats is judged once."""
+    tokens = _by_token(stage(parsed.select("target").distinct()))
+    fitting = fan_out(tokens, index_rules(rules, tokens), "token", F.regexp_like("target", "regex"))
+    winners = stage(fitting.groupBy("target").agg(F.min(_ranked_rule()).alias("winner")))
+    return attach(parsed, winners, "target", "left")
+
+
 def judge_urls(rows: DataFrame, rules: DataFrame, url_column: str = "url", default: str = ALLOW) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict``, which replace any columns of these names.
 
     ``rules`` has a ``pattern`` and a ``verdict``; a rule that lacks either is ignored. The longest pattern
     that fits decides. Of equally long ones a blocking one does, and then the first in text order. Without
     one, ``rule`` is null and the verdict is the ``default``. A null URL or one without ``://`` has an empty
-    host and path. Every row is kept, a URL that repeats is judged once, and an empty table stays empty.
+    host and path. Every row is kept, equal URLs get equal verdicts, and an empty table stays empty.
     """
     parsed = rows.select(whole_row(), url_host(url_column).alias("host"), url_path(url_column).alias("path"))
     parsed = parsed.withColumn("target", F.concat("host", "path"))
-    targets = stage(parsed.select("target").distinct())
-    tokens = targets.withColumn("token", F.explode(_tokens(F.col("target"), _TOKEN)))
-    fitting = fan_out(tokens, index_rules(rules, tokens), "token", F.regexp_like("target", "regex"))
-    precedence = F.struct(-F.length("rule"), F.col("verdict") != BLOCK, "rule", "verdict")
-    winners = stage(fitting.groupBy("target").agg(F.min(precedence).alias("winner")))
-    judged = attach(parsed, winners, "target", "left").withColumns(
+    is_short = rules.limit(INLINE_RULES + 1).count() <= INLINE_RULES and is_small(rules)
+    judged = (_winners_in_place if is_short else _winners_by_join)(parsed, rules).withColumns(
         {"rule": F.col("winner.rule"), "verdict": F.coalesce("winner.verdict", F.lit(default))}
     )
     return unpacked(judged, "host", "path", "rule", "verdict")

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from snapledger.llm.queries import URL_RULES, URL_VERDICTS_SQL, url_verdicts
-from snapledger.llm.url_filter import index_rules, judge_urls, rule_table
+from snapledger.llm.url_filter import INLINE_RULES, index_rules, judge_urls, rule_table
 from tests.support.tables import assert_same_table, frame, plan_of, run_sql, tuples
 
 
@@ -19,12 +19,13 @@ def fits(pattern: str, host: str, path: str) -> bool:
 
 def test_the_sample_pages_match_their_sql(spark, data_dir):
     verdicts = url_verdicts(spark, data_dir)
-    assert not re.search("Python|Arrow|RDD", plan_of(verdicts))
+    assert not re.search("Python|Arrow|RDD|Exchange|Join", plan_of(verdicts))
     assert_same_table(verdicts.toArrow(), run_sql(data_dir, URL_VERDICTS_SQL))
 
 
-def test_odd_urls_have_defined_verdicts(spark):
-    long_path = "/de/" + "a/" * 100_000
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_odd_urls_have_defined_verdicts(request, session):
+    spark, long_path = request.getfixturevalue(session), "/de/" + "a/" * 100_000
     cases = [
         ("https://WWW.Example.ORG/en/12?x#y", "www.example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
@@ -44,8 +45,8 @@ def test_odd_urls_have_defined_verdicts(spark):
     assert tuples(judged) == [(number, *case) for number, case in enumerate(cases)]
 
 
-@pytest.mark.parametrize("session", ["spark", "strained"])
-def test_random_patterns_match_trying_every_rule(request, session):
+@pytest.mark.parametrize(("session", "n"), [("spark", INLINE_RULES // 2 - 2), ("spark", 80), ("strained", 80)])
+def test_random_patterns_match_trying_every_rule(request, session, n):
     spark, rng = request.getfixturevalue(session), random.Random(1)
 
     def joined(separator: str, pieces: list[str], least: int) -> str:
@@ -53,7 +54,7 @@ def test_random_patterns_match_trying_every_rule(request, session):
 
     names, wild = ["a", "ab", "b", "c-a", "c+"], ["*", "a*", "*b"]
     urls = {(joined(".", names, 1), rng.choice(["", "/" + joined("/", names, 0)])) for _ in range(500)}
-    patterns = [joined(".", names + wild, 1) + rng.choice(["", "/" + joined("/", names + wild, 0)]) for _ in range(80)]
+    patterns = [joined(".", names + wild, 1) + rng.choice(["", "/" + joined("/", names + wild, 0)]) for _ in range(n)]
     rules = [(pattern, rng.choice(["allow", "block"])) for pattern in patterns * 2]
     expected = []
     for host, path in urls:
