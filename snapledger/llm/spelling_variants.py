@@ -73,38 +73,38 @@ def _edges(states: DataFrame) -> DataFrame:
 
 def _without_equal_half(pair: Column, _: Column) -> Column:
     """Two texts without the first or last half in which they agree. Null if there is none, which takes two edits."""
-    spelled, label = pair["spelled"], pair["label"]
-    half = F.shiftright(F.length(label), 1)
+    half = F.shiftright(F.length(pair["other"]), 1)
 
     def keeping(side) -> Column:
-        return F.struct(*(side(pair[name], F.length(pair[name]) - half).alias(name) for name in ("spelled", "label")))
+        return F.struct(*(side(pair[name], F.length(pair[name]) - half).alias(name) for name in ("word", "other")))
 
-    same_start, same_end = (side(spelled, half) == side(label, half) for side in (F.left, F.right))
+    same_start, same_end = (side(pair["word"], half) == side(pair["other"], half) for side in (F.left, F.right))
     return F.when(same_start, keeping(F.right)).when(same_end, keeping(F.left))
 
 
-def _is_one_edit(spelled: Column, label: Column) -> Column:
-    """Whether one edit turns a text into a label, in linear time.
+def _is_one_edit(word: Column, other: Column) -> Column:
+    """Whether a deletion or a replacement turns one long word into another, in linear time.
 
-    ``levenshtein`` is quadratic even with a threshold, so long texts are first halved down to where they differ.
+    ``levenshtein`` is quadratic even with a threshold, so both are first halved down to where they differ.
     """
-    halvings = F.sequence(F.lit(0), F.log2(F.length(label) / _SHORT_LABEL).cast("int"))
-    pair = F.struct(spelled.alias("spelled"), label.alias("label"))
-    of_cores = F.aggregate(halvings, pair, _without_equal_half, lambda core: F.levenshtein(core.spelled, core.label, 1))
-    return F.when(F.length(label) <= _SHORT_LABEL, F.levenshtein(spelled, label, 1)).otherwise(of_cores) == 1
+    halvings = F.sequence(F.lit(0), F.log2(F.length(other) / _SHORT_LABEL).cast("int"))
+    pair = F.struct(word.alias("word"), other.alias("other"))
+    return F.aggregate(halvings, pair, _without_equal_half, lambda core: F.levenshtein(core.word, core.other, 1)) == 1
 
 
 def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
     """Move each state along the edges that its word follows, or misses by the one edit that it has left.
 
     A word that is too long for its trie spends its edit on a deletion, as late as it can, and any other on a
-    replacement. So there is only one way from a word to a node.
+    replacement. So there is only one way from a word to a node. An edit within a long label is taken on trust
+    here, and `near_words` confirms it if the walk ends in a leaf.
     """
     surplus = F.expr("length(word) - abs(trie)")
     follows, spelled = F.col("rest").startswith(F.col("label")), F.left("rest", F.length("label") + surplus)
     may_edit = (F.col("edits") == 0) & ((surplus == 1) | (spelled < F.col("label")))
     moves = states.withColumn("rest", F.expr(_REST)).join(edges, ["trie", "node"])
-    return moves.where(follows | (may_edit & _is_one_edit(spelled, F.col("label")))).select(
+    nearly_follows = (F.length("label") > _SHORT_LABEL) | (F.levenshtein(spelled, "label", 1) == 1)
+    return moves.where(follows | (may_edit & nearly_follows)).select(
         "word",
         "n",
         (F.col("position") + F.length("label") + F.when(follows, 0).otherwise(surplus)).alias("position"),
@@ -134,6 +134,7 @@ def near_words(words: DataFrame) -> DataFrame:
     # A letter that is left over at a leaf is deleted.
     found = ended.where("edits + length(word) - position = 1")
     found = found.withColumn("neighbour", F.expr("if(trie > 0, node, reverse(node))"))
+    found = found.where((F.length("node") <= _SHORT_LABEL) | _is_one_edit(F.col("word"), F.col("neighbour")))
     # A deletion in the middle leaves both halves intact, and counts in the forward trie.
     once = found.where("trie > 0 OR NOT startswith(word, left(neighbour, int(-trie div 2)))")
     counts = words.selectExpr("word AS neighbour", "n AS neighbour_n")
