@@ -4,9 +4,11 @@ The index stores each vector's norm and its angles to a few reference directions
 inequality, so those of an anchor and of a row confine the angle between the two. Its cosines, times both norms
 and rounded outward, bound their score. A row is scored, in integers, only if these bounds overlap the window of
 scores that is wanted, and a window narrows from below as soon as it holds enough rows. Results are exact
-whatever the references are; only the share of rows that is scored depends on them.
+whatever the references are; only the share of rows that is scored depends on them. The same kind of bound on
+whole `cones` of rows keeps a window away from the shards that have nothing for it.
 """
 
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import matrix_rows
+from snapledger.llm.cones import COSINE_SLACK, Cones, sampled_directions, spread_directions, with_cones
 from snapledger.llm.frames import one_per_id
 from snapledger.llm.vector_search import (
     BLOCK_QUERIES,
@@ -27,29 +30,15 @@ from snapledger.llm.vector_search import (
     search_shards,
     squared_length,
     to_matrix,
-    with_shards,
     without_overflow,
 )
 from snapledger.operators.arrow import column_function
 from snapledger.sources.scratch import stage
 
-# Far more than rounding can move a cosine, with angles in single precision and up to a million components.
-_SLACK = 1e-4
 _FIRST_SCORED = 64
 _MOST_SCORED = 2048
 
 
-def spread_directions(vectors: np.ndarray, count: int) -> np.ndarray:
-    """The directions of some of the vectors, each as far as can be from those before it; none is zero."""
-    if not len(vectors):
-        return np.ones((1, 1))
-    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    chosen = [0]
-    while len(chosen) < min(count, len(vectors)):
-        chosen.append((directions @ directions[chosen].T).max(axis=1).argmin())
-    return directions[chosen]
-
-
 def _angles(vector: str, norm: str, references: np.ndarray) -> Column:
     @column_function("array<float>")
     def angles_to_references(vectors: pa.Array, norms: pa.Array) -> pa.Array:
@@ -67,7 +56,8 @@ def score_bounds(angles: np.ndarray, own_angles: np.ndarray, scales: np.ndarray)
     narrowest = np.abs(angles - own_angles[:, None]).max(axis=0)
     # The way over a reference may be longer than the way over its opposite.
     widest = np.pi - np.abs(angles + (own_angles[:, None] - np.pi)).max(axis=0)
-    return np.floor(scales * (np.cos(widest) - _SLACK)), np.ceil(scales * (np.cos(narrowest) + _SLACK))
+    least, most = scales * (np.cos(widest) - COSINE_SLACK), scales * (np.cos(narrowest) + COSINE_SLACK)
+    return np.floor(least).clip(max=SCORE_LIMIT), np.ceil(most).clip(min=-SCORE_LIMIT)
 
 
 class AngleFilter:
@@ -138,7 +128,7 @@ def build_angle_index(
     sample_rows: int = 2048,
     shard_vectors: int = SHARD_VECTORS,
 ) -> DataFrame:
-    """Index labelled vectors of integers: ``id``, ``label`` as text, ``vector``, ``norm``, ``angles``, ``shard``.
+    """Index vectors of integers: ``id``, ``label`` as text, ``vector``, ``norm``, ``shard``, ``cone``, ``angles``.
 
     The result can be stored and mined many times. Left out are rows without an id or a label, null vectors and
     those with a null component. An id that repeats counts once, with its greatest vector and label. Zero and
@@ -155,16 +145,16 @@ def build_angle_index(
     )
     complete = named.where("label IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
     usable = stage(one_per_id(complete, "id", "vector", "label").withColumn("norm", F.sqrt(squared_length("vector"))))
-    sample = usable.where("norm > 0").orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
-    directions = spread_directions(to_matrix(sample["vector"]), references)
-    return stage(with_shards(usable, shard_vectors).withColumn("angles", _angles("vector", "norm", directions)))
+    directions = spread_directions(sampled_directions(usable, sample_rows), references)
+    return stage(with_cones(usable, shard_vectors).withColumn("angles", _angles("vector", "norm", directions)))
 
 
-def _best_within(index: DataFrame, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
+def _best_within(index: DataFrame, cones: Cones, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
     def open_shard(shard: pa.Table) -> BlockSearch:
         return AngleFilter(shard, k, same_label).search
 
-    return without_overflow(search_shards(index, windows, open_shard, k, "bigint", BLOCK_QUERIES))
+    route = partial(cones.worth_visiting, low=F.coalesce("floor", "low"), high=F.col("high"))
+    return without_overflow(search_shards(index.drop("cone"), windows, open_shard, k, "bigint", BLOCK_QUERIES, route))
 
 
 def mine_hard_negatives(
@@ -189,7 +179,8 @@ def mine_hard_negatives(
         raise ValueError("the window must lie between 0 and 100 percent, with its lower end first")
     anchors = stage(anchors.select(F.col("id").alias("anchor_id"), "label", "vector", "norm", "angles"))
     any_score = {"id": F.col("anchor_id"), "low": F.lit(-SCORE_LIMIT), "high": F.lit(SCORE_LIMIT)}
-    pairs = _best_within(index, anchors.withColumns(any_score), positives, same_label=True)
+    cones = Cones.of(index)
+    pairs = _best_within(index, cones, anchors.withColumns(any_score), positives, same_label=True)
 
     hundredth = F.col("positive_score").cast("decimal(19, 0)") / 100
     window = {
@@ -199,7 +190,7 @@ def mine_hard_negatives(
     }
     paired = pairs.selectExpr("query_id AS anchor_id", "vec_id AS positive_id", "score AS positive_score")
     windows = stage(paired.join(anchors, "anchor_id").withColumns(window).where("low <= high"))
-    return _best_within(index, windows, negatives, same_label=False).selectExpr(
+    return _best_within(index, cones, windows, negatives, same_label=False).selectExpr(
         "query_id.anchor_id",
         "query_id.positive_id",
         "rank",

@@ -6,17 +6,20 @@ is only normalized. Their distance then falls as the inner product rises.
 
 The index is a table with one row per entry of a page. An entry holds a vector and its distance to the
 page's routing vector. A routing entry also holds its child page and a radius that covers all below it.
+Above the trees stand the `cones`, which keep a query away from the shards that can't improve its answers.
 """
 
 import heapq
 from collections import deque
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.llm.cones import CONE, Cones, with_cones
 from snapledger.llm.vector_search import (
     BLOCK_QUERIES,
     SCORE_LIMIT,
@@ -28,14 +31,16 @@ from snapledger.llm.vector_search import (
     search_shards,
     to_matrix,
     usable_vectors,
-    with_shards,
     without_overflow,
 )
 from snapledger.operators.arrow import portable
 from snapledger.operators.sizes import task_count
 from snapledger.sources.scratch import stage
 
-_ENTRY = "id bigint, vector array<bigint>, shard int, page bigint, parent_distance double, child bigint, radius double"
+_ENTRY = (
+    f"id bigint, vector array<bigint>, shard int, cone {CONE}, "
+    "page bigint, parent_distance double, child bigint, radius double"
+)
 _NO_CHILD = -1
 # Far more than the rounding of a distance, so that no bound prunes a true answer or a tie.
 _SLACK = 1e-6
@@ -96,7 +101,7 @@ class MetricTree:
 
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by([("page", "ascending"), ("id", "ascending")])
-        self.entries = {name: rows[name].to_numpy() for name in rows.column_names if name != "vector"}
+        self.entries = {name: rows[name].to_numpy() for name in rows.column_names if name not in ("vector", "cone")}
         self.vectors = to_matrix(rows["vector"])
         self.lengths = _lengths(self.vectors)
 
@@ -192,7 +197,7 @@ def build_metric_trees(
         entries = shard.take(pages["row"])
         return pa.table(entries.columns + pages.columns[1:], entries.column_names + pages.column_names[1:])
 
-    shards = with_shards(stage(_usable(vectors, id_column, vector_column)), shard_vectors)
+    shards = with_cones(stage(_usable(vectors, id_column, vector_column)), shard_vectors)
     by_shard = shards.repartition(task_count(vectors.sparkSession), "shard").groupBy("shard")
     return stage(by_shard.applyInArrow(portable(load_shard), _ENTRY))
 
@@ -218,4 +223,5 @@ def search_metric_trees(
         return lambda block: TreeSearch(tree, block, k, skip_own_id).run()
 
     asked = stage(_usable(queries, id_column, vector_column))
-    return without_overflow(search_shards(trees, asked, open_tree, k, "bigint", block_queries))
+    route = partial(Cones.of(trees).worth_visiting, low=F.col("floor"), high=F.lit(None))
+    return without_overflow(search_shards(trees.drop("cone"), asked, open_tree, k, "bigint", block_queries, route))

@@ -7,6 +7,7 @@ then stream past it in blocks, and only its best few rows per query are shuffled
 Shards are searched in *waves* of growing size. A query takes its k-th best score so far into the next
 wave as a *floor*, below which nothing can be an answer. So an index prunes by the best of all earlier
 shards instead of its own, and a wave adds about 3 k rows per query however many shards it has.
+The exact searches fill their later shards by direction instead, and skip some; see `cones`.
 """
 
 import math
@@ -92,6 +93,11 @@ def waves(shard_count: int) -> Iterator[range]:
         start, stop = stop, stop * _WAVE_GROWTH
 
 
+def every_shard(wave: range) -> Column:
+    """The route that leaves no shard of a wave out."""
+    return F.sequence(F.lit(wave[0]), F.lit(wave[-1]))
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -108,11 +114,13 @@ def search_shards(
     k: int,
     score_type: str,
     block_queries: int,
+    route: Callable[[range], Column] = every_shard,
 ) -> DataFrame:
     """Each query's ``k`` best rows over all shards: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``open_shard`` is called once with the rows of each ``shard``. Its search gets the queries in order of their
     ``id``, and may leave out scores below a query's ``floor``, which is null until ``k`` rows have been found.
+    For each wave after the first, ``route`` gives the array of its shards that a query has to visit.
     """
     if min(k, block_queries) < 1:
         raise ValueError("k and block_queries must be positive")
@@ -131,16 +139,16 @@ def search_shards(
                 places, ids, scores = search(block)
                 yield pa.record_batch([block["id"].combine_chunks().take(places), ids, scores], answers.names)
 
-    def search_wave(shards: range, asked: DataFrame) -> DataFrame:
+    def search_wave(shards: range, asked: DataFrame, visited: Column) -> DataFrame:
         entries = index.where(F.col("shard").between(shards[0], shards[-1])).selectExpr("shard", "struct(*) AS entry")
-        visits = asked.selectExpr(f"explode(sequence({shards[0]}, {shards[-1]})) AS shard", "struct(*) AS query")
+        visits = asked.select(F.explode(visited).alias("shard"), F.struct(*asked.columns).alias("query"))
         tasks = entries.unionByName(visits, allowMissingColumns=True).repartitionById(len(shards), "shard")
         return map_batches(tasks.sortWithinPartitions(F.asc_nulls_first("query.id")), search_shard, answers)
 
     first, *later = waves(index.selectExpr("coalesce(max(shard), 0) + 1").first()[0])
-    found = search_wave(first, queries.withColumn("floor", no_score))
+    found = search_wave(first, queries.withColumn("floor", no_score), every_shard(first))
     for shards in later:
         best = stage(_best(found, k))
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-        found = best.drop("rank").union(search_wave(shards, queries.join(floors, "id", "left")))
+        found = best.drop("rank").union(search_wave(shards, queries.join(floors, "id", "left"), route(shards)))
     return _best(found, k)

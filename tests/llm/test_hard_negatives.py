@@ -70,6 +70,11 @@ def test_scores_beyond_doubles_are_exact_and_one_beyond_64_bits_lies_outside_eve
     assert mined(table(spark, rows), 6) == negatives_by_brute_force(dict(enumerate(rows)), 6)
 
 
+def test_a_positive_far_beyond_64_bits_fails_the_job_instead_of_going_missing(spark):
+    with pytest.raises(Exception, match="vector 1 doesn't fit 64 bits"):
+        mined(table(spark, [([2**40], 0), ([2**40], 0), ([100], 0), ([50], 1)]), 4)
+
+
 @pytest.mark.parametrize("rows", [[], [([0], 0)], [([1], 0), ([2], 0)]])
 def test_nothing_to_mine_gives_no_rows(spark, rows):
     assert mined(table(spark, rows), 1) == []
