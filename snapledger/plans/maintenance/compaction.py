@@ -10,9 +10,10 @@ from snapledger.operators.replay import LOG_ORDER
 from snapledger.plans.maintenance.indexes import rebuild_identities
 from snapledger.plans.snapshots.fingerprints import LATEST_FINGERPRINTS, refresh_latest_fingerprints
 from snapledger.plans.versions.states import state_period, take_in_late_changes
+from snapledger.sources.buckets import Bucketed, wanted_buckets
 from snapledger.sources.identities import IDENTITY_TABLES
 from snapledger.sources.ledger import open_for_update
-from snapledger.sources.schemas import FileStatus
+from snapledger.sources.schemas import BUCKET_KEYS, FileStatus
 
 # Each order is unique, so that the rows of a hot voter or a huge file are split like any others.
 _SORT_ORDERS = {
@@ -31,10 +32,15 @@ _ONLY_MERGED = (
     "snapshot_tallies",
     "history_tallies",
     "feed_mentions",
+    "crowded_mentions",
     "voter_groups",
 )
 
 
+def _merged(name: str, rows: DataFrame) -> DataFrame | Bucketed:
+    return Bucketed(rows, BUCKET_KEYS[name]).sized_for(wanted_buckets(rows)) if name in BUCKET_KEYS else rows
+
+
 def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Merge what loads appended into tables sorted by voter, and let go of the text of processed files.
 
@@ -54,7 +60,8 @@ def ledger_compact(spark: SparkSession, data_dir: str, ledger_dir: str | None =
             for name, order in _SORT_ORDERS.items()
         }
         manifest = files.withColumn("header_line", F.when(~is_processed, F.col("header_line")))
-        pieced = {name: draft.read(name) for name in _ONLY_MERGED if len(draft.folders.get(name, [])) > 1}
+        in_pieces = (name for name in _ONLY_MERGED if len(draft.folders.get(name, [])) > 1)
+        pieced = {name: _merged(name, draft.read(name)) for name in in_pieces}
         take_in_late_changes(draft)
         if draft.has(LATEST_FINGERPRINTS):
             refresh_latest_fingerprints(draft)

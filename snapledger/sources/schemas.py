@@ -131,6 +131,7 @@ SCHEMAS = {
     ),
     # What streams carry from batch to batch and publish.
     "feed_mentions": f"field string, ncid string, {_LOG_PLACE}, mentioned struct<value string>",
+    "crowded_mentions": f"field string, ncid string, {_LOG_PLACE}, mentioned struct<value string>",
     "feed": (
         "field string, ncid string, change_id bigint, old_value string, new_value string, changed_at timestamp"
     ),
@@ -149,13 +150,16 @@ DERIVED_FROM = {
     "roll_states": "voter_changes",
 }
 
-# What loads bucket the tables by that they join every batch with.
+# What loads and streams bucket the tables by that they join every batch with.
 BUCKET_KEYS = {
     "voters": ("ncid",),
     "facets": ("ncid",),
     "change_identities": ("ncid", "md5_hash"),
     "fact_identities": ("ncid", "election_desc"),
     "latest_fingerprints": ("ncid",),
+    "feed": ("field", "ncid"),
+    "feed_mentions": ("ncid",),
+    "voter_groups": ("ncid",),
 }
 
 # The ids whose greatest value is noted whenever a table is written, so that fresh ones need no scan.
@@ -183,4 +187,6 @@ WRITE_OPTIONS = {
     "snapshot_lines": {"parquet.block.size": str(16 * 1024 * 1024)},
     "voters": _FOUND_BY_VOTER,
     "voter_changes": _FOUND_BY_VOTER,
+    "voter_history": _FOUND_BY_VOTER,
+    "roll_states": _FOUND_BY_VOTER,
 }

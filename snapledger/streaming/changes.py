@@ -1,6 +1,7 @@
 """Keeping summaries of the change log current while changes stream in, in any order.
 
-Both jobs append what they have to remember and recompute only the voters that a batch touches.
+Both jobs append what they have to remember and recompute only the voters that a batch touches. What they
+remember lies in buckets by voter, so a batch shuffles only the rows of its own voters, however many are stored.
 """
 
 from pyspark.sql import DataFrame
@@ -8,51 +9,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.operators.feed import latest_news
-from snapledger.operators.joins import narrow_to
+from snapledger.operators.joins import attach
 from snapledger.operators.lanes import find_lanes
 from snapledger.operators.replay import LOG_ORDER, with_mentions
+from snapledger.sources.buckets import Bucketed, wanted_buckets
 from snapledger.sources.ledger import Draft, Ledger
 from snapledger.sources.scratch import stage
 from snapledger.streaming.batches import consume
 
 GROUP_FIELDS = ("county_id", "party_cd", "status_cd")
+# A voter with more mentions than this in one batch would crowd a bucket.
+MOST_MENTIONS = 32
+
+
+def _to_append(draft: Draft, name: str, rows: DataFrame) -> Bucketed:
+    """New rows in the buckets of a table. One that is in none or has outgrown them is cleared and dealt out anew."""
+    stored = draft.bucketed(name)
+    sized = stored.sized_for(wanted_buckets(stored.rows, rows))
+    if sized is stored:
+        return stored.holding(rows)
+    draft.clear(name)
+    return sized.holding(stored.rows.unionByName(rows))
+
+
+def _remember_mentions(draft: Draft, named: DataFrame, counts: DataFrame) -> None:
+    crowded = counts.where(F.col("count") > MOST_MENTIONS).select("ncid")
+    if not crowded.isEmpty():
+        draft.append("crowded_mentions", attach(named, crowded, "ncid", "left_semi"))
+        named = attach(named, crowded, "ncid", "left_anti")
+    draft.write(append={"feed_mentions": _to_append(draft, "feed_mentions", named)})
 
 
 def update_feed(draft: Draft, changes: DataFrame, field: str) -> None:
     """Merge changes into ``feed``, which has one row per field and voter.
 
-    Every change that names the field is kept, since a late one can land between any two of them.
+    Every change that names the field is kept, since a late one can land between any two of them. A voter's many
+    mentions of one batch stay out of the buckets, in ``crowded_mentions``. A batch without any writes nothing.
     """
-    named = with_mentions(changes, mentioned=field).where("mentioned IS NOT NULL").withColumn("field", F.lit(field))
-    touched = draft.append("feed_mentions", named).select("field", "ncid").distinct()
-    mentions = narrow_to(draft.read("feed_mentions"), touched, "ncid").where(F.col("field") == field)
-    news = find_lanes(mentions, "ncid").run(
-        lambda lane: latest_news(lane, lane.lookup(lane.rows(mentions), touched, "left_semi"))
-    )
-    untouched = draft.read("feed").join(touched, ["field", "ncid"], "left_anti")
-    draft.replace("feed", untouched.unionByName(news.withColumn("field", F.lit(field))))
+    named = with_mentions(changes, mentioned=field).where("mentioned IS NOT NULL")
+    named = stage(named.select(F.lit(field).alias("field"), "ncid", *LOG_ORDER, "mentioned"))
+    if named.isEmpty():
+        return
+    counts = stage(named.groupBy("ncid").count())
+    _remember_mentions(draft, named, counts)
+    mentions = draft.bucketed("feed_mentions").matching(counts)
+    if draft.has("crowded_mentions"):
+        mentions = mentions.unionByName(attach(draft.read("crowded_mentions"), counts, "ncid", "left_semi"))
+    mentions = stage(mentions.where(F.col("field") == field))
+    news = find_lanes(mentions, "ncid").run(lambda lane: latest_news(lane, lane.rows(mentions)))
+    # As a constant, the field would be folded out of the join's keys, which then wouldn't match the buckets.
+    news, feed = stage(news.withColumn("field", F.lit(field))), draft.bucketed("feed")
+    draft.write(replace={"feed": feed.sized_for(wanted_buckets(feed.rows, news)).upserted(news)})
 
 
 def update_group_counts(draft: Draft, changes: DataFrame) -> None:
-    """Merge changes into ``group_counts`` by moving each touched voter from the old group to the new one."""
-    named = with_mentions(changes, **{field: field for field in GROUP_FIELDS})
-    placed = [F.when(F.isnotnull(f), F.struct(*LOG_ORDER, f"{f}.value")).alias(f) for f in GROUP_FIELDS]
-    arrived = named.select("ncid", F.lit(False).alias("stored"), *placed)
-    touched = changes.select("ncid").distinct()
-    stored = narrow_to(draft.read("voter_groups"), touched, "ncid").join(touched, "ncid", "left_semi")
+    """Merge changes into ``group_counts`` by moving each touched voter from the old group to the new one.
 
+    ``voter_groups`` gains at most one row per voter and batch, so no voter crowds a bucket.
+    """
+    named = with_mentions(changes, **{field: field for field in GROUP_FIELDS})
     # Values carry their place in the log, so the greatest is the latest however late it came.
-    before = F.struct(*(F.max(F.when(F.col("stored"), F.col(f))).alias(f) for f in GROUP_FIELDS))
-    after = F.struct(*(F.max(f).alias(f) for f in GROUP_FIELDS))
-    voters = arrived.unionByName(stored.withColumn("stored", F.lit(True))).groupBy("ncid")
-    moves = stage(voters.agg(F.some("stored").alias("counted"), before.alias("before"), after.alias("after")))
+    placed = (F.max(F.when(F.isnotnull(f), F.struct(*LOG_ORDER, f"{f}.value"))).alias(f) for f in GROUP_FIELDS)
+    arrived, stored = named.groupBy("ncid").agg(F.struct(*placed).alias("arrived")), draft.bucketed("voter_groups")
+    arrived = stored.align(arrived) if stored.buckets else arrived
+    voters = arrived.join(stored.rows.withColumn("stored", F.lit(True)), "ncid", "left").groupBy("ncid")
+    before = F.struct(*(F.max(f).alias(f) for f in GROUP_FIELDS))
+    after = F.struct(*(F.max(F.greatest(f, f"arrived.{f}")).alias(f) for f in GROUP_FIELDS))
+    moves = stage(voters.agg(F.expr("count(stored) > 0 AS counted"), before.alias("before"), after.alias("after")))
+    moved = moves.where("NOT counted OR before != after").select("ncid", "after.*")
 
     shifts = moves.selectExpr("stack(2, before, -bigint(counted), after, 1L) AS (fields, voter_count)").selectExpr(
         *(f"coalesce(fields.{field}.value, '') AS {field}" for field in GROUP_FIELDS), "voter_count"
     )
     counts = draft.read("group_counts").unionByName(shifts).groupBy(*GROUP_FIELDS)
     draft.write(
-        append={"voter_groups": moves.where("NOT counted OR before != after").select("ncid", "after.*")},
+        append={"voter_groups": _to_append(draft, "voter_groups", moved)},
         replace={"group_counts": counts.agg(F.sum("voter_count").alias("voter_count")).where("voter_count > 0")},
     )
 

@@ -10,7 +10,7 @@ from snapledger.operators.lanes import HOT_KEY_ROWS_SETTING, HOT_KEY_SHARE_SETTI
 from snapledger.operators.sizes import BROADCAST_ROWS_SETTING
 from snapledger.session import build_session
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import write_tables
+from tests.support.tables import plan_of, write_tables
 
 # Tests run each plan once on a few rows, so the optimizing compiler would never pay off.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -76,6 +76,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in odd_tables(seed=1)})
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test."""
+    plans, frames = [], type(spark.range(0))
+    writer = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
+    return plans
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Writes the given tables to a new folder and returns its path."""
