@@ -102,31 +102,48 @@ def first_page(log: DataFrame, voters: DataFrame, field: str, new: str | None, l
     return with_peer_values(stage(feed), their_log, field) if peers else feed
 
 
+def _values_of(log: DataFrame, fields: DataFrame) -> DataFrame:
+    """One row per change and listed ``field`` that it names, with the value in ``mentioned``."""
+    values = attach(field_rows(spread(log), keep_empty=False), fields.distinct(), "field", "left_semi")
+    return values.selectExpr("ncid", "field", *LOG_ORDER, "struct(value) AS mentioned")
+
+
+def _with_questions(mentions: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each piece of news with every ``question`` that it answers: the one about any new value, or about its own."""
+    offers = mentions.where(_IS_NEWS).selectExpr("*", "explode(array('', mentioned.value)) AS wanted")
+    return attach(offers.withColumn("question", F.struct("field", "wanted")), questions, "question")
+
+
+def _pages(queries: DataFrame, questions: DataFrame, log: DataFrame, voters: DataFrame) -> DataFrame:
+    """The voters on each request's page, with their ``seq``. As in `page_voters`, no change is sorted."""
+    modified = _values_of(log.where("op_code = 'M'"), questions.select("question.field"))
+    members = _with_questions(modified, questions).select("ncid", "question").distinct()
+    members = stage(members.join(voters.select("ncid", "voter_id"), "ncid"))
+    ranked = find_lanes(members, "question").scan(members, ["voter_id"], seq=position())
+    return fan_out(ranked, queries, "question", F.expr("row_limit = 0 OR seq <= row_limit"))
+
+
 def answer_queries(queries: DataFrame, log: DataFrame, voters: DataFrame) -> DataFrame:
     """The first page of the feed for each of many queries, with the same two passes over the log.
 
     A query has ``request_id``, ``field``, ``wanted`` (``''`` for any value) and ``row_limit`` (0 for
-    all). Queries that differ only in their limit share their work.
+    all). Queries that differ only in their limit share their work. The first pass picks the pages' voters
+    from the modifications, and the second orders and replays the changes of these voters alone.
     """
-    queries = queries.selectExpr("request_id", "struct(field, wanted) AS question", "row_limit")
+    queries = stage(queries.selectExpr("request_id", "struct(field, wanted) AS question", "row_limit"))
     questions = queries.select("question").distinct()
-    lanes = find_lanes(log, "ncid")
-
-    def last_matches(lane: Lane) -> DataFrame:
-        values = field_rows(spread(lane.rows(log)), keep_empty=False)
-        values = attach(values, questions.select("question.field").distinct(), "field", "left_semi")
-        mentions = values.selectExpr("ncid", "field", *LOG_ORDER, "struct(value) AS mentioned")
-        news = _with_old_values(lane, mentions, "field").where(_IS_NEWS)
-        # A change answers the question about any new value, and the one about its own.
-        offers = news.selectExpr("*", "explode(array('', mentioned.value)) AS wanted")
-        asked = attach(offers.withColumn("question", F.struct("field", "wanted")), questions, "question")
-        return asked.groupBy("ncid", "field", "question").agg(_last_match(F.lit(True)))
-
-    matched = lanes.run(last_matches).join(voters.select("ncid", "voter_id"), "ncid")
-    matched = stage(matched.select("question", "voter_id", "ncid", "match.*"))
-    ranked = find_lanes(matched, "question").scan(matched, ["voter_id"], seq=position())
-    pages = stage(fan_out(ranked, queries, "question", F.expr("row_limit = 0 OR seq <= row_limit")))
-
-    shown = lanes.lookup(log, pages.select("ncid").distinct(), "left_semi")
-    summaries = with_mentions(shown, **_SUMMARY_FIELDS).groupBy("ncid").agg(*_voter_summary())
-    return pages.join(summaries, "ncid").select("request_id", *FEED_COLUMNS, "seq")
+    pages = stage(_pages(queries, questions, log, voters))
+    shown = pages.select("ncid").distinct()
+    their_log = key_filter(shown)(log)
+    needed = F.explode(F.array("question.field", *map(F.lit, _SUMMARY_FIELDS))).alias("field")
+    values = _values_of(their_log, questions.select(needed))
+
+    def ordered(lane: Lane) -> DataFrame:
+        return _with_old_values(lane, lane.lookup(lane.rows(values), shown, "left_semi"), "field")
+
+    mentions = stage(find_lanes(their_log, "ncid").run(ordered))
+    matches = _with_questions(mentions, questions).groupBy("ncid", "question").agg(_last_match(F.lit(True)))
+    parts = {field: F.when(F.col("field") == field, F.col("mentioned")) for field in _SUMMARY_FIELDS}
+    summaries = mentions.withColumns(parts).groupBy("ncid").agg(*_voter_summary())
+    answers = matches.select("ncid", "question", "match.*").join(summaries, "ncid")
+    return pages.join(answers, ["ncid", "question"]).select("request_id", *FEED_COLUMNS, "seq")

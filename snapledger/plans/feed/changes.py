@@ -11,6 +11,13 @@ from snapledger.sources.ledger import open_for_update, open_tables
 from snapledger.sources.scratch import scratch_path, stage
 
 
+def _seen_after(voters: DataFrame, ncid: str) -> DataFrame:
+    (last_id,) = voters.where(F.col("ncid") == ncid).agg(F.max("voter_id")).first()
+    if last_id is None:
+        raise ValueError(f"no page can follow the unknown voter {ncid!r}")
+    return voters.where(F.col("voter_id") > last_id)
+
+
 def change_feed(
     spark: SparkSession,
     data_dir: str,
@@ -18,18 +25,23 @@ def change_feed(
     new: str | None = None,
     limit: int = 0,
     peers: bool = False,
+    after: str | None = None,
 ) -> DataFrame:
     """Report each voter's latest change of a field: from what, to what and when.
 
     With ``new``, only changes to that value count. A ``limit`` above 0 gives that many voters, those
     first seen, numbered in ``seq``. With ``peers``, a voter's changes of one moment see each other.
+    For the next page, give the last ``ncid`` of a page as ``after``. It costs no more than the first page,
+    and loads in between make no voter appear twice.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
+    if after is not None and not limit:
+        raise ValueError("after needs a limit, since only pages have an order")
     tables = open_tables(spark, data_dir)
-    log = tables.read("voter_changes")
+    log, voters = tables.read("voter_changes"), tables.read("voters")
     if limit:
-        return first_page(log, tables.read("voters"), field, new, limit, peers)
+        return first_page(log, voters if after is None else _seen_after(voters, after), field, new, limit, peers)
     feed = field_feed(log, field, new)
     return with_peer_values(stage(feed), log, field) if peers else feed
 

@@ -5,12 +5,12 @@ import pytest
 from snapledger import Ledger
 from snapledger.operators import lookups
 from snapledger.operators.feed import page_voters
-from snapledger.plans.feed.changes import change_feed, change_feed_new_value
+from snapledger.plans.feed.changes import change_feed, change_feed_new_value, change_feed_requests
 from snapledger.plans.versions.timelines import voter_lookup, voter_with_log
 from snapledger.sources.schemas import WRITE_OPTIONS
 from tests.support.odd_tables import HOT_ID
 from tests.support.plans import scanned_rows
-from tests.support.rows import change, voter
+from tests.support.rows import change, voter, web_request
 from tests.support.tables import day, plan_of, tuples
 
 
@@ -127,3 +127,31 @@ def test_a_page_is_picked_behind_a_pushed_filter_and_only_its_ten_voters_are_rep
     assert "EqualTo(op_code,M)" in picking and 'StringContains(data,"party_cd")' in picking
     page = "K22,K24,K26,K28,K30,K32,K34,K36,K37,K38"
     assert f"In(ncid, [{page}])" in pushed_to_log(change_feed_new_value(unbroadcast, leavers))
+
+
+def test_pages_that_follow_one_another_make_up_the_whole_feed(spark, leavers):
+    def page(after: str | None) -> list[tuple]:
+        return sorted(tuples(change_feed(spark, leavers, "party_cd", "UNA", 12, after=after)), key=lambda row: row[-1])
+
+    first = page(None)
+    second = page(first[-1][0])
+    assert [row[-1] for row in second] == list(range(1, 10)) and page(second[-1][0]) == []
+    assert sorted(row[:-1] for row in first + second) == tuples(change_feed(spark, leavers, "party_cd", "UNA"))
+    with pytest.raises(ValueError, match="unknown voter"):
+        page("nobody")
+    with pytest.raises(ValueError, match="needs a limit"):
+        change_feed(spark, leavers, after="K1")
+
+
+def test_a_batch_of_requests_orders_only_the_changes_of_shown_voters(unbroadcast, tables, leavers, written_plans):
+    left = web_request(1, "changes", ("changed", "party_cd"), ("new", "UNA"), ("limit", "3"))
+    tables(web_requests=[left, web_request(2, "changes", ("changed", "last_name"), ("limit", "1"))])
+    assert tuples(change_feed_requests(unbroadcast, leavers)) == [
+        (1, "K36", "GRE", "UNA", day(202), "ANA  OAK", "36", 3),
+        (1, "K37", "DEM", "UNA", day(203), "ANA  UNA", "37", 2),
+        (1, "K38", "DEM", "UNA", day(138), "ANA  ASH", "38", 1),
+        (2, "K39", "OAK", "UNA", day(139), "ANA  UNA", "39", 1),
+    ]
+    picking, ordering = (plan for plan in written_plans if "voter_changes.parquet" in plan)
+    assert "EqualTo(op_code,M)" in picking and "Window" not in picking
+    assert "In(ncid, [K36,K37,K38,K39])" in ordering
