@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.operators.joins import narrow_to
+from snapledger.operators.joins import attach, narrow_to
 
 # Beyond this many keys, nearly every row group holds one.
 MAX_PUSHED_KEYS = 1000
@@ -29,3 +29,14 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda table: narrow_to(table, keys, column)
     is_listed = F.col(column).isin(listed)
     return lambda table: table.where(is_listed)
+
+
+def only_keys(table: DataFrame, keys: Sequence[str] | None, column: str = "ncid") -> DataFrame:
+    """Exactly the rows of one key or a list of keys, or all rows for None. A few keys become a filter of the scan."""
+    if keys is None:
+        return table
+    listed = [keys] if isinstance(keys, str) else list(dict.fromkeys(keys))
+    if len(listed) <= MAX_PUSHED_KEYS:
+        return table.where(F.col(column).isin(listed))
+    asked = key_table(table.sparkSession, listed, column)
+    return attach(narrow_to(table, asked, column), asked, column, "left_semi").select(*table.columns)

@@ -1,31 +1,42 @@
 """Rebuilding the roll from the change log alone, one row per voter and field.
 
 A replay up to a moment, or to the end, starts from the latest state that `store_roll_states` has kept before it.
+Each takes ``keys`` to rebuild only some voters. A few keys read only the row groups that may hold them.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.operators.lookups import only_keys
 from snapledger.operators.replay import as_of, replay_fields
 from snapledger.plans.versions.states import log_since_state
 from snapledger.sources.ledger import open_tables
 
 
-def replay_current(spark: SparkSession, data_dir: str, drop_tombstones: bool = False) -> DataFrame:
+def replay_current(
+    spark: SparkSession, data_dir: str, drop_tombstones: bool = False, keys: Sequence[str] | None = None
+) -> DataFrame:
     """Rebuild every voter's latest record, with the change that set each field."""
-    log = log_since_state(open_tables(spark, data_dir))
+    log = only_keys(log_since_state(open_tables(spark, data_dir)), keys)
     return replay_fields(log, drop_tombstones=drop_tombstones).drop("set_at")
 
 
-def replay_versions_back(spark: SparkSession, data_dir: str, versions: int = 2) -> DataFrame:
+def replay_versions_back(
+    spark: SparkSession, data_dir: str, versions: int = 2, keys: Sequence[str] | None = None
+) -> DataFrame:
     """Rebuild every voter's record as it was some changes ago; a shorter log leaves nothing."""
-    log = open_tables(spark, data_dir).read("voter_changes")
+    log = only_keys(open_tables(spark, data_dir).read("voter_changes"), keys)
     return replay_fields(log, versions_back=versions).drop("change_id", "set_at")
 
 
 def replay_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2016, 1, 1, 5, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2016, 1, 1, 5, tzinfo=UTC),
+    keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rebuild the whole roll as it stood at a past moment, with the time at which each field was set."""
-    return replay_fields(as_of(log_since_state(open_tables(spark, data_dir), moment), moment)).drop("change_id")
+    log = only_keys(log_since_state(open_tables(spark, data_dir), moment), keys)
+    return replay_fields(as_of(log, moment)).drop("change_id")

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.operators.lookups import key_filter, key_table
+from snapledger.operators.events import event_timeline
+from snapledger.operators.lookups import key_filter, key_table, only_keys
 from snapledger.operators.rows import with_fields
 from snapledger.operators.versions import compare_versions, full_versions, link_changes, with_logs
 from snapledger.sources.ledger import Tables, open_tables
@@ -16,24 +17,45 @@ PLACEHOLDER_ID = "ZZ000000"
 
 
 def version_history(
-    spark: SparkSession, data_dir: str, fields: Sequence[str] = VERSION_FIELDS, peers: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = VERSION_FIELDS,
+    peers: bool = False,
+    keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Turn the log of differences into full versions of some fields, each with the period in which it held.
 
-    With ``peers``, a voter's changes of one moment all show the record after the last of them.
+    With ``peers``, a voter's changes of one moment all show the record after the last of them. With ``keys``, only
+    those voters are read.
     """
-    return full_versions(open_tables(spark, data_dir).read("voter_changes"), fields, peers=peers)
+    return full_versions(only_keys(open_tables(spark, data_dir).read("voter_changes"), keys), fields, peers=peers)
 
 
-def previous_change(spark: SparkSession, data_dir: str, peers: bool = False) -> DataFrame:
+def previous_change(
+    spark: SparkSession, data_dir: str, peers: bool = False, keys: Sequence[str] | None = None
+) -> DataFrame:
     """Link each change to the same voter's change before it.
 
-    With ``peers``, that is the last other change of the same moment if there is one.
+    With ``peers``, that is the last other change of the same moment if there is one. With ``keys``, only those
+    voters are read.
     """
-    linked = link_changes(open_tables(spark, data_dir).read("voter_changes"), peers=peers)
+    linked = link_changes(only_keys(open_tables(spark, data_dir).read("voter_changes"), keys), peers=peers)
     return linked.select("change_id", "ncid", "prev_change_id", "prev_snapshot_dt", "is_latest")
 
 
+def voter_timeline(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = VERSION_FIELDS, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Tell each voter's story in one list: what was set, changed and cleared in their record, and when they voted.
+
+    It shows, say, how long after their last vote someone was removed, and whether they voted again; see
+    `event_timeline`. With ``keys``, only those voters are read from the log and the history.
+    """
+    tables = open_tables(spark, data_dir)
+    log, history = (only_keys(tables.read(name), keys) for name in ("voter_changes", "voter_history"))
+    return event_timeline(log, history, fields)
+
+
 def _looked_up(tables: Tables, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per key with its voter's columns, null if it is unknown, and a log that has all their changes."""
     keys = stage(keys.dropna().distinct())
