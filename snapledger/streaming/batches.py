@@ -7,7 +7,9 @@ forgotten, nothing is too late, and batch jobs have to see the same state. So th
 from collections.abc import Callable
 from contextlib import suppress
 from copy import copy
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,7 @@ from snapledger.sources.scratch import scratch_scope, stage
 
 _NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED_FILE_COST_BYTES = 1024
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -28,10 +31,32 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).options(**_NEVER_TOO_OLD).parquet(f"{inbox}/*")
 
 
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that many files and subfolders share each task.
+
+    By default Spark starts a task for every subfolder that it lists and again for every file of a batch, and it
+    reckons with megabytes for opening a file. With many small downloads, that takes far longer than loading them.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A reused session may list settings of the whole application, which no session can change.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.files.openCostInBytes", _LISTED_FILE_COST_BYTES)
+    return session
+
+
 def read_listing(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """Stream the path, time and length of each file that appears in a folder, without reading it."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_NEVER_TOO_OLD)
-    return reader.option("recursiveFileLookup", recursive).load(folder).drop("content")
+    reader = _listing_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    listing = reader.options(**_NEVER_TOO_OLD, recursiveFileLookup=recursive).load(folder).drop("content")
+    # The view hands the stream to the caller's session, while its source keeps the settings it was opened with.
+    listing.createGlobalTempView(view := f"snapledger_{uuid4().hex}")
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def consume(

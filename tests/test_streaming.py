@@ -11,7 +11,7 @@ from snapledger import Ledger
 from snapledger.plans.snapshots.loads import change_summaries
 from snapledger.sources.ledger import Tables
 from snapledger.statements import statement
-from snapledger.streaming.batches import consume, read_inbox
+from snapledger.streaming.batches import consume, read_inbox, read_listing
 from snapledger.streaming.changes import watch_feed, watch_group_counts
 from snapledger.streaming.deliveries import (
     watch_archives,
@@ -190,3 +190,33 @@ def test_a_batch_is_run_again_if_another_job_publishes_first(spark, tmp_path):
     ).awaitTermination()
     ledger = Ledger(spark, folder)
     assert (ledger.version, ledger.read("voters").count(), ledger.read("voter_changes").count()) == (2, 1, 0)
+
+
+def test_a_stream_lists_many_subfolders_in_few_tasks_also_after_a_restart(spark, tmp_path):
+    ledger, tracker = Ledger(spark, str(tmp_path / "ledger")), spark.sparkContext.statusTracker()
+    settings, batches = spark.conf.getAll, []
+
+    def step(_, batch):
+        batches.append(tuples(batch, "length"))
+
+    for sizes in (range(1, 401), range(401, 451)):
+        for size in sizes:
+            (tmp_path / f"downloads/{size}").mkdir(parents=True)
+            (tmp_path / f"downloads/{size}/roll_7.zip").write_bytes(bytes(size))
+        listing = read_listing(spark, str(tmp_path / "downloads"), recursive=True)
+        query = consume(ledger, "downloads", listing, step, None)
+        query.awaitTermination()
+
+        stages = [stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds]
+        most_tasks = max(tracker.getStageInfo(stage).numTasks for stage in stages)
+        assert most_tasks <= 2 * spark.sparkContext.defaultParallelism
+        assert batches.pop() == [(size,) for size in sizes] and not batches
+        assert listing.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_a_session_that_lists_settings_of_the_application_can_watch_a_folder(spark, tmp_path):
+    session, guard = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    session.conf.set(guard, "false")
+    session.conf.set("spark.executor.memory", "2g")
+    session.conf.unset(guard)
+    assert read_listing(session, str(tmp_path)).columns == ["path", "modificationTime", "length"]
